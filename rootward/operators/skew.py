@@ -1,0 +1,131 @@
+"""Joins and running totals that stay balanced when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StructType
+
+from rootward.sources.scratch import checkpoint
+
+SALT = "_salt"
+SAMPLE_FRACTION = 0.01
+MIN_SAMPLED_ROWS = 20
+MAX_HOT_KEYS = 1000
+
+
+def fits_broadcast(frame: DataFrame, share: float = 1.0) -> bool:
+    """Whether ``frame``, or that share of its rows, is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    The size is the planner's: that of the files for stored data, and a high guess after a join.
+    """
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return limit > 0 and frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit / share
+
+
+def reusable(frame: DataFrame) -> DataFrame:
+    """``frame``, fit to be read several times: as it is if it is known to be small, otherwise stored."""
+    return frame if fits_broadcast(frame) else checkpoint(frame)
+
+
+def shuffle_partitions(frame: DataFrame) -> int:
+    """The session's number of shuffle partitions."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+class HotKeys:
+    """The join keys of a table that would overfill a shuffle partition, and the salt that spreads them.
+
+    They are found on a sample. A key that the sample misses is joined without salt, so the sample
+    affects the balance of a join and never its result.
+    """
+
+    def __init__(self, rows: DataFrame, keys: StructType):
+        self._key = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in keys))
+        self._salts = shuffle_partitions(rows)
+        sample = rows.select(self._key.alias("key")).sample(SAMPLE_FRACTION, seed=0)
+        frequent = sample.rollup("key").count().where(F.col("count") >= MIN_SAMPLED_ROWS)
+        counts = dict(frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+        half_partition = counts.pop(None, 0) / self._salts / 2
+        self._hot = [key for key, count in counts.items() if count > half_partition]
+
+    def __len__(self) -> int:
+        return len(self._hot)
+
+    def scatter(self, rows: DataFrame) -> DataFrame:
+        """Give each row of a hot key one of the salts, and all other rows salt 0.
+
+        The salt comes from the row and its partition. That parts exact copies too, and unlike a random
+        salt it is the same when a lost task runs again.
+        """
+        plain = [rows[field.name] for field in rows.schema if isinstance(field.dataType, AtomicType)]
+        salt = F.pmod(F.hash(F.spark_partition_id(), *plain), F.lit(self._salts))
+        return rows.withColumn(SALT, F.when(self._key.isin(self._hot), salt).otherwise(0))
+
+    def replicate(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row of a hot key once per salt, to meet the rows that were scattered."""
+        every_salt = F.sequence(F.lit(0), F.lit(self._salts - 1))
+        salts = F.when(self._key.isin(self._hot), every_salt).otherwise(F.array(F.lit(0)))
+        return rows.withColumn(SALT, F.explode(salts))
+
+    def join(self, rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+        """Join ``rows``, in which these keys are hot, to ``lookup``."""
+        if not self:
+            return rows.join(lookup, keys, how)
+        return self.scatter(rows).join(self.replicate(lookup), [*keys, SALT], how).drop(SALT)
+
+
+def common_key_types(left: DataFrame, right: DataFrame, keys: list[str]) -> StructType:
+    """The join keys with the types under which both sides hash alike."""
+    return left.select(*keys).union(right.select(*keys)).schema
+
+
+def skew_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """``rows.join(lookup, on, how)`` for ``rows`` in which some keys are very frequent.
+
+    If either side is small, Spark's own choice of join is safe. Otherwise the hot keys of ``rows`` are
+    salted. Finding them reads the key columns once more, so ``rows`` should be cheap to scan.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A salted join cannot keep unmatched lookup rows, as '{how}' would.")
+    keys = [on] if isinstance(on, str) else list(on)
+    if fits_broadcast(rows) or fits_broadcast(lookup):
+        return rows.join(lookup, keys, how)
+    return HotKeys(rows, common_key_types(rows, lookup, keys)).join(rows, lookup, keys, how)
+
+
+def running_total(
+    rows: DataFrame, name: str, weight: Column, order: Sequence[Column | str], within: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``name``: the sum of ``weight`` over the rows of the group up to and including each row.
+
+    A window would sort each group in one task. Here the rows are cut into sorted slices of even size,
+    whatever their groups. Each slice sums up on its own and adds what its first group carries over from
+    earlier slices. That carry has at most one row per slice, which bounds its broadcast.
+    """
+    marked = rows.withColumns(
+        {"_group": F.struct(F.lit(0), *within), "_weight": weight, "_origin": F.spark_partition_id()}
+    )
+    sliced = checkpoint(
+        marked.repartitionByRange(*within, *order, "_origin").withColumn("_slice", F.spark_partition_id())
+    )
+    earlier_slices = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        sliced.groupBy("_slice", "_group")
+        .agg(F.sum("_weight").alias("_weight"))
+        .select("_slice", "_group", F.sum("_weight").over(earlier_slices).alias("_carry"))
+        .where(F.col("_carry").isNotNull())
+    )
+    so_far = Window.partitionBy("_slice", *within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    total = F.sum("_weight").over(so_far) + F.coalesce("_carry", F.lit(0))
+    with_carry = sliced.join(F.broadcast(carried), ["_slice", "_group"], "left")
+    return with_carry.select(*rows.columns, total.alias(name))
+
+
+def number_rows(
+    rows: DataFrame, name: str, order: Sequence[Column | str], within: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``name``: ``row_number()`` for groups of any size."""
+    return running_total(rows, name, F.lit(1), order, within)

@@ -1,0 +1,58 @@
+"""Intermediate results, kept in the shared folder named by ``spark.checkpoint.dir``.
+
+They are written as Parquet. Like ``DataFrame.checkpoint`` this cuts the lineage and survives the loss of
+an executor. It also gives the planner the true size of the result, where a checkpoint would inherit an
+estimate that multiplies with every join of a traversal, and later steps read only the columns they need.
+"""
+
+from __future__ import annotations
+
+import tempfile
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from rootward.errors import ConfigurationError
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a local session may fall back to a temporary one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise ConfigurationError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="rootward-"))
+    return context.getCheckpointDir()
+
+
+def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
+    """The Hadoop file system of a location, and the location as a Hadoop path."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder inside the shared folder. It is removed when the application ends."""
+    folder = f"{shared_folder(spark)}/rootward-{uuid4().hex}"
+    file_system, path = hadoop_path(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once and return a scan of the stored result."""
+    spark = frame.sparkSession
+    folder = scratch_folder(spark)
+    frame.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
+def checkpoint_observing(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`checkpoint`, plus aggregates of the rows that are measured during the same write."""
+    observation = Observation()
+    observed = frame.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
+    return checkpoint(observed), observation.get
