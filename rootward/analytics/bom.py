@@ -18,8 +18,9 @@ from rootward.errors import LoopError
 from rootward.functions.paths import depth
 from rootward.functions.values import cents, or_zero, sum_or_zero, valid_on
 from rootward.operators.loops import loop_members, sum_once
+from rootward.operators.sizes import reusable
 from rootward.operators.sketches import descendant_counts
-from rootward.operators.skew import number_rows, reusable, skew_join
+from rootward.operators.skew import number_rows, skew_join
 from rootward.operators.traversal import as_nodes
 from rootward.operators.walk import edge, spread, sweep, walk
 
@@ -207,4 +208,5 @@ def _explode(links: DataFrame, products: DataFrame, per: Sequence[str] = ()) ->
         # Quantities that are multiplied along a loop may overflow before the depth looks unusual.
         refuse_loops()
         raise
-    return needs.where(F.col("min_level") > 0).select("product_id", "part.*", "total_quantity", "min_level", "max_level")
+    components = needs.where(F.col("min_level") > 0)
+    return components.select("product_id", "part.*", "total_quantity", "min_level", "max_level")

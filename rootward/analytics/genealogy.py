@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from rootward.analytics.bom import usable_lines
 from rootward.functions.values import sum_or_zero, valid_on
 from rootward.operators.climb import ROOTED, climb
-from rootward.operators.skew import reusable, skew_join
+from rootward.operators.sizes import reusable
+from rootward.operators.skew import skew_join
 from rootward.operators.traversal import as_nodes
 
 TRACED = "traced"

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from rootward.functions.paths import PATH, parent_path
 from rootward.functions.values import cents, or_zero, sum_or_zero
 from rootward.operators.rollup import lift, own_totals
-from rootward.operators.skew import reusable, skew_join
+from rootward.operators.sizes import reusable
+from rootward.operators.skew import skew_join
 from rootward.sources.scratch import checkpoint
 
 # Undated postings are filed after every real day, so only a request without any bound reaches them.
@@ -61,8 +62,8 @@ def reader_totals(tree: DataFrame, costs: DataFrame, requests: DataFrame) -> Dat
     wishes = reusable(wishes)
     above = skew_join(wishes.select("employee_id", "id"), tree.select("id", PATH), "id")
     above = checkpoint(above.select("employee_id", F.col("id").alias("wish"), F.explode(parent_path()).alias("id")))
-    covered = skew_join(above, wishes, ["employee_id", "id"], "left_semi")
-    outermost = wishes.join(covered.select("employee_id", F.col("wish").alias("id")), ["employee_id", "id"], "left_anti")
+    covered = skew_join(above, wishes, ["employee_id", "id"], "left_semi").select("employee_id", "wish")
+    outermost = wishes.join(covered.withColumnRenamed("wish", "id"), ["employee_id", "id"], "left_anti")
 
     names = ("costcenters", "postings", "total_cents")
     rows = lift(tree, own_totals(costs, {"postings": F.lit(1), "total_cents": cents()}), "left")

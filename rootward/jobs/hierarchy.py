@@ -65,7 +65,8 @@ def append_newcomers(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     present = staged.union(levels.select("id")).distinct()
     newcomers = live_nodes(latest_states(changes)).join(present, "id", "left_anti")
     parents = skew_join(from_levels(levels), staged, "id", "left_semi").withColumnRenamed("id", "parentid")
-    placed = checkpoint(skew_join(newcomers, parents, "parentid", "left").withColumn(PATH, F.concat(PATH, F.array("id"))))
+    under_parents = skew_join(newcomers, parents, "parentid", "left")
+    placed = checkpoint(under_parents.withColumn(PATH, F.concat(PATH, F.array("id"))))
     warehouse.levels.append(to_levels(placed.where(depth() <= width), width))
 
     shortest = F.min(depth())

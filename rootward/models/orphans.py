@@ -17,7 +17,8 @@ from rootward.functions.text import words
 from rootward.operators.climb import LOOP, MISSING_PARENT, climb
 from rootward.operators.loops import loop_members
 from rootward.operators.rollup import lift
-from rootward.operators.skew import reusable, skew_join
+from rootward.operators.sizes import reusable
+from rootward.operators.skew import skew_join
 from rootward.operators.traversal import build_paths
 from rootward.operators.tree import one_row_per_id
 from rootward.sources.scratch import checkpoint

@@ -37,8 +37,14 @@ _MONTHS = [f"month_{month}" for month in range(1, 13)]
 _ASPECTS = ("amount", "timing", "wording")
 
 
+def rank_unusual(tree: DataFrame, costs: DataFrame, odds: float = 20) -> DataFrame:
+    """The postings that are at least ``odds`` times less likely than a typical one, with ``rank`` 1 the oddest."""
+    unusual = checkpoint(score_postings(tree, costs).where(F.col("score") >= math.log(odds)))
+    return number_rows(unusual, "rank", [F.desc("score"), "id", "date", "amount_cents", "costcenterid", "description"])
+
+
 def score_postings(tree: DataFrame, costs: DataFrame) -> DataFrame:
-    """Every posting with its ``branch``, three scores, their sum, the main ``reason`` and its ``rank``."""
+    """Every posting with its three scores, their sum as ``score``, the main ``reason`` and its ``branch``."""
     postings = costs.withColumns({"size": F.log1p(F.abs("amount")), "month": F.month("date")})
     judged = skew_join(postings.withColumn("center", F.struct("costcenterid")), _habits(tree, postings), "center")
     judged, seen = checkpoint_observing(
@@ -56,14 +62,13 @@ def score_postings(tree: DataFrame, costs: DataFrame) -> DataFrame:
         postings=F.count("*"),
     )
     scores = [F.struct(F.col(f"{aspect}_score").alias("score"), F.lit(aspect).alias("aspect")) for aspect in _ASPECTS]
-    scored = skew_join(judged, _wording_scores(judged, seen["postings"]), ["branch", "wording"]).select(
+    return skew_join(judged, _wording_scores(judged, seen["postings"]), ["branch", "wording"]).select(
         *judged.drop("branch", "wording").columns,
         "wording_score",
         F.round(sum(score["score"] for score in scores), 6).alias("score"),
         F.greatest(*scores)["aspect"].alias("reason"),
         F.col("branch.id").alias("branch"),
     )
-    return number_rows(scored, "rank", [F.desc("score"), "id", "date", "amount_cents", "costcenterid"])
 
 
 def _habits(tree: DataFrame, postings: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from rootward.functions.paths import PATH, parent_of
 from rootward.functions.values import valid_on
 from rootward.operators.paths import closure
 from rootward.operators.rollup import KEY, Measures, own_totals, sums
-from rootward.operators.skew import fits_broadcast, reusable, skew_join
+from rootward.operators.sizes import fits_broadcast, reusable
+from rootward.operators.skew import skew_join
 from rootward.operators.traversal import build_paths, extend_paths
 from rootward.operators.tree import one_row_per_id
 from rootward.operators.walk import edge, walk

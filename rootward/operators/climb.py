@@ -7,15 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rootward.operators.skew import fits_broadcast, reusable, skew_join
+from rootward.operators.sizes import fits_broadcast, reusable, tasks_for
+from rootward.operators.skew import skew_join
 from rootward.sources.scratch import checkpoint_observing
 
 ROOTED, MISSING_PARENT, LOOP = "rooted", "missing_parent", "loop"
 
-# Jumps per pass while the rows jumped to can be broadcast. Most chains end within the first pass.
-FIRST_JUMPS, LATER_JUMPS = 15, 3
+# Jumps per pass while the rows jumped to can be broadcast. Twice as many would make the generated code
+# too long for the JVM to compile.
+BROADCAST_JUMPS = 7
 
-_NEXT = "_next"
+_NEXT, _LOST = "_next", "_lost"
 
 
 def climb(nodes: DataFrame, from_top: Sequence[str] = (), trail: Column | None = None) -> DataFrame:
@@ -32,29 +34,23 @@ def climb(nodes: DataFrame, from_top: Sequence[str] = (), trail: Column | None =
     A row jumps to wherever the row it points at has already got (pointer doubling), so even a chain of
     a million nodes takes twenty passes. Rows whose chain has ended are not written again.
     """
-    start = {
-        _NEXT: F.col("parentid"),
-        "status": F.when(F.col("parentid").isNull(), ROOTED),
+    gained = {
         "steps": F.lit(0).cast("long"),
         **{f"top_{column}": F.col(column) for column in ("id", *from_top)},
         **({} if trail is None else {"trail": trail}),
     }
-    state = list(start)
-    unfinished = F.col("status").isNull()
-    climbing = everyone = reusable(nodes).withColumns(start)
-    finished, small, span = climbing.limit(0), fits_broadcast(climbing), 1
+    unfinished = F.col(_NEXT).isNotNull()
+    climbing = everyone = reusable(nodes).withColumns({_NEXT: F.col("parentid"), _LOST: F.lit(False), **gained})
+    landed = [*nodes.columns, *_after_jump(list(gained))]
+    finished, share, span = climbing.limit(0), 1.0, 1
     while True:
-        targets = everyone.select(F.col("id").alias(_NEXT), *(F.col(c).alias(f"_up_{c}") for c in state))
-        if small and span > 1:
-            # Every jump of this pass lands where some climbing row points now: no more rows than climb.
-            targets = targets.join(F.broadcast(climbing.select(_NEXT)), _NEXT, "left_semi")
-        jumps = (FIRST_JUMPS if span == 1 else LATER_JUMPS) if small else 1
-        landed = _after_jump(nodes.columns, state)
-        for _ in range(jumps):
-            if small:
-                climbing = climbing.join(F.broadcast(targets), _NEXT, "left").select(*landed)
-            else:
-                climbing = skew_join(climbing, targets, _NEXT, "left").select(*landed)
+        targets = everyone.select(*(F.col(column).alias(f"_up_{column}") for column in ("id", _NEXT, _LOST, *gained)))
+        if fits_broadcast(climbing, share):
+            jumps = BROADCAST_JUMPS
+            climbing = _jump_by_broadcast(climbing, targets, landed, share, narrow=span > 1)
+        else:
+            jumps = 1
+            climbing = skew_join(climbing, targets.withColumn(_NEXT, F.col("_up_id")), _NEXT, "left").select(*landed)
         stored, seen = checkpoint_observing(
             climbing,
             rows=F.count("*"),
@@ -67,22 +63,37 @@ def climb(nodes: DataFrame, from_top: Sequence[str] = (), trail: Column | None =
         if not seen["unfinished"] or (seen["longest"] or 0) < span - 1:
             break
         finished, climbing = finished.unionByName(stored.where(~unfinished)), stored.where(unfinished)
-        small = fits_broadcast(stored, seen["unfinished"] / seen["rows"])
+        share = seen["unfinished"] / seen["rows"]
 
-    rooted = F.col("status") == ROOTED
-    found = (F.when(rooted, F.col(column)).alias(column) for column in state if column not in (_NEXT, "status"))
-    return everyone.select(*nodes.columns, F.coalesce("status", F.lit(LOOP)).alias("status"), *found)
+    status = F.when(unfinished, LOOP).when(F.col(_LOST), MISSING_PARENT).otherwise(ROOTED)
+    found = (F.when(~unfinished & ~F.col(_LOST), F.col(column)).alias(column) for column in gained)
+    return everyone.select(*nodes.columns, status.alias("status"), *found)
 
 
-def _after_jump(own_columns: list[str], state: list[str]) -> list[Column]:
-    """The columns of a row that has been joined to the row it points at, if there is one."""
-    arrived = F.col("_up_steps").isNotNull()
-    reached = {column: F.col(f"_up_{column}") for column in state}
-    reached["steps"] = F.col("steps") + F.col("_up_steps") + 1
-    if "trail" in state:
-        reached["trail"] = F.concat("_up_trail", "trail")
-    stuck = {_NEXT: F.lit(None), "status": F.coalesce("status", F.lit(MISSING_PARENT))}
+def _jump_by_broadcast(
+    climbing: DataFrame, targets: DataFrame, landed: list[Column | str], share: float, narrow: bool
+) -> DataFrame:
+    """Several jumps over one broadcast. ``narrow`` says that ``targets`` has more rows than ``climbing``."""
+    if narrow:
+        # Every jump lands where some climbing row points now, so no more rows are needed than climb.
+        targets = targets.join(F.broadcast(climbing.select(_NEXT).toDF("_up_id")), "_up_id", "left_semi")
+    if (tasks := tasks_for(climbing, share)) > 1:
+        climbing = climbing.repartition(tasks, "id")
+    targets, points_at = F.broadcast(targets), F.col(_NEXT) == F.col("_up_id")
+    for _ in range(BROADCAST_JUMPS):
+        climbing = climbing.join(targets, points_at, "left").select(*landed)
+    return climbing
+
+
+def _after_jump(gained: list[str]) -> list[Column]:
+    """The state of a row that has been joined to the row it points at, if there is one."""
+    arrived = F.col("_up_id").isNotNull()
+    summed = {"steps": F.col("steps") + F.col("_up_steps") + 1, "trail": F.concat("_up_trail", "trail")}
     return [
-        *map(F.col, own_columns),
-        *(F.when(arrived, new).otherwise(stuck.get(old, F.col(old))).alias(old) for old, new in reached.items()),
+        F.col(f"_up_{_NEXT}").alias(_NEXT),
+        F.coalesce(f"_up_{_LOST}", F.col(_LOST) | F.col(_NEXT).isNotNull()).alias(_LOST),
+        *(
+            F.when(arrived, summed.get(column, F.col(f"_up_{column}"))).otherwise(F.col(column)).alias(column)
+            for column in gained
+        ),
     ]

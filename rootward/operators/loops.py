@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rootward.operators.rollup import sums
-from rootward.operators.skew import fits_broadcast, skew_join
+from rootward.operators.sizes import looks_small
+from rootward.operators.skew import skew_join
 from rootward.operators.walk import edge, spread
 from rootward.sources.scratch import checkpoint, checkpoint_observing
 
 # Steps per Spark job while the links are small enough to broadcast.
-PEELS_PER_PASS = 10
+PEELS_PER_PASS = 5
 LABEL_STEPS_PER_PASS = 4
 
 # Peeling goes on while a pass keeps less than this share of the links.
@@ -25,12 +26,12 @@ WORTH_PEELING = 0.9
 def loop_members(nodes: DataFrame) -> DataFrame:
     """The ids that are their own ancestors, with ``loop_id`` (the loop's smallest id) and ``loop_size``.
 
-    Leaves are peeled off first, which removes nearly all of a real hierarchy. Each remaining node then
+    Loose ends are peeled off first, which removes nearly all of a real hierarchy. Each remaining node then
     learns the lowest-ranked node above it and below it. Nodes of one loop agree on both, so links
     between nodes that disagree are dropped. Where the two are the same node, its loop is complete.
     The rest, rarely any, is treated again.
     """
-    links = nodes.select("id", "parentid").dropna().distinct()
+    links = nodes.select("id", "parentid").dropna()
     members = links.select("id", F.col("id").alias("above")).limit(0)
     complete = F.col("above") == F.col("below")
     while (links := _peel(links)) is not None:
@@ -103,14 +104,18 @@ def sum_once(nodes: DataFrame, own: DataFrame) -> DataFrame:
 
 
 def _peel(links: DataFrame) -> DataFrame | None:
-    """Drop the links of childless nodes again and again, while it pays. None if no link is left."""
+    """Drop links that lie near the end of a chain, while it pays. None if no link is left.
+
+    A large table loses its leaves pass by pass. A small one loses several levels from both ends at once.
+    """
     before = None
     while True:
-        small = fits_broadcast(links)
-        kept = links
-        for _ in range(PEELS_PER_PASS if small else 1):
-            parents = kept.select(F.col("parentid").alias("id"))
-            kept = skew_join(links, parents if small else parents.distinct(), "id", "left_semi")
+        small = looks_small(links)
+        if small:
+            kept = links.join(_chain_ends(links, "id", "parentid"), "id", "left_semi")
+            kept = kept.join(_chain_ends(links, "parentid", "id"), "parentid", "left_semi").distinct()
+        else:
+            kept = skew_join(links, links.select(F.col("parentid").alias("id")).distinct(), "id", "left_semi")
         links, seen = checkpoint_observing(kept, links=F.count("*"))
         if not seen["links"]:
             return None
@@ -119,6 +124,14 @@ def _peel(links: DataFrame) -> DataFrame | None:
         before = seen["links"]
 
 
+def _chain_ends(links: DataFrame, start: str, end: str) -> DataFrame:
+    """As column ``start``, the nodes reached by following ``PEELS_PER_PASS`` links from ``start`` to ``end``."""
+    reached = links.select(F.col(end).alias(start))
+    for _ in range(PEELS_PER_PASS - 1):
+        reached = links.join(reached, start, "left_semi").select(F.col(end).alias(start))
+    return reached
+
+
 def _lowest_ranked_relatives(links: DataFrame) -> DataFrame:
     """Per ``id``, the lowest-ranked node at or ``above`` it and the lowest-ranked at or ``below`` it.
 
@@ -136,7 +149,7 @@ def _lowest_ranked_relatives(links: DataFrame) -> DataFrame:
         F.min(F.struct(F.xxhash64("next").alias("rank"), F.col("next").alias("id"))).alias("label")
     )
     best, own = F.min("label"), F.min(F.when(F.col("next") == F.col("id"), F.col("label")))
-    small = fits_broadcast(links)
+    small = looks_small(links)
     while True:
         hops = fixed_hops.unionByName(labels.select("upward", "id", F.col("label.id").alias("next")))
         for _ in range(LABEL_STEPS_PER_PASS if small else 1):

@@ -1,0 +1,52 @@
+"""The size checks that stand before every broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from rootward.sources.scratch import checkpoint
+
+MAX_BROADCAST_ROWS = 1_000_000
+
+# Stored data of this size is a moment's work for one task.
+BYTES_PER_TASK = 512 * 1024
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """The planner's size of ``frame``: that of the files for stored data, and a high guess after a join."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def looks_small(frame: DataFrame, share: float = 1.0) -> bool:
+    """Whether the size of ``frame``, or that share of it, is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return limit > 0 and estimated_bytes(frame) <= limit / share
+
+
+def fits_broadcast(frame: DataFrame, share: float = 1.0) -> bool:
+    """:func:`looks_small`, confirmed by a count, because well-compressed files can hide many rows.
+
+    The planner's size ignores filters. ``share`` is the part of the stored rows that they are known to keep.
+    """
+    if not looks_small(frame, share):
+        return False
+    return estimated_bytes(frame) * share <= BYTES_PER_TASK or frame.count() <= MAX_BROADCAST_ROWS
+
+
+def tasks_for(frame: DataFrame, share: float = 1.0) -> int:
+    """Among how many tasks to divide heavy work on a small table, which Spark would read in one."""
+    return 1 + int(estimated_bytes(frame) * share) // BYTES_PER_TASK
+
+
+def reusable(frame: DataFrame) -> DataFrame:
+    """``frame``, fit to be read several times: as it is if it is tiny or a plain scan, otherwise stored."""
+    plan = frame._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    cheap = plan.nodeName() == "LogicalRelation" or estimated_bytes(frame) <= BYTES_PER_TASK
+    return frame if cheap else checkpoint(frame)
+
+
+def shuffle_partitions(frame: DataFrame) -> int:
+    """The session's number of shuffle partitions."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

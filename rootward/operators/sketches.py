@@ -11,14 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rootward.operators.rollup import KEY, lift
-from rootward.operators.skew import reusable, skew_join
+from rootward.operators.sizes import reusable
+from rootward.operators.skew import skew_join
 from rootward.sources.scratch import checkpoint_observing
 
 # 2^13 registers give a standard error of about 1.2%.
 HLL_LOG_REGISTERS = 13
 
-# A KLL sketch of this size errs in rank by at most 0.14%, 99 times out of 100.
-KLL_SIZE = 2000
+# A KLL sketch of this size errs in rank by less than 0.3% at all ranks, 99 times out of 100.
+KLL_SIZE = 1024
 
 
 def distinct_counts(paths: DataFrame, facts: DataFrame, column: str, key: str = KEY) -> DataFrame:

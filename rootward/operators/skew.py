@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType
 
+from rootward.operators.sizes import looks_small, shuffle_partitions
 from rootward.sources.scratch import checkpoint
 
 SALT = "_salt"
@@ -15,24 +16,8 @@ SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
 MAX_HOT_KEYS = 1000
 
-
-def fits_broadcast(frame: DataFrame, share: float = 1.0) -> bool:
-    """Whether ``frame``, or that share of its rows, is within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    The size is the planner's: that of the files for stored data, and a high guess after a join.
-    """
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit > 0 and frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit / share
-
-
-def reusable(frame: DataFrame) -> DataFrame:
-    """``frame``, fit to be read several times: as it is if it is known to be small, otherwise stored."""
-    return frame if fits_broadcast(frame) else checkpoint(frame)
-
-
-def shuffle_partitions(frame: DataFrame) -> int:
-    """The session's number of shuffle partitions."""
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+# Salts are hashed to partitions, so it takes several times as many to fill the partitions evenly.
+SALTS_PER_PARTITION = 8
 
 
 class HotKeys:
@@ -44,11 +29,11 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame, keys: StructType):
         self._key = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in keys))
-        self._salts = shuffle_partitions(rows)
+        self._salts = SALTS_PER_PARTITION * shuffle_partitions(rows)
         sample = rows.select(self._key.alias("key")).sample(SAMPLE_FRACTION, seed=0)
         frequent = sample.rollup("key").count().where(F.col("count") >= MIN_SAMPLED_ROWS)
         counts = dict(frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-        half_partition = counts.pop(None, 0) / self._salts / 2
+        half_partition = counts.pop(None, 0) / shuffle_partitions(rows) / 2
         self._hot = [key for key, count in counts.items() if count > half_partition]
 
     def __len__(self) -> int:
@@ -91,7 +76,7 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how:
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot keep unmatched lookup rows, as '{how}' would.")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(rows) or fits_broadcast(lookup):
+    if looks_small(rows) or looks_small(lookup):
         return rows.join(lookup, keys, how)
     return HotKeys(rows, common_key_types(rows, lookup, keys)).join(rows, lookup, keys, how)
 

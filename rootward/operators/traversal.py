@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rootward.functions.paths import PATH
-from rootward.operators.skew import reusable
+from rootward.operators.sizes import reusable
 from rootward.operators.walk import edge, walk
 
 

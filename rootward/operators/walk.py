@@ -8,7 +8,7 @@ depth has no limit. The size of the edge table decides how a pass runs:
 * Beyond it, the edges are salted, partitioned and sorted once. A pass is then one step, which shuffles
   nothing but the moving rows.
 
-Edges should therefore come from stored data, whose size is known; see ``skew.reusable``.
+Edges should therefore come from stored data, whose size is known; see ``sizes.reusable``.
 """
 
 from __future__ import annotations
@@ -16,19 +16,26 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing
 from functools import reduce
+from itertools import cycle
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rootward.errors import LoopError
-from rootward.operators.skew import SALT, HotKeys, common_key_types, fits_broadcast, shuffle_partitions
+from rootward.operators.sizes import fits_broadcast, looks_small, shuffle_partitions, tasks_for
+from rootward.operators.skew import SALT, HotKeys, common_key_types
 from rootward.sources.scratch import checkpoint_observing
 
 Aggregate = Callable[[str], Column]
+Merge = Callable[[DataFrame], DataFrame]
 
-# Levels per pass over broadcast edges. Merging puts a shuffle into every step, so fewer are planned ahead.
-LEVELS_PER_PASS = 12
-MERGED_LEVELS_PER_PASS = 9
+# Levels per pass over broadcast edges. With merging, every planned level costs a shuffle even if no row
+# gets that far, so a long pass is followed by a short one.
+LEVELS_PER_PASS = (12,)
+MERGED_LEVELS_PER_PASS = (9, 3)
+
+# Within a pass, the rows are dealt out to tasks anew after this many steps.
+STEPS_PER_REPARTITION = 3
 
 _FROM, _MOVING, _WAITING = "_from", "_moving", "_waiting"
 
@@ -115,9 +122,9 @@ def sweep(
     nulls. ``settled`` is false for nodes on or behind a loop, whose turn never comes.
     """
     values = [column for column in nodes.columns if column != at]
-    ends = F.array(*(F.struct(F.col(end).alias(at), F.lit(int(end == target)).alias(_WAITING))
-                     for end in (source, target)))
-    seed = nodes.withColumn(_WAITING, F.lit(0)).unionByName(edges.select(F.inline(ends)), True)
+    edges = edges.dropna(subset=[source, target])
+    ends = (F.struct(F.col(end).alias(at), F.lit(int(end == target)).alias(_WAITING)) for end in (source, target))
+    seed = nodes.withColumn(_WAITING, F.lit(0)).unionByName(edges.select(F.inline(F.array(*ends))), True)
     message = {**dict.fromkeys(values, F.lit(None)), **send, at: edge(target), _WAITING: F.lit(-1)}
     aggregates = [
         *(combine.get(column, F.max)(column).alias(column) for column in values),
@@ -138,25 +145,24 @@ def sweep(
 def _passes(
     seed: DataFrame,
     stepper: _Stepper,
-    merge: Callable[[DataFrame], DataFrame] | None = None,
+    merge: Merge | None = None,
     waiting: Column | None = None,
     looped: Column | None = None,
 ) -> Iterator[tuple[DataFrame, int | None]]:
     """Yield the stored rows of each pass, with the levels covered so far, or None after the last."""
-    levels_per_pass = (MERGED_LEVELS_PER_PASS if merge else LEVELS_PER_PASS) if stepper.broadcasts else 1
-    merge = merge or (lambda rows: rows)
+    levels_per_pass = (MERGED_LEVELS_PER_PASS if merge else LEVELS_PER_PASS) if stepper.broadcasts else (1,)
     moving = F.col(_MOVING) if looped is None else F.col(_MOVING) & looped.isNull()
     metrics = {"moving": F.count_if(_MOVING)} | ({} if looped is None else {"loop": F.min(looped)})
     rows, levels = seed.withColumn(_MOVING, F.lit(True)), 0
-    while True:
-        rows = stepper.extend(merge(rows), moving, levels_per_pass - 1, merge)
+    for planned in cycle(levels_per_pass):
+        rows = stepper.extend(merge(rows) if merge else rows, moving, planned - 1, merge)
         rows, seen = checkpoint_observing(rows, **metrics)
         if seen.get("loop"):
             raise LoopError("The hierarchy runs in a loop: " + " > ".join(map(str, seen["loop"])))
         if not seen["moving"]:
             yield rows, None
             return
-        levels += levels_per_pass
+        levels += planned
         yield rows, levels
         arrived = stepper.step(rows.where(_MOVING))
         rows = arrived if waiting is None else rows.where(waiting).unionByName(arrived)
@@ -201,9 +207,7 @@ class _Stepper:
         joined = self._join(rows.withColumn(_FROM, self._at))
         return joined.where(self._where).select(*moved, F.lit(True).alias(_MOVING))
 
-    def extend(
-        self, rows: DataFrame, moving: Column, steps: int, merge: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
+    def extend(self, rows: DataFrame, moving: Column, steps: int, merge: Merge | None) -> DataFrame:
         """``rows`` and all that arise from them within ``steps`` steps over the broadcast edges.
 
         Each moving row splits into a copy that stays and one that goes. The plan thus remains a single
@@ -217,14 +221,19 @@ class _Stepper:
         columns = [F.when(goes, new).otherwise(F.col(old)).alias(old) for old, new in self._advance.items()]
         columns.append(goes.alias(_MOVING))
         edges = F.broadcast(self._edges)
-        for _ in range(steps):
-            rows = merge(rows.select("*", split).join(edges, follows, "left").where(survives).select(*columns))
+        tasks = tasks_for(self._edges)
+        for step in range(1, steps + 1):
+            rows = rows.select("*", split).join(edges, follows, "left").where(survives).select(*columns)
+            if merge:
+                rows = merge(rows)
+            elif tasks > 1 and step % STEPS_PER_REPARTITION == 0:
+                rows = rows.repartition(tasks, *self._advance)
         return rows
 
     def _join(self, rows: DataFrame) -> DataFrame:
         if self.broadcasts:
             return rows.join(F.broadcast(self._edges), _FROM)
-        if not fits_broadcast(rows) and (crowded := HotKeys(rows, self._key_type)):
+        if not looks_small(rows) and (crowded := HotKeys(rows, self._key_type)):
             return crowded.join(rows, self._edges, [_FROM])
         rows = self._wide_nodes.replicate(rows) if self._wide_nodes else rows
         return rows.join(self._sorted, self._keys)

@@ -1,14 +1,6 @@
 """The results of ``plans.changes`` in plain SQL."""
 
-from rootward.plans.inputs_sql import (
-    EXPORTED_NODES,
-    KEPT,
-    LATEST_CHANGES,
-    POSTINGS,
-    one_row_per_id,
-    paths_of,
-    query,
-)
+from rootward.plans.inputs_sql import EXPORTED_NODES, KEPT, LATEST_CHANGES, POSTINGS, one_row_per_id, paths_of, query
 
 _MERGED = f"""{KEPT}, {LATEST_CHANGES},
     merged AS (

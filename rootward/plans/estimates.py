@@ -57,8 +57,8 @@ def cluster_spending_seasons(spark: SparkSession, data_dir: str, clusters: int =
 
 
 def score_unusual_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All postings, ranked by how odd their amount, timing and wording are for their branch."""
-    return unusual.score_postings(single_tree(spark, data_dir), read_costs(spark, data_dir))
+    """The postings whose amount, timing or wording is odd for their branch, ranked for review."""
+    return unusual.rank_unusual(single_tree(spark, data_dir), read_costs(spark, data_dir))
 
 
 def suggest_orphan_parents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rootward.operators.skew import fits_broadcast
+from rootward.operators.sizes import fits_broadcast, looks_small
 from rootward.sources.warehouse import BATCH, Table, Warehouse
 
 # By default a file stream passes over files that are a week older than the newest one it has seen.
@@ -47,6 +47,6 @@ def append_unseen(table: Table, batch: int, rows: DataFrame, near: str) -> None:
     earlier = table.read().where((F.col(BATCH) < batch) & F.col(near).between(lowest, highest)).alias("earlier")
     fresh = rows.distinct().alias("fresh")
     same = [F.col(f"fresh.{column}").eqNullSafe(F.col(f"earlier.{column}")) for column in rows.columns]
-    if not fits_broadcast(earlier) and fits_broadcast(fresh):
+    if not looks_small(earlier) and fits_broadcast(fresh):
         earlier = earlier.join(F.broadcast(fresh), same, "left_semi")
     table.write_batch(batch, fresh.join(earlier, same, "left_anti").hint("rebalance", near))

@@ -30,8 +30,8 @@ def keep_subtree_totals(warehouse: Warehouse, postings: DataFrame, interval: str
         lifted = lift(warehouse.paths.read(), batch.groupBy("id").agg(*figures))
         merge_once(warehouse.final(LIVE_TOTALS), number, lifted, lambda rows: rows.groupBy("ancestor_id").agg(*figures))
 
-    rows = postings.select("costcenterid", F.lit(1), cents(), "date").toDF("id", "postings", "total_cents", "last_posted")
-    return start(rows, store, warehouse, LIVE_TOTALS, interval)
+    rows = postings.select("costcenterid", F.lit(1), cents(), "date")
+    return start(rows.toDF("id", "postings", "total_cents", "last_posted"), store, warehouse, LIVE_TOTALS, interval)
 
 
 def keep_division_days(warehouse: Warehouse, postings: DataFrame, interval: str | None = None) -> StreamingQuery:

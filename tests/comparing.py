@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -46,3 +48,10 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     for index in doubles:
         got, wanted = ({exact_part(row): row[index] or 0.0 for row in rows} for rows in (actual, expected))
         assert got == pytest.approx(wanted, rel=1e-9, abs=1e-6)
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The text that ``explain`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
