@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rootward.sources.scratch import checkpoint_observing
+from rootward.sources.scratch import checkpoint
 
 
 def season_profiles(costs: DataFrame, min_postings: int = 24) -> DataFrame:
@@ -21,13 +21,15 @@ def season_profiles(costs: DataFrame, min_postings: int = 24) -> DataFrame:
 def cluster_seasons(costs: DataFrame, clusters: int = 4, min_postings: int = 24, starts: int = 3) -> DataFrame:
     """Each cost center's ``cluster`` by k-means on its profile, and its ``distance`` from the cluster's mean.
 
-    K-means can settle on a poor split, so the best of several ``starts`` is kept.
+    K-means can settle on a poor split, so the best of several ``starts`` is kept. There are never more
+    clusters than distinct profiles.
     """
-    profiles, seen = checkpoint_observing(season_profiles(costs, min_postings), rows=F.count("*"))
-    if seen["rows"]:
+    profiles = checkpoint(season_profiles(costs, min_postings))
+    clusters = profiles.select("shares").distinct().limit(clusters).count()
+    if clusters > 1:
         points = profiles.withColumn("features", array_to_vector(F.col("shares")))
-        fits = (KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-5).fit(points) for seed in range(starts))
-        assigned = min(fits, key=_badness).transform(points)
+        fits = (KMeans(k=clusters, seed=seed, initSteps=5, maxIter=100, tol=1e-5).fit(points) for seed in range(starts))
+        assigned = min(fits, key=lambda model: model.summary.trainingCost).transform(points)
     else:
         assigned = profiles.withColumn("prediction", F.lit(0))
     mean = F.array(*(F.avg(F.col("shares")[index]) for index in range(12))).alias("mean")
@@ -36,7 +38,3 @@ def cluster_seasons(costs: DataFrame, clusters: int = 4, min_postings: int = 24,
     return assigned.join(F.broadcast(one_row_per_cluster), "prediction").select(
         "costcenterid", "postings", F.col("prediction").cast("long").alias("cluster"), F.sqrt(squares).alias("distance")
     )
-
-
-def _badness(model: KMeansModel) -> tuple[int, float]:
-    return -len(model.clusterCenters()), model.summary.trainingCost

@@ -1,7 +1,8 @@
 """The stored tables of one hierarchy: a staging layer for inputs and a final layer for results.
 
-Layers are databases of the session's catalog, and tables are managed Parquet tables. One job at a time
-may write to a table.
+Layers are databases of the session's catalog. Readers know a table by the name of a view, behind which
+stands a managed Parquet table. Replacing the content writes a new such table and then points the view at
+it, which is atomic and moves no files. One job at a time may write to a table.
 """
 
 from __future__ import annotations
@@ -43,78 +44,69 @@ class Table:
         return f"{self.database}.{self.name}"
 
     def exists(self) -> bool:
-        return self._listed() or self._retired._listed()
+        return self.spark.catalog.tableExists(str(self))
 
     def read(self) -> DataFrame:
         """The current rows, including those that another session or a stream has written."""
-        name = str(self._current())
-        self.spark.catalog.refreshTable(name)
-        return self.spark.table(name)
+        self._require()
+        self.spark.catalog.refreshTable(str(self))
+        return self.spark.table(str(self))
 
     def create(self, schema: str, partition_by: Sequence[str] = ()) -> None:
         """Create the table, empty, from a DDL schema. An existing table must have the same columns."""
-        self._recover()
-        partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        if not self._listed():
-            options = "OPTIONS (partitionOverwriteMode 'dynamic')"
-            self.spark.sql(f"CREATE TABLE {self} ({schema}) USING parquet {options} {partitions}")
+        if not self.exists():
+            version = self._new_version()
+            layout = "USING parquet OPTIONS (partitionOverwriteMode 'dynamic')"
+            layout += f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+            self.spark.sql(f"CREATE TABLE {version} ({schema}) {layout}")
+            self._publish(version)
         elif self.read().schema.simpleString() != StructType.fromDDL(schema).simpleString():
             raise WarehouseError(f"Table {self} exists with other columns than ({schema}).")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Columns match by name, and those that ``rows`` lacks are null."""
-        self._recover()
-        self._aligned(rows).write.insertInto(str(self))
+        self._insert(rows, overwrite=False)
 
     def truncate(self) -> None:
-        self._recover()
-        self.spark.sql(f"TRUNCATE TABLE {self}")
+        self.spark.sql(f"TRUNCATE TABLE {self._version()}")
 
     def drop(self) -> None:
-        for table in (self._retired, self):
-            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.sql(f"DROP VIEW IF EXISTS {self}")
+        self._drop_versions(keep=None)
 
     def replace(
         self, rows: DataFrame, partition_by: Sequence[str] = (), notes: Mapping[str, str] | None = None
     ) -> None:
         """Replace the table whole, columns included. ``rows`` may be computed from the table itself.
 
-        The rows go to a draft table, which takes the name only once it is complete. A failure at any
-        point therefore leaves either the old or the new content, each with its own ``notes``.
+        A failure at any point leaves either the old or the new content, each with its own ``notes``.
         """
-        self._recover()
-        draft = Table(self.spark, self.database, f"{self.name}__draft_{uuid4().hex}")
-        writer = rows.writeTo(str(draft)).using("parquet").option("partitionOverwriteMode", "dynamic")
+        version = self._new_version()
+        writer = rows.writeTo(version).using("parquet").option("partitionOverwriteMode", "dynamic")
         if partition_by:
             writer = writer.partitionedBy(*map(F.col, partition_by))
         for key, value in (notes or {}).items():
             writer = writer.tableProperty(_NOTE_PREFIX + key, value)
         writer.create()
-        replaces = self._listed()
-        if replaces:
-            self._rename(self._retired)
-        draft._rename(self)
-        if partition_by:
-            self._find_partitions()
-        if replaces:
-            self.spark.sql(f"DROP TABLE {self._retired}")
+        self._publish(version)
 
     def notes(self) -> dict[str, str]:
         """The notes given to the :meth:`replace` that wrote the current content."""
-        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self._current()}").collect() if self.exists() else []
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self._version()}").collect() if self.exists() else []
         return {key.removeprefix(_NOTE_PREFIX): value for key, value in properties if key.startswith(_NOTE_PREFIX)}
 
     def replace_partitions(self, rows: DataFrame, column: str, values: Collection[str]) -> None:
         """Make ``rows`` the content of these partitions, dropping those that it leaves empty."""
         written = Observation()
         rows = rows.where(F.col(column).isin(list(values))).hint("rebalance", column)
-        self._overwrite_partitions(rows.observe(written, F.collect_set(column).alias("values")))
+        self._insert(rows.observe(written, F.collect_set(column).alias("values")), overwrite=True)
         for value in set(values) - set(written.get.get("values", ())):
-            self.spark.sql(f"ALTER TABLE {self} DROP IF EXISTS PARTITION ({column} = :value)", {"value": value})
+            drop = f"ALTER TABLE {self._version()} DROP IF EXISTS PARTITION ({column} = :value)"
+            self.spark.sql(drop, {"value": value})
 
     def write_batch(self, batch: int, rows: DataFrame) -> None:
         """Store rows as one ``batch_no`` partition, so that writing a batch again adds nothing."""
-        self._overwrite_partitions(rows.withColumn(BATCH, F.lit(batch)))
+        self._insert(rows.withColumn(BATCH, F.lit(batch)), overwrite=True)
 
     def describe(self) -> DataFrame:
         """One row per column: its name, position and type, the table's rows and the column's nulls."""
@@ -132,45 +124,38 @@ class Table:
         )
         return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
-    @property
-    def _retired(self) -> Table:
-        return Table(self.spark, self.database, f"{self.name}__retired")
-
-    def _listed(self) -> bool:
-        return self.spark.catalog.tableExists(str(self))
-
-    def _current(self) -> Table:
-        """This table, or its old content if a replacement stopped between the two renames."""
-        if self._listed() or not self._retired._listed():
-            return self
-        self._retired._find_partitions()
-        return self._retired
-
-    def _recover(self) -> None:
-        """Finish or undo a replacement that stopped halfway."""
-        if self._retired._listed():
-            if not self._listed():
-                self._retired._rename(self)
-            self._find_partitions()
-            self.spark.sql(f"DROP TABLE IF EXISTS {self._retired}")
-
-    def _rename(self, to: Table) -> None:
-        self.spark.sql(f"ALTER TABLE {self} RENAME TO {to}")
-
-    def _find_partitions(self) -> None:
-        """Look up the partition folders after a rename, as not every catalog follows them itself."""
-        if any(column.isPartition for column in self.spark.catalog.listColumns(str(self))):
-            self.spark.sql(f"REPAIR TABLE {self} SYNC PARTITIONS")
-
-    def _aligned(self, rows: DataFrame) -> DataFrame:
-        schema = self.spark.table(str(self)).schema
+    def _require(self) -> None:
+        if not self.exists():
+            raise WarehouseError(f"Table {self} does not exist.")
+
+    def _new_version(self) -> str:
+        return f"{self}__{uuid4().hex[:12]}"
+
+    def _version(self) -> str:
+        """The Parquet table that the view shows now."""
+        self._require()
+        return self.spark.sql(f"SHOW CREATE TABLE {self}").collect()[0][0].split()[-1]
+
+    def _publish(self, version: str) -> None:
+        if self.exists():
+            self.spark.sql(f"ALTER VIEW {self} AS SELECT * FROM {version}")
+            self._drop_versions(keep=version)
+        else:
+            self.spark.sql(f"CREATE VIEW {self} AS SELECT * FROM {version}")
+
+    def _drop_versions(self, keep: str | None) -> None:
+        """Drop the earlier content, and whatever failed attempts have left behind."""
+        for row in self.spark.sql(f"SHOW TABLES IN {self.database} LIKE '{self.name}__*'").collect():
+            if (version := f"{self.database}.{row.tableName}") != keep:
+                self.spark.sql(f"DROP TABLE IF EXISTS {version}")
+
+    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+        """Overwriting affects only the partitions that ``rows`` falls into."""
+        version = self._version()
+        schema = self.spark.table(version).schema
         if unknown := set(rows.columns) - set(schema.names):
             raise WarehouseError(f"Table {self} has no column {', '.join(sorted(unknown))}.")
-        return rows.to(schema)
-
-    def _overwrite_partitions(self, rows: DataFrame) -> None:
-        self._recover()
-        self._aligned(rows).write.insertInto(str(self), overwrite=True)
+        rows.to(schema).write.insertInto(version, overwrite)
 
 
 class Warehouse:
@@ -242,7 +227,8 @@ class Warehouse:
         if not self.spark.catalog.databaseExists(database):
             return []
         listed = self.spark.sql(f"SHOW TABLES IN {database}").collect()
-        return [Table(self.spark, database, row.tableName) for row in listed if not row.isTemporary]
+        names = (row.tableName for row in listed if not row.isTemporary and "__" not in row.tableName)
+        return [Table(self.spark, database, name) for name in names]
 
     def stream_checkpoint(self, name: str) -> str:
         """Where a stream keeps its progress: inside the final layer, so that it lasts as long as the tables."""

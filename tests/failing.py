@@ -1,9 +1,9 @@
-"""Stopping a job at a chosen step, as a crash would."""
+"""Stopping a job at a chosen step, as a crash would. The enclosed code is expected to fail there."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from itertools import count
 
 import pytest
@@ -11,17 +11,28 @@ import pytest
 MESSAGE = "stop made up for the test"
 
 
-@contextmanager
-def stopping_after(owner: type, method: str, calls: int = 1) -> Iterator[None]:
-    """Expect the enclosed code to fail right after that many calls of a method have taken effect."""
+def stopping_before(owner: type, method: str) -> AbstractContextManager:
+    """Fail in place of the first call of a method."""
+    return _failing_with(owner, method, _stop)
+
+
+def stopping_after(owner: type, method: str, calls: int = 1) -> AbstractContextManager:
+    """Fail right after that many calls of a method have taken effect."""
     original, made = getattr(owner, method), count(1)
 
     def call_then_stop(*arguments, **keywords):
         result = original(*arguments, **keywords)
-        if next(made) == calls:
-            raise RuntimeError(MESSAGE)
-        return result
+        return _stop() if next(made) == calls else result
+
+    return _failing_with(owner, method, call_then_stop)
 
+
+def _stop(*arguments, **keywords):
+    raise RuntimeError(MESSAGE)
+
+
+@contextmanager
+def _failing_with(owner: type, method: str, replacement: Callable) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=MESSAGE):
-        patch.setattr(owner, method, call_then_stop)
+        patch.setattr(owner, method, replacement)
         yield

@@ -72,7 +72,7 @@ def test_level_columns_give_the_paths_back(spark, awkward_tables):
 
 def test_the_forecast_is_the_least_squares_fit_over_any_number_of_years(spark):
     amounts = np.random.default_rng(1).integers(-50, 500, 48)
-    costs = postings(spark, *(("a", amount, f"{2020 + t // 12}-{t % 12 + 1:02}-10") for t, amount in enumerate(amounts)))
+    costs = postings(spark, *(("a", amounts[t], f"{2020 + t // 12}-{t % 12 + 1:02}-10") for t in range(48)))
     design = np.column_stack([np.tile(np.eye(12), (5, 1)), np.arange(60)])
     fit = np.linalg.lstsq(design[:48], amounts * 100, rcond=None)[0]
     rows = sorted(trends.forecast(frame(spark, [("a", ["a"])], TREE), costs, 2020, 2023).collect())

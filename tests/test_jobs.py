@@ -12,7 +12,7 @@ from rootward.sources.tables import CHANGES, COSTCENTERS
 from rootward.sources.warehouse import FINAL, STAGING, Table
 from tests.building import change, frame, postings, write_files
 from tests.comparing import bag
-from tests.failing import stopping_after
+from tests.failing import stopping_after, stopping_before
 
 NODES = [("r", "Root", None), ("a", "A", "r"), ("b", None, "a"), ("c", "C", "r")]
 
@@ -137,7 +137,8 @@ def test_corrections_rewrite_only_the_months_they_touch(spark, warehouse, tmp_pa
 
 def test_publishing_a_month_again_replaces_that_month_only(spark, built):
     levels, table = built.levels.read(), built.final(extract.EXTRACT)
-    extract.publish_extract(built, levels, postings(spark, ("b", 1, "2025-01-31"), ("c", 2, "2025-02-01"), ("r", 3, None)))
+    original = postings(spark, ("b", 1, "2025-01-31"), ("c", 2, "2025-02-01"), ("r", 3, None))
+    extract.publish_extract(built, levels, original)
     february = files_of(table, "2025-02")
     assert february and files_of(table, "undated")
 
@@ -149,13 +150,13 @@ def test_publishing_a_month_again_replaces_that_month_only(spark, built):
         extract.publish_extract(built, levels.withColumn("level4", F.col("level3")), revised, ["2025-01"])
 
 
-@pytest.mark.parametrize("renames", [1, 2])
-def test_a_batch_counts_once_wherever_it_stopped(spark, built, renames):
+@pytest.mark.parametrize("step", ["_publish", "_drop_versions"])
+def test_a_batch_counts_once_wherever_it_stopped(spark, built, step):
     totals.open_totals(built, postings(spark, ("b", 1)))
     january = postings(spark, ("c", 2))
-    with stopping_after(Table, "_rename", renames):
+    with stopping_before(Table, step):
         totals.add_batch(built, "january", january)
     assert totals.add_batch(built, "february", postings(spark, ("r", 4), ("a", None)))
-    assert totals.add_batch(built, "january", january) == (renames == 1)
+    assert totals.add_batch(built, "january", january) == (step == "_publish")
     stored = built.final(totals.TOTALS).read()
     assert set(bag(stored)) == {("r", 100, 600, 700), ("a", 100, 0, 100), ("b", 100, 0, 100), ("c", 0, 200, 200)}

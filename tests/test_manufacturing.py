@@ -40,6 +40,8 @@ def test_a_deep_structure_is_not_taken_for_a_loop(spark, product):
 
 def test_suspect_units_without_an_end_unit_are_reported(spark):
     rows = [(1, None, None, None), (2, 1, "bad", None), (3, 9, "bad", True), (4, 4, "bad", False), (5, 9, "ok", False)]
-    suspects = genealogy.suspect_units(frame(spark, rows, "unit_id long, parent_unit_id long, lot string, defective boolean"))
+    units = frame(spark, rows, "unit_id long, parent_unit_id long, lot string, defective boolean")
+    suspects = genealogy.suspect_units(units)
     assert bag(genealogy.recall_list(suspects)) == {("bad", 1, 1, 0): 1}
-    assert dict(genealogy.untraceable(suspects).select("unit_id", "status").collect()) == {3: "missing_parent", 4: "loop"}
+    lost = genealogy.untraceable(suspects).select("unit_id", "status")
+    assert dict(lost.collect()) == {3: "missing_parent", 4: "loop"}

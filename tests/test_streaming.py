@@ -39,7 +39,7 @@ def run_with_crash(spark, warehouse, tmp_path):
     return run
 
 
-@pytest.mark.parametrize("method", ["_rename", "replace"])
+@pytest.mark.parametrize("method", ["notes", "replace"])
 def test_subtree_totals(warehouse, run_with_crash, method):
     run_with_crash(postings.keep_subtree_totals, method)
     june = date(2025, 6, 1)
@@ -68,7 +68,8 @@ def test_repeats_are_dropped_across_restarts(warehouse, run_with_crash, either_s
 
 @pytest.mark.parametrize("method", ["replace", "write_batch"])
 def test_an_alert_is_raised_once_in_the_batch_that_passes_the_budget(spark, warehouse, run_with_crash, method):
-    plans = frame(spark, [(1, "b", 2025, 99), (2, "b", 2025, 5), (3, "a", 2025, 5), (4, "r", 2025, 5)], SCHEMAS["cost_plans"])
+    budgets = [(1, "b", 2025, 99), (2, "b", 2025, 5), (3, "a", 2025, 5), (4, "r", 2025, 5)]
+    plans = frame(spark, budgets, SCHEMAS["cost_plans"])
     first = [posting("b", 6), posting("b", -50), posting("b", 70, "2024-01-01")]
     run_with_crash(partial(postings.watch_budgets, plans=plans), method, first, [posting("b", 9)])
     alerts = warehouse.final(postings.ALERTS).read()

@@ -7,7 +7,7 @@ from rootward.errors import WarehouseError
 from rootward.sources.warehouse import FINAL, Table, Warehouse
 from tests.building import frame
 from tests.comparing import bag
-from tests.failing import stopping_after
+from tests.failing import stopping_before
 
 
 def test_create_append_describe_truncate_drop(spark, warehouse):
@@ -52,20 +52,20 @@ def test_a_failed_write_leaves_the_old_table(spark, warehouse):
     assert table.read().count() == 3
 
 
-@pytest.mark.parametrize(("renames", "survivor"), [(1, "old"), (2, "new")])
-def test_a_replacement_that_stops_halfway_leaves_one_whole_version(spark, warehouse, renames, survivor):
+@pytest.mark.parametrize(("step", "survivor"), [("_publish", "old"), ("_drop_versions", "new")])
+def test_a_replacement_that_stops_halfway_leaves_one_whole_version(spark, warehouse, step, survivor):
     table = warehouse.final("versions")
 
     def store(version):
         table.replace(frame(spark, [(version, "p")], "version string, part string"), ["part"], {"version": version})
 
     store("old")
-    with stopping_after(Table, "_rename", renames):
+    with stopping_before(Table, step):
         store("new")
     assert (bag(table.read()), table.notes()) == ({(survivor, "p"): 1}, {"version": survivor})
     store("next")
-    assert bag(table.read()) == {("next", "p"): 1}
-    assert warehouse.tables(FINAL) == [table]
+    assert bag(spark.sql(f"SELECT * FROM {table}")) == {("next", "p"): 1}
+    assert sorted(listed.tableType for listed in spark.catalog.listTables(table.database)) == ["MANAGED", "VIEW"]
 
 
 def test_only_the_named_partitions_are_replaced(spark, warehouse):
