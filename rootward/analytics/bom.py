@@ -18,11 +18,12 @@ from rootward.errors import LoopError
 from rootward.functions.paths import depth
 from rootward.functions.values import cents, or_zero, sum_or_zero, valid_on
 from rootward.operators.loops import loop_members, sum_once
-from rootward.operators.sizes import reusable
 from rootward.operators.sketches import descendant_counts
-from rootward.operators.skew import number_rows, skew_join
 from rootward.operators.traversal import as_nodes
 from rootward.operators.walk import edge, spread, sweep, walk
+from rootward.scale.ranking import number_rows
+from rootward.scale.sizes import reusable
+from rootward.scale.skew import skew_join
 
 # An explosion that gets this deep is checked for a loop before it goes on.
 UNUSUAL_DEPTH = 16
@@ -123,9 +124,14 @@ def cost_rollup(links: DataFrame, materials: DataFrame) -> DataFrame:
     )
 
 
+def circular_structures(links: DataFrame) -> DataFrame:
+    """The materials that contain themselves, with the ``loop_id`` and ``loop_size`` of their loop."""
+    return loop_members(as_nodes(links, "component_id", "parent_id")).withColumnRenamed("id", "material_id")
+
+
 def low_level_codes(links: DataFrame, materials: DataFrame) -> DataFrame:
     """The deepest level at which each material is used, and whether it lies ``on_loop``."""
-    looped = _looped_parents(links)
+    looped = circular_structures(links)
     swept = sweep(
         materials.select("material_id", F.lit(0).cast("long").alias("low_level_code"), F.lit(True).alias("listed")),
         _without_parents(links, looped),
@@ -135,7 +141,7 @@ def low_level_codes(links: DataFrame, materials: DataFrame) -> DataFrame:
         send={"low_level_code": or_zero("low_level_code") + 1},
         combine={"low_level_code": F.max},
     )
-    flags = looped.select(F.col("parent_id").alias("material_id"), F.lit(True).alias("on_loop"))
+    flags = looped.select("material_id", F.lit(True).alias("on_loop"))
     flagged = swept.where("listed").join(flags, "material_id", "left").fillna(False, ["on_loop"])
     return flagged.select("material_id", "low_level_code", "on_loop")
 
@@ -146,7 +152,7 @@ def net_requirements(links: DataFrame, materials: DataFrame) -> DataFrame:
     net = F.greatest(or_zero("gross_quantity") - or_zero("stock"), F.lit(0))
     swept = sweep(
         materials.select("material_id", demand.alias("gross_quantity"), stock.alias("stock")),
-        _without_parents(links, _looped_parents(links)),
+        _without_parents(links, circular_structures(links)),
         at="material_id",
         source="parent_id",
         target="component_id",
@@ -165,11 +171,8 @@ def _links_by_day(bom_links: DataFrame, days: Sequence[date]) -> DataFrame:
     return reusable(lines.groupBy("day", "parent_id", "component_id").agg(F.sum("quantity").alias("quantity")))
 
 
-def _looped_parents(links: DataFrame) -> DataFrame:
-    return loop_members(as_nodes(links, "component_id", "parent_id")).select(F.col("id").alias("parent_id"))
-
-
-def _without_parents(links: DataFrame, parents: DataFrame) -> DataFrame:
+def _without_parents(links: DataFrame, materials: DataFrame) -> DataFrame:
+    parents = materials.select(F.col("material_id").alias("parent_id"))
     return reusable(skew_join(links, parents, "parent_id", "left_anti"))
 
 

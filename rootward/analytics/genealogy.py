@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from rootward.analytics.bom import usable_lines
 from rootward.functions.values import sum_or_zero, valid_on
 from rootward.operators.climb import ROOTED, climb
-from rootward.operators.sizes import reusable
-from rootward.operators.skew import skew_join
 from rootward.operators.traversal import as_nodes
+from rootward.scale.sizes import measured, reusable
+from rootward.scale.skew import skew_join
 
 TRACED = "traced"
 
@@ -28,7 +28,7 @@ def end_units(units: DataFrame) -> DataFrame:
 
 def suspect_units(units: DataFrame) -> DataFrame:
     """All units of the lots in which a defect was found, with their ``status`` and ``end_unit_id``."""
-    lots = reusable(units.where("defective").select("lot").distinct())
+    lots = measured(units.where("defective").select("lot").distinct())
     traced = _trace(units, "lot", "defective").select("lot", "unit_id", "defective", "status", "end_unit_id")
     return skew_join(traced.where(F.col("lot").isNotNull()), lots, "lot", "left_semi")
 

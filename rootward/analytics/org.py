@@ -12,9 +12,9 @@ from rootward.functions.values import cents, sum_or_zero
 from rootward.operators.climb import MISSING_PARENT, ROOTED, climb
 from rootward.operators.paths import closure
 from rootward.operators.rollup import lift, own_totals
-from rootward.operators.skew import skew_join
 from rootward.operators.traversal import as_nodes
 from rootward.operators.tree import common_ancestors
+from rootward.scale.skew import skew_join
 
 
 def reporting_chains(employees: DataFrame) -> DataFrame:

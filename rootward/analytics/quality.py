@@ -10,10 +10,10 @@ from rootward.functions.values import cents, month_of, or_zero, sum_or_zero
 from rootward.operators.climb import LOOP, MISSING_PARENT
 from rootward.operators.loops import contract_loops, loop_members, to_loop_ids, to_member_ids
 from rootward.operators.rollup import own_totals
-from rootward.operators.sizes import reusable
-from rootward.operators.skew import skew_join
 from rootward.operators.walk import edge, spread
-from rootward.sources.scratch import checkpoint
+from rootward.scale.scratch import checkpoint
+from rootward.scale.sizes import reusable
+from rootward.scale.skew import skew_join
 
 
 def rows_with_unknown_parent(nodes: DataFrame) -> DataFrame:

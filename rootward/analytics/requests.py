@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from rootward.functions.paths import PATH, parent_path
 from rootward.functions.values import cents, or_zero, sum_or_zero
 from rootward.operators.rollup import lift, own_totals
-from rootward.operators.sizes import reusable
-from rootward.operators.skew import skew_join
-from rootward.sources.scratch import checkpoint
+from rootward.scale.scratch import checkpoint
+from rootward.scale.sizes import measured, reusable
+from rootward.scale.skew import skew_join
 
 # Undated postings are filed after every real day, so only a request without any bound reaches them.
 _LAST_DAY, _UNDATED = 2**31 - 2, 2**31 - 1
@@ -26,7 +26,7 @@ def answer_requests(paths: DataFrame, costs: DataFrame, requests: DataFrame) ->
     """
     measures = {"postings": F.lit(1), "amounts": F.col("amount").isNotNull().cast("int"), "cents": cents()}
     days = costs.withColumn("day", F.coalesce(F.unix_date("date"), F.lit(_UNDATED)))
-    asked = reusable(requests.select(F.col("costcenterid").alias("ancestor_id")).distinct())
+    asked = measured(requests.select(F.col("costcenterid").alias("ancestor_id")).distinct())
     daily = (
         lift(paths, own_totals(days, measures, by=["day"]))
         .groupBy("ancestor_id", "day")

@@ -12,34 +12,28 @@ from pyspark.sql import functions as F
 from rootward.functions.values import cents, sum_or_zero
 from rootward.operators.climb import climb
 from rootward.operators.rollup import lift, own_totals
-from rootward.operators.skew import running_total, skew_join
 from rootward.operators.tree import one_row_per_id, subtree_figures
 from rootward.operators.walk import edge, sweep, walk
-from rootward.sources.scratch import checkpoint
+from rootward.scale.ranking import number_rows
+from rootward.scale.scratch import checkpoint
+from rootward.scale.sizes import measured
+from rootward.scale.skew import skew_join
 
 
 def share_of_parent(tree: DataFrame, costs: DataFrame) -> DataFrame:
     """Each subtree's share of its parent's and its root's total, and its rank among its siblings."""
     own = own_totals(costs, {"cents": cents()})
     totals = checkpoint(subtree_figures(tree, own, sum_or_zero("cents").alias("total_cents")))
-    # As a struct, the null parent is a key like any other, which makes the roots siblings.
-    nodes = totals.withColumn("family", F.struct("parentid"))
-    ties = nodes.groupBy("family", "total_cents").agg(F.count("*").alias("tied"))
-    ranks = running_total(ties, "at_least", F.col("tied"), [F.desc("total_cents")], ["family"])
-
-    def total_of(key: str) -> DataFrame:
-        return totals.select(F.col("id").alias(key), F.col("total_cents").alias(f"{key}_cents"), "depth")
-
-    roots = total_of("root_id").where(F.col("depth") == 1).drop("depth")
-    joined = skew_join(skew_join(nodes, roots, "root_id"), total_of("parentid").drop("depth"), "parentid", "left")
-    return skew_join(joined, ranks, ["family", "total_cents"]).select(
+    roots = totals.where(F.col("depth") == 1).select("root_id", F.col("total_cents").alias("root_cents"))
+    parents = totals.select(F.col("id").alias("parentid"), F.col("total_cents").alias("parent_cents"))
+    shares = skew_join(skew_join(totals, measured(roots), "root_id"), parents, "parentid", "left").select(
         "id",
         "parentid",
         "total_cents",
-        F.try_divide("total_cents", "parentid_cents").alias("parent_share"),
-        F.try_divide("total_cents", "root_id_cents").alias("root_share"),
-        (F.col("at_least") - F.col("tied") + 1).alias("sibling_rank"),
+        F.try_divide("total_cents", "parent_cents").alias("parent_share"),
+        F.try_divide("total_cents", "root_cents").alias("root_share"),
     )
+    return number_rows(shares, "sibling_rank", [F.desc("total_cents")], within=["parentid"], ties=["total_cents"])
 
 
 def top_spenders(tree: DataFrame, costs: DataFrame, places: int = 3) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from rootward.functions.values import month_label
 from rootward.jobs.findings import store_findings
 from rootward.jobs.loading import report_files
-from rootward.operators.skew import skew_join
+from rootward.scale.scratch import checkpoint
+from rootward.scale.skew import skew_join
 from rootward.sources.csv_files import read_csv_files
-from rootward.sources.scratch import checkpoint
 from rootward.sources.tables import COSTS
 from rootward.sources.warehouse import Warehouse
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rootward.errors import WarehouseError
 from rootward.functions.values import UNDATED, cents, month_label, month_of
 from rootward.operators.levels import level_columns
-from rootward.operators.skew import skew_join
+from rootward.scale.skew import skew_join
 from rootward.sources.warehouse import Warehouse
 
 EXTRACT = "cost_extract"

@@ -12,10 +12,10 @@ from rootward.functions.paths import PATH, depth
 from rootward.jobs.findings import store_findings
 from rootward.operators.changes import latest_states, live_nodes
 from rootward.operators.levels import from_levels, level_columns, to_levels
-from rootward.operators.skew import skew_join
 from rootward.operators.traversal import build_paths
 from rootward.operators.tree import label_paths
-from rootward.sources.scratch import checkpoint
+from rootward.scale.scratch import checkpoint
+from rootward.scale.skew import skew_join
 from rootward.sources.warehouse import Warehouse
 
 LABELS, UNPLACED = "costcenter_labels", "unplaced_costcenters"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rootward.errors import WarehouseError
 from rootward.jobs.hierarchy import rebuild
 from rootward.jobs.loading import load_costcenters, load_costs
-from rootward.sources.scratch import checkpoint
+from rootward.scale.scratch import checkpoint
 from rootward.sources.tables import COSTS
 from rootward.sources.warehouse import FINAL, STAGING, Warehouse
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rootward.functions.paths import PATH
 from rootward.operators.changes import history, live_nodes, merge_states, opening_states, refresh_paths
-from rootward.sources.scratch import checkpoint
+from rootward.scale.scratch import checkpoint
 from rootward.sources.warehouse import Warehouse
 
 CURRENT, HISTORY = "costcenter_current", "costcenter_history"

@@ -17,11 +17,11 @@ from rootward.functions.text import words
 from rootward.operators.climb import LOOP, MISSING_PARENT, climb
 from rootward.operators.loops import loop_members
 from rootward.operators.rollup import lift
-from rootward.operators.sizes import reusable
-from rootward.operators.skew import skew_join
 from rootward.operators.traversal import build_paths
 from rootward.operators.tree import one_row_per_id
-from rootward.sources.scratch import checkpoint
+from rootward.scale.scratch import checkpoint
+from rootward.scale.sizes import measured, reusable
+from rootward.scale.skew import skew_join
 
 # Imagined uses elsewhere. They keep a word that was seen once or twice from having a home of its own.
 DOUBT = 4
@@ -45,7 +45,7 @@ def suggest_parents(nodes: DataFrame, costs: DataFrame) -> DataFrame:
     terms = checkpoint(_terms(nodes, costs))
     branch_terms = skew_join(terms, members.select("id", "top_id"), "id").groupBy("top_id", "term")
     branch_terms = checkpoint(branch_terms.agg(F.sum("weight").alias("uses")))
-    relevant = skew_join(terms, branch_terms.select("term").distinct(), "term", "left_semi")
+    relevant = skew_join(terms, measured(branch_terms.select("term").distinct()), "term", "left_semi")
     homes = _deepest_majority(lift(tree, relevant).where(F.col("distance") > 0), "term", DOUBT)
     weight = F.col("uses") * F.when(F.col("level") > 1, 1.0).otherwise(GENERAL_WORD_WEIGHT)
     votes = skew_join(branch_terms, homes, "term").groupBy("top_id", "id").agg(F.sum(weight).alias("weight"))

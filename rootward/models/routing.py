@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from rootward.functions.paths import PATH, position_of
 from rootward.functions.text import words
 from rootward.operators.paths import subtree
-from rootward.operators.skew import skew_join
-from rootward.sources.scratch import checkpoint
+from rootward.scale.scratch import checkpoint
+from rootward.scale.sizes import measured
+from rootward.scale.skew import skew_join
 
 # Imagined counterexamples per word. They keep a word that was seen once or twice from looking certain.
 DOUBT = 4
@@ -27,7 +28,7 @@ def with_division(tree: DataFrame, costs: DataFrame, company: str) -> DataFrame:
     divisions = subtree(tree, company, include_self=False).select(
         F.col("id").alias("costcenterid"), F.get(PATH, position_of(company).cast("int") + 1).alias("actual_division")
     )
-    return skew_join(costs, divisions, "costcenterid", "left")
+    return skew_join(costs, measured(divisions), "costcenterid", "left")
 
 
 def learn_rules(examples: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def apply_rules(rules: DataFrame, postings: DataFrame) -> DataFrame:
     cues = worded.select("wording").distinct().withColumn("word", F.explode(F.split("wording", " ")))
     best = F.max(F.struct("reliability", F.col("word").alias("cue"), F.col("division").alias("predicted_division")))
     verdicts = skew_join(cues, rules, "word").groupBy("wording").agg(best.alias("best"))
-    return skew_join(worded, verdicts, "wording", "left").select(*postings.columns, "best.*")
+    return skew_join(worded, measured(verdicts), "wording", "left").select(*postings.columns, "best.*")
 
 
 def predict_divisions(tree: DataFrame, costs: DataFrame, company: str, train_before: date) -> DataFrame:

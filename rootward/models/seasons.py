@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rootward.sources.scratch import checkpoint
+from rootward.scale.scratch import checkpoint
 
 
 def season_profiles(costs: DataFrame, min_postings: int = 24) -> DataFrame:

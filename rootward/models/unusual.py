@@ -21,8 +21,10 @@ from rootward.functions.paths import division_of
 from rootward.functions.text import words
 from rootward.functions.values import cents, sum_or_zero
 from rootward.operators.rollup import sums
-from rootward.operators.skew import number_rows, skew_join
-from rootward.sources.scratch import checkpoint, checkpoint_observing
+from rootward.scale.ranking import number_rows
+from rootward.scale.scratch import checkpoint, checkpoint_observing
+from rootward.scale.sizes import measured
+from rootward.scale.skew import skew_join
 
 # The branch weighs as much as this many of the cost center's own postings.
 BRANCH_WEIGHT = 20
@@ -117,10 +119,10 @@ def _wording_scores(judged: DataFrame, postings: int) -> DataFrame:
     overall = in_branch.groupBy("word").agg(F.sum("uses").alias("word_uses"))
     sizes = wordings.groupBy("branch").agg(F.sum("uses").alias("branch_postings"))
     expected = (F.col("word_uses") - 1) * F.try_divide("branch_postings", F.lit(postings))
-    shortfalls = skew_join(skew_join(in_branch, sizes, "branch"), overall, "word").select(
+    shortfalls = skew_join(skew_join(in_branch, measured(sizes), "branch"), overall, "word").select(
         "branch", "word", F.log((expected + 1) / F.col("uses")).alias("shortfall")
     )
-    return (
+    return measured(
         skew_join(by_word, shortfalls, ["branch", "word"])
         .groupBy("branch", "wording")
         .agg(F.greatest(F.max("shortfall"), F.lit(0.0)).alias("wording_score"))

@@ -7,6 +7,8 @@ latest, so repeats and the order of arrival never matter.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,12 +16,12 @@ from rootward.functions.paths import PATH, parent_of
 from rootward.functions.values import valid_on
 from rootward.operators.paths import closure
 from rootward.operators.rollup import KEY, Measures, own_totals, sums
-from rootward.operators.sizes import fits_broadcast, reusable
-from rootward.operators.skew import skew_join
 from rootward.operators.traversal import build_paths, extend_paths
 from rootward.operators.tree import one_row_per_id
 from rootward.operators.walk import edge, walk
-from rootward.sources.scratch import checkpoint
+from rootward.scale.scratch import checkpoint
+from rootward.scale.sizes import fits_broadcast, reusable
+from rootward.scale.skew import skew_join
 
 STATE = ("effective_on", "change_id", "name", "parentid", "deleted")
 
@@ -99,6 +101,11 @@ def history(nodes: DataFrame, changes: DataFrame, tracked: tuple[str, ...] = ("n
     )
 
 
+def as_of(versions: DataFrame, day: date) -> DataFrame:
+    """The adjacency list that a :func:`history` gives for one day."""
+    return versions.where(valid_on(F.lit(day))).drop("valid_from", "valid_to")
+
+
 def dated_paths(versions: DataFrame) -> DataFrame:
     """Every path that ever held in a :func:`history`, with the period in which all its nodes agreed.
 

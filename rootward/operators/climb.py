@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rootward.operators.sizes import fits_broadcast, reusable, tasks_for
-from rootward.operators.skew import skew_join
-from rootward.sources.scratch import checkpoint_observing
+from rootward.scale.scratch import checkpoint_observing
+from rootward.scale.sizes import fits_broadcast, reusable, tasks_for
+from rootward.scale.skew import skew_join
 
 ROOTED, MISSING_PARENT, LOOP = "rooted", "missing_parent", "loop"
 

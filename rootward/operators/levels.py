@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rootward.functions.paths import PATH, at_level, depth
 from rootward.operators.paths import max_depth
 from rootward.operators.rollup import KEY, Measures, own_totals, sums
-from rootward.operators.skew import skew_join
+from rootward.scale.skew import skew_join
 
 
 def to_levels(paths: DataFrame, width: int | None = None, path: str = PATH, prefix: str = "level") -> DataFrame:

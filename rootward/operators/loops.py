@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rootward.operators.rollup import sums
-from rootward.operators.sizes import looks_small
-from rootward.operators.skew import skew_join
 from rootward.operators.walk import edge, spread
-from rootward.sources.scratch import checkpoint, checkpoint_observing
+from rootward.scale.scratch import checkpoint, checkpoint_observing
+from rootward.scale.sizes import looks_small
+from rootward.scale.skew import skew_join
 
 # Steps per Spark job while the links are small enough to broadcast.
 PEELS_PER_PASS = 5

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from rootward.functions.paths import PATH
 from rootward.operators.paths import closure, subtree
-from rootward.operators.sizes import fits_broadcast, looks_small
-from rootward.operators.skew import skew_join
-from rootward.sources.scratch import checkpoint
+from rootward.scale.sizes import fits_broadcast, measured
+from rootward.scale.skew import skew_join
 
 KEY = "costcenterid"
 
@@ -81,9 +80,7 @@ def rollup(
 
 
 def _members(paths: DataFrame, node: Any, include_self: bool, name: str) -> DataFrame:
-    """The subtree's ids. Those of a large hierarchy are stored, so that a small subtree is seen to be small."""
-    members = subtree(paths, node, include_self).select(F.col("id").alias(name))
-    return members if looks_small(members) else checkpoint(members)
+    return measured(subtree(paths, node, include_self).select(F.col("id").alias(name)))
 
 
 def _member_totals(

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rootward.operators.rollup import KEY, lift
-from rootward.operators.sizes import reusable
-from rootward.operators.skew import skew_join
-from rootward.sources.scratch import checkpoint_observing
+from rootward.scale.scratch import checkpoint_observing
+from rootward.scale.sizes import reusable
+from rootward.scale.skew import skew_join
 
 # 2^13 registers give a standard error of about 1.2%.
 HLL_LOG_REGISTERS = 13
@@ -60,7 +60,7 @@ def descendant_counts(nodes: DataFrame) -> DataFrame:
     while True:
         offers = skew_join(links, state.where("grown").select("id", "sketch"), "id")
         merged = F.theta_union_agg("sketch")
-        before = F.theta_union_agg(F.when(F.col("children").isNotNull(), F.col("sketch")))
+        before = F.max(F.when(F.col("children").isNotNull(), F.col("sketch")))
         state, seen = checkpoint_observing(
             state.unionByName(offers.select(F.col("parentid").alias("id"), "sketch"), True)
             .groupBy("id")

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rootward.functions.paths import PATH
-from rootward.operators.sizes import reusable
 from rootward.operators.walk import edge, walk
+from rootward.scale.sizes import reusable
 
 
 def as_nodes(frame: DataFrame, id_column: str, parent_column: str) -> DataFrame:
@@ -46,32 +46,6 @@ def extend_paths(paths: DataFrame, nodes: DataFrame, trails: Mapping[str, str] |
     return walk(paths, nodes, at="id", source="parentid", advance=advance, route=PATH)
 
 
-def build_paths_in_sql(nodes: DataFrame, roots: Sequence[Any] | None = None, max_depth: int = 100) -> DataFrame:
-    """:func:`build_paths` as a single lazy ``WITH RECURSIVE`` query, which needs no scratch space.
-
-    Spark joins the whole table anew for each level, so this suits small hierarchies. Reading the result
-    fails on a reachable loop and beyond ``max_depth`` levels. ``LIMIT ALL`` lifts Spark's limit on the
-    rows of a recursion.
-    """
-    columns = [column for column in nodes.columns if column != "parentid"]
-    marked = nodes.where(F.col("id").isNotNull()).select(
-        F.struct(*columns).alias("node"), "parentid", _starts(roots).alias("starts")
-    )
-    statement = f"""
-        WITH RECURSIVE paths (node, route) MAX RECURSION LEVEL {int(max_depth)} AS (
-            SELECT node, array(node.id) FROM {{nodes}} WHERE starts
-            UNION ALL
-            SELECT child.node,
-                   if(array_contains(route, child.node.id),
-                      raise_error('The hierarchy runs in a loop at ' || child.node.id),
-                      route || array(child.node.id))
-            FROM paths JOIN {{nodes}} AS child ON child.parentid = paths.node.id
-        )
-        SELECT node.*, route AS {PATH} FROM paths LIMIT ALL
-    """
-    return nodes.sparkSession.sql(statement, nodes=marked)
-
-
 def _starts(roots: Sequence[Any] | None) -> Column:
     if isinstance(roots, str):
         raise TypeError("roots is a list of ids, not a single id.")

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from rootward.functions.paths import PATH, at_level, depth, parent_path
 from rootward.functions.values import or_zero
 from rootward.operators.paths import closure
-from rootward.operators.skew import number_rows, skew_join
 from rootward.operators.traversal import build_paths
-from rootward.sources.scratch import checkpoint
+from rootward.scale.ranking import number_rows
+from rootward.scale.scratch import checkpoint
+from rootward.scale.skew import skew_join
 
 
 def one_row_per_id(nodes: DataFrame) -> DataFrame:

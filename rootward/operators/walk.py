@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rootward.errors import LoopError
-from rootward.operators.sizes import fits_broadcast, looks_small, shuffle_partitions, tasks_for
-from rootward.operators.skew import SALT, HotKeys, common_key_types
-from rootward.sources.scratch import checkpoint_observing
+from rootward.scale.scratch import checkpoint_observing
+from rootward.scale.sizes import fits_broadcast, looks_small, shuffle_partitions, tasks_for
+from rootward.scale.skew import SALT, HotKeys, common_key_types
 
 Aggregate = Callable[[str], Column]
 Merge = Callable[[DataFrame], DataFrame]

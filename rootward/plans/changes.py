@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rootward.analytics.costs import postings_and_cents, reorganisation_impact
@@ -15,6 +17,8 @@ from rootward.sources.csv_files import parse_line_table
 from rootward.sources.tables import COSTCENTERS, read_table
 from rootward.sources.warehouse import Warehouse
 
+YEAR_END = date(2024, 12, 31)
+
 
 def merge_hierarchy_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the adjacency list, merge the feed of changes into it, and list the result."""
@@ -43,6 +47,12 @@ def hierarchy_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return reorganise.store_history(warehouse, read_nodes(spark, data_dir), read_changes(spark, data_dir))
 
 
+def paths_as_of(spark: SparkSession, data_dir: str, day: date = YEAR_END) -> DataFrame:
+    """Every cost center's path on a past day, to reproduce a report as it looked then."""
+    versions = changes.history(read_nodes(spark, data_dir), read_changes(spark, data_dir))
+    return build_paths(changes.as_of(versions, day)).select("id", "name", path_text().alias("path"))
+
+
 def rollup_as_posted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Costs rolled up the hierarchy as it stood on each posting's date."""
     versions = changes.history(read_nodes(spark, data_dir), read_changes(spark, data_dir), tracked=("parentid",))

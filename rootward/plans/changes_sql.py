@@ -63,6 +63,17 @@ HIERARCHY_HISTORY = query(
     """,
 )
 
+PATHS_AS_OF = query(
+    _DAILY_STATES,
+    """
+    that_day AS (
+        SELECT * FROM states WHERE since <= DATE '2024-12-31'
+        QUALIFY since = max(since) OVER (PARTITION BY id) AND NOT deleted
+    )""",
+    paths_of("that_day"),
+    " SELECT id, name, array_to_string(hierarchy, '/') AS path FROM paths",
+)
+
 ROLLUP_AS_POSTED = query(
     _DAILY_STATES,
     POSTINGS,

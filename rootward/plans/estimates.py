@@ -11,7 +11,7 @@ from rootward.functions.values import cents
 from rootward.models import orphans, routing, seasons, trends, unusual
 from rootward.operators import sketches
 from rootward.plans.inputs import COMPANY, all_paths, read_costs, read_nodes, single_tree
-from rootward.sources.scratch import checkpoint_observing
+from rootward.scale.scratch import checkpoint_observing
 
 log = logging.getLogger(__name__)
 
@@ -46,8 +46,8 @@ def predict_posting_division(spark: SparkSession, data_dir: str, train_before: d
     costs = read_costs(spark, data_dir).drop("amount")
     predictions = routing.predict_divisions(single_tree(spark, data_dir), costs, COMPANY, train_before)
     shown = predictions.select("id", "date", "description", "actual_division", "predicted_division")
-    stored, measured = checkpoint_observing(shown, accuracy=routing.accuracy())
-    log.info("Share of held-out postings whose division was predicted correctly: %s", measured["accuracy"])
+    stored, seen = checkpoint_observing(shown, accuracy=routing.accuracy())
+    log.info("Share of held-out postings whose division was predicted correctly: %s", seen["accuracy"])
     return stored
 
 

@@ -25,11 +25,6 @@ def build_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return _listing(traversal.build_paths(read_nodes(spark, data_dir)))
 
 
-def recursive_cte(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every path from a root, by Spark's own recursive SQL."""
-    return _listing(traversal.build_paths_in_sql(read_nodes(spark, data_dir)))
-
-
 def build_paths_from_anchors(spark: SparkSession, data_dir: str, anchors: Sequence[str] = ANCHORS) -> DataFrame:
     """The paths that start at chosen cost centers instead of at the roots."""
     anchored = traversal.build_paths(read_nodes(spark, data_dir), anchors)

@@ -13,7 +13,7 @@ DESCENDANTS = """
     SELECT * EXCLUDE (parentid) FROM below
 """
 
-BUILD_PATHS = RECURSIVE_CTE = MATERIALIZE_PATHS = query(PATHS, f" SELECT {_LISTING} FROM paths")
+BUILD_PATHS = MATERIALIZE_PATHS = query(PATHS, f" SELECT {_LISTING} FROM paths")
 
 BUILD_PATHS_FROM_ANCHORS = query(
     paths_of("costcenter_raw", starts="id IN ('G0020', 'G0021', 'G0050')"),

@@ -9,8 +9,8 @@ from rootward.analytics.costs import period_cube, total_cents
 from rootward.functions.paths import PATH, depth, path_text
 from rootward.jobs import extract, hierarchy
 from rootward.operators import levels
-from rootward.operators.skew import skew_join
 from rootward.plans.inputs import all_paths, read_changes, read_costs, read_nodes, warehouse_with_paths
+from rootward.scale.skew import skew_join
 from rootward.sources.warehouse import Warehouse
 
 

@@ -34,6 +34,11 @@ def bom_cost_rollup(spark: SparkSession, data_dir: str, day: date = DESIGN_DAY)
     return bom.cost_rollup(*_design(spark, data_dir, day))
 
 
+def bom_loops(spark: SparkSession, data_dir: str, day: date = DESIGN_DAY) -> DataFrame:
+    """The materials that contain themselves, grouped by loop, so that each loop can be repaired as one."""
+    return bom.circular_structures(bom.links_on(read_table(spark, data_dir, "bom_links"), day))
+
+
 def bom_low_level_codes(spark: SparkSession, data_dir: str, day: date = DESIGN_DAY) -> DataFrame:
     """The deepest level at which each material is used, which is the order that planning needs."""
     return bom.low_level_codes(*_design(spark, data_dir, day))

@@ -104,6 +104,15 @@ BOM_COST_ROLLUP = query(
     """,
 )
 
+BOM_LOOPS = query(
+    _REACH,
+    """
+    SELECT there.parent_id AS material_id, min(there.component_id) AS loop_id, count(*) AS loop_size
+    FROM reach there JOIN reach back ON back.parent_id = there.component_id AND back.component_id = there.parent_id
+    GROUP BY there.parent_id
+    """,
+)
+
 BOM_LOW_LEVEL_CODES = query(
     _REACH,
     """

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from rootward.sources.scratch import checkpoint
+from rootward.scale.scratch import checkpoint
 
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -38,6 +38,14 @@ def tasks_for(frame: DataFrame, share: float = 1.0) -> int:
     return 1 + int(estimated_bytes(frame) * share) // BYTES_PER_TASK
 
 
+def measured(frame: DataFrame) -> DataFrame:
+    """``frame`` with a size to go by. If the planner takes it for large, it is stored to find out.
+
+    This pays for a filtered or aggregated table that may spare a much larger one its shuffle.
+    """
+    return frame if looks_small(frame) else checkpoint(frame)
+
+
 def reusable(frame: DataFrame) -> DataFrame:
     """``frame``, fit to be read several times: as it is if it is tiny or a plain scan, otherwise stored."""
     plan = frame._jdf.queryExecution().optimizedPlan()

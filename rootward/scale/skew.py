@@ -1,15 +1,14 @@
-"""Joins and running totals that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType
 
-from rootward.operators.sizes import looks_small, shuffle_partitions
-from rootward.sources.scratch import checkpoint
+from rootward.scale.sizes import looks_small, shuffle_partitions
 
 SALT = "_salt"
 SAMPLE_FRACTION = 0.01
@@ -79,38 +78,3 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how:
     if looks_small(rows) or looks_small(lookup):
         return rows.join(lookup, keys, how)
     return HotKeys(rows, common_key_types(rows, lookup, keys)).join(rows, lookup, keys, how)
-
-
-def running_total(
-    rows: DataFrame, name: str, weight: Column, order: Sequence[Column | str], within: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``name``: the sum of ``weight`` over the rows of the group up to and including each row.
-
-    A window would sort each group in one task. Here the rows are cut into sorted slices of even size,
-    whatever their groups. Each slice sums up on its own and adds what its first group carries over from
-    earlier slices. That carry has at most one row per slice, which bounds its broadcast.
-    """
-    marked = rows.withColumns(
-        {"_group": F.struct(F.lit(0), *within), "_weight": weight, "_origin": F.spark_partition_id()}
-    )
-    sliced = checkpoint(
-        marked.repartitionByRange(*within, *order, "_origin").withColumn("_slice", F.spark_partition_id())
-    )
-    earlier_slices = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy("_slice", "_group")
-        .agg(F.sum("_weight").alias("_weight"))
-        .select("_slice", "_group", F.sum("_weight").over(earlier_slices).alias("_carry"))
-        .where(F.col("_carry").isNotNull())
-    )
-    so_far = Window.partitionBy("_slice", *within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    total = F.sum("_weight").over(so_far) + F.coalesce("_carry", F.lit(0))
-    with_carry = sliced.join(F.broadcast(carried), ["_slice", "_group"], "left")
-    return with_carry.select(*rows.columns, total.alias(name))
-
-
-def number_rows(
-    rows: DataFrame, name: str, order: Sequence[Column | str], within: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``name``: ``row_number()`` for groups of any size."""
-    return running_total(rows, name, F.lit(1), order, within)

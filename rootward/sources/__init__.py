@@ -1 +1 @@
-"""Where data comes from and where it is kept: Parquet, CSV, scratch space and catalog tables."""
+"""Where data comes from and where it is kept: Parquet tables, CSV files and the warehouse."""

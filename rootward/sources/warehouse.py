@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rootward.errors import WarehouseError
-from rootward.sources.scratch import hadoop_path, shared_folder
+from rootward.scale.scratch import hadoop_path, shared_folder
 
 STAGING, FINAL = "staging", "final"
 BATCH = "batch_no"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rootward.operators.sizes import fits_broadcast, looks_small
+from rootward.scale.sizes import fits_broadcast, looks_small
 from rootward.sources.warehouse import BATCH, Table, Warehouse
 
 # By default a file stream passes over files that are a week older than the newest one it has seen.

@@ -10,7 +10,7 @@ from rootward.analytics.costs import current_plans, dated, postings_and_cents
 from rootward.functions.paths import PATH, division_of
 from rootward.functions.values import cents, month_label
 from rootward.operators.rollup import lift, own_totals, rollup, sums
-from rootward.operators.skew import skew_join
+from rootward.scale.skew import skew_join
 from rootward.sources.tables import COSTS
 from rootward.sources.warehouse import BATCH, Warehouse
 from rootward.streaming.batches import append_unseen, merge_once, start

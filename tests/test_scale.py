@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from rootward.errors import ConfigurationError
 from rootward.operators.rollup import rollup
-from rootward.operators.sizes import MAX_BROADCAST_ROWS, fits_broadcast, looks_small, reusable
-from rootward.operators.skew import running_total, skew_join
 from rootward.plans.inputs import read_costs
-from rootward.sources.scratch import checkpoint, checkpoint_observing, shared_folder
+from rootward.scale.ranking import number_rows
+from rootward.scale.scratch import checkpoint, checkpoint_observing, shared_folder
+from rootward.scale.sizes import MAX_BROADCAST_ROWS, fits_broadcast, looks_small, reusable
+from rootward.scale.skew import skew_join
 from tests.building import frame, settings
 from tests.comparing import bag, physical_plan
 
@@ -49,13 +50,19 @@ def test_a_salted_join_refuses_to_repeat_unmatched_lookup_rows(skewed):
 
 
 @pytest.mark.parametrize("within", [["key"], []])
-def test_a_running_total_equals_a_window_across_slices(spark, skewed, within):
-    weight = F.col("id") % 5
+def test_ranks_equal_those_of_a_window_across_slices(spark, skewed, within):
+    scored = skewed.withColumn("score", F.greatest(F.col("id") % 50, F.lit(35)))
     with settings(spark, UNCOALESCED):
-        sliced = running_total(skewed, "total", weight, [F.desc("id")], within)
-        assert len(sliced.inputFiles()) == 8
-    plain = skewed.withColumn("total", F.sum(weight).over(Window.partitionBy(*within).orderBy(F.desc("id"))))
-    assert bag(sliced) == bag(plain)
+        ranked = number_rows(scored, "rank", [F.desc("score")], within, ties=["score"])
+    assert max(bag(spark.read.parquet(*ranked.inputFiles()).select("_slice")).values()) < 7_000
+    in_one_task = F.rank().over(Window.partitionBy(*within).orderBy(F.desc("score")))
+    assert bag(ranked) == bag(scored.withColumn("rank", in_one_task))
+
+
+def test_equal_rows_get_consecutive_numbers_across_slices(spark, skewed):
+    with settings(spark, UNCOALESCED):
+        numbered = number_rows(skewed.select("key").dropna(), "place", ["key"]).collect()
+    assert sorted(numbered) == [(key, place) for place, key in enumerate(sorted(row.key for row in numbered), 1)]
 
 
 def test_a_rollup_reads_two_fact_columns_and_sums_them_before_any_shuffle(spark, no_broadcast, small_tables):

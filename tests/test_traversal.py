@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rootward.errors import LoopError
-from rootward.operators.traversal import as_nodes, build_paths, build_paths_in_sql, descendants
-from rootward.sources.scratch import checkpoint
+from rootward.operators.traversal import as_nodes, build_paths, descendants
+from rootward.scale.scratch import checkpoint
 from tests.building import frame, links
 from tests.comparing import bag
 from tests.graphs import all_paths, random_links
@@ -18,9 +18,17 @@ def test_paths_equal_brute_force_on_random_graphs(spark, either_strategy):
     assert bag(build_paths(links(spark, rows, "int"))) == Counter((path[-1], path) for path in all_paths(rows))
 
 
-def test_recursive_sql_equals_brute_force_on_random_graphs(spark):
-    rows = random_links(seed=2, graphs=50, loops=False, size=5)
-    assert bag(build_paths_in_sql(links(spark, rows, "int"))) == Counter((path[-1], path) for path in all_paths(rows))
+def test_paths_equal_those_of_sparks_recursive_sql(spark):
+    nodes = links(spark, random_links(seed=2, graphs=50, loops=False, size=5), "int")
+    statement = """
+        WITH RECURSIVE paths (id, hierarchy) AS (
+            SELECT id, array(id) FROM {nodes} WHERE parentid IS NULL
+            UNION ALL
+            SELECT child.id, hierarchy || array(child.id) FROM paths JOIN {nodes} child ON child.parentid = paths.id
+        )
+        SELECT * FROM paths
+    """
+    assert bag(build_paths(nodes)) == bag(spark.sql(statement, nodes=nodes))
 
 
 def test_ids_keep_their_type_and_other_columns_pass_through(spark):
@@ -54,11 +62,6 @@ def test_a_much_repeated_loop_fails_before_it_multiplies(spark):
         descendants(links(spark, [("a", "a")] * 50), "a")
 
 
-def test_recursive_sql_fails_on_a_reachable_loop(spark):
-    with pytest.raises(Exception, match="loop at a"):
-        build_paths_in_sql(links(spark, [("a", "b"), ("b", "a")]), ["a"]).collect()
-
-
 @pytest.mark.parametrize("length", [11, 12, 13, 130])
 def test_chains_are_never_cut_short(spark, length):
     paths = build_paths(links(spark, [(n, n - 1 if n else None) for n in range(length)], "int"))
