@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rootward.scale.scratch import checkpoint_observing
+from rootward.scale.scratch import checkpoint, checkpoint_observing
 from rootward.scale.sizes import fits_broadcast, reusable, tasks_for
 from rootward.scale.skew import skew_join
 
@@ -17,6 +17,9 @@ ROOTED, MISSING_PARENT, LOOP = "rooted", "missing_parent", "loop"
 # too long for the JVM to compile.
 BROADCAST_JUMPS = 7
 
+# Before trails grow beyond this length, those that would never end are given up.
+LONG_TRAIL = 64
+
 _NEXT, _LOST = "_next", "_lost"
 
 
@@ -42,7 +45,7 @@ def climb(nodes: DataFrame, from_top: Sequence[str] = (), trail: Column | None =
     unfinished = F.col(_NEXT).isNotNull()
     climbing = everyone = reusable(nodes).withColumns({_NEXT: F.col("parentid"), _LOST: F.lit(False), **gained})
     landed = [*nodes.columns, *_after_jump(list(gained))]
-    finished, share, span = climbing.limit(0), 1.0, 1
+    finished, share, span, set_out = climbing.limit(0), 1.0, 1, None
     while True:
         targets = everyone.select(*(F.col(column).alias(f"_up_{column}") for column in ("id", _NEXT, _LOST, *gained)))
         if fits_broadcast(climbing, share):
@@ -57,13 +60,17 @@ def climb(nodes: DataFrame, from_top: Sequence[str] = (), trail: Column | None =
             unfinished=F.count_if(unfinished),
             longest=F.max(F.when(~unfinished, F.col("steps") + 1)),
         )
-        span *= jumps + 1
+        if span > 1 and seen["rows"] > set_out:
+            raise ValueError("Rows multiplied while climbing, so some id is not unique.")
+        span, set_out = span * (jumps + 1), seen["unfinished"]
         everyone = finished.unionByName(stored)
         # A chain that ends later would pass a node whose own chain has span - 1 nodes and has ended.
         if not seen["unfinished"] or (seen["longest"] or 0) < span - 1:
             break
         finished, climbing = finished.unionByName(stored.where(~unfinished)), stored.where(unfinished)
         share = seen["unfinished"] / seen["rows"]
+        if trail is not None and span // (jumps + 1) < LONG_TRAIL <= span:
+            climbing, share = _without_endless_trails(climbing), 1.0
 
     status = F.when(unfinished, LOOP).when(F.col(_LOST), MISSING_PARENT).otherwise(ROOTED)
     found = (F.when(~unfinished & ~F.col(_LOST), F.col(column)).alias(column) for column in gained)
@@ -85,6 +92,13 @@ def _jump_by_broadcast(
     return climbing
 
 
+def _without_endless_trails(climbing: DataFrame) -> DataFrame:
+    """Find the rows on or below a loop by a climb that carries no trails, and clear their trails."""
+    fates = climb(climbing.select("id", F.col(_NEXT).alias("parentid"))).select("id", F.col("status").alias("_fate"))
+    cleared = climbing.join(fates, "id").withColumn("trail", F.when(F.col("_fate") != LOOP, F.col("trail")))
+    return checkpoint(cleared.drop("_fate"))
+
+
 def _after_jump(gained: list[str]) -> list[Column]:
     """The state of a row that has been joined to the row it points at, if there is one."""
     arrived = F.col("_up_id").isNotNull()

@@ -135,8 +135,9 @@ def _chain_ends(links: DataFrame, start: str, end: str) -> DataFrame:
 def _lowest_ranked_relatives(links: DataFrame) -> DataFrame:
     """Per ``id``, the lowest-ranked node at or ``above`` it and the lowest-ranked at or ``below`` it.
 
-    A node adopts the best label of its neighbours and of the node that its label names. Because ranks are
-    hashes, that shortcut crosses long chains in a few passes, however their ids are ordered.
+    In each direction, a node keeps adopting the best label on offer from its neighbours. Two shortcuts
+    cross long chains in a few passes: the node that its label names, and a ``far`` node, whose distance
+    is multiplied in every pass. Ranks are hashes, so the order of the ids plays no role.
     """
 
     def hop(upward: bool, start: str, end: str) -> Column:
@@ -144,18 +145,23 @@ def _lowest_ranked_relatives(links: DataFrame) -> DataFrame:
 
     along_links = [hop(True, "id", "parentid"), hop(False, "parentid", "id")]
     in_place = [hop(upward, end, end) for upward in (True, False) for end in ("id", "parentid")]
-    fixed_hops = links.select(F.inline(F.array(*along_links, *in_place)))
-    labels = fixed_hops.groupBy("upward", "id").agg(
-        F.min(F.struct(F.xxhash64("next").alias("rank"), F.col("next").alias("id"))).alias("label")
+    neighbours = links.select(F.inline(F.array(*along_links, *in_place)))
+    stays = F.col("next") == F.col("id")
+    labels = neighbours.groupBy("upward", "id").agg(
+        F.min(F.struct(F.xxhash64("next").alias("rank"), F.col("next").alias("id"))).alias("label"),
+        F.coalesce(F.min(F.when(~stays, F.col("next"))), "id").alias("far"),
     )
-    best, own = F.min("label"), F.min(F.when(F.col("next") == F.col("id"), F.col("label")))
-    small = looks_small(links)
+    adopted = [
+        F.min("label").alias("label"),
+        F.min(F.when(F.col("leap") == 1, F.col("far"))).alias("far"),
+        (F.min("label") != F.min(F.when(stays, F.col("label")))).alias("changed"),
+    ]
     while True:
-        hops = fixed_hops.unionByName(labels.select("upward", "id", F.col("label.id").alias("next")))
-        for _ in range(LABEL_STEPS_PER_PASS if small else 1):
-            offers = labels.select("upward", F.col("id").alias("next"), "label")
-            offered = hops.join(offers, ["upward", "next"]) if small else skew_join(hops, offers, ["upward", "next"])
-            labels = offered.groupBy("upward", "id").agg(best.alias("label"), (best != own).alias("changed"))
+        shortcuts = labels.select("upward", "id", F.posexplode(F.array("label.id", "far")).alias("leap", "next"))
+        hops = neighbours.unionByName(shortcuts, allowMissingColumns=True)
+        for _ in range(LABEL_STEPS_PER_PASS if looks_small(hops) else 1):
+            offers = labels.select("upward", F.col("id").alias("next"), "label", "far")
+            labels = skew_join(hops, offers, ["upward", "next"]).groupBy("upward", "id").agg(*adopted)
         labels, seen = checkpoint_observing(labels, changed=F.count_if("changed"))
         if not seen["changed"]:
             return labels.groupBy("id").agg(

@@ -48,24 +48,24 @@ def descendant_counts(nodes: DataFrame) -> DataFrame:
     """Per ``id`` with children: their exact number, and an ``estimate`` of all distinct ids below it.
 
     ``nodes`` are distinct links without nulls. Shared nodes and loops are allowed, and no pair of
-    ancestor and descendant is ever listed. A node starts with the sketch of its children and passes its
-    sketch to its parents whenever it has grown (Boldi, Rosa and Vigna, "HyperANF", 2011). Theta sketches
-    have one byte form per content, which makes growth exact to detect.
+    ancestor and descendant is ever listed. A node starts with the sketch of its children's ids and then
+    merges in their sketches, pass by pass (Boldi, Rosa and Vigna, "HyperANF", 2011). It is set aside once
+    all its children are. Loops go on until no sketch grows, which the bytes of a theta sketch show exactly.
     """
     links = reusable(nodes.select("id", "parentid"))
-    state = links.groupBy(F.col("parentid").alias("node")).agg(
-        F.count("*").alias("children"), F.theta_sketch_agg(F.xxhash64("id")).alias("sketch")
-    )
-    state = state.withColumnRenamed("node", "id").withColumn("grown", F.lit(True))
+    first = links.groupBy("parentid").agg(F.count("*"), F.theta_sketch_agg(F.xxhash64("id")))
+    active = first.toDF("id", "children", "sketch")
+    finished = active.limit(0)
+    merged, own = F.theta_union_agg("sketch"), F.max(F.when(F.col("children").isNotNull(), F.col("sketch")))
+    figures = [F.max("children").alias("children"), merged.alias("sketch"), (merged != own).alias("grown")]
     while True:
-        offers = skew_join(links, state.where("grown").select("id", "sketch"), "id")
-        merged = F.theta_union_agg("sketch")
-        before = F.max(F.when(F.col("children").isNotNull(), F.col("sketch")))
+        offers = skew_join(links, active, "id").select(F.col("parentid").alias("id"), "sketch")
+        merging = active.unionByName(offers, allowMissingColumns=True).groupBy("id")
         state, seen = checkpoint_observing(
-            state.unionByName(offers.select(F.col("parentid").alias("id"), "sketch"), True)
-            .groupBy("id")
-            .agg(F.max("children").alias("children"), merged.alias("sketch"), (merged != before).alias("grown")),
-            grown=F.count_if("grown"),
+            merging.agg(*figures, (F.count("*") > 1).alias("active")), grown=F.count_if("grown")
         )
         if not seen["grown"]:
-            return state.select("id", "children", F.theta_sketch_estimate("sketch").alias("estimate"))
+            everyone = finished.unionByName(state.select(*finished.columns))
+            return everyone.select("id", "children", F.theta_sketch_estimate("sketch").alias("estimate"))
+        active = state.where("active").select(*finished.columns)
+        finished = finished.unionByName(state.where(~F.col("active")).select(*finished.columns))

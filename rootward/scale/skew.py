@@ -63,7 +63,7 @@ class HotKeys:
 
 def common_key_types(left: DataFrame, right: DataFrame, keys: list[str]) -> StructType:
     """The join keys with the types under which both sides hash alike."""
-    return left.select(*keys).union(right.select(*keys)).schema
+    return left.select(*keys).union(right.select(*keys)).schema.toNullable()
 
 
 def skew_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

@@ -72,6 +72,20 @@ def test_climb_tells_a_chain_from_a_loop_at_any_length(spark, length, top):
     assert bag(climbed.drop("parentid")) == climbed_by_hand(parents)
 
 
+def test_a_long_chain_does_not_make_the_trails_of_a_large_loop_grow(spark):
+    chain = [(-n, -n + 1 if n > 1 else None) for n in range(1, 601)]
+    ring = [(n, (n + 1) % 20_000) for n in range(20_000)]
+    climbed = climb(links(spark, chain + ring, "long"), trail=F.array("id"))
+    assert bag(climbed.select("status")) == {("rooted",): 600, ("loop",): 20_000}
+    assert spark.read.parquet(*climbed.inputFiles()).agg(F.max(F.array_size("trail"))).first()[0] == 600
+
+
+def test_climb_stops_when_repeated_ids_multiply_its_rows(spark):
+    rows = [(n, n - 1 if n else None) for n in range(20)] + [(50, 50), (50, 0)]
+    with pytest.raises(ValueError, match="not unique"):
+        climb(links(spark, rows, "int"))
+
+
 def loops_by_hand(rows: list[tuple]) -> Counter:
     above = ancestor_sets(rows)
     loops = {node: [other for other in above[node] if node in above[other]] for node in list(above)}

@@ -31,7 +31,7 @@ def test_matches_sql_on_supplied_tables(spark, small_tables, name):
     assert_matches_sql(REPORTS[name](spark, small_tables), STATEMENTS[name], small_tables)
 
 
-@pytest.mark.parametrize("name", ["share_of_parent", "batch_subtree_totals", "genealogy_versus_bom"])
+@pytest.mark.parametrize("name", ["share_of_parent", "batch_subtree_totals", "bom_date_comparison"])
 def test_matches_sql_without_broadcasts(spark, no_broadcast, small_tables, name):
     assert_matches_sql(REPORTS[name](spark, small_tables), STATEMENTS[name], small_tables)
 
