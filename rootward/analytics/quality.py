@@ -65,7 +65,7 @@ def unreachable_nodes(nodes: DataFrame) -> DataFrame:
         advance={"id": edge("id")},
         combine={"rooted": F.max, "missing_parentid": F.min, "looped": F.max},
     )
-    lost = to_member_ids(checkpoint(reports.where(F.col("rooted").isNull())), loops)
+    lost = to_member_ids(reports.where(F.col("rooted").isNull()), loops)
     cause = F.when(F.col("looped"), LOOP).otherwise(MISSING_PARENT)
     return lost.select("id", cause.alias("cause"), "missing_parentid")
 

@@ -23,7 +23,7 @@ def store_costs_by_month(warehouse: Warehouse, costs: DataFrame) -> None:
     """Replace the cost table in the form that corrections need: by month, with an empty ``source_file``."""
     no_file = F.lit(None).cast("string").alias("source_file")
     rows = costs.select("id", *_FIELDS, no_file, month_label().alias("month"))
-    warehouse.costs.replace(rows.hint("rebalance", "month"), partition_by=["month"])
+    warehouse.costs.replace(rows, partition_by=["month"])
 
 
 def upsert_corrections(warehouse: Warehouse, folder: str) -> DataFrame:

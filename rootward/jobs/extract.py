@@ -34,7 +34,7 @@ def publish_extract(
     joined = skew_join(postings, levels.withColumnRenamed("id", "costcenterid"), "costcenterid")
     rows = joined.select(*postings.columns, *level_columns(levels), month_label().alias("month"))
     if months is None or not table.exists():
-        table.replace(rows.hint("rebalance", "month"), partition_by=["month"])
+        table.replace(rows, partition_by=["month"])
     elif len(level_columns(levels)) > len(level_columns(table.read())):
         raise WarehouseError(f"The hierarchy has more levels than {table}. Publish all months.")
     else:

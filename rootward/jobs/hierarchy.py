@@ -15,6 +15,7 @@ from rootward.operators.levels import from_levels, level_columns, to_levels
 from rootward.operators.traversal import build_paths
 from rootward.operators.tree import label_paths
 from rootward.scale.scratch import checkpoint
+from rootward.scale.sizes import looks_small
 from rootward.scale.skew import skew_join
 from rootward.sources.warehouse import Warehouse
 
@@ -22,14 +23,17 @@ LABELS, UNPLACED = "costcenter_labels", "unplaced_costcenters"
 
 
 def materialize_paths(
-    warehouse: Warehouse, nodes: DataFrame | None = None, roots: Sequence[Any] | None = None
+    warehouse: Warehouse, nodes: DataFrame | None = None, roots: Sequence[Any] | None = None, bucketed: bool = False
 ) -> DataFrame:
     """Walk ``nodes``, by default the staged hierarchy, and replace the path table. Returns that table.
 
     A reachable loop fails the job and leaves the earlier table in place.
+
+    :param bucketed: store a large table in buckets by id. One shuffle now saves one in every later roll-up.
     """
     warehouse.create()
-    warehouse.paths.replace(build_paths(warehouse.nodes.read() if nodes is None else nodes, roots))
+    paths = build_paths(warehouse.nodes.read() if nodes is None else nodes, roots)
+    warehouse.paths.replace(paths, bucket_by="id" if bucketed and not looks_small(paths) else None)
     return warehouse.paths.read()
 
 
@@ -42,7 +46,7 @@ def materialize_levels(warehouse: Warehouse, name: str | None = None) -> DataFra
 
 def rebuild(warehouse: Warehouse, roots: Sequence[Any] | None = None) -> None:
     """Derive the path table and the level table anew from the staged hierarchy."""
-    materialize_paths(warehouse, roots=roots)
+    materialize_paths(warehouse, roots=roots, bucketed=True)
     materialize_levels(warehouse)
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from rootward.errors import WarehouseError
 from rootward.jobs.hierarchy import rebuild
 from rootward.jobs.loading import load_costcenters, load_costs
-from rootward.scale.scratch import checkpoint
+from rootward.scale.scratch import checkpoint, union_all
 from rootward.sources.tables import COSTS
 from rootward.sources.warehouse import FINAL, STAGING, Warehouse
 
@@ -48,7 +47,7 @@ def describe(warehouse: Warehouse) -> DataFrame:
     tables = warehouse.tables(STAGING) + warehouse.tables(FINAL)
     if not tables:
         raise WarehouseError(f"Namespace {warehouse.namespace} has no tables.")
-    return reduce(DataFrame.unionByName, (table.describe() for table in tables))
+    return union_all(table.describe() for table in tables)
 
 
 def teardown(warehouse: Warehouse) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rootward.scale.scratch import checkpoint, checkpoint_observing
+from rootward.scale.scratch import checkpoint, checkpoint_observing, union_all
 from rootward.scale.sizes import fits_broadcast, reusable, tasks_for
 from rootward.scale.skew import skew_join
 
@@ -20,6 +20,7 @@ BROADCAST_JUMPS = 7
 # Before trails grow beyond this length, those that would never end are given up.
 LONG_TRAIL = 64
 
+# Where a row jumps next, which is null once its chain has ended, and whether it ended at an unknown id.
 _NEXT, _LOST = "_next", "_lost"
 
 
@@ -42,61 +43,49 @@ def climb(nodes: DataFrame, from_top: Sequence[str] = (), trail: Column | None =
         **{f"top_{column}": F.col(column) for column in ("id", *from_top)},
         **({} if trail is None else {"trail": trail}),
     }
-    unfinished = F.col(_NEXT).isNotNull()
-    climbing = everyone = reusable(nodes).withColumns({_NEXT: F.col("parentid"), _LOST: F.lit(False), **gained})
-    landed = [*nodes.columns, *_after_jump(list(gained))]
-    finished, share, span, set_out = climbing.limit(0), 1.0, 1, None
+    start = reusable(nodes).withColumns({_NEXT: F.col("parentid"), _LOST: F.lit(False), **gained})
+    status = F.when(F.col(_NEXT).isNotNull(), LOOP).when(F.col(_LOST), MISSING_PARENT).otherwise(ROOTED)
+    if_rooted = (F.when(F.col("status") == ROOTED, F.col(column)).alias(column) for column in gained)
+    return _jump_to_ends(start, list(gained)).withColumn("status", status).select(*nodes.columns, "status", *if_rooted)
+
+
+def _jump_to_ends(climbing: DataFrame, gained: list[str]) -> DataFrame:
+    """Jump until only rows on or below a loop are left climbing. Each of those has then passed ``span`` nodes."""
+    ended = F.col(_NEXT).isNull()
+    metrics = {"rows": F.count("*"), "left": F.count(_NEXT), "longest": F.max(F.when(ended, F.col("steps") + 1))}
+    finished, share, span, left_before = [], 1.0, 1, None
     while True:
-        targets = everyone.select(*(F.col(column).alias(f"_up_{column}") for column in ("id", _NEXT, _LOST, *gained)))
-        if fits_broadcast(climbing, share):
-            jumps = BROADCAST_JUMPS
-            climbing = _jump_by_broadcast(climbing, targets, landed, share, narrow=span > 1)
-        else:
-            jumps = 1
-            climbing = skew_join(climbing, targets.withColumn(_NEXT, F.col("_up_id")), _NEXT, "left").select(*landed)
-        stored, seen = checkpoint_observing(
-            climbing,
-            rows=F.count("*"),
-            unfinished=F.count_if(unfinished),
-            longest=F.max(F.when(~unfinished, F.col("steps") + 1)),
-        )
-        if span > 1 and seen["rows"] > set_out:
+        landed, jumps = _jump(climbing, finished, gained, share)
+        stored, seen = checkpoint_observing(landed, **metrics)
+        if left_before and seen["rows"] > left_before:
             raise ValueError("Rows multiplied while climbing, so some id is not unique.")
-        span, set_out = span * (jumps + 1), seen["unfinished"]
-        everyone = finished.unionByName(stored)
+        span_before, span = span, span * (jumps + 1)
         # A chain that ends later would pass a node whose own chain has span - 1 nodes and has ended.
-        if not seen["unfinished"] or (seen["longest"] or 0) < span - 1:
-            break
-        finished, climbing = finished.unionByName(stored.where(~unfinished)), stored.where(unfinished)
-        share = seen["unfinished"] / seen["rows"]
-        if trail is not None and span // (jumps + 1) < LONG_TRAIL <= span:
+        if not seen["left"] or (seen["longest"] or 0) < span - 1:
+            return union_all([*finished, stored])
+        finished.append(stored.where(ended))
+        climbing, share, left_before = stored.where(~ended), seen["left"] / seen["rows"], seen["left"]
+        if "trail" in gained and span_before < LONG_TRAIL <= span:
             climbing, share = _without_endless_trails(climbing), 1.0
 
-    status = F.when(unfinished, LOOP).when(F.col(_LOST), MISSING_PARENT).otherwise(ROOTED)
-    found = (F.when(~unfinished & ~F.col(_LOST), F.col(column)).alias(column) for column in gained)
-    return everyone.select(*nodes.columns, status.alias("status"), *found)
 
+def _jump(climbing: DataFrame, finished: list[DataFrame], gained: list[str], share: float) -> tuple[DataFrame, int]:
+    """The climbing rows after one pass, and its number of jumps. ``share`` is their part of their stored table."""
+    columns = [*(name for name in climbing.columns if name not in (_NEXT, _LOST, *gained)), *_after_jump(gained)]
+    everyone = union_all([*finished, climbing])
+    targets = everyone.select(*(F.col(name).alias(f"_up_{name}") for name in ("id", _NEXT, _LOST, *gained)))
+    if not fits_broadcast(climbing, share):
+        return skew_join(climbing, targets.withColumn(_NEXT, F.col("_up_id")), _NEXT, "left").select(*columns), 1
 
-def _jump_by_broadcast(
-    climbing: DataFrame, targets: DataFrame, landed: list[Column | str], share: float, narrow: bool
-) -> DataFrame:
-    """Several jumps over one broadcast. ``narrow`` says that ``targets`` has more rows than ``climbing``."""
-    if narrow:
+    if finished:
         # Every jump lands where some climbing row points now, so no more rows are needed than climb.
         targets = targets.join(F.broadcast(climbing.select(_NEXT).toDF("_up_id")), "_up_id", "left_semi")
     if (tasks := tasks_for(climbing, share)) > 1:
         climbing = climbing.repartition(tasks, "id")
     targets, points_at = F.broadcast(targets), F.col(_NEXT) == F.col("_up_id")
     for _ in range(BROADCAST_JUMPS):
-        climbing = climbing.join(targets, points_at, "left").select(*landed)
-    return climbing
-
-
-def _without_endless_trails(climbing: DataFrame) -> DataFrame:
-    """Find the rows on or below a loop by a climb that carries no trails, and clear their trails."""
-    fates = climb(climbing.select("id", F.col(_NEXT).alias("parentid"))).select("id", F.col("status").alias("_fate"))
-    cleared = climbing.join(fates, "id").withColumn("trail", F.when(F.col("_fate") != LOOP, F.col("trail")))
-    return checkpoint(cleared.drop("_fate"))
+        climbing = climbing.join(targets, points_at, "left").select(*columns)
+    return climbing, BROADCAST_JUMPS
 
 
 def _after_jump(gained: list[str]) -> list[Column]:
@@ -111,3 +100,10 @@ def _after_jump(gained: list[str]) -> list[Column]:
             for column in gained
         ),
     ]
+
+
+def _without_endless_trails(climbing: DataFrame) -> DataFrame:
+    """Find the rows on or below a loop by a climb that carries no trails, and clear their trails."""
+    fates = climb(climbing.select("id", F.col(_NEXT).alias("parentid"))).select("id", F.col("status").alias("_fate"))
+    cleared = climbing.join(fates, "id").withColumn("trail", F.when(F.col("_fate") != LOOP, F.col("trail")))
+    return checkpoint(cleared.drop("_fate"))

@@ -100,7 +100,7 @@ def sum_once(nodes: DataFrame, own: DataFrame) -> DataFrame:
         },
         combine={"step": F.max, **dict.fromkeys(measures, once)},
     )
-    return to_member_ids(checkpoint(arrived.groupBy("id").agg(*sums(measures))), loops)
+    return to_member_ids(arrived.groupBy("id").agg(*sums(measures)), loops)
 
 
 def _peel(links: DataFrame) -> DataFrame | None:

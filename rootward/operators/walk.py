@@ -15,24 +15,23 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing
-from functools import reduce
 from itertools import cycle
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rootward.errors import LoopError
-from rootward.scale.scratch import checkpoint_observing
+from rootward.scale.scratch import checkpoint_observing, union_all
 from rootward.scale.sizes import fits_broadcast, looks_small, shuffle_partitions, tasks_for
 from rootward.scale.skew import SALT, HotKeys, common_key_types
 
 Aggregate = Callable[[str], Column]
 Merge = Callable[[DataFrame], DataFrame]
 
-# Levels per pass over broadcast edges. With merging, every planned level costs a shuffle even if no row
-# gets that far, so a long pass is followed by a short one.
-LEVELS_PER_PASS = (12,)
-MERGED_LEVELS_PER_PASS = (9, 3)
+# Levels per pass over broadcast edges. Merging shuffles all rows of a pass at each of its levels, even at those
+# that no row reaches. Long merged passes thus pay only on tiny graphs, and then take turns with short ones.
+LEVELS_PER_PASS = 12
+LONG_MERGED_PASS, SHORT_MERGED_PASS = 9, 3
 
 # Within a pass, the rows are dealt out to tasks anew after this many steps.
 STEPS_PER_REPARTITION = 3
@@ -68,7 +67,7 @@ def walk(
     if route:
         looped = F.when(F.array_position(route, F.col(at)) < F.array_size(route), F.col(route))
     with closing(_Stepper(seed, edges, at, source, advance, where)) as stepper:
-        return _union([rows for rows, _ in _passes(seed, stepper, looped=looped)]).drop(_MOVING)
+        return union_all([rows for rows, _ in _passes(seed, stepper, looped=looped)]).drop(_MOVING)
 
 
 def spread(
@@ -100,7 +99,7 @@ def spread(
             found.append(rows)
             if levels and on_level:
                 on_level(levels)
-    return _union(found).groupBy(*keys).agg(*aggregates)
+    return union_all(found).groupBy(*keys).agg(*aggregates)
 
 
 def sweep(
@@ -138,7 +137,7 @@ def sweep(
 
     with closing(_Stepper(seed, edges, at, source, message)) as stepper:
         *earlier, last = [rows for rows, _ in _passes(seed, stepper, merge=merge, waiting=waiting)]
-    result = _union([*(rows.where(~waiting) for rows in earlier), last])
+    result = union_all([*(rows.where(~waiting) for rows in earlier), last])
     return result.select(at, *values, (~waiting).alias("settled"))
 
 
@@ -150,11 +149,10 @@ def _passes(
     looped: Column | None = None,
 ) -> Iterator[tuple[DataFrame, int | None]]:
     """Yield the stored rows of each pass, with the levels covered so far, or None after the last."""
-    levels_per_pass = (MERGED_LEVELS_PER_PASS if merge else LEVELS_PER_PASS) if stepper.broadcasts else (1,)
     moving = F.col(_MOVING) if looped is None else F.col(_MOVING) & looped.isNull()
     metrics = {"moving": F.count_if(_MOVING)} | ({} if looped is None else {"loop": F.min(looped)})
     rows, levels = seed.withColumn(_MOVING, F.lit(True)), 0
-    for planned in cycle(levels_per_pass):
+    for planned in cycle(stepper.pass_lengths(merging=merge is not None)):
         rows = stepper.extend(merge(rows) if merge else rows, moving, planned - 1, merge)
         rows, seen = checkpoint_observing(rows, **metrics)
         if seen.get("loop"):
@@ -186,8 +184,8 @@ class _Stepper:
         self._edges = edges.where(F.col(source).isNotNull()).toDF(
             *(_FROM if column == source else f"_edge_{column}" for column in edges.columns)
         )
-        self.broadcasts = fits_broadcast(self._edges)
-        if not self.broadcasts:
+        self._broadcasts, self._tasks = fits_broadcast(self._edges), tasks_for(self._edges)
+        if not self._broadcasts:
             self._key_type = common_key_types(seed.select(self._at.alias(_FROM)), self._edges, [_FROM])
             self._wide_nodes = HotKeys(self._edges, self._key_type)
             self._keys = [_FROM, SALT] if self._wide_nodes else [_FROM]
@@ -198,9 +196,17 @@ class _Stepper:
             self._sorted.count()
 
     def close(self) -> None:
-        if not self.broadcasts:
+        if not self._broadcasts:
             self._sorted.unpersist()
 
+    def pass_lengths(self, merging: bool) -> list[int]:
+        """The number of levels in successive passes, to be repeated as needed."""
+        if not self._broadcasts:
+            return [1]
+        if not merging:
+            return [LEVELS_PER_PASS]
+        return [LONG_MERGED_PASS, SHORT_MERGED_PASS] if self._tasks == 1 else [SHORT_MERGED_PASS]
+
     def step(self, rows: DataFrame) -> DataFrame:
         """The rows that arise when all of ``rows`` move on by one edge."""
         moved = (value.alias(column) for column, value in self._advance.items())
@@ -221,23 +227,18 @@ class _Stepper:
         columns = [F.when(goes, new).otherwise(F.col(old)).alias(old) for old, new in self._advance.items()]
         columns.append(goes.alias(_MOVING))
         edges = F.broadcast(self._edges)
-        tasks = tasks_for(self._edges)
         for step in range(1, steps + 1):
             rows = rows.select("*", split).join(edges, follows, "left").where(survives).select(*columns)
             if merge:
                 rows = merge(rows)
-            elif tasks > 1 and step % STEPS_PER_REPARTITION == 0:
-                rows = rows.repartition(tasks, *self._advance)
+            elif self._tasks > 1 and step % STEPS_PER_REPARTITION == 0:
+                rows = rows.repartition(self._tasks, *self._advance)
         return rows
 
     def _join(self, rows: DataFrame) -> DataFrame:
-        if self.broadcasts:
+        if self._broadcasts:
             return rows.join(F.broadcast(self._edges), _FROM)
         if not looks_small(rows) and (crowded := HotKeys(rows, self._key_type)):
             return crowded.join(rows, self._edges, [_FROM])
         rows = self._wide_nodes.replicate(rows) if self._wide_nodes else rows
         return rows.join(self._sorted, self._keys)
-
-
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

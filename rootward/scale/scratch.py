@@ -8,6 +8,8 @@ estimate that multiplies with every join of a traversal, and later steps read on
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterable
+from functools import reduce
 from typing import Any
 from uuid import uuid4
 
@@ -56,3 +58,8 @@ def checkpoint_observing(frame: DataFrame, **metrics: Column) -> tuple[DataFrame
     observation = Observation()
     observed = frame.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
     return checkpoint(observed), observation.get
+
+
+def union_all(pieces: Iterable[DataFrame]) -> DataFrame:
+    """The pieces of a result, such as the checkpoints of several passes, as one DataFrame."""
+    return reduce(DataFrame.unionByName, pieces)

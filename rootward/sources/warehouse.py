@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from rootward.errors import WarehouseError
 from rootward.scale.scratch import hadoop_path, shared_folder
+from rootward.scale.sizes import shuffle_partitions
 
 STAGING, FINAL = "staging", "final"
 BATCH = "batch_no"
@@ -75,16 +76,26 @@ class Table:
         self._drop_versions(keep=None)
 
     def replace(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), notes: Mapping[str, str] | None = None
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        notes: Mapping[str, str] | None = None,
+        bucket_by: str | None = None,
     ) -> None:
         """Replace the table whole, columns included. ``rows`` may be computed from the table itself.
 
         A failure at any point leaves either the old or the new content, each with its own ``notes``.
+        With ``bucket_by``, later joins on that column need not shuffle this table.
         """
-        version = self._new_version()
+        version, layout = self._new_version(), [F.col(column) for column in partition_by]
+        if bucket_by:
+            layout.append(F.partitioning.bucket(shuffle_partitions(rows), bucket_by))
+            rows = rows.hint("rebalance", shuffle_partitions(rows), bucket_by)
+        elif partition_by:
+            rows = rows.hint("rebalance", *partition_by)
         writer = rows.writeTo(version).using("parquet").option("partitionOverwriteMode", "dynamic")
-        if partition_by:
-            writer = writer.partitionedBy(*map(F.col, partition_by))
+        if layout:
+            writer = writer.partitionedBy(*layout)
         for key, value in (notes or {}).items():
             writer = writer.tableProperty(_NOTE_PREFIX + key, value)
         writer.create()

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from rootward.errors import LoopError, WarehouseError
 from rootward.jobs import corrections, extract, hierarchy, lifecycle, loading, reorganise, totals
+from rootward.operators.rollup import rollup
 from rootward.operators.traversal import build_paths
 from rootward.sources.tables import CHANGES, COSTCENTERS
 from rootward.sources.warehouse import FINAL, STAGING, Table
 from tests.building import change, frame, postings, write_files
-from tests.comparing import bag
+from tests.comparing import bag, physical_plan
 from tests.failing import stopping_after, stopping_before
 
 NODES = [("r", "Root", None), ("a", "A", "r"), ("b", None, "a"), ("c", "C", "r")]
@@ -60,6 +61,12 @@ def test_a_reload_that_stopped_ends_with_the_new_tables(built, tmp_path, method,
     assert bag(built.levels.read()) == {("n", "n", None): 1, ("m", "n", "m"): 1}
 
 
+def test_large_stored_paths_are_joined_without_being_shuffled(spark, no_broadcast, built):
+    rolled_up = rollup(built.paths.read(), postings(spark, ("b", 2)), {"total": "amount"})
+    assert "Bucketed: true" in physical_plan(rolled_up)
+    assert dict(rolled_up.collect()) == {"r": 2, "a": 2, "b": 2}
+
+
 def test_a_loop_leaves_the_stored_paths_in_place(spark, built):
     with pytest.raises(LoopError):
         hierarchy.materialize_paths(built, frame(spark, [*NODES, ("a", "A", "b")], COSTCENTERS))
