@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from rootward.functions.values import month_label
 from rootward.jobs.findings import store_findings
-from rootward.jobs.loading import report_files
-from rootward.scale.scratch import checkpoint
+from rootward.jobs.loading import replace_costs, report_files
+from rootward.scale.scratch import checkpoint, releasing_scratch
 from rootward.scale.skew import skew_join
 from rootward.sources.csv_files import read_csv_files
 from rootward.sources.tables import COSTS
@@ -23,9 +23,10 @@ def store_costs_by_month(warehouse: Warehouse, costs: DataFrame) -> None:
     """Replace the cost table in the form that corrections need: by month, with an empty ``source_file``."""
     no_file = F.lit(None).cast("string").alias("source_file")
     rows = costs.select("id", *_FIELDS, no_file, month_label().alias("month"))
-    warehouse.costs.replace(rows, partition_by=["month"])
+    replace_costs(warehouse, rows, partition_by=["month"])
 
 
+@releasing_scratch()
 def upsert_corrections(warehouse: Warehouse, folder: str) -> DataFrame:
     """Let the last accepted line for each posting id replace all stored rows of that id, or be added.
 

@@ -14,7 +14,7 @@ from rootward.operators.changes import latest_states, live_nodes
 from rootward.operators.levels import from_levels, level_columns, to_levels
 from rootward.operators.traversal import build_paths
 from rootward.operators.tree import label_paths
-from rootward.scale.scratch import checkpoint
+from rootward.scale.scratch import checkpoint, releasing_scratch
 from rootward.scale.sizes import looks_small
 from rootward.scale.skew import skew_join
 from rootward.sources.warehouse import Warehouse
@@ -22,6 +22,7 @@ from rootward.sources.warehouse import Warehouse
 LABELS, UNPLACED = "costcenter_labels", "unplaced_costcenters"
 
 
+@releasing_scratch()
 def materialize_paths(
     warehouse: Warehouse, nodes: DataFrame | None = None, roots: Sequence[Any] | None = None, bucketed: bool = False
 ) -> DataFrame:
@@ -50,6 +51,7 @@ def rebuild(warehouse: Warehouse, roots: Sequence[Any] | None = None) -> None:
     materialize_levels(warehouse)
 
 
+@releasing_scratch()
 def materialize_labels(warehouse: Warehouse, nodes: DataFrame | None = None) -> DataFrame:
     """Store ``(id, label1 .. labelN)``, the tree's paths in names instead of ids. Returns that table."""
     table = warehouse.final(LABELS)
@@ -58,6 +60,7 @@ def materialize_labels(warehouse: Warehouse, nodes: DataFrame | None = None) ->
     return table.read()
 
 
+@releasing_scratch()
 def append_newcomers(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """Add the ids that ``changes`` open to the level table, without rebuilding or widening it.
 

@@ -8,7 +8,9 @@ estimate that multiplies with every join of a traversal, and later steps read on
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import reduce
 from typing import Any
 from uuid import uuid4
@@ -17,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from rootward.errors import ConfigurationError
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back to a temporary one."""
@@ -37,14 +41,28 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder inside the shared folder. It is removed when the application ends."""
+    """Make a new folder inside the shared folder. It is removed when the application ends, at the latest."""
     folder = f"{shared_folder(spark)}/rootward-{uuid4().hex}"
     file_system, path = hadoop_path(spark, folder)
     file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+    if cleanup := _cleanup.get():
+        cleanup.callback(file_system.delete, path, True)
+    else:
+        file_system.deleteOnExit(path)
     return folder
 
 
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """Remove the folders made within a block or function as soon as it ends.
+
+    This is for work whose results are all in tables by then, such as a load or a micro-batch.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and return a scan of the stored result."""
     spark = frame.sparkSession

@@ -56,5 +56,7 @@ def reusable(frame: DataFrame) -> DataFrame:
 
 
 def shuffle_partitions(frame: DataFrame) -> int:
-    """The session's number of shuffle partitions."""
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions into which the session shuffles."""
+    conf = frame.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or conf.get("spark.sql.shuffle.partitions"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rootward.scale.scratch import releasing_scratch
 from rootward.scale.sizes import fits_broadcast, looks_small
 from rootward.sources.warehouse import BATCH, Table, Warehouse
 
@@ -26,7 +27,8 @@ def start(
     stream: DataFrame, store: Callable[[DataFrame, int], None], warehouse: Warehouse, name: str, interval: str | None
 ) -> StreamingQuery:
     """Call ``store`` with each micro-batch and its number, keeping the progress under ``name``."""
-    writer = stream.writeStream.foreachBatch(store).option("checkpointLocation", warehouse.stream_checkpoint(name))
+    writer = stream.writeStream.foreachBatch(releasing_scratch()(store))
+    writer = writer.option("checkpointLocation", warehouse.stream_checkpoint(name))
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 

@@ -1,6 +1,7 @@
 """What keeps jobs balanced and recoverable on a cluster: salting, slicing, size checks and scratch space."""
 
 from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -13,7 +14,7 @@ from rootward.errors import ConfigurationError
 from rootward.operators.rollup import rollup
 from rootward.plans.inputs import read_costs
 from rootward.scale.ranking import number_rows
-from rootward.scale.scratch import checkpoint, checkpoint_observing, shared_folder
+from rootward.scale.scratch import checkpoint, checkpoint_observing, releasing_scratch, shared_folder
 from rootward.scale.sizes import MAX_BROADCAST_ROWS, fits_broadcast, looks_small, reusable
 from rootward.scale.skew import skew_join
 from tests.building import frame, settings
@@ -89,6 +90,14 @@ def test_checkpoints_lie_in_the_shared_folder(spark, skewed):
     assert all(urlparse(file).path.startswith(folder) for file in skewed.inputFiles())
 
 
+def test_only_the_checkpoints_of_a_finished_job_are_removed(spark, skewed):
+    with releasing_scratch():
+        own_files = checkpoint(skewed.limit(3)).inputFiles()
+    later_files = checkpoint(skewed.limit(3)).inputFiles()
+    assert own_files and not any(Path(urlparse(file).path).exists() for file in own_files)
+    assert all(Path(urlparse(file).path).exists() for file in later_files + skewed.inputFiles())
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):

@@ -7,6 +7,8 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 
+from rootward.errors import WarehouseError
+from rootward.jobs.loading import load_costs
 from rootward.sources.tables import CHANGES, COSTS, SCHEMAS
 from rootward.sources.warehouse import Table
 from rootward.streaming import changes, files, postings
@@ -96,6 +98,8 @@ def test_each_file_is_loaded_once(warehouse, tmp_path):
     deliver({})
     stored = warehouse.costs.read().inputFiles()
     deliver({})
+    with pytest.raises(WarehouseError, match="filled by a stream"):
+        load_costs(warehouse, str(tmp_path))
     assert warehouse.costs.read().inputFiles() == stored
     assert sorted(files.load_status(warehouse).collect()) == [
         ("0.csv", "loaded", 1, 1, 100),
