@@ -23,8 +23,8 @@ from rootward.scale.scratch import checkpoint
 from rootward.scale.sizes import measured, reusable
 from rootward.scale.skew import skew_join
 
-# Imagined uses elsewhere. They keep a word that was seen once or twice from having a home of its own.
-DOUBT = 4
+# Imagined uses and votes for nowhere. They keep evidence that was seen once or twice from looking certain.
+DOUBTFUL_USES, DOUBTFUL_VOTES = 4, 1
 
 # A word that is at home at a root is in general use, so it only counts where nothing else does.
 GENERAL_WORD_WEIGHT = 0.01
@@ -46,10 +46,10 @@ def suggest_parents(nodes: DataFrame, costs: DataFrame) -> DataFrame:
     branch_terms = skew_join(terms, members.select("id", "top_id"), "id").groupBy("top_id", "term")
     branch_terms = checkpoint(branch_terms.agg(F.sum("weight").alias("uses")))
     relevant = skew_join(terms, measured(branch_terms.select("term").distinct()), "term", "left_semi")
-    homes = _deepest_majority(lift(tree, relevant).where(F.col("distance") > 0), "term", DOUBT)
+    homes = _deepest_majority(lift(tree, relevant).where(F.col("distance") > 0), "term", DOUBTFUL_USES)
     weight = F.col("uses") * F.when(F.col("level") > 1, 1.0).otherwise(GENERAL_WORD_WEIGHT)
     votes = skew_join(branch_terms, homes, "term").groupBy("top_id", "id").agg(F.sum(weight).alias("weight"))
-    similar = _deepest_majority(lift(tree, votes), "top_id", 0).select("top_id", "id", "support")
+    similar = _deepest_majority(lift(tree, votes), "top_id", DOUBTFUL_VOTES).select("top_id", "id", "support")
 
     sizes = members.groupBy("top_id").agg(F.count("*").alias("costcenters"))
     tops = match_loosely(members.where(F.col("cause").isNotNull()), "old_parentid", tree.select("id"))

@@ -57,7 +57,7 @@ def cluster_spending_seasons(spark: SparkSession, data_dir: str, clusters: int =
 
 
 def score_unusual_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The postings whose amount, timing or wording is odd for their branch, ranked for review."""
+    """The postings whose amount, timing or wording is odd for their branch, ranked from the oddest down."""
     return unusual.rank_unusual(single_tree(spark, data_dir), read_costs(spark, data_dir))
 
 
