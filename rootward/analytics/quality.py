@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rootward.functions.text import loose_id
 from rootward.functions.values import cents, month_of, or_zero, sum_or_zero
 from rootward.operators.climb import LOOP, MISSING_PARENT
-from rootward.operators.loops import contract_loops, loop_members, to_loop_ids, to_member_ids
+from rootward.operators.loops import loop_members, shrink_loops, to_loop_ids, to_member_ids
 from rootward.operators.rollup import own_totals
 from rootward.operators.walk import edge, spread
 from rootward.scale.scratch import checkpoint
@@ -59,7 +59,7 @@ def unreachable_nodes(nodes: DataFrame) -> DataFrame:
     )
     reports = spread(
         to_loop_ids(ends, loops),
-        checkpoint(contract_loops(nodes, loops)),
+        checkpoint(shrink_loops(nodes, loops)),
         at="id",
         source="parentid",
         advance={"id": edge("id")},

@@ -15,7 +15,7 @@ from rootward.operators.levels import from_levels, level_columns, to_levels
 from rootward.operators.traversal import build_paths
 from rootward.operators.tree import label_paths
 from rootward.scale.scratch import checkpoint, releasing_scratch
-from rootward.scale.sizes import looks_small
+from rootward.scale.sizes import looks_small, measured, reusable
 from rootward.scale.skew import skew_join
 from rootward.sources.warehouse import Warehouse
 
@@ -67,10 +67,13 @@ def append_newcomers(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     A newcomer gains one row per path of its parent that leaves room for it. The parent must be a staged
     id. Returns the newcomers that have to wait for a rebuild, with the ``reason``.
     """
-    staged, levels = warehouse.nodes.read().select("id").distinct(), warehouse.levels.read()
+    opened = reusable(live_nodes(latest_states(changes)))
+    mentioned = opened.select("id").union(opened.select("parentid")).distinct()
+    staged = measured(skew_join(warehouse.nodes.read().select("id"), mentioned, "id", "left_semi").distinct())
+    levels = measured(skew_join(warehouse.levels.read(), mentioned, "id", "left_semi"))
     width = len(level_columns(levels))
-    present = staged.union(levels.select("id")).distinct()
-    newcomers = live_nodes(latest_states(changes)).join(present, "id", "left_anti")
+
+    newcomers = opened.join(staged.union(levels.select("id")).distinct(), "id", "left_anti")
     parents = skew_join(from_levels(levels), staged, "id", "left_semi").withColumnRenamed("id", "parentid")
     under_parents = skew_join(newcomers, parents, "parentid", "left")
     placed = checkpoint(under_parents.withColumn(PATH, F.concat(PATH, F.array("id"))))

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rootward.functions.paths import PATH
 from rootward.operators.changes import history, live_nodes, merge_states, opening_states, refresh_paths
-from rootward.scale.scratch import checkpoint
+from rootward.scale.sizes import measured
 from rootward.sources.warehouse import Warehouse
 
 CURRENT, HISTORY = "costcenter_current", "costcenter_history"
@@ -36,14 +34,9 @@ def refresh_stored_paths(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
 
     Returns the paths with their ``state``: ``new``, ``moved`` or ``kept``.
     """
-    before = warehouse.paths.read()
-    after = refresh_paths(before, merge_changes(warehouse, changes).drop("change_id"))
-    old_path = F.col("old_path")
-    state = F.when(old_path.isNull(), "new").when(old_path != F.col(PATH), "moved").otherwise("kept")
-    compared = after.join(before.select("id", F.col(PATH).alias("old_path")), "id", "left")
-    report = checkpoint(compared.select("id", "name", PATH, state.alias("state")))
-    warehouse.paths.replace(report.drop("state"))
-    return report
+    kept, walked = refresh_paths(warehouse.paths.read(), merge_changes(warehouse, changes))
+    warehouse.paths.replace(kept.unionByName(walked.drop("state")))
+    return warehouse.paths.read().join(measured(walked.select("id", "state")), "id", "left").fillna("kept", ["state"])
 
 
 def store_history(warehouse: Warehouse, nodes: DataFrame, changes: DataFrame) -> DataFrame:

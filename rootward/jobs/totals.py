@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from rootward.functions.values import cents, or_zero
 from rootward.operators.rollup import rollup, sums
+from rootward.scale.merging import merge_rows
+from rootward.scale.scratch import releasing_scratch
 from rootward.sources.warehouse import Warehouse
 
 TOTALS = "subtree_totals"
@@ -19,6 +21,7 @@ def open_totals(warehouse: Warehouse, costs: DataFrame) -> None:
     warehouse.final(TOTALS).replace(_rolled_up(warehouse, costs, "opening_cents"))
 
 
+@releasing_scratch()
 def add_batch(warehouse: Warehouse, name: str, costs: DataFrame) -> bool:
     """Add a batch of postings, unless one of that name has been added. Returns whether it was added now.
 
@@ -29,11 +32,15 @@ def add_batch(warehouse: Warehouse, name: str, costs: DataFrame) -> bool:
     applied = table.notes()
     if name in applied:
         return False
-    both = table.read().unionByName(_rolled_up(warehouse, costs, "added_cents"))
-    table.replace(both.groupBy("ancestor_id").agg(*sums(_COLUMNS)), notes={**applied, name: "applied"})
+    merged = merge_rows(table.read(), _rolled_up(warehouse, costs, "added_cents"), ["ancestor_id"], _added_up)
+    table.replace(merged, notes={**applied, name: "applied"})
     return True
 
 
+def _added_up(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("ancestor_id").agg(*sums(_COLUMNS))
+
+
 def _rolled_up(warehouse: Warehouse, costs: DataFrame, booked_as: str) -> DataFrame:
     totals = rollup(warehouse.paths.read(), costs, {"total_cents": or_zero(cents())})
     zero = F.lit(0).cast("long")

@@ -41,22 +41,13 @@ def suggest_parents(nodes: DataFrame, costs: DataFrame) -> DataFrame:
     tree = build_paths(nodes.drop("name"))
     detached = checkpoint(nodes.join(tree, "id", "left_anti"))
     members = _branches(detached)
-
-    terms = checkpoint(_terms(nodes, costs))
-    branch_terms = skew_join(terms, members.select("id", "top_id"), "id").groupBy("top_id", "term")
-    branch_terms = checkpoint(branch_terms.agg(F.sum("weight").alias("uses")))
-    relevant = skew_join(terms, measured(branch_terms.select("term").distinct()), "term", "left_semi")
-    homes = _deepest_majority(lift(tree, relevant).where(F.col("distance") > 0), "term", DOUBTFUL_USES)
-    weight = F.col("uses") * F.when(F.col("level") > 1, 1.0).otherwise(GENERAL_WORD_WEIGHT)
-    votes = skew_join(branch_terms, homes, "term").groupBy("top_id", "id").agg(F.sum(weight).alias("weight"))
-    similar = _deepest_majority(lift(tree, votes), "top_id", DOUBTFUL_VOTES).select("top_id", "id", "support")
-
+    similar = _similar_groups(tree, members.select("id", "top_id"), _texts(nodes, costs))
     sizes = members.groupBy("top_id").agg(F.count("*").alias("costcenters"))
     tops = match_loosely(members.where(F.col("cause").isNotNull()), "old_parentid", tree.select("id"))
     by_id, by_words = F.col("suggested_id"), F.col("similar_group_id")
     return (
         tops.join(sizes, "top_id")
-        .join(similar.withColumnRenamed("id", "similar_group_id"), "top_id", "left")
+        .join(similar, "top_id", "left")
         .select(
             "id",
             "name",
@@ -81,12 +72,29 @@ def _branches(detached: DataFrame) -> DataFrame:
     return climb(opened)
 
 
-def _terms(nodes: DataFrame, costs: DataFrame) -> DataFrame:
-    """Per ``id`` and ``term``, its uses as ``weight``. The empty word in every name gives each branch a vote."""
-    in_names = nodes.select("id", F.explode(F.array_append(words("name"), "")).alias("word"))
-    in_names = in_names.select("id", F.concat(F.lit("name:"), "word").alias("term"))
-    in_postings = costs.select(F.col("costcenterid").alias("id"), F.explode(words("description")).alias("term"))
-    return in_names.unionByName(in_postings).groupBy("id", "term").agg(F.count("*").alias("weight"))
+def _texts(nodes: DataFrame, costs: DataFrame) -> DataFrame:
+    """All names and descriptions: ``id``, ``text``, and whether it ``is_name``."""
+    names = nodes.select("id", F.col("name").alias("text"), F.lit(True).alias("is_name"))
+    return names.union(costs.select("costcenterid", "description", F.lit(False)))
+
+
+def _terms(texts: DataFrame, owner: str) -> DataFrame:
+    """One row per use of a ``term``. The empty word in every name gives each branch at least one vote."""
+    found = F.concat(words("text"), F.when(F.col("is_name"), F.array(F.lit(""))).otherwise(F.array()))
+    prefix = F.when(F.col("is_name"), "name:").otherwise("")
+    return texts.withColumn("word", F.explode(found)).select(owner, F.concat(prefix, "word").alias("term"))
+
+
+def _similar_groups(tree: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Per ``top_id``, the ``similar_group_id`` that its words vote for, and the ``support`` for it."""
+    used = checkpoint(_terms(skew_join(texts, members, "id"), "top_id").groupBy("top_id", "term").count())
+    everywhere = skew_join(_terms(texts, "id"), measured(used.select("term").distinct()), "term", "left_semi")
+    own_uses = everywhere.groupBy("id", "term").agg(F.count("*").alias("weight"))
+    homes = _deepest_majority(lift(tree, own_uses).where(F.col("distance") > 0), "term", DOUBTFUL_USES)
+    weight = F.col("count") * F.when(F.col("level") > 1, 1.0).otherwise(GENERAL_WORD_WEIGHT)
+    votes = skew_join(used, homes, "term").groupBy("top_id", "id").agg(F.sum(weight).alias("weight"))
+    chosen = _deepest_majority(lift(tree, votes), "top_id", DOUBTFUL_VOTES)
+    return chosen.select("top_id", F.col("id").alias("similar_group_id"), "support")
 
 
 def _deepest_majority(lifted: DataFrame, voter: str, doubt: float) -> DataFrame:

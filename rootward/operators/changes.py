@@ -16,11 +16,12 @@ from rootward.functions.paths import PATH, parent_of
 from rootward.functions.values import valid_on
 from rootward.operators.paths import closure
 from rootward.operators.rollup import KEY, Measures, own_totals, sums
-from rootward.operators.traversal import build_paths, extend_paths
+from rootward.operators.traversal import extend_paths
 from rootward.operators.tree import one_row_per_id
 from rootward.operators.walk import edge, walk
+from rootward.scale.merging import merge_rows
 from rootward.scale.scratch import checkpoint
-from rootward.scale.sizes import fits_broadcast, reusable
+from rootward.scale.sizes import fits_broadcast, measured, reusable
 from rootward.scale.skew import skew_join
 
 STATE = ("effective_on", "change_id", "name", "parentid", "deleted")
@@ -45,8 +46,8 @@ def latest_states(changes: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def merge_states(states: DataFrame, changes: DataFrame) -> DataFrame:
-    """``states``, one row per id, after applying ``changes``."""
-    return latest_states(states.select("id", *STATE).unionByName(changes.select("id", *STATE)))
+    """The stored ``states``, one row per id, after applying ``changes``."""
+    return merge_rows(states.select("id", *STATE), changes.select("id", *STATE), ["id"], latest_states)
 
 
 def live_nodes(states: DataFrame, *extra: str) -> DataFrame:
@@ -56,28 +57,12 @@ def live_nodes(states: DataFrame, *extra: str) -> DataFrame:
 
 def apply_changes(nodes: DataFrame, changes: DataFrame) -> DataFrame:
     """The adjacency list after all changes. Children of a deleted id stay, as orphans."""
-    return live_nodes(merge_states(opening_states(nodes), changes))
+    return live_nodes(latest_states(opening_states(nodes).unionByName(changes.select("id", *STATE))))
 
 
 def diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """The ids that were added, removed, moved or renamed between two adjacency lists."""
-
-    def side(nodes: DataFrame, name: str) -> DataFrame:
-        kept = one_row_per_id(nodes.select("id", "name", "parentid"))
-        return kept.select("id", F.struct("name", "parentid").alias(name))
-
-    moved = ~F.col("old.parentid").eqNullSafe(F.col("new.parentid"))
-    renamed = ~F.col("old.name").eqNullSafe(F.col("new.name"))
-    change = (
-        F.when(F.col("old").isNull(), "added")
-        .when(F.col("new").isNull(), "removed")
-        .when(moved & renamed, "moved_and_renamed")
-        .when(moved, "moved")
-        .when(renamed, "renamed")
-    )
-    values = (F.col(f"{age}.{part}").alias(f"{age}_{part}") for part in ("name", "parentid") for age in ("old", "new"))
-    both = side(old, "old").join(side(new, "new"), "id", "full")
-    return both.select("id", change.alias("change"), *values).where(F.col("change").isNotNull())
+    return _compare(*(one_row_per_id(nodes.select("id", "name", "parentid")) for nodes in (old, new)))
 
 
 def history(nodes: DataFrame, changes: DataFrame, tracked: tuple[str, ...] = ("name", "parentid")) -> DataFrame:
@@ -130,25 +115,55 @@ def rollup_as_posted(
     return closure(per_path).groupBy("ancestor_id").agg(*sums(measures))
 
 
-def refresh_paths(tree: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The paths of ``nodes`` (unique ids), reusing those of an earlier ``tree`` that still hold.
+def refresh_paths(tree: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The paths of ``nodes`` (unique ids) in two parts: those of an earlier ``tree`` that hold, and the rest.
+
+    Only the rest is walked, starting from the kept paths of its parents. It also has a ``state``:
+    ``new``, ``moved``, or ``kept`` where the ids on the path are still the same.
+    """
+    old_links = tree.select("id", "name", parent_of().alias("parentid"))
+    differences = checkpoint(_compare(old_links, nodes))
+    stale = _stale_paths(tree, differences)
+    kept = tree.join(stale.select("id"), "id", "left_anti")
+
+    changed = differences.where(F.col("change") != "removed").select("id", "new_name", "new_parentid")
+    carried_along = stale.join(differences, "id", "left_anti").select("id", "name", parent_of().alias("parentid"))
+    loose = reusable(carried_along.union(changed))
+    under_kept = skew_join(loose, kept.select(F.col("id").alias("parentid"), PATH), "parentid")
+    starts = under_kept.select("id", "name", F.concat(PATH, F.array("id")).alias(PATH))
+    starts = starts.union(loose.where(F.col("parentid").isNull()).select("id", "name", F.array("id")))
+
+    before = F.col("_before")
+    state = F.when(before.isNull(), "new").when(before != F.col(PATH), "moved").otherwise("kept")
+    walked = extend_paths(starts, loose).join(stale.select("id", F.col(PATH).alias("_before")), "id", "left")
+    return kept, walked.select("id", "name", PATH, state.alias("state"))
+
 
-    A path is stale if an id on it has gone or has a new parent. Only the nodes left without a path are
-    walked, starting from the kept paths of their parents. If too many ids have changed to broadcast
-    them, finding the stale paths would cost more than a full walk, so that is done instead.
+def _stale_paths(tree: DataFrame, differences: DataFrame) -> DataFrame:
+    """The paths of renamed ids, and all paths through an id that has gone or moved.
+
+    With too many such ids to broadcast, finding these would cost more than walking everything again.
     """
-    same_link = (F.col("id") == F.col("_id")) & parent_of().eqNullSafe(F.col("parentid"))
-    links = nodes.select(F.col("id").alias("_id"), "parentid")
-    relinked = checkpoint(tree.join(links, same_link, "left_anti").select(F.col("id").alias("ancestor_id")))
-    if not fits_broadcast(relinked):
-        return build_paths(nodes)
-
-    paths = tree.select("id", PATH)
-    stale = closure(paths).join(F.broadcast(relinked), "ancestor_id", "left_semi")
-    marked = checkpoint(nodes.join(paths.join(stale.select("id"), "id", "left_anti"), "id", "left"))
-    kept, loose = marked.where(F.col(PATH).isNotNull()), marked.where(F.col(PATH).isNull()).drop(PATH)
-    parents = kept.select(F.col("id").alias("parentid"), F.col(PATH).alias("_above"))
-    own = F.array("id")
-    path = F.when(F.col("parentid").isNull(), own).otherwise(F.concat("_above", own))
-    starts = skew_join(loose, parents, "parentid", "left").withColumn(PATH, path).where(F.col(PATH).isNotNull())
-    return kept.drop("parentid").unionByName(extend_paths(starts.drop("parentid", "_above"), loose))
+    outdated = differences.where(F.col("change") != "added").select(F.col("id").alias("_outdated"), "change")
+    if not fits_broadcast(outdated):
+        return checkpoint(tree)
+    affects = (F.col("ancestor_id") == F.col("_outdated")) & ((F.col("change") != "renamed") | (F.col("distance") == 0))
+    affected = closure(tree.select("id", PATH)).join(F.broadcast(outdated), affects, "left_semi")
+    return checkpoint(tree.join(measured(affected.select("id")), "id", "left_semi"))
+
+
+def _compare(old: DataFrame, new: DataFrame) -> DataFrame:
+    """:func:`diff` for lists with unique ids."""
+    moved = ~F.col("old.parentid").eqNullSafe(F.col("new.parentid"))
+    renamed = ~F.col("old.name").eqNullSafe(F.col("new.name"))
+    change = (
+        F.when(F.col("old").isNull(), "added")
+        .when(F.col("new").isNull(), "removed")
+        .when(moved & renamed, "moved_and_renamed")
+        .when(moved, "moved")
+        .when(renamed, "renamed")
+    )
+    row = F.struct("name", "parentid")
+    both = old.select("id", row.alias("old")).join(new.select("id", row.alias("new")), "id", "full")
+    values = (F.col(f"{age}.{part}").alias(f"{age}_{part}") for part in ("name", "parentid") for age in ("old", "new"))
+    return both.select("id", change.alias("change"), *values).where(F.col("change").isNotNull())

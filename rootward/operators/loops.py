@@ -62,7 +62,7 @@ def to_member_ids(rows: DataFrame, loops: DataFrame) -> DataFrame:
     return members.withColumn("on_loop", F.lit(True)).unionByName(others.withColumn("on_loop", F.lit(False)))
 
 
-def contract_loops(nodes: DataFrame, loops: DataFrame) -> DataFrame:
+def shrink_loops(nodes: DataFrame, loops: DataFrame) -> DataFrame:
     """The distinct links that remain when each loop is shrunk to one node. They form no loop."""
     links = to_loop_ids(to_loop_ids(nodes.select("id", "parentid"), loops), loops, "parentid")
     return links.where(F.col("id") != F.col("parentid")).distinct()
@@ -80,7 +80,7 @@ def sum_once(nodes: DataFrame, own: DataFrame) -> DataFrame:
     """
     measures = [column for column in own.columns if column != "id"]
     loops = loop_members(nodes)
-    links = checkpoint(contract_loops(nodes, loops))
+    links = checkpoint(shrink_loops(nodes, loops))
     forks = links.groupBy("id").agg((F.count("*") > 1).alias("forks")).where("forks")
     name = F.struct("id", "step")
     seed = to_loop_ids(own, loops).withColumn("step", F.lit(0)).withColumn("parcel", F.when(F.lit(False), name))

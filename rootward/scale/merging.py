@@ -1,0 +1,28 @@
+"""Merging a few rows into many without shuffling the many."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rootward.scale.sizes import fits_broadcast, looks_small, measured
+
+Merge = Callable[[DataFrame], DataFrame]
+"""Turns several rows per key into one, and leaves a key with a single row as it is."""
+
+
+def merge_rows(stored: DataFrame, new: DataFrame, keys: list[str], merge: Merge) -> DataFrame:
+    """``merge`` of both inputs together. Keys must not be null. Columns that ``new`` lacks count as null.
+
+    If ``stored`` is large and the new keys can be broadcast, only the stored rows with such a key are
+    merged. All others pass straight from the scan to the result.
+    """
+    if not looks_small(stored):
+        new = measured(new)
+        if fits_broadcast(new.select(*keys)):
+            touched = F.broadcast(new.select(*keys))
+            merged = merge(stored.join(touched, keys, "left_semi").unionByName(new, allowMissingColumns=True))
+            return merged.unionByName(stored.join(touched, keys, "left_anti"))
+    return merge(stored.unionByName(new, allowMissingColumns=True))

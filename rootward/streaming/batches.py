@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rootward.scale.merging import Merge, merge_rows
 from rootward.scale.scratch import releasing_scratch
 from rootward.scale.sizes import fits_broadcast, looks_small
 from rootward.sources.warehouse import BATCH, Table, Warehouse
@@ -32,11 +33,11 @@ def start(
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 
-def merge_once(table: Table, batch: int, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
-    """Replace the table with ``merge`` of its rows and the new ones, unless it already holds the batch."""
+def merge_once(table: Table, batch: int, rows: DataFrame, keys: list[str], merge: Merge) -> None:
+    """Merge a batch's ``rows``, one per key, into the table, unless it already holds that batch."""
     if int(table.notes().get(_LAST_BATCH, -1)) < batch:
-        both = table.read().unionByName(rows, allowMissingColumns=True) if table.exists() else rows
-        table.replace(merge(both), notes={_LAST_BATCH: str(batch)})
+        merged = merge_rows(table.read(), rows, keys, merge) if table.exists() else rows
+        table.replace(merged, notes={_LAST_BATCH: str(batch)})
 
 
 def append_unseen(table: Table, batch: int, rows: DataFrame, near: str) -> None:

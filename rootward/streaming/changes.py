@@ -28,6 +28,6 @@ def keep_latest_states(warehouse: Warehouse, changes: DataFrame, interval: str |
     def store(batch: DataFrame, number: int) -> None:
         append_unseen(change_log, number, batch, near="change_id")
         unseen = change_log.read().where(F.col(BATCH) == number)
-        merge_once(warehouse.final(LATEST), number, unseen.withColumn("changes", F.lit(1)), upsert)
+        merge_once(warehouse.final(LATEST), number, upsert(unseen.withColumn("changes", F.lit(1))), ["id"], upsert)
 
     return start(changes, store, warehouse, LATEST, interval)

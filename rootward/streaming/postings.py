@@ -26,9 +26,12 @@ def keep_subtree_totals(warehouse: Warehouse, postings: DataFrame, interval: str
     """Keep each cost center's rolled-up ``postings``, ``total_cents`` and ``last_posted`` current."""
     figures = [*sums(["postings", "total_cents"]), F.max("last_posted").alias("last_posted")]
 
+    def per_ancestor(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("ancestor_id").agg(*figures)
+
     def store(batch: DataFrame, number: int) -> None:
         lifted = lift(warehouse.paths.read(), batch.groupBy("id").agg(*figures))
-        merge_once(warehouse.final(LIVE_TOTALS), number, lifted, lambda rows: rows.groupBy("ancestor_id").agg(*figures))
+        merge_once(warehouse.final(LIVE_TOTALS), number, per_ancestor(lifted), ["ancestor_id"], per_ancestor)
 
     rows = postings.select("costcenterid", F.lit(1), cents(), "date")
     return start(rows.toDF("id", "postings", "total_cents", "last_posted"), store, warehouse, LIVE_TOTALS, interval)
@@ -44,7 +47,7 @@ def keep_division_days(warehouse: Warehouse, postings: DataFrame, interval: str
     def store(batch: DataFrame, number: int) -> None:
         divisions = warehouse.paths.read().select("id", division_of().alias("division_id"))
         days = skew_join(divisions, own_totals(batch, measures, by=["date"]), "id")
-        merge_once(warehouse.final(DIVISION_DAYS), number, days, per_day)
+        merge_once(warehouse.final(DIVISION_DAYS), number, per_day(days), ["division_id", "date"], per_day)
 
     return start(dated(postings).select("costcenterid", "date", "amount"), store, warehouse, DIVISION_DAYS, interval)
 
@@ -98,7 +101,7 @@ def watch_budgets(
             return rows.groupBy("ancestor_id", "year").agg(*figures).dropna(subset="budget_cents")
 
         spent = rollup(warehouse.paths.read(), batch, {"spent_cents": cents()}, by=["year"])
-        merge_once(use, number, spent, add_spending)
+        merge_once(use, number, spent, ["ancestor_id", "year"], add_spending)
         passed = use.read().where(F.col("passed_in") == number)
         alerts.write_batch(number, passed.drop("passed_in").withColumnRenamed("ancestor_id", "id"))
 

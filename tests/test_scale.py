@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rootward.errors import ConfigurationError
 from rootward.operators.rollup import rollup
 from rootward.plans.inputs import read_costs
+from rootward.scale.merging import merge_rows
 from rootward.scale.ranking import number_rows
 from rootward.scale.scratch import checkpoint, checkpoint_observing, releasing_scratch, shared_folder
 from rootward.scale.sizes import MAX_BROADCAST_ROWS, fits_broadcast, looks_small, reusable
@@ -66,6 +67,15 @@ def test_equal_rows_get_consecutive_numbers_across_slices(spark, skewed):
     assert sorted(numbered) == [(key, place) for place, key in enumerate(sorted(row.key for row in numbered), 1)]
 
 
+def test_merging_a_few_rows_into_many_shuffles_only_those_with_their_keys(spark):
+    stored = checkpoint(spark.range(5_000).withColumn("total", F.col("id") * 2))
+    new = frame(spark, [(3, 10), (3, 1), (-1, 5)], "id long, total long")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        merged = merge_rows(stored, new, ["id"], lambda rows: rows.groupBy("id").agg(F.sum("total").alias("total")))
+    assert "BroadcastHashJoin LeftAnti" in physical_plan(merged)
+    assert bag(merged) == Counter(({n: 2 * n for n in range(5_000)} | {3: 17, -1: 5}).items())
+
+
 def test_a_rollup_reads_two_fact_columns_and_sums_them_before_any_shuffle(spark, no_broadcast, small_tables):
     paths = frame(spark, [("a", ["a"])], "id string, hierarchy array<string>")
     plan = physical_plan(rollup(paths, read_costs(spark, small_tables), {"total": "amount"}))
