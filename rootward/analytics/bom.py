@@ -173,7 +173,7 @@ def _links_by_day(bom_links: DataFrame, days: Sequence[date]) -> DataFrame:
 
 def _without_parents(links: DataFrame, materials: DataFrame) -> DataFrame:
     parents = materials.select(F.col("material_id").alias("parent_id"))
-    return reusable(skew_join(links, parents, "parent_id", "left_anti"))
+    return skew_join(links, parents, "parent_id", "left_anti")
 
 
 def _explode(links: DataFrame, products: DataFrame, per: Sequence[str] = ()) -> DataFrame:

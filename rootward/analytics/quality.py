@@ -11,7 +11,6 @@ from rootward.operators.climb import LOOP, MISSING_PARENT
 from rootward.operators.loops import loop_members, shrink_loops, to_loop_ids, to_member_ids
 from rootward.operators.rollup import own_totals
 from rootward.operators.walk import edge, spread
-from rootward.scale.scratch import checkpoint
 from rootward.scale.sizes import reusable
 from rootward.scale.skew import skew_join
 
@@ -59,7 +58,7 @@ def unreachable_nodes(nodes: DataFrame) -> DataFrame:
     )
     reports = spread(
         to_loop_ids(ends, loops),
-        checkpoint(shrink_loops(nodes, loops)),
+        shrink_loops(nodes, loops),
         at="id",
         source="parentid",
         advance={"id": edge("id")},

@@ -82,11 +82,11 @@ def hotspots(tree: DataFrame, costs: DataFrame, share: Fraction = Fraction(1, 10
     totals = checkpoint(subtree_figures(tree, own, F.sum("cents").alias("total_cents")))
     everything = totals.where(F.col("depth") == 1).agg(sum_or_zero("total_cents")).first()[0]
     threshold = max(math.ceil(everything * share), 1)
-    heavy = totals.where(F.col("total_cents") >= threshold)
+    heavy = checkpoint(totals.where(F.col("total_cents") >= threshold))
     residual = F.col("total_cents") - F.col("claimed")
     swept = sweep(
         heavy.select("id", "depth", "total_cents", F.lit(0).cast("long").alias("claimed")),
-        checkpoint(heavy.where(F.col("depth") > 1).select("id", "parentid")),
+        heavy.select("id", "parentid"),
         at="id",
         source="id",
         target="parentid",

@@ -14,4 +14,4 @@ class ConfigurationError(RootwardError):
 
 
 class WarehouseError(RootwardError):
-    """A layer or table is not in a state in which it can be used safely."""
+    """A layer or table cannot be used safely: it is missing, misnamed, foreign or of another layout."""

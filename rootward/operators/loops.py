@@ -90,7 +90,7 @@ def sum_once(nodes: DataFrame, own: DataFrame) -> DataFrame:
 
     arrived = spread(
         seed,
-        checkpoint(skew_join(links, forks, "id", "left")),
+        skew_join(links, forks, "id", "left"),
         at="id",
         source="id",
         advance={

@@ -7,8 +7,6 @@ depth has no limit. The size of the edge table decides how a pass runs:
 * Within the broadcast limit, one broadcast serves many steps in a single Spark job.
 * Beyond it, the edges are salted, partitioned and sorted once. A pass is then one step, which shuffles
   nothing but the moving rows.
-
-Edges should therefore come from stored data, whose size is known; see ``sizes.reusable``.
 """
 
 from __future__ import annotations
@@ -23,7 +21,7 @@ from pyspark.sql import functions as F
 from rootward.errors import LoopError
 from rootward.scale.merging import Merge
 from rootward.scale.scratch import checkpoint_observing, union_all
-from rootward.scale.sizes import MAX_BROADCAST_ROWS, fits_broadcast, looks_small, shuffle_partitions, tasks_for
+from rootward.scale.sizes import MAX_BROADCAST_ROWS, fits_broadcast, looks_small, partitions_for, reusable, tasks_for
 from rootward.scale.skew import SALT, HotKeys, common_key_types
 
 Aggregate = Callable[[str], Column]
@@ -121,7 +119,7 @@ def sweep(
     nulls. ``settled`` is false for nodes on or behind a loop, whose turn never comes.
     """
     values = [column for column in nodes.columns if column != at]
-    edges = edges.dropna(subset=[source, target])
+    edges = reusable(edges.dropna(subset=[source, target]))
     ends = (F.struct(F.col(end).alias(at), F.lit(int(end == target)).alias(_WAITING)) for end in (source, target))
     seed = nodes.withColumn(_WAITING, F.lit(0)).unionByName(edges.select(F.inline(F.array(*ends))), True)
     message = {**dict.fromkeys(values, F.lit(None)), **send, at: edge(target), _WAITING: F.lit(-1)}
@@ -181,7 +179,7 @@ class _Stepper:
         self._at = F.col(at)
         self._where = F.lit(True) if where is None else where
         self._advance = {column: advance.get(column, F.col(column)) for column in seed.columns}
-        self._edges = edges.where(F.col(source).isNotNull()).toDF(
+        self._edges = reusable(edges).where(F.col(source).isNotNull()).toDF(
             *(_FROM if column == source else f"_edge_{column}" for column in edges.columns)
         )
         self._broadcasts, self._tasks = fits_broadcast(self._edges), tasks_for(self._edges)
@@ -190,7 +188,7 @@ class _Stepper:
             self._wide_nodes = HotKeys(self._edges, self._key_type)
             self._keys = [_FROM, SALT] if self._wide_nodes else [_FROM]
             salted = self._wide_nodes.scatter(self._edges) if self._wide_nodes else self._edges
-            partitioned = salted.repartition(shuffle_partitions(edges), *self._keys)
+            partitioned = salted.repartition(partitions_for(self._edges), *self._keys)
             self._sorted = partitioned.sortWithinPartitions(*self._keys).persist()
             # The planner relies on the partitioning of a cached table only once it is filled.
             self._sorted.count()

@@ -1,4 +1,4 @@
-"""The size checks that stand before every broadcast."""
+"""Sizes of DataFrames: the checks that stand before every broadcast, and how to divide work."""
 
 from __future__ import annotations
 
@@ -11,6 +11,9 @@ MAX_BROADCAST_ROWS = 1_000_000
 # Stored data of this size is a moment's work for one task.
 BYTES_PER_TASK = 512 * 1024
 
+# Stored data of this size unpacks to what one task can sort in memory.
+BYTES_PER_PARTITION = 16 * 1024 * 1024
+
 
 def estimated_bytes(frame: DataFrame) -> int:
     """The planner's size of ``frame``: that of the files for stored data, and a high guess after a join."""
@@ -38,6 +41,11 @@ def tasks_for(frame: DataFrame, share: float = 1.0) -> int:
     return 1 + int(estimated_bytes(frame) * share) // BYTES_PER_TASK
 
 
+def partitions_for(frame: DataFrame) -> int:
+    """A fixed number of partitions for a large stored table: enough for all cores, and none too big."""
+    return max(frame.sparkSession.sparkContext.defaultParallelism, estimated_bytes(frame) // BYTES_PER_PARTITION)
+
+
 def measured(frame: DataFrame) -> DataFrame:
     """``frame`` with a size to go by. If the planner takes it for large, it is stored to find out.
 

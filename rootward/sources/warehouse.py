@@ -18,18 +18,19 @@ from pyspark.sql.types import StructType
 
 from rootward.errors import WarehouseError
 from rootward.scale.scratch import hadoop_path, shared_folder
-from rootward.scale.sizes import shuffle_partitions
+from rootward.scale.sizes import partitions_for, reusable
 
 STAGING, FINAL = "staging", "final"
 BATCH = "batch_no"
 
 _OWNER_COMMENT = "Layer managed by rootward"
 _NOTE_PREFIX = "rootward."
+_MAX_BUCKETS = 100_000
 
 
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z][A-Za-z0-9]*(_[A-Za-z0-9]+)*", name):
-        raise ValueError(f"{name!r} is not a plain name of letters, digits and single underscores.")
+        raise WarehouseError(f"{name!r} is not a plain name of letters, digits and single underscores.")
     return name.lower()
 
 
@@ -89,8 +90,10 @@ class Table:
         """
         version, layout = self._new_version(), [F.col(column) for column in partition_by]
         if bucket_by:
-            layout.append(F.partitioning.bucket(shuffle_partitions(rows), bucket_by))
-            rows = rows.hint("rebalance", shuffle_partitions(rows), bucket_by)
+            rows = reusable(rows)
+            buckets = min(partitions_for(rows), _MAX_BUCKETS)
+            layout.append(F.partitioning.bucket(buckets, bucket_by))
+            rows = rows.hint("rebalance", buckets, bucket_by)
         elif partition_by:
             rows = rows.hint("rebalance", *partition_by)
         writer = rows.writeTo(version).using("parquet").option("partitionOverwriteMode", "dynamic")

@@ -79,7 +79,7 @@ def test_only_the_named_partitions_are_replaced(spark, warehouse):
 
 @pytest.mark.parametrize("name", ["a; drop table b", "a.b", "", "a__retired"])
 def test_names_must_be_plain(spark, name):
-    with pytest.raises(ValueError, match="plain name"):
+    with pytest.raises(WarehouseError, match="plain name"):
         Warehouse(spark, "plain").final(name)
 
 
