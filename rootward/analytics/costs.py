@@ -49,10 +49,9 @@ def totals_counting_once(nodes: DataFrame, costs: DataFrame) -> DataFrame:
 
     It needs no root and allows loops. ``costcenters`` counts the covered ids that have postings.
     """
-    known = nodes.select("id").distinct()
-    own = own_totals(costs, postings_and_cents()).join(known, "id", "left_semi")
+    own = own_totals(costs, postings_and_cents())
     totals = sum_once(nodes, own.select("id", F.lit(1).alias("costcenters"), "postings", "total_cents"))
-    return totals.join(known, "id", "left_semi").drop("on_loop").withColumnRenamed("id", "ancestor_id")
+    return totals.join(nodes.select("id").distinct(), "id").drop("on_loop").withColumnRenamed("id", "ancestor_id")
 
 
 def monthly_totals(paths: DataFrame, costs: DataFrame) -> DataFrame:

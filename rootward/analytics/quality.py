@@ -130,7 +130,9 @@ def suggest_id_repairs(nodes: DataFrame, costs: DataFrame) -> DataFrame:
 
     known = nodes.select("id").dropna().distinct()
     used = used_in(nodes, "parentid").unionByName(used_in(costs, "costcenterid"))
-    broken = used.join(known, "id", "left_anti").select("source", F.col("id").alias("broken_id"), "row_count")
+    # An anti join could be pushed below the counts, where it would meet the postings one by one.
+    unmatched = used.join(known.withColumn("known", F.lit(True)), "id", "left").where(F.col("known").isNull())
+    broken = unmatched.select("source", F.col("id").alias("broken_id"), "row_count")
     return match_loosely(reusable(broken), "broken_id", known)
 
 

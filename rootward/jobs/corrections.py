@@ -1,4 +1,4 @@
-"""Merging corrected and new postings into the cost table, rewriting only the months that they touch."""
+"""Merging corrected and new postings into the cost table, rewriting only the months that hold corrected ones."""
 
 from __future__ import annotations
 
@@ -9,10 +9,11 @@ from rootward.functions.values import month_label
 from rootward.jobs.findings import store_findings
 from rootward.jobs.loading import replace_costs, report_files
 from rootward.scale.scratch import checkpoint, releasing_scratch
+from rootward.scale.sizes import fits_broadcast, measured
 from rootward.scale.skew import skew_join
 from rootward.sources.csv_files import read_csv_files
 from rootward.sources.tables import COSTS
-from rootward.sources.warehouse import Warehouse
+from rootward.sources.warehouse import Table, Warehouse
 
 CORRECTION_FILES, LINES_WITHOUT_ID = "correction_files", "corrections_without_id"
 
@@ -40,22 +41,32 @@ def upsert_corrections(warehouse: Warehouse, folder: str) -> DataFrame:
     lines = delivery.accepted_rows(F.col("file_name").alias("source_file"), "line_no")
     last_line = F.max(F.struct("source_file", "line_no", *_FIELDS)).alias("last")
     offers = lines.where(F.col("id").isNotNull()).groupBy("id").agg(last_line).select("id", "last.*")
-    _merge(warehouse, checkpoint(offers.drop("line_no").withColumn("month", month_label())))
+    _merge(warehouse.costs, checkpoint(offers.drop("line_no").withColumn("month", month_label())))
     store_findings(warehouse.staging(LINES_WITHOUT_ID), lines.where(F.col("id").isNull()), "lines have no id")
     return report_files(delivery, warehouse.staging(CORRECTION_FILES))
 
 
-def _merge(warehouse: Warehouse, offers: DataFrame) -> None:
-    stored = warehouse.costs.read()
+def _newer_than_stored(offers: DataFrame, stored: DataFrame) -> DataFrame:
+    """The offers that change something, with the ``held_in`` months in which their id is stored now."""
     held = (
         skew_join(stored.select("id", "source_file", "month"), offers.select("id"), "id", "left_semi")
         .groupBy("id")
-        .agg(F.min(F.coalesce("source_file", F.lit(""))).alias("held_file"), F.collect_set("month").alias("months"))
+        .agg(F.min(F.coalesce("source_file", F.lit(""))).alias("held_from"), F.collect_set("month").alias("held_in"))
     )
-    is_newer = F.coalesce(F.col("source_file") > F.col("held_file"), F.lit(True))
-    due = checkpoint(offers.join(held, "id", "left").where(is_newer))
-    touched = due.select(F.explode(F.array_append(F.coalesce("months", F.array()), F.col("month"))))
-    months = [month for (month,) in touched.distinct().collect()]
+    is_newer = F.col("held_from").isNull() | (F.col("source_file") > F.col("held_from"))
+    return checkpoint(offers.join(held, "id", "left").where(is_newer))
+
+
+def _merge(table: Table, offers: DataFrame) -> None:
+    """Rewrite the months that lose rows, and merely append to the others."""
+    stored = table.read()
+    due = _newer_than_stored(offers, stored)
+    months = [month for (month,) in due.select(F.explode("held_in")).distinct().collect()]
+    rewritten = F.col("month").isin(months)
+    arriving = due.select(*stored.columns).hint("rebalance", "month")
     if months:
-        kept = skew_join(stored.where(F.col("month").isin(months)), due.select("id"), "id", "left_anti")
-        warehouse.costs.replace_partitions(kept.unionByName(due.select(*stored.columns)), "month", months)
+        replaced = measured(due.where(F.col("held_in").isNotNull()).select("id"))
+        kept = skew_join(stored.where(rewritten), replaced, "id", "left_anti")
+        kept = kept if fits_broadcast(replaced) else kept.hint("rebalance", "month")
+        table.replace_partitions(kept.unionByName(arriving), "month", months)
+    table.append(arriving.where(~rewritten))

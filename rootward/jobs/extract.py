@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from rootward.errors import WarehouseError
 from rootward.functions.values import UNDATED, cents, month_label, month_of
 from rootward.operators.levels import level_columns
+from rootward.scale.scratch import releasing_scratch
+from rootward.scale.sizes import fits_broadcast, reusable
 from rootward.scale.skew import skew_join
 from rootward.sources.warehouse import Warehouse
 
 EXTRACT = "cost_extract"
 
 
+@releasing_scratch()
 def publish_extract(
     warehouse: Warehouse, levels: DataFrame, costs: DataFrame, months: Collection[str] | None = None
 ) -> DataFrame:
@@ -27,12 +30,15 @@ def publish_extract(
     With ``months``, given as ``yyyy-MM`` or ``undated``, only those folders are replaced. Without, the
     extract is replaced whole, which is needed once the hierarchy has gained a level.
     """
-    table = warehouse.final(EXTRACT)
+    table, levels = warehouse.final(EXTRACT), reusable(levels)
     postings = costs.select("id", "date", "amount", "costcenterid", "description")
     if months is not None:
         postings = postings.where(reduce(or_, map(_dated_in, months), F.lit(False)))
     joined = skew_join(postings, levels.withColumnRenamed("id", "costcenterid"), "costcenterid")
     rows = joined.select(*postings.columns, *level_columns(levels), month_label().alias("month"))
+    if not fits_broadcast(levels):
+        # A shuffled join leaves every month in every task, which would make very many small files.
+        rows = rows.hint("rebalance", "month")
     if months is None or not table.exists():
         table.replace(rows, partition_by=["month"])
     elif len(level_columns(levels)) > len(level_columns(table.read())):

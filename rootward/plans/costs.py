@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rootward.analytics import costs, requests
-from rootward.jobs import totals
 from rootward.operators import rollup
 from rootward.plans.inputs import (
     DIVISION,
@@ -61,22 +57,6 @@ def rollup_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs.monthly_report(all_paths(spark, data_dir), read_costs(spark, data_dir))
 
 
-def rollup_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open stored totals before October 2025 and add the later months, offering one of them twice."""
-    warehouse = warehouse_with_paths(spark, data_dir)
-    postings, day = read_costs(spark, data_dir), F.col("date")
-    october, november, december = (date(2025, month, 1) for month in (10, 11, 12))
-    batches = {
-        "2025-10": (day >= october) & (day < november),
-        "2025-11": (day >= november) & (day < december),
-        "later": day >= december,
-    }
-    totals.open_totals(warehouse, postings.where(day.isNull() | (day < october)))
-    for name in ("2025-10", "2025-11", "2025-11", "later"):
-        totals.add_batch(warehouse, name, postings.where(batches[name]))
-    return warehouse.final(totals.TOTALS).read()
-
-
 def plan_versus_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolled-up budgets against rolled-up costs, per cost center and year."""
     plans = read_table(spark, data_dir, "cost_plans")

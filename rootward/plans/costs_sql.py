@@ -62,18 +62,6 @@ ROLLUP_MONTHLY = query(
     """,
 )
 
-ROLLUP_INCREMENTAL = query(
-    PATHS,
-    CHARGES,
-    """
-    SELECT ancestor_id,
-           coalesce(sum(cents) FILTER (date IS NULL OR date < DATE '2025-10-01'), 0)::BIGINT AS opening_cents,
-           coalesce(sum(cents) FILTER (date >= DATE '2025-10-01'), 0)::BIGINT AS added_cents,
-           coalesce(sum(cents), 0)::BIGINT AS total_cents
-    FROM charges GROUP BY ancestor_id
-    """,
-)
-
 PLAN_VERSUS_ACTUAL = query(
     PATHS,
     CHARGES,

@@ -47,11 +47,11 @@ def partitions_for(frame: DataFrame) -> int:
 
 
 def measured(frame: DataFrame) -> DataFrame:
-    """``frame`` with a size to go by. If the planner takes it for large, it is stored to find out.
+    """Like :func:`reusable`, but a large scan is stored too, to learn how much its filters leave.
 
-    This pays for a filtered or aggregated table that may spare a much larger one its shuffle.
+    This pays for a table that, if it turns out small, spares a much larger one its shuffle.
     """
-    return frame if looks_small(frame) else checkpoint(frame)
+    return reusable(frame) if looks_small(frame) else checkpoint(frame)
 
 
 def reusable(frame: DataFrame) -> DataFrame:

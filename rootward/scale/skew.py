@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType
 
-from rootward.scale.sizes import looks_small, shuffle_partitions
+from rootward.scale.sizes import fits_broadcast, looks_small, reusable, shuffle_partitions
 
 SALT = "_salt"
 SAMPLE_FRACTION = 0.01
@@ -69,12 +69,17 @@ def common_key_types(left: DataFrame, right: DataFrame, keys: list[str]) -> Stru
 def skew_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """``rows.join(lookup, on, how)`` for ``rows`` in which some keys are very frequent.
 
-    If either side is small, Spark's own choice of join is safe. Otherwise the hot keys of ``rows`` are
-    salted. Finding them reads the key columns once more, so ``rows`` should be cheap to scan.
+    Small ``rows`` cannot overload a task, and a small ``lookup`` is broadcast. Otherwise the hot keys of
+    ``rows`` are salted. Finding them reads the key columns once more, so ``rows`` should be cheap to scan.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot keep unmatched lookup rows, as '{how}' would.")
     keys = [on] if isinstance(on, str) else list(on)
-    if looks_small(rows) or looks_small(lookup):
+    if looks_small(rows):
         return rows.join(lookup, keys, how)
+    if looks_small(lookup):
+        # Without the hint, adaptive execution may turn to a shuffle after all, and that one would be unsalted.
+        lookup = reusable(lookup)
+        if fits_broadcast(lookup):
+            return rows.join(F.broadcast(lookup), keys, how)
     return HotKeys(rows, common_key_types(rows, lookup, keys)).join(rows, lookup, keys, how)

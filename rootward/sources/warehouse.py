@@ -94,8 +94,6 @@ class Table:
             buckets = min(partitions_for(rows), _MAX_BUCKETS)
             layout.append(F.partitioning.bucket(buckets, bucket_by))
             rows = rows.hint("rebalance", buckets, bucket_by)
-        elif partition_by:
-            rows = rows.hint("rebalance", *partition_by)
         writer = rows.writeTo(version).using("parquet").option("partitionOverwriteMode", "dynamic")
         if layout:
             writer = writer.partitionedBy(*layout)
@@ -112,7 +110,7 @@ class Table:
     def replace_partitions(self, rows: DataFrame, column: str, values: Collection[str]) -> None:
         """Make ``rows`` the content of these partitions, dropping those that it leaves empty."""
         written = Observation()
-        rows = rows.where(F.col(column).isin(list(values))).hint("rebalance", column)
+        rows = rows.where(F.col(column).isin(list(values)))
         self._insert(rows.observe(written, F.collect_set(column).alias("values")), overwrite=True)
         for value in set(values) - set(written.get.get("values", ())):
             drop = f"ALTER TABLE {self._version()} DROP IF EXISTS PARTITION ({column} = :value)"

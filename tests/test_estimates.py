@@ -143,6 +143,13 @@ def test_every_posting_gets_a_finite_score(spark, awkward_tables):
     assert all(math.isfinite(score) and score >= 0 for score in scores)
 
 
+def test_unusual_postings_are_a_minority_ranked_without_gaps(spark, small_tables):
+    rows = sorted(estimates.score_unusual_postings(spark, small_tables).select("rank", "score").collect())
+    assert 0 < len(rows) < read_costs(spark, small_tables).count() / 10
+    assert [row.rank for row in rows] == list(range(1, len(rows) + 1))
+    assert [row.score for row in rows] == sorted((row.score for row in rows), reverse=True)
+
+
 def test_groups_that_are_cut_off_are_sent_back_to_their_division(spark, medium_tables, tree):
     paths = {row.id: row.hierarchy for row in tree.collect()}
     groups = sorted({path[5] for path in paths.values() if path[0] == "G0001" and len(path) > 6})[::3]

@@ -132,16 +132,26 @@ def test_corrections_rewrite_only_the_months_they_touch(spark, warehouse, tmp_pa
     corrections.upsert_corrections(warehouse, newer)
     assert set(warehouse.costs.read().inputFiles()) == files
 
-    corrections.upsert_corrections(warehouse, write_files(tmp_path / "older", {"4.csv": "h\n1,,8,a,\n9,,9,a,\n"}))
+    older = write_files(tmp_path / "older", {"4.csv": "h\n1,,8,a,\n9,2025-03-09,9,a,\n"})
+    corrections.upsert_corrections(warehouse, older)
     assert files < set(warehouse.costs.read().inputFiles())
     assert bag(warehouse.costs.read().select("id", "amount", "source_file", "month")) == {
         ("1", 6, "5.csv", "2025-02"): 1,
         ("3", 3, None, "2025-03"): 1,
         (None, 4, None, "2025-03"): 1,
-        ("9", 9, "4.csv", "undated"): 1,
+        ("9", 9, "4.csv", "2025-03"): 1,
     }
 
 
+def test_a_correction_that_stopped_halfway_is_completed(spark, warehouse, tmp_path):
+    corrections.store_costs_by_month(warehouse, postings(spark, ("a", 1, "2025-01-05", "1"), ("a", 2, "2025-01-06")))
+    folder = write_files(tmp_path, {"5.csv": "h\n1,2025-02-01,5,a,\n"})
+    with stopping_before(Table, "append"):
+        corrections.upsert_corrections(warehouse, folder)
+    corrections.upsert_corrections(warehouse, folder)
+    assert bag(warehouse.costs.read().select("id", "amount")) == {("1", 5): 1, (None, 2): 1}
+
+
 def test_publishing_a_month_again_replaces_that_month_only(spark, built):
     levels, table = built.levels.read(), built.final(extract.EXTRACT)
     original = postings(spark, ("b", 1, "2025-01-31"), ("c", 2, "2025-02-01"), ("r", 3, None))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rootward.errors import ConfigurationError
 from rootward.operators.rollup import rollup
+from rootward.plans import quality
 from rootward.plans.inputs import read_costs
 from rootward.scale.merging import merge_rows
 from rootward.scale.ranking import number_rows
@@ -83,6 +84,13 @@ def test_a_rollup_reads_two_fact_columns_and_sums_them_before_any_shuffle(spark,
     assert from_scan.index("partial_sum(amount") < from_scan.index("Exchange")
 
 
+@pytest.mark.parametrize("report", [quality.suggest_id_repairs, quality.reconcile_costs])
+def test_postings_are_counted_before_they_meet_the_hierarchy(spark, small_tables, report):
+    plan = physical_plan(report(spark, small_tables))
+    from_scan = plan[plan.index("costs_raw.parquet") :]
+    assert from_scan.index("partial_") < from_scan.index("Join")
+
+
 def test_small_files_with_many_rows_are_not_broadcast(spark):
     many = checkpoint(spark.range(2 * MAX_BROADCAST_ROWS).select((F.hash("id") % 100).alias("key")))
     assert looks_small(many)
