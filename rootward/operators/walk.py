@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from rootward.errors import LoopError
 from rootward.scale.merging import Merge
 from rootward.scale.scratch import checkpoint_observing, union_all
-from rootward.scale.sizes import MAX_BROADCAST_ROWS, fits_broadcast, looks_small, partitions_for, reusable, tasks_for
+from rootward.scale.sizes import fits_broadcast, looks_small, partitions_for, reusable, tasks_for
 from rootward.scale.skew import SALT, HotKeys, common_key_types
 
 Aggregate = Callable[[str], Column]
@@ -160,7 +160,7 @@ def _passes(
             return
         levels += planned
         yield rows, levels
-        arrived = stepper.step(rows.where(_MOVING), seen["moving"])
+        arrived = stepper.step(rows.where(_MOVING))
         rows = arrived if waiting is None else rows.where(waiting).unionByName(arrived)
 
 
@@ -205,10 +205,10 @@ class _Stepper:
             return [LEVELS_PER_PASS]
         return [LONG_MERGED_PASS, SHORT_MERGED_PASS] if self._tasks == 1 else [SHORT_MERGED_PASS]
 
-    def step(self, rows: DataFrame, count: int) -> DataFrame:
-        """The rows that arise when all ``count`` of ``rows`` move on by one edge."""
+    def step(self, rows: DataFrame) -> DataFrame:
+        """The rows that arise when all of ``rows`` move on by one edge."""
         moved = (value.alias(column) for column, value in self._advance.items())
-        joined = self._join(rows.withColumn(_FROM, self._at), count)
+        joined = self._join(rows.withColumn(_FROM, self._at))
         return joined.where(self._where).select(*moved, F.lit(True).alias(_MOVING))
 
     def extend(self, rows: DataFrame, moving: Column, steps: int, merge: Merge | None) -> DataFrame:
@@ -233,12 +233,10 @@ class _Stepper:
                 rows = rows.repartition(self._tasks, self._at)
         return rows
 
-    def _join(self, rows: DataFrame, count: int) -> DataFrame:
+    def _join(self, rows: DataFrame) -> DataFrame:
         if self._broadcasts:
             return rows.join(F.broadcast(self._edges), _FROM)
-        many = count > MAX_BROADCAST_ROWS or not looks_small(rows)
-        if many and (crowded := HotKeys(rows, self._key_type)):
-            return crowded.join(rows, self._edges.hint("merge"), [_FROM])
+        if not looks_small(rows) and (crowded := HotKeys(rows, self._key_type)):
+            return crowded.join(rows, self._edges, [_FROM])
         rows = self._wide_nodes.replicate(rows) if self._wide_nodes else rows
-        # Copies of a row compress to almost nothing, so unhinted, the planner might broadcast any number of them.
-        return rows.join(self._sorted.hint("merge") if many else self._sorted, self._keys)
+        return rows.join(self._sorted, self._keys)

@@ -19,6 +19,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from rootward.errors import ConfigurationError
 
+# Dictionary encoding can hide any number of equal rows in a few bytes, and the planner would broadcast them.
+# Snappy alone shrinks data at most about twentyfold, so the size of the files stays a bound on their content.
+_WRITE_OPTIONS = {
+    "compression": "snappy",
+    "parquet.enable.dictionary": False,
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+}
+
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
@@ -67,7 +75,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and return a scan of the stored result."""
     spark = frame.sparkSession
     folder = scratch_folder(spark)
-    frame.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
+    frame.write.mode("append").options(**_WRITE_OPTIONS).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 

@@ -97,6 +97,10 @@ def test_small_files_with_many_rows_are_not_broadcast(spark):
     assert not fits_broadcast(many)
 
 
+def test_a_checkpoint_of_equal_rows_does_not_look_small(spark):
+    assert not looks_small(checkpoint(spark.range(3_000_000).select(F.lit("copy" * 25).alias("id"))))
+
+
 def test_only_results_that_cost_something_are_stored_for_reuse(skewed):
     scan = skewed.where(F.col("key") > 3)
     assert reusable(scan) is scan
