@@ -7,11 +7,13 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rootward.analytics.costs import postings_and_cents
-from rootward.errors import RootwardError
+from rootward.errors import ConfigurationError, RootwardError
 from rootward.jobs import corrections, extract, lifecycle
 from rootward.operators.rollup import rollup
 from rootward.plans.catalog import reports
@@ -25,7 +27,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, report in reports().items():
-            print(f"{name}: {inspect.getdoc(report)}")
+            print(f"{name}: {inspect.getdoc(report)} {_usage(report)}".rstrip())
         return 0
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("rootward").setLevel(logging.INFO)
@@ -43,7 +45,28 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _report(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a report on a folder of Parquet tables."""
-    return reports()[options.name](spark, options.data_dir)
+    report = reports()[options.name]
+    return report(spark, options.data_dir, **dict(_parameter(report, setting) for setting in options.set))
+
+
+def _defaults(report: Callable[..., DataFrame]) -> dict[str, Any]:
+    parameters = inspect.signature(report).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
+
+
+def _parameter(report: Callable[..., DataFrame], setting: str) -> tuple[str, Any]:
+    """Read ``NAME=VALUE`` as a value of the same type as the report's default."""
+    name, _, text = setting.partition("=")
+    readers = {str: str, int: int, date: date.fromisoformat, tuple: lambda ids: ids.split(",")}
+    try:
+        return name, readers[type(_defaults(report)[name])](text)
+    except (KeyError, ValueError):
+        raise ConfigurationError(f"Cannot use {setting!r}. The report takes: {_usage(report) or 'nothing'}") from None
+
+
+def _usage(report: Callable[..., DataFrame]) -> str:
+    defaults = _defaults(report).items()
+    return " ".join(f"[{name}={','.join(value) if isinstance(value, tuple) else value}]" for name, value in defaults)
 
 
 def _bootstrap(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -114,7 +137,9 @@ def _parser() -> ArgumentParser:
         return added
 
     root_help = "id at which paths start; by default every cost center without a parent"
-    command(_report, "name", "data_dir")
+    command(_report, "name", "data_dir").add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="change a parameter; 'list' shows them"
+    )
     command(_bootstrap, "namespace", "costcenter_folder", "cost_folder").add_argument("--root", help=root_help)
     command(_reload, "namespace", "folder").add_argument("--root", help=root_help)
     command(_deliveries, "namespace", "folder")

@@ -10,7 +10,7 @@ class LoopError(RootwardError):
 
 
 class ConfigurationError(RootwardError):
-    """The session lacks a setting that a job needs."""
+    """A setting that a job needs is missing or invalid."""
 
 
 class WarehouseError(RootwardError):

@@ -13,9 +13,10 @@ from rootward.scale.sizes import fits_broadcast, measured
 from rootward.scale.skew import skew_join
 from rootward.sources.csv_files import read_csv_files
 from rootward.sources.tables import COSTS
-from rootward.sources.warehouse import Table, Warehouse
+from rootward.sources.warehouse import Warehouse
 
 CORRECTION_FILES, LINES_WITHOUT_ID = "correction_files", "corrections_without_id"
+PENDING_MONTHS = "corrected_months"
 
 _FIELDS = ("date", "amount", "costcenterid", "description")
 
@@ -24,6 +25,7 @@ def store_costs_by_month(warehouse: Warehouse, costs: DataFrame) -> None:
     """Replace the cost table in the form that corrections need: by month, with an empty ``source_file``."""
     no_file = F.lit(None).cast("string").alias("source_file")
     rows = costs.select("id", *_FIELDS, no_file, month_label().alias("month"))
+    warehouse.staging(PENDING_MONTHS).drop()
     replace_costs(warehouse, rows, partition_by=["month"])
 
 
@@ -37,11 +39,12 @@ def upsert_corrections(warehouse: Warehouse, folder: str) -> DataFrame:
     """
     if "month" not in warehouse.costs.read().columns:
         store_costs_by_month(warehouse, warehouse.costs.read())
+    _swap_in_pending_months(warehouse)
     delivery = read_csv_files(warehouse.spark, folder, COSTS)
     lines = delivery.accepted_rows(F.col("file_name").alias("source_file"), "line_no")
     last_line = F.max(F.struct("source_file", "line_no", *_FIELDS)).alias("last")
     offers = lines.where(F.col("id").isNotNull()).groupBy("id").agg(last_line).select("id", "last.*")
-    _merge(warehouse.costs, checkpoint(offers.drop("line_no").withColumn("month", month_label())))
+    _merge(warehouse, checkpoint(offers.drop("line_no").withColumn("month", month_label())))
     store_findings(warehouse.staging(LINES_WITHOUT_ID), lines.where(F.col("id").isNull()), "lines have no id")
     return report_files(delivery, warehouse.staging(CORRECTION_FILES))
 
@@ -57,9 +60,9 @@ def _newer_than_stored(offers: DataFrame, stored: DataFrame) -> DataFrame:
     return checkpoint(offers.join(held, "id", "left").where(is_newer))
 
 
-def _merge(table: Table, offers: DataFrame) -> None:
+def _merge(warehouse: Warehouse, offers: DataFrame) -> None:
     """Rewrite the months that lose rows, and merely append to the others."""
-    stored = table.read()
+    stored = warehouse.costs.read()
     due = _newer_than_stored(offers, stored)
     months = [month for (month,) in due.select(F.explode("held_in")).distinct().collect()]
     rewritten = F.col("month").isin(months)
@@ -68,5 +71,15 @@ def _merge(table: Table, offers: DataFrame) -> None:
         replaced = measured(due.where(F.col("held_in").isNotNull()).select("id"))
         kept = skew_join(stored.where(rewritten), replaced, "id", "left_anti")
         kept = kept if fits_broadcast(replaced) else kept.hint("rebalance", "month")
-        table.replace_partitions(kept.unionByName(arriving), "month", months)
-    table.append(arriving.where(~rewritten))
+        new_content = kept.unionByName(arriving.where(rewritten))
+        warehouse.staging(PENDING_MONTHS).replace(new_content, notes=dict.fromkeys(months, "pending"))
+        _swap_in_pending_months(warehouse)
+    warehouse.costs.append(arriving.where(~rewritten))
+
+
+def _swap_in_pending_months(warehouse: Warehouse) -> None:
+    """Overwriting a month is not atomic, so its new content is kept in a table until that has succeeded."""
+    pending = warehouse.staging(PENDING_MONTHS)
+    if pending.exists():
+        warehouse.costs.replace_partitions(pending.read(), "month", pending.notes().keys())
+        pending.drop()

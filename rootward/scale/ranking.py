@@ -22,7 +22,7 @@ def number_rows(
     :param ties: the columns in ``order``, if rows that are equal in them are to share a number.
     """
     ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*within, *order, "_origin")
-    sliced = checkpoint(ranges.withColumn("_slice", F.spark_partition_id()))
+    sliced = checkpoint(ranges.withColumns({"_slice": F.spark_partition_id(), "_everyone": F.lit(0)}))
     in_slice = Window.partitionBy("_slice", *within).orderBy(*order)
     counted = _count_earlier(sliced, sliced, within, "_earlier")
     if ties:
@@ -36,7 +36,7 @@ def _count_earlier(rows: DataFrame, sliced: DataFrame, columns: Sequence[str], n
 
     Only the first group of a slice can have begun earlier, so at most one row per slice is broadcast.
     """
-    group = F.struct(F.lit(0).alias("all"), *columns).alias("_group")
+    group = F.struct("_everyone", *columns).alias("_group")
     earlier_slices = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy("_slice", group)

@@ -15,6 +15,13 @@ def test_a_report_is_written_to_a_folder(spark, small_tables, tmp_path):
     assert spark.read.parquet(output).columns == ["id", "copies", "variants", "surplus_cents"]
 
 
+def test_a_report_takes_parameters(spark, small_tables, capsys):
+    assert main(["report", "total_inclusive", small_tables, "--set", "node=G0030"]) == 0
+    assert "G0030|" in capsys.readouterr().out
+    assert main(["report", "bom_explosion", small_tables, "--set", "day=tomorrow"]) == 1
+    assert "[day=2025-07-01]" in capsys.readouterr().err
+
+
 def test_a_warehouse_from_bootstrap_to_teardown(spark, tmp_path, capsys):
     centers = write_files(tmp_path / "centers", {"1.csv": "h\nr,Root,\na,A,r\n"})
     costs = write_files(tmp_path / "costs", {"1.csv": "h\n1,2025-01-02,1.50,a,pens\n"})

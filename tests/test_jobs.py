@@ -143,11 +143,15 @@ def test_corrections_rewrite_only_the_months_they_touch(spark, warehouse, tmp_pa
     }
 
 
-def test_a_correction_that_stopped_halfway_is_completed(spark, warehouse, tmp_path):
+@pytest.mark.parametrize("step", ["replace_partitions", "drop", "append"])
+def test_a_correction_that_stopped_halfway_is_completed(spark, warehouse, tmp_path, step):
     corrections.store_costs_by_month(warehouse, postings(spark, ("a", 1, "2025-01-05", "1"), ("a", 2, "2025-01-06")))
     folder = write_files(tmp_path, {"5.csv": "h\n1,2025-02-01,5,a,\n"})
-    with stopping_before(Table, "append"):
+    with stopping_before(Table, step):
         corrections.upsert_corrections(warehouse, folder)
+    if step == "replace_partitions":
+        # The worst moment for a crash: the old month is gone, and the new one is not there yet.
+        warehouse.costs.truncate()
     corrections.upsert_corrections(warehouse, folder)
     assert bag(warehouse.costs.read().select("id", "amount")) == {("1", 5): 1, (None, 2): 1}
 

@@ -49,6 +49,20 @@ def test_subtree_totals(warehouse, run_with_crash, method):
     assert sorted(stored.collect()) == [("a", 3, 600, june), ("b", 2, 200, june), ("r", 5, 600, june)]
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, warehouse, tmp_path):
+    warehouse.paths.replace(frame(spark, PATHS, "id string, hierarchy array<string>"))
+    for name in ("1.parquet", "2.parquet"):
+        pq.write_table(arrow_table([posting("r", 1, None)], COSTS), tmp_path / name)
+    feed = read_feed(spark, str(tmp_path), COSTS, maxFilesPerTrigger="1")
+    query = postings.keep_subtree_totals(warehouse, feed, interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+        assert warehouse.final(postings.LIVE_TOTALS).read().collect() == [("r", 2, 200, None)]
+    finally:
+        query.stop()
+
+
 def test_late_postings_correct_their_own_day(warehouse, run_with_crash):
     run_with_crash(postings.keep_division_days, "replace")
     stored = warehouse.final(postings.DIVISION_DAYS).read()
