@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 def loose_id(value: Column | str) -> Column:
     """An id without what retyping tends to change: outer spaces, leading zeros and ASCII case."""
-    bare = F.ltrim(F.trim(value), F.lit("0"))
+    bare = F.regexp_replace(F.trim(value), "^0+", "")
     return F.translate(bare, string.ascii_lowercase, string.ascii_uppercase)
 
 

@@ -144,7 +144,7 @@ class Table:
         return f"{self}__{uuid4().hex[:12]}"
 
     def _version(self) -> str:
-        """The Parquet table that the view shows now."""
+        """The Parquet table that the view shows now, which is the last word of the view's definition."""
         self._require()
         return self.spark.sql(f"SHOW CREATE TABLE {self}").collect()[0][0].split()[-1]
 
