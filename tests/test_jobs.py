@@ -67,6 +67,17 @@ def test_large_stored_paths_are_joined_without_being_shuffled(spark, no_broadcas
     assert dict(rolled_up.collect()) == {"r": 2, "a": 2, "b": 2}
 
 
+def test_the_stored_tables_answer_plain_sql(spark, built):
+    built.costs.replace(postings(spark, ("a", 1), ("b", 2), ("c", 4)))
+    strictly_below = f"""
+        SELECT sum(amount) FROM {built.costs} JOIN {built.paths} center ON center.id = costcenterid
+        WHERE array_contains(hierarchy, 'a') AND center.id <> 'a'
+    """
+    assert spark.sql(strictly_below).collect() == [(2,)]
+    above = spark.sql(f"SELECT id, explode(hierarchy) AS ancestor_id FROM {built.paths} WHERE name = 'C'")
+    assert above.collect() == [("c", "r"), ("c", "c")]
+
+
 def test_a_loop_leaves_the_stored_paths_in_place(spark, built):
     with pytest.raises(LoopError):
         hierarchy.materialize_paths(built, frame(spark, [*NODES, ("a", "A", "b")], COSTCENTERS))

@@ -47,6 +47,14 @@ def test_a_salted_join_fills_partitions_evenly(spark, no_broadcast, skewed):
     assert max(sizes.values()) < 1.7 * sizes.total() / 8
 
 
+def test_a_small_lookup_stays_broadcast_when_the_plan_adapts(spark, skewed):
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "20k", "spark.sql.adaptive.autoBroadcastJoinThreshold": "1"}
+    with settings(spark, limits):
+        joined = skew_join(skewed, frame(spark, [(7,), (7,), (11,)], "key int").distinct(), "key")
+        joined.collect()
+    assert "SortMergeJoin" not in physical_plan(joined)
+
+
 def test_a_salted_join_refuses_to_repeat_unmatched_lookup_rows(skewed):
     with pytest.raises(ValueError, match="unmatched"):
         skew_join(skewed, skewed, "key", "full")
