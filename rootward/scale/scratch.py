@@ -27,6 +27,8 @@ _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
 }
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
@@ -71,6 +73,20 @@ def releasing_scratch() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop the shuffle files of each action in a block when it ends, instead of at some garbage collection.
+
+    This is for actions that store their result, in a job whose shuffles would otherwise add up on the disks.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and return a scan of the stored result."""
     spark = frame.sparkSession
