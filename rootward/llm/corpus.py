@@ -7,19 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "embeddings": "vec_id bigint, embedding array<double>",
-    "pages": "page_id bigint, url string, html string",
-}
-
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read ``<data_dir>/<name>.parquet`` for ``documents``, ``embeddings`` or ``pages``."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def or_empty(text: Column | str) -> Column:

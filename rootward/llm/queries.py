@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from rootward.llm import boilerplate, jaccard, packing, quality, recipe, substrings, token_store
 from rootward.llm.corpus import read_corpus
+from rootward.llm.main_text import extract_main_text
+from rootward.llm.top_k import quantize, top_k
 from rootward.scale.scratch import checkpoint, scratch_folder
 
 
@@ -18,6 +20,18 @@ def token_grammar(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def threshold_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest inner product at ten bits of precision."""
+    vectors = read_corpus(spark, data_dir, "embeddings").select("vec_id", quantize("embedding", 1024).alias("vector"))
+    return top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
+
+
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without menus, adverts, comments and other furniture."""
+    extracted = extract_main_text(read_corpus(spark, data_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove later occurrences of every 20-word passage, and give each document's counts and a digest of the rest."""
     cleaned = substrings.remove_repeats(read_corpus(spark, data_dir))
