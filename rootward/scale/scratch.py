@@ -14,6 +14,7 @@ from contextvars import ContextVar
 from functools import reduce
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -30,6 +31,7 @@ _WRITE_OPTIONS = {
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+_checkpoint_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -92,7 +94,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     folder = scratch_folder(spark)
     frame.write.mode("append").options(**_WRITE_OPTIONS).parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    stored = spark.read.schema(frame.schema).parquet(folder)
+    _checkpoint_folders[stored] = folder
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Remove the folder that :func:`checkpoint` made for this very DataFrame, once nothing will read it again."""
+    file_system, path = hadoop_path(stored.sparkSession, _checkpoint_folders.pop(stored))
+    file_system.delete(path, True)
 
 
 def checkpoint_observing(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
