@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from fractions import Fraction
 from functools import cache
 
 from pyspark.errors import ArithmeticException
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from rootward.errors import LoopError
 from rootward.functions.paths import depth
 from rootward.functions.values import cents, or_zero, sum_or_zero, valid_on
-from rootward.operators.loops import loop_members, sum_once
+from rootward.operators.loops import loop_members, shrink_loops, sum_once, to_loop_ids
+from rootward.operators.similarity import similar_sets
 from rootward.operators.sketches import descendant_counts
 from rootward.operators.traversal import as_nodes
 from rootward.operators.walk import edge, spread, sweep, walk
@@ -95,6 +97,25 @@ def where_used(links: DataFrame, materials: DataFrame) -> DataFrame:
     )
 
 
+def basic_parts(links: DataFrame, materials: DataFrame) -> DataFrame:
+    """Each ``product_id`` with every ``part_id`` that it reaches and that has no components. Loops are allowed."""
+    nodes = as_nodes(links, "component_id", "parent_id")
+    loops = loop_members(nodes)
+    products = _products(materials).join(links.select(F.col("parent_id").alias("product_id")).distinct(), "product_id")
+    start = to_loop_ids(products.withColumns({"id": F.col("product_id"), "reached": F.lit(True)}), loops)
+    advance, combine = {"id": edge("id")}, {"reached": F.max}
+    reached = spread(start, shrink_loops(nodes, loops), at="id", source="parentid", advance=advance, combine=combine)
+    parts = skew_join(reached, links.select(F.col("parent_id").alias("id")).distinct(), "id", "left_anti")
+    return parts.select("product_id", F.col("id").alias("part_id"))
+
+
+def similar_products(links: DataFrame, materials: DataFrame, threshold: Fraction) -> DataFrame:
+    """All pairs of products that share at least ``threshold`` of the :func:`basic_parts` that either has."""
+    pairs = similar_sets(basic_parts(links, materials).toDF("id", "element"), threshold)
+    named = pairs.toDF("product_a", "product_b", "parts_a", "parts_b", "shared_parts")
+    return named.withColumn("similarity", F.expr("shared_parts / (parts_a + parts_b - shared_parts)"))
+
+
 def component_counts(links: DataFrame) -> DataFrame:
     """Per assembly or product: its direct components, and an estimate of its components on all levels."""
     counts = descendant_counts(as_nodes(links, "component_id", "parent_id"))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rootward.analytics.bom import usable_lines
 from rootward.functions.values import sum_or_zero, valid_on
 from rootward.operators.climb import ROOTED, climb
 from rootward.operators.traversal import as_nodes
+from rootward.operators.walk import sweep
+from rootward.scale.scratch import checkpoint
 from rootward.scale.sizes import measured, reusable
 from rootward.scale.skew import skew_join
 
@@ -71,6 +73,35 @@ def deviations(units: DataFrame, bom_links: DataFrame) -> DataFrame:
     )
 
 
+def configurations(units: DataFrame) -> DataFrame:
+    """Each end unit with its number of ``units``, and the smallest id and the number of the end units built alike.
+
+    Units are alike if they have the same material and, in any order, alike children in the same quantities.
+    From the leaves up, each unit gets a 128-bit fingerprint: two sums of hashes of its children, so order plays
+    no role, and a unit with very many children is summed in parts like any other aggregate.
+    """
+    units = reusable(units.select("unit_id", "parent_unit_id", "material_id", "quantity").distinct())
+    halves, wide = ("print_a", "print_b"), "decimal(38,0)"
+
+    def contribution(half: str) -> Column:
+        # JSON tells a null quantity from a null material, which a hash of the bare values would not.
+        return F.xxhash64(F.lit(half), F.to_json(F.struct("quantity", "material_id", *halves))).cast(wide)
+
+    start = {"is_end": F.col("parent_unit_id").isNull(), "units": F.lit(1).cast("long")}
+    swept = sweep(
+        units.withColumns(start | dict.fromkeys(halves, F.lit(0).cast(wide))).drop("parent_unit_id"),
+        units.select("unit_id", "parent_unit_id"),
+        at="unit_id",
+        source="unit_id",
+        target="parent_unit_id",
+        send={"units": F.col("units"), **{half: contribution(half) for half in halves}},
+        combine=dict.fromkeys(("units", *halves), F.sum),
+    )
+    ends = checkpoint(swept.where("is_end").withColumn("build", F.struct("material_id", *halves)))
+    builds = ends.groupBy("build").agg(F.min("unit_id").alias("configuration_id"), F.count("*").alias("built_alike"))
+    return skew_join(ends, builds, "build").select("unit_id", "material_id", "units", "configuration_id", "built_alike")
+
+
 def _trace(units: DataFrame, *columns: str, from_top: list[str] | None = None) -> DataFrame:
     nodes = as_nodes(units.select("unit_id", "parent_unit_id", *columns).distinct(), "unit_id", "parent_unit_id")
     climbed = climb(nodes, from_top or []).replace(ROOTED, TRACED, "status")

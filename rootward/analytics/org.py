@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rootward.functions.paths import PATH, parent_of, path_text
+from rootward.functions.paths import PATH, parent_of, parent_path, path_text
 from rootward.functions.values import cents, sum_or_zero
 from rootward.operators.climb import MISSING_PARENT, ROOTED, climb
 from rootward.operators.paths import closure
-from rootward.operators.rollup import lift, own_totals
+from rootward.operators.rollup import lift, own_totals, sums
 from rootward.operators.traversal import as_nodes
 from rootward.operators.tree import common_ancestors
 from rootward.scale.skew import skew_join
@@ -49,6 +49,45 @@ def span_of_control(employees: DataFrame) -> DataFrame:
     )
 
 
+def monthly_turnover(employees: DataFrame, first_month: date, last_month: date) -> DataFrame:
+    """Per manager and month: the hires, leavers, final and average heads and turnover of all people below them.
+
+    A person is two events, joining and leaving, and headcounts are running sums of those. So the chart is climbed
+    twice per person instead of once per month. People who left before they were hired count nowhere.
+    """
+    first, last = F.lit(first_month.replace(day=1)), F.lit(last_month.replace(day=1))
+    hired, left, zero = F.col("hired_on"), F.col("left_on"), F.lit(0)
+    counts = ~F.coalesce(left < hired, F.lit(False))
+
+    def event(day: Column, sign: int, happens: Column) -> Column:
+        since = F.greatest(day, first)
+        change = F.when(happens, sign).otherwise(0)
+        noted = F.when(happens & (day >= first), 1).otherwise(0)
+        return F.struct(
+            F.trunc(since, "month").alias("month"),
+            (noted if sign > 0 else zero).alias("hires"),
+            (zero if sign > 0 else noted).alias("leavers"),
+            change.alias("change"),
+            (change * (F.dayofmonth(since) - 1)).alias("days_before"),
+        )
+
+    figures = ["hires", "leavers", "change", "days_before"]
+    placed = climb(_chart(employees, "hired_on", "left_on"), trail=F.array("id")).where(F.col("steps") > 0)
+    both = F.inline(F.array(event(hired, 1, counts), event(left, -1, counts & left.isNotNull())))
+    per_team = placed.select(parent_path("trail").alias("above"), both).groupBy("above", "month").agg(*sums(figures))
+    lifted = per_team.select(F.explode("above").alias("employee_id"), "month", *figures)
+    months = F.explode(F.sequence(first, F.greatest(first, last), F.expr("INTERVAL 1 MONTH")))
+    blank = placed.select("parentid").distinct().select("*", months, *[zero] * len(figures))
+    monthly = lifted.union(blank).where(F.col("month") <= last).groupBy("employee_id", "month").agg(*sums(figures))
+    days = F.dayofmonth(F.last_day("month"))
+    return (
+        monthly.withColumn("heads", F.sum("change").over(Window.partitionBy("employee_id").orderBy("month")))
+        .withColumn("average_heads", (F.col("heads") * days - F.col("days_before")) / days)
+        .withColumn("turnover", F.try_divide("leavers", "average_heads"))
+        .drop("change", "days_before")
+    )
+
+
 def inherited_costcenters(employees: DataFrame) -> DataFrame:
     """Each employee's own cost center or that of the nearest manager who has one, with its source."""
     chart = _chart(employees, "costcenterid")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rootward.functions.paths import PATH, parent_path
 from rootward.functions.values import cents, or_zero, sum_or_zero
+from rootward.operators.paths import closure
 from rootward.operators.rollup import lift, own_totals
 from rootward.scale.scratch import checkpoint
 from rootward.scale.sizes import measured, reusable
@@ -27,12 +28,7 @@ def answer_requests(paths: DataFrame, costs: DataFrame, requests: DataFrame) ->
     measures = {"postings": F.lit(1), "amounts": F.col("amount").isNotNull().cast("int"), "cents": cents()}
     days = costs.withColumn("day", F.coalesce(F.unix_date("date"), F.lit(_UNDATED)))
     asked = measured(requests.select(F.col("costcenterid").alias("ancestor_id")).distinct())
-    daily = (
-        lift(paths, own_totals(days, measures, by=["day"]))
-        .groupBy("ancestor_id", "day")
-        .agg(*_inclusive_and_strict(measures))
-        .join(asked, "ancestor_id", "left_semi")
-    )
+    daily = _daily_totals(_asked_chains(paths, asked), own_totals(days, measures, by=["day"]), list(measures))
 
     bounds = requests.select("request_id", F.col("costcenterid").alias("ancestor_id"), "include_self", _bounds())
     probes = bounds.select("ancestor_id", "day", F.lit(True).alias("probe")).distinct()
@@ -78,6 +74,25 @@ def reader_totals(tree: DataFrame, costs: DataFrame, requests: DataFrame) -> Dat
     return readers.join(per_reader, "employee_id", "left").withColumns(counts)
 
 
+def _asked_chains(paths: DataFrame, asked: DataFrame) -> DataFrame:
+    """Each distinct path reduced to the ``chain`` of its requested ids, with the number of its ``copies``."""
+    steps = closure(paths.select("id", PATH, F.xxhash64(PATH).alias("path_key")))
+    asked_steps = skew_join(steps, asked, "ancestor_id", "left_semi")
+    chain = F.sort_array(F.collect_set(F.struct("level", "ancestor_id")))["ancestor_id"]
+    chains = asked_steps.groupBy("id", "path_key").agg(chain.alias("chain"), F.count("*").alias("steps"))
+    return chains.select("id", "chain", F.expr("steps div size(chain)").alias("copies"))
+
+
+def _daily_totals(chains: DataFrame, own: DataFrame, names: list[str]) -> DataFrame:
+    """Sum each node's days into its nearest requested ancestor, and lift only those sums to the others."""
+    is_own = F.col("id") == F.element_at("chain", -1)
+    nearest = own.join(chains, "id").groupBy("chain", is_own.alias("is_own"), "day")
+    nearest = nearest.agg(*(F.sum(F.col(name) * F.col("copies")).alias(name) for name in names))
+    lifted = closure(nearest.withColumnRenamed("chain", PATH))
+    lifted = lifted.withColumn("distance", F.col("distance") + (~F.col("is_own")).cast("int"))
+    return lifted.groupBy("ancestor_id", "day").agg(*_inclusive_and_strict(names))
+
+
 def _inclusive_and_strict(names: Iterable[str]) -> list[Column]:
     """Aggregates over lifted rows: each sum with the node's own figures, and without as ``strict_*``."""
     below = F.col("distance") > 0

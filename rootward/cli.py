@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rootward.analytics.costs import postings_and_cents
 from rootward.errors import ConfigurationError, RootwardError
-from rootward.jobs import corrections, extract, lifecycle
+from rootward.jobs import corrections, extract, lifecycle, loading
 from rootward.operators.rollup import rollup
 from rootward.plans.catalog import reports
 from rootward.session import build_session
+from rootward.sources.cost_ledger import CostLedger
+from rootward.sources.csv_files import CsvFormat
 from rootward.sources.warehouse import Warehouse
 from rootward.streaming import files
 
@@ -72,25 +74,38 @@ def _usage(report: Callable[..., DataFrame]) -> str:
 def _bootstrap(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load cost centers and costs from CSV, and store the path and level tables."""
     folders = options.costcenter_folder, options.cost_folder
-    return lifecycle.describe(lifecycle.bootstrap(spark, *folders, options.root, options.namespace, options.location))
+    made = lifecycle.bootstrap(spark, *folders, options.root, options.namespace, options.location, csv=_csv(options))
+    return lifecycle.describe(made)
 
 
 def _reload(spark: SparkSession, options: Namespace) -> DataFrame:
     """Replace the hierarchy with a new full export, and rebuild its tables."""
     roots = None if options.root is None else [options.root]
-    return lifecycle.reload_hierarchy(_warehouse(spark, options).create(), options.folder, roots)
+    return lifecycle.reload_hierarchy(_warehouse(spark, options).create(), options.folder, roots, _csv(options))
+
+
+def _load(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Append a folder of cost files to the cost table, passing over those that it holds already."""
+    return loading.load_costs(_warehouse(spark, options).create(), options.folder, csv=_csv(options))
 
 
 def _deliveries(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load the cost files that have arrived since the last run."""
     warehouse = _warehouse(spark, options).create()
-    files.load_new_files(warehouse, options.folder).awaitTermination()
+    files.load_new_files(warehouse, options.folder, csv=_csv(options)).awaitTermination()
     return files.load_status(warehouse)
 
 
 def _correct(spark: SparkSession, options: Namespace) -> DataFrame:
     """Merge files of corrected and new postings into the cost table."""
-    return corrections.upsert_corrections(_warehouse(spark, options), options.folder)
+    return corrections.upsert_corrections(_warehouse(spark, options), options.folder, _csv(options))
+
+
+def _compact(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Rewrite the cost table without the postings that were corrected, which makes it cheaper to read."""
+    warehouse = _warehouse(spark, options)
+    CostLedger(warehouse).compact()
+    return warehouse.costs.read().groupBy("origin").count()
 
 
 def _totals(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -120,6 +135,10 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     return Warehouse(spark, options.namespace, options.location)
 
 
+def _csv(options: Namespace) -> CsvFormat:
+    return CsvFormat(options.delimiter, options.header_lines)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="rootward", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -132,6 +151,9 @@ def _parser() -> ArgumentParser:
             added.add_argument(name, metavar=name.upper(), choices=list(reports()) if name == "name" else None)
         if "namespace" in positional:
             added.add_argument("--location", help="folder for new layers; by default Spark's warehouse folder")
+        if any(name.endswith("folder") for name in positional):
+            added.add_argument("--delimiter", default=",", help="what separates the fields of a line")
+            added.add_argument("--header-lines", type=int, default=1, help="lines to skip at the start of each file")
         added.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
         added.add_argument("--rows", type=int, default=40, help="rows to show")
         return added
@@ -142,8 +164,10 @@ def _parser() -> ArgumentParser:
     )
     command(_bootstrap, "namespace", "costcenter_folder", "cost_folder").add_argument("--root", help=root_help)
     command(_reload, "namespace", "folder").add_argument("--root", help=root_help)
+    command(_load, "namespace", "folder")
     command(_deliveries, "namespace", "folder")
     command(_correct, "namespace", "folder")
+    command(_compact, "namespace")
     command(_totals, "namespace").add_argument("--node", help="only this cost center")
     command(_publish, "namespace").add_argument("--month", action="append", help="only this yyyy-MM, or 'undated'")
     command(_describe, "namespace")

@@ -15,3 +15,7 @@ class ConfigurationError(RootwardError):
 
 class WarehouseError(RootwardError):
     """A layer or table cannot be used safely: it is missing, misnamed, foreign or of another layout."""
+
+
+class DataError(RootwardError):
+    """The data breaks a rule that a job depends on, or a job's result fails its own check."""

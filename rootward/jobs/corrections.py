@@ -1,85 +1,39 @@
-"""Merging corrected and new postings into the cost table, rewriting only the months that hold corrected ones."""
+"""Merging corrected and new postings into the cost table, which writes only those postings."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rootward.functions.values import month_label
 from rootward.jobs.findings import store_findings
-from rootward.jobs.loading import replace_costs, report_files
-from rootward.scale.scratch import checkpoint, releasing_scratch
-from rootward.scale.sizes import fits_broadcast, measured
-from rootward.scale.skew import skew_join
-from rootward.sources.csv_files import read_csv_files
+from rootward.scale.scratch import releasing_scratch
+from rootward.sources.cost_ledger import CORRECTION, CostLedger
+from rootward.sources.csv_files import COMMAS, CsvFormat, Delivery, folder_uri, read_csv_files
 from rootward.sources.tables import COSTS
 from rootward.sources.warehouse import Warehouse
 
-CORRECTION_FILES, LINES_WITHOUT_ID = "correction_files", "corrections_without_id"
-PENDING_MONTHS = "corrected_months"
-
-_FIELDS = ("date", "amount", "costcenterid", "description")
-
-
-def store_costs_by_month(warehouse: Warehouse, costs: DataFrame) -> None:
-    """Replace the cost table in the form that corrections need: by month, with an empty ``source_file``."""
-    no_file = F.lit(None).cast("string").alias("source_file")
-    rows = costs.select("id", *_FIELDS, no_file, month_label().alias("month"))
-    warehouse.staging(PENDING_MONTHS).drop()
-    replace_costs(warehouse, rows, partition_by=["month"])
+LINES_WITHOUT_ID = "corrections_without_id"
 
 
 @releasing_scratch()
-def upsert_corrections(warehouse: Warehouse, folder: str) -> DataFrame:
+def upsert_corrections(
+    warehouse: Warehouse, folder: str, csv: CsvFormat = COMMAS, feed: str | None = None
+) -> DataFrame:
     """Let the last accepted line for each posting id replace all stored rows of that id, or be added.
 
-    Files count in the order of their names. A stored row from the same or a later file is left alone, so
-    files may be merged again or out of order. Malformed files are refused whole, and lines without an id
-    are set aside. Returns the file report.
+    Files count in the order of their names. A correction from a later file is left alone, so files may be merged
+    out of order, and a file that this feed has merged before is passed over. Malformed files are refused whole,
+    and lines without an id are set aside. Returns the feed's files.
     """
-    if "month" not in warehouse.costs.read().columns:
-        store_costs_by_month(warehouse, warehouse.costs.read())
-    _swap_in_pending_months(warehouse)
-    delivery = read_csv_files(warehouse.spark, folder, COSTS)
-    lines = delivery.accepted_rows(F.col("file_name").alias("source_file"), "line_no")
-    last_line = F.max(F.struct("source_file", "line_no", *_FIELDS)).alias("last")
-    offers = lines.where(F.col("id").isNotNull()).groupBy("id").agg(last_line).select("id", "last.*")
-    _merge(warehouse, checkpoint(offers.drop("line_no").withColumn("month", month_label())))
-    store_findings(warehouse.staging(LINES_WITHOUT_ID), lines.where(F.col("id").isNull()), "lines have no id")
-    return report_files(delivery, warehouse.staging(CORRECTION_FILES))
-
-
-def _newer_than_stored(offers: DataFrame, stored: DataFrame) -> DataFrame:
-    """The offers that change something, with the ``held_in`` months in which their id is stored now."""
-    held = (
-        skew_join(stored.select("id", "source_file", "month"), offers.select("id"), "id", "left_semi")
-        .groupBy("id")
-        .agg(F.min(F.coalesce("source_file", F.lit(""))).alias("held_from"), F.collect_set("month").alias("held_in"))
-    )
-    is_newer = F.col("held_from").isNull() | (F.col("source_file") > F.col("held_from"))
-    return checkpoint(offers.join(held, "id", "left").where(is_newer))
-
-
-def _merge(warehouse: Warehouse, offers: DataFrame) -> None:
-    """Rewrite the months that lose rows, and merely append to the others."""
-    stored = warehouse.costs.read()
-    due = _newer_than_stored(offers, stored)
-    months = [month for (month,) in due.select(F.explode("held_in")).distinct().collect()]
-    rewritten = F.col("month").isin(months)
-    arriving = due.select(*stored.columns).hint("rebalance", "month")
-    if months:
-        replaced = measured(due.where(F.col("held_in").isNotNull()).select("id"))
-        kept = skew_join(stored.where(rewritten), replaced, "id", "left_anti")
-        kept = kept if fits_broadcast(replaced) else kept.hint("rebalance", "month")
-        new_content = kept.unionByName(arriving.where(rewritten))
-        warehouse.staging(PENDING_MONTHS).replace(new_content, notes=dict.fromkeys(months, "pending"))
-        _swap_in_pending_months(warehouse)
-    warehouse.costs.append(arriving.where(~rewritten))
-
-
-def _swap_in_pending_months(warehouse: Warehouse) -> None:
-    """Overwriting a month is not atomic, so its new content is kept in a table until that has succeeded."""
-    pending = warehouse.staging(PENDING_MONTHS)
-    if pending.exists():
-        warehouse.costs.replace_partitions(pending.read(), "month", pending.notes().keys())
-        pending.drop()
+    ledger, feed = CostLedger(warehouse), feed or folder_uri(warehouse.spark, folder)
+
+    def winning_lines(delivery: Delivery) -> DataFrame:
+        lines = delivery.numbered().accepted_rows(F.col("file_name").alias("source_file"), "line_no")
+        store_findings(warehouse.staging(LINES_WITHOUT_ID), lines.where(F.col("id").isNull()), "lines have no id")
+        last = F.max_by(F.struct(*lines.drop("id", "line_no").columns), F.struct("source_file", "line_no"))
+        offers = lines.dropna(subset="id").groupBy("id").agg(last.alias("last")).select("id", "last.*").alias("offer")
+        held = ledger.entries.read().where(F.col("origin") == CORRECTION).alias("held")
+        return offers.join(held, F.expr("held.id = offer.id AND held.source_file > offer.source_file"), "left_anti")
+
+    ledger.load(read_csv_files(warehouse.spark, folder, COSTS, csv), feed, CORRECTION, winning_lines)
+    return ledger.report(feed)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rootward.functions.paths import PATH, depth
 from rootward.jobs.findings import store_findings
 from rootward.operators.changes import latest_states, live_nodes
-from rootward.operators.levels import from_levels, level_columns, to_levels
+from rootward.operators.levels import from_levels, level_columns, level_links, to_levels
 from rootward.operators.traversal import build_paths
 from rootward.operators.tree import label_paths
 from rootward.scale.scratch import checkpoint, releasing_scratch
@@ -19,7 +19,7 @@ from rootward.scale.sizes import looks_small, measured, reusable
 from rootward.scale.skew import skew_join
 from rootward.sources.warehouse import Warehouse
 
-LABELS, UNPLACED = "costcenter_labels", "unplaced_costcenters"
+LABELS, UNPLACED, IMPORTED = "costcenter_labels", "unplaced_costcenters", "costcenter_imported"
 
 
 @releasing_scratch()
@@ -45,6 +45,13 @@ def materialize_levels(warehouse: Warehouse, name: str | None = None) -> DataFra
     return table.read()
 
 
+def import_levels(warehouse: Warehouse, level_table: str) -> DataFrame:
+    """Stage the adjacency list that lies in the catalog's table of this name, of any width. Returns that list."""
+    staged = warehouse.staging(IMPORTED)
+    staged.replace(level_links(warehouse.spark.table(level_table)))
+    return staged.read()
+
+
 def rebuild(warehouse: Warehouse, roots: Sequence[Any] | None = None) -> None:
     """Derive the path table and the level table anew from the staged hierarchy."""
     materialize_paths(warehouse, roots=roots, bucketed=True)

@@ -12,6 +12,7 @@ from rootward.errors import WarehouseError
 from rootward.jobs.hierarchy import rebuild
 from rootward.jobs.loading import load_costcenters, load_costs
 from rootward.scale.scratch import checkpoint, union_all
+from rootward.sources.csv_files import COMMAS, CsvFormat
 from rootward.sources.tables import COSTS
 from rootward.sources.warehouse import FINAL, STAGING, Warehouse
 
@@ -24,20 +25,23 @@ def bootstrap(
     namespace: str,
     location: str | None = None,
     cost_schema: str = COSTS,
+    csv: CsvFormat = COMMAS,
 ) -> Warehouse:
     """Create the layers, load both folders, and store the path table and the level table.
 
     Paths start at ``root``, or with None at every cost center that has no parent.
     """
     warehouse = Warehouse(spark, namespace, location).create()
-    reload_hierarchy(warehouse, costcenter_folder, None if root is None else [root])
-    load_costs(warehouse, cost_folder, cost_schema)
+    reload_hierarchy(warehouse, costcenter_folder, None if root is None else [root], csv)
+    load_costs(warehouse, cost_folder, cost_schema, csv)
     return warehouse
 
 
-def reload_hierarchy(warehouse: Warehouse, folder: str, roots: Sequence[Any] | None = None) -> DataFrame:
+def reload_hierarchy(
+    warehouse: Warehouse, folder: str, roots: Sequence[Any] | None = None, csv: CsvFormat = COMMAS
+) -> DataFrame:
     """Replace the staged hierarchy with a full export and rebuild from it. Returns the file report."""
-    report = load_costcenters(warehouse, folder)
+    report = load_costcenters(warehouse, folder, csv=csv)
     rebuild(warehouse, roots)
     return report
 

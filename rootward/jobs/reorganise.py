@@ -1,11 +1,14 @@
-"""Applying a feed of changes to the stored hierarchy, and keeping its history."""
+"""Applying a feed of changes to the stored hierarchy, and keeping its history. Only what changes is written."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rootward.operators.changes import history, live_nodes, merge_states, opening_states, refresh_paths
-from rootward.scale.sizes import measured
+from rootward.functions.paths import PATH
+from rootward.operators.changes import STATE, changed_paths, history, live_nodes, newer_states, opening_states
+from rootward.scale.scratch import checkpoint
+from rootward.sources.deltas import DeltaTable
 from rootward.sources.warehouse import Warehouse
 
 CURRENT, HISTORY = "costcenter_current", "costcenter_history"
@@ -24,19 +27,30 @@ def merge_changes(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     Each stored row remembers the change that made it, closures too. A feed may therefore come in parts,
     in any order and more than once.
     """
-    table = warehouse.staging(CURRENT)
-    table.replace(merge_states(table.read(), changes))
-    return live_nodes(table.read(), "change_id")
+    states = DeltaTable.of_latest(warehouse.staging(CURRENT), ["id"], STATE)
+    states.apply(checkpoint(newer_states(states.read_keys(changes), changes)))
+    return live_nodes(states.read(), "change_id")
 
 
 def refresh_stored_paths(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
-    """:func:`merge_changes`, then bring the path table, which must have one path per id, up to date.
+    """:func:`merge_changes`, and let the path table follow. It must have one path per id, and lack no other change.
 
     Returns the paths with their ``state``: ``new``, ``moved`` or ``kept``.
     """
-    kept, walked = refresh_paths(warehouse.paths.read(), merge_changes(warehouse, changes))
-    warehouse.paths.replace(kept.unionByName(walked.drop("state")))
-    return warehouse.paths.read().join(measured(walked.select("id", "state")), "id", "left").fillna("kept", ["state"])
+    changed = pending_paths(warehouse, changes)
+    store_paths(warehouse, changed)
+    state = F.when(F.col("before").isNull(), "new").when(F.col("before") != F.col(PATH), "moved")
+    return warehouse.paths.read().join(changed.select("id", state.alias("state")), "id", "left").fillna("kept", "state")
+
+
+def pending_paths(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+    """:func:`merge_changes`, and return the :func:`~rootward.operators.changes.changed_paths` that are not stored."""
+    return changed_paths(warehouse.paths.read(), merge_changes(warehouse, changes).drop("change_id"), changes)
+
+
+def store_paths(warehouse: Warehouse, changed: DataFrame) -> None:
+    """Add, rewrite and remove these paths."""
+    DeltaTable.of_latest(warehouse.paths, ["id"], ["name", PATH], visible=f"{PATH} IS NOT NULL").apply(changed)
 
 
 def store_history(warehouse: Warehouse, nodes: DataFrame, changes: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rootward.functions.values import cents, or_zero
-from rootward.operators.rollup import rollup, sums
-from rootward.scale.merging import merge_rows
+from rootward.operators.rollup import rollup
 from rootward.scale.scratch import releasing_scratch
+from rootward.sources.deltas import DeltaTable
 from rootward.sources.warehouse import Warehouse
 
 TOTALS = "subtree_totals"
@@ -25,20 +25,11 @@ def open_totals(warehouse: Warehouse, costs: DataFrame) -> None:
 def add_batch(warehouse: Warehouse, name: str, costs: DataFrame) -> bool:
     """Add a batch of postings, unless one of that name has been added. Returns whether it was added now.
 
-    The names of the applied batches change in the same step as the totals, so a replay after a failure
+    Only the totals that the batch changes are written, together with its name, so a replay after a failure
     at any point counts the batch exactly once.
     """
-    table = warehouse.final(TOTALS)
-    applied = table.notes()
-    if name in applied:
-        return False
-    merged = merge_rows(table.read(), _rolled_up(warehouse, costs, "added_cents"), ["ancestor_id"], _added_up)
-    table.replace(merged, notes={**applied, name: "applied"})
-    return True
-
-
-def _added_up(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("ancestor_id").agg(*sums(_COLUMNS))
+    totals = DeltaTable.of_sums(warehouse.final(TOTALS), ["ancestor_id"], _COLUMNS)
+    return totals.apply(_rolled_up(warehouse, costs, "added_cents"), name)
 
 
 def _rolled_up(warehouse: Warehouse, costs: DataFrame, booked_as: str) -> DataFrame:

@@ -78,18 +78,18 @@ def _texts(nodes: DataFrame, costs: DataFrame) -> DataFrame:
     return names.union(costs.select("costcenterid", "description", F.lit(False)))
 
 
-def _terms(texts: DataFrame, owner: str) -> DataFrame:
-    """One row per use of a ``term``. The empty word in every name gives each branch at least one vote."""
+def _term_counts(texts: DataFrame) -> DataFrame:
+    """The uses of each ``term`` per ``id``. The empty word in every name gives each branch at least one vote."""
     found = F.concat(words("text"), F.when(F.col("is_name"), F.array(F.lit(""))).otherwise(F.array()))
-    prefix = F.when(F.col("is_name"), "name:").otherwise("")
-    return texts.withColumn("word", F.explode(found)).select(owner, F.concat(prefix, "word").alias("term"))
+    term = F.concat(F.when(F.col("is_name"), "name:").otherwise(""), "word").alias("term")
+    return texts.withColumn("word", F.explode(found)).groupBy("id", term).agg(F.count("*").alias("weight"))
 
 
 def _similar_groups(tree: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
     """Per ``top_id``, the ``similar_group_id`` that its words vote for, and the ``support`` for it."""
-    used = checkpoint(_terms(skew_join(texts, members, "id"), "top_id").groupBy("top_id", "term").count())
-    everywhere = skew_join(_terms(texts, "id"), measured(used.select("term").distinct()), "term", "left_semi")
-    own_uses = everywhere.groupBy("id", "term").agg(F.count("*").alias("weight"))
+    counts = checkpoint(_term_counts(texts))
+    used = checkpoint(skew_join(counts, members, "id").groupBy("top_id", "term").agg(F.sum("weight").alias("count")))
+    own_uses = skew_join(counts, measured(used.select("term").distinct()), "term", "left_semi")
     homes = _deepest_majority(lift(tree, own_uses).where(F.col("distance") > 0), "term", DOUBTFUL_USES)
     weight = F.col("count") * F.when(F.col("level") > 1, 1.0).otherwise(GENERAL_WORD_WEIGHT)
     votes = skew_join(used, homes, "term").groupBy("top_id", "id").agg(F.sum(weight).alias("weight"))

@@ -41,38 +41,58 @@ _ASPECTS = ("amount", "timing", "wording")
 
 def rank_unusual(tree: DataFrame, costs: DataFrame, odds: float = 20) -> DataFrame:
     """The postings that are at least ``odds`` times less likely than a typical one, with ``rank`` 1 the oddest."""
-    unusual = checkpoint(score_postings(tree, costs).where(F.col("score") >= math.log(odds)))
+    unusual = checkpoint(score_postings(tree, costs, math.log(odds)))
     return number_rows(unusual, "rank", [F.desc("score"), "id", "date", "amount_cents", "costcenterid", "description"])
 
 
-def score_postings(tree: DataFrame, costs: DataFrame) -> DataFrame:
-    """Every posting with its three scores, their sum as ``score``, the main ``reason`` and its ``branch``."""
-    postings = costs.withColumns({"size": F.log1p(F.abs("amount")), "month": F.month("date")})
-    judged = skew_join(postings.withColumn("center", F.struct("costcenterid")), _habits(tree, postings), "center")
+def score_postings(tree: DataFrame, costs: DataFrame, at_least: float = 0) -> DataFrame:
+    """The postings that score ``at_least`` so much, by default all, with their three scores.
+
+    Each also has their sum as ``score``, the main ``reason`` and its ``branch``. While they are scored, postings carry
+    hashes of their description and its words. The text itself is fetched only for those that are returned.
+    """
+    worded = costs.withColumn("words", words("description"))
+    keyed = worded.withColumns({"text": F.xxhash64("description"), "wording": F.xxhash64("words")})
+    traits = {"size": F.log1p(F.abs("amount")), "month": F.month("date"), "center": F.struct("costcenterid")}
+    postings = keyed.drop("description", "words").withColumns(traits)
     judged, seen = checkpoint_observing(
-        judged.select(
+        skew_join(postings, _habits(tree, postings), "center").select(
             "id",
             "date",
             cents().alias("amount_cents"),
             "costcenterid",
-            "description",
+            "text",
+            "wording",
             "branch",
             F.coalesce(_amount_score(), F.lit(MISSING_SCORE)).alias("amount_score"),
             F.coalesce(_timing_score(), F.lit(MISSING_SCORE)).alias("timing_score"),
-            F.array_join(words("description"), " ").alias("wording"),
         ),
         postings=F.count("*"),
     )
+    by_wording = _wording_scores(judged, checkpoint(keyed.select("wording", "words").distinct()), seen["postings"])
     scores = [F.struct(F.col(f"{aspect}_score").alias("score"), F.lit(aspect).alias("aspect")) for aspect in _ASPECTS]
-    return skew_join(judged, _wording_scores(judged, seen["postings"]), ["branch", "wording"]).select(
-        *judged.drop("branch", "wording").columns,
-        "wording_score",
-        F.round(sum(score["score"] for score in scores), 6).alias("score"),
+    scored = skew_join(judged, by_wording, ["branch", "wording"])
+    scored = scored.withColumn("score", F.round(sum(score["score"] for score in scores), 6))
+    return _with_descriptions(checkpoint(scored.where(F.col("score") >= at_least)), keyed).select(
+        "id",
+        "date",
+        "amount_cents",
+        "costcenterid",
+        "description",
+        *(f"{aspect}_score" for aspect in _ASPECTS),
+        "score",
         F.greatest(*scores)["aspect"].alias("reason"),
         F.col("branch.id").alias("branch"),
     )
 
 
+def _with_descriptions(chosen: DataFrame, keyed: DataFrame) -> DataFrame:
+    keys = ["text", "wording"]
+    texts = keyed.select(*keys, "description")
+    wanted = skew_join(texts, measured(chosen.select("text").distinct()), "text", "left_semi")
+    return skew_join(chosen, wanted.distinct(), keys)
+
+
 def _habits(tree: DataFrame, postings: DataFrame) -> DataFrame:
     """Per cost center, sums of sizes and counts of months, topped up with its branch's averages.
 
@@ -111,10 +131,14 @@ def _timing_score() -> Column:
     return F.when(F.col("month").isNotNull(), F.greatest(-F.log(12 * share), F.lit(0.0)))
 
 
-def _wording_scores(judged: DataFrame, postings: int) -> DataFrame:
+def _wording_scores(judged: DataFrame, dictionary: DataFrame, postings: int) -> DataFrame:
     """Per branch and wording, how far its most foreign word falls short of the use expected there."""
     wordings = checkpoint(judged.groupBy("branch", "wording").agg(F.count("*").alias("uses")))
-    by_word = wordings.withColumn("word", F.explode(F.split("wording", " ")))
+    by_word = checkpoint(
+        skew_join(wordings, dictionary, "wording").select(
+            *wordings.columns, F.explode(F.split(F.array_join("words", " "), " ")).alias("word")
+        )
+    )
     in_branch = checkpoint(by_word.groupBy("branch", "word").agg(F.sum("uses").alias("uses")))
     overall = in_branch.groupBy("word").agg(F.sum("uses").alias("word_uses"))
     sizes = wordings.groupBy("branch").agg(F.sum("uses").alias("branch_postings"))

@@ -19,9 +19,8 @@ from rootward.operators.rollup import KEY, Measures, own_totals, sums
 from rootward.operators.traversal import extend_paths
 from rootward.operators.tree import one_row_per_id
 from rootward.operators.walk import edge, walk
-from rootward.scale.merging import merge_rows
-from rootward.scale.scratch import checkpoint
-from rootward.scale.sizes import fits_broadcast, measured, reusable
+from rootward.scale.scratch import checkpoint, checkpoint_observing, union_all
+from rootward.scale.sizes import measured, reusable
 from rootward.scale.skew import skew_join
 
 STATE = ("effective_on", "change_id", "name", "parentid", "deleted")
@@ -45,9 +44,11 @@ def latest_states(changes: DataFrame, *aggregates: Column) -> DataFrame:
     return latest.select("id", "_latest.*", *latest.columns[2:])
 
 
-def merge_states(states: DataFrame, changes: DataFrame) -> DataFrame:
-    """The stored ``states``, one row per id, after applying ``changes``."""
-    return merge_rows(states.select("id", *STATE), changes.select("id", *STATE), ["id"], latest_states)
+def newer_states(states: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each id's latest change, where that is later than its row in ``states``."""
+    held = states.select("id", F.struct(*STATE).alias("_held"))
+    offered = latest_states(changes).join(held, "id", "left")
+    return offered.where(F.coalesce(F.struct(*STATE) > F.col("_held"), F.lit(True))).drop("_held")
 
 
 def live_nodes(states: DataFrame, *extra: str) -> DataFrame:
@@ -115,41 +116,53 @@ def rollup_as_posted(
     return closure(per_path).groupBy("ancestor_id").agg(*sums(measures))
 
 
-def refresh_paths(tree: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The paths of ``nodes`` (unique ids) in two parts: those of an earlier ``tree`` that hold, and the rest.
+def changed_paths(tree: DataFrame, nodes: DataFrame, touched: DataFrame) -> DataFrame:
+    """What brings ``tree`` in line with ``nodes`` (unique ids), which differ from its nodes only at ``touched`` ids.
 
-    Only the rest is walked, starting from the kept paths of its parents. It also has a ``state``:
-    ``new``, ``moved``, or ``kept`` where the ids on the path are still the same.
+    One row per id whose name or path changes: its ``name``, its new path and its path ``before``, null where it
+    has none. Both inputs are only filtered, and only the branches below the touched ids are walked.
     """
-    old_links = tree.select("id", "name", parent_of().alias("parentid"))
-    differences = checkpoint(_compare(old_links, nodes))
+    touched = checkpoint(touched.select("id").distinct())
+    old_links = _with_ids(tree, touched).select("id", "name", parent_of().alias("parentid"))
+    differences = checkpoint(_compare(old_links, _with_ids(nodes, touched)))
     stale = _stale_paths(tree, differences)
-    kept = tree.join(stale.select("id"), "id", "left_anti")
 
     changed = differences.where(F.col("change") != "removed").select("id", "new_name", "new_parentid")
     carried_along = stale.join(differences, "id", "left_anti").select("id", "name", parent_of().alias("parentid"))
-    loose = reusable(carried_along.union(changed))
-    under_kept = skew_join(loose, kept.select(F.col("id").alias("parentid"), PATH), "parentid")
-    starts = under_kept.select("id", "name", F.concat(PATH, F.array("id")).alias(PATH))
+    loose = checkpoint(carried_along.union(changed).union(_detached_below(nodes, differences)))
+    anchors = _with_ids(tree, loose.select(F.col("parentid").alias("id"))).join(stale, "id", "left_anti")
+    starts = skew_join(loose, checkpoint(anchors.select(F.col("id").alias("parentid"), PATH)), "parentid")
+    starts = starts.select("id", "name", F.concat(PATH, F.array("id")).alias(PATH))
     starts = starts.union(loose.where(F.col("parentid").isNull()).select("id", "name", F.array("id")))
 
-    before = F.col("_before")
-    state = F.when(before.isNull(), "new").when(before != F.col(PATH), "moved").otherwise("kept")
-    walked = extend_paths(starts, loose).join(stale.select("id", F.col(PATH).alias("_before")), "id", "left")
-    return kept, walked.select("id", "name", PATH, state.alias("state"))
+    both = extend_paths(starts, loose).join(stale.toDF("id", "old_name", "before"), "id", "full")
+    same = F.col(PATH).eqNullSafe(F.col("before")) & F.col("name").eqNullSafe(F.col("old_name"))
+    return checkpoint(both.where(~same).drop("old_name"))
+
+
+def _with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    return skew_join(rows, measured(ids.select("id")), "id", "left_semi")
 
 
 def _stale_paths(tree: DataFrame, differences: DataFrame) -> DataFrame:
-    """The paths of renamed ids, and all paths through an id that has gone or moved.
+    """The paths of all ids that differ, and all paths through an id that has gone or moved."""
+    displaced = differences.where(~F.col("change").isin("added", "renamed")).select(F.col("id").alias("ancestor_id"))
+    below = skew_join(closure(tree.select("id", PATH)), displaced, "ancestor_id", "left_semi")
+    return checkpoint(_with_ids(tree.select("id", "name", PATH), below.select("id").union(differences.select("id"))))
+
+
+def _detached_below(nodes: DataFrame, differences: DataFrame) -> DataFrame:
+    """The unchanged nodes below changed ones that had no path. They had none either, and may gain one now.
 
-    With too many such ids to broadcast, finding these would cost more than walking everything again.
+    A node has one parent, so any loop on the way down leads back to a changed node, where the search stops.
     """
-    outdated = differences.where(F.col("change") != "added").select(F.col("id").alias("_outdated"), "change")
-    if not fits_broadcast(outdated):
-        return checkpoint(tree)
-    affects = (F.col("ancestor_id") == F.col("_outdated")) & ((F.col("change") != "renamed") | (F.col("distance") == 0))
-    affected = closure(tree.select("id", PATH)).join(F.broadcast(outdated), affects, "left_semi")
-    return checkpoint(tree.join(measured(affected.select("id")), "id", "left_semi"))
+    level, found = differences.where(F.col("change") == "added"), []
+    while True:
+        children = skew_join(nodes, level.select(F.col("id").alias("parentid")), "parentid", "left_semi")
+        level, seen = checkpoint_observing(children.join(differences, "id", "left_anti"), rows=F.count("*"))
+        found.append(level.select("id", "name", "parentid"))
+        if not seen.get("rows"):
+            return union_all(found)
 
 
 def _compare(old: DataFrame, new: DataFrame) -> DataFrame:

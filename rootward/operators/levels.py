@@ -40,6 +40,19 @@ def from_levels(levels: DataFrame) -> DataFrame:
     return levels.select("id", F.array_compact(F.array(*level_columns(levels))).alias(PATH))
 
 
+def level_links(levels: DataFrame) -> DataFrame:
+    """The distinct ``id`` and ``parentid`` pairs in the cells of a level table, which need list only the leaves.
+
+    Each has the ``min_level`` and ``max_level`` at which it occurs, and the ``leaf_rows`` that hold it.
+    """
+    cells = levels.select(F.array(*level_columns(levels)).alias("cells"))
+    filled = cells.select("*", F.posexplode("cells").alias("index", "id")).dropna(subset="id")
+    level = F.col("index").cast("long") + 1
+    return filled.groupBy("id", F.get("cells", F.col("index") - 1).alias("parentid")).agg(
+        F.min(level).alias("min_level"), F.max(level).alias("max_level"), F.count("*").alias("leaf_rows")
+    )
+
+
 def drilldown(levels: DataFrame, facts: DataFrame, measures: Measures, key: str = KEY) -> DataFrame:
     """The sums at each step of a drill-down: per level 1, per levels 1 and 2, and so on.
 

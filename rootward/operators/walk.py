@@ -19,12 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rootward.errors import LoopError
-from rootward.scale.merging import Merge
 from rootward.scale.scratch import checkpoint_observing, union_all
 from rootward.scale.sizes import fits_broadcast, looks_small, partitions_for, reusable, tasks_for
 from rootward.scale.skew import SALT, HotKeys, common_key_types
 
 Aggregate = Callable[[str], Column]
+Merge = Callable[[DataFrame], DataFrame]
 
 # Levels per pass over broadcast edges. Merging shuffles all rows of a pass at each of its levels, even at those
 # that no row reaches. Long merged passes thus pay only on tiny graphs, and then take turns with short ones.
@@ -230,7 +230,8 @@ class _Stepper:
             if merge:
                 rows = merge(rows)
             elif self._tasks > 1 and step % STEPS_PER_REPARTITION == 0:
-                rows = rows.repartition(self._tasks, self._at)
+                # Rows are dealt out in turn, not by node: a large share of all routes may stand at one.
+                rows = rows.repartition(max(self._tasks, rows.sparkSession.sparkContext.defaultParallelism))
         return rows
 
     def _join(self, rows: DataFrame) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rootward.analytics.costs import postings_and_cents, reorganisation_impact
 from rootward.functions.paths import path_text
-from rootward.jobs import reorganise
+from rootward.jobs import carve_out, reorganise
 from rootward.jobs.hierarchy import materialize_paths
 from rootward.operators import changes
 from rootward.operators.traversal import build_paths
-from rootward.plans.inputs import read_changes, read_costs, read_nodes, single_tree
+from rootward.plans.inputs import DIVISION, read_changes, read_costs, read_nodes, single_tree
 from rootward.sources.csv_files import parse_line_table
 from rootward.sources.tables import COSTCENTERS, read_table
 from rootward.sources.warehouse import Warehouse
@@ -64,3 +64,11 @@ def reorg_cost_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     reorganised = changes.apply_changes(read_nodes(spark, data_dir), read_changes(spark, data_dir))
     after = build_paths(reorganised.drop("name"))
     return reorganisation_impact(single_tree(spark, data_dir), after, read_costs(spark, data_dir))
+
+
+def carve_out_subtree(spark: SparkSession, data_dir: str, node: str = DIVISION) -> DataFrame:
+    """Split a division off with its postings, plans and staff, and count what each cost center holds on its side."""
+    sides = {side: Warehouse.for_one_run(spark) for side in ("carved", "kept")}
+    tables = (read_table(spark, data_dir, name) for name in ("costcenter_raw", "costs_raw", "cost_plans", "employees"))
+    carve_out.carve_out(sides["carved"], sides["kept"], node, *tables)
+    return carve_out.inventory(sides, remainder_on="kept")

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rootward.functions.values import cents
-from rootward.models import orphans, routing, seasons, trends, unusual
+from rootward.jobs import routing
+from rootward.models import orphans, seasons, trends, unusual
 from rootward.operators import sketches
 from rootward.plans.inputs import COMPANY, all_paths, read_costs, read_nodes, single_tree
-from rootward.scale.scratch import checkpoint_observing
-
-log = logging.getLogger(__name__)
+from rootward.sources.warehouse import Warehouse
 
 TRAIN_BEFORE = date(2025, 10, 1)
 
@@ -42,13 +40,14 @@ def forecast_subtree_costs(spark: SparkSession, data_dir: str, year: int = 2026)
 
 
 def predict_posting_division(spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE) -> DataFrame:
-    """The likely division of the postings that were not learned from. The held-out accuracy is logged."""
-    costs = read_costs(spark, data_dir).drop("amount")
-    predictions = routing.predict_divisions(single_tree(spark, data_dir), costs, COMPANY, train_before)
-    shown = predictions.select("id", "date", "description", "actual_division", "predicted_division")
-    stored, seen = checkpoint_observing(shown, accuracy=routing.accuracy())
-    log.info("Share of held-out postings whose division was predicted correctly: %s", seen["accuracy"])
-    return stored
+    """The likely division of the postings that were not learned from. Their accuracy is stored and logged."""
+    routed = _routed(spark, data_dir, train_before).final(routing.PREDICTIONS).read()
+    return routed.select("id", "date", "description", "actual_division", "predicted_division")
+
+
+def posting_division_accuracy(spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE) -> DataFrame:
+    """How often the predicted division of held-out postings is right, per true division."""
+    return _routed(spark, data_dir, train_before).final(routing.ACCURACY).read()
 
 
 def cluster_spending_seasons(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
@@ -56,11 +55,17 @@ def cluster_spending_seasons(spark: SparkSession, data_dir: str, clusters: int =
     return seasons.cluster_seasons(read_costs(spark, data_dir), clusters)
 
 
-def score_unusual_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The postings whose amount, timing or wording is odd for their branch, ranked from the oddest down."""
-    return unusual.rank_unusual(single_tree(spark, data_dir), read_costs(spark, data_dir))
+def score_unusual_postings(spark: SparkSession, data_dir: str, odds: int = 20) -> DataFrame:
+    """The postings whose amount, timing or wording is ``odds`` times less likely than usual, oddest first."""
+    return unusual.rank_unusual(single_tree(spark, data_dir), read_costs(spark, data_dir), odds)
 
 
 def suggest_orphan_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed parent for each detached branch, from its parent id, its names and its postings."""
     return orphans.suggest_parents(read_nodes(spark, data_dir), read_costs(spark, data_dir))
+
+
+def _routed(spark: SparkSession, data_dir: str, train_before: date) -> Warehouse:
+    warehouse = Warehouse.for_one_run(spark)
+    routing.route_postings(warehouse, single_tree(spark, data_dir), read_costs(spark, data_dir), COMPANY, train_before)
+    return warehouse

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,6 +63,16 @@ def approx_component_counts(spark: SparkSession, data_dir: str, day: date = DESI
     return bom.component_counts(bom.links_on(read_table(spark, data_dir, "bom_links"), day))
 
 
+def bom_similar_products(spark: SparkSession, data_dir: str, day: date = DESIGN_DAY, percent: int = 60) -> DataFrame:
+    """The pairs of products that are made of mostly the same basic parts, as candidates for a common design."""
+    return bom.similar_products(*_design(spark, data_dir, day), Fraction(percent, 100))
+
+
+def genealogy_configurations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The end units, grouped by having been built exactly alike on every level."""
+    return genealogy.configurations(read_table(spark, data_dir, "built_units"))
+
+
 def genealogy_end_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """The end unit that each built or fitted unit finally went into."""
     return genealogy.end_units(read_table(spark, data_dir, "built_units"))

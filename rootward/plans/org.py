@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rootward.analytics import org
+from rootward.analytics import org, settlement
 from rootward.plans.inputs import read_costs, single_tree
 from rootward.sources.tables import read_table
 
@@ -33,3 +35,15 @@ def cost_per_head(spark: SparkSession, data_dir: str, year: int = 2025) -> DataF
     """Headcount, payroll and a year's costs, rolled up the same tree, and the cost per head."""
     employees = read_table(spark, data_dir, "employees")
     return org.cost_per_head(single_tree(spark, data_dir), read_costs(spark, data_dir), employees, year)
+
+
+def org_turnover_monthly(
+    spark: SparkSession, data_dir: str, first_month: date = date(2024, 1, 1), last_month: date = date(2025, 12, 1)
+) -> DataFrame:
+    """Hires, leavers, headcount and turnover below every manager, month by month."""
+    return org.monthly_turnover(read_table(spark, data_dir, "employees"), first_month, last_month)
+
+
+def settle_reciprocal_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cost center's costs after all have charged each other for managing each other's people."""
+    return settlement.settle_costs(read_costs(spark, data_dir), read_table(spark, data_dir, "employees"))

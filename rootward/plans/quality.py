@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rootward.analytics import quality
+from rootward.jobs import repair
 from rootward.operators import loops
 from rootward.plans.inputs import all_paths, read_costs, read_nodes
+from rootward.sources.warehouse import Warehouse
 
 
 def validate_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,3 +39,9 @@ def repeated_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unknown ids, matched to known ones that differ only in case, padding or leading zeros."""
     return quality.suggest_id_repairs(read_nodes(spark, data_dir), read_costs(spark, data_dir))
+
+
+def repair_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a sound tree with a branch for all that is unassigned, and list what was done to each cost center."""
+    warehouse = Warehouse.for_one_run(spark)
+    return repair.repair_hierarchy(warehouse, read_nodes(spark, data_dir), read_costs(spark, data_dir))

@@ -63,6 +63,13 @@ def reusable(frame: DataFrame) -> DataFrame:
     return frame if cheap else checkpoint(frame)
 
 
+def needs_shuffle(frame: DataFrame) -> bool:
+    """Whether computing ``frame`` takes a join, an aggregation or a window, and not just scans."""
+    patterns = frame.sparkSession._jvm.org.apache.spark.sql.catalyst.trees.TreePattern
+    plan = frame._jdf.queryExecution().optimizedPlan()
+    return any(map(plan.containsPattern, (patterns.JOIN(), patterns.AGGREGATE(), patterns.WINDOW())))
+
+
 def shuffle_partitions(frame: DataFrame) -> int:
     """The number of partitions into which the session shuffles."""
     conf = frame.sparkSession.conf

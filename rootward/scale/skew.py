@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType
 
-from rootward.scale.sizes import fits_broadcast, looks_small, reusable, shuffle_partitions
+from rootward.scale.scratch import checkpoint
+from rootward.scale.sizes import fits_broadcast, looks_small, needs_shuffle, reusable, shuffle_partitions
 
 SALT = "_salt"
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
-MAX_HOT_KEYS = 1000
 
 # Salts are hashed to partitions, so it takes several times as many to fill the partitions evenly.
 SALTS_PER_PARTITION = 8
@@ -31,8 +31,10 @@ class HotKeys:
         self._salts = SALTS_PER_PARTITION * shuffle_partitions(rows)
         sample = rows.select(self._key.alias("key")).sample(SAMPLE_FRACTION, seed=0)
         frequent = sample.rollup("key").count().where(F.col("count") >= MIN_SAMPLED_ROWS)
-        counts = dict(frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-        half_partition = counts.pop(None, 0) / shuffle_partitions(rows) / 2
+        # A key is hot with more rows than half a partition, so there are fewer such keys than half partitions.
+        halves = 2 * shuffle_partitions(rows)
+        counts = dict(frequent.orderBy(F.desc("count")).take(halves + 1))
+        half_partition = counts.pop(None, 0) / halves
         self._hot = [key for key, count in counts.items() if count > half_partition]
 
     def __len__(self) -> int:
@@ -70,7 +72,8 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how:
     """``rows.join(lookup, on, how)`` for ``rows`` in which some keys are very frequent.
 
     Small ``rows`` cannot overload a task, and a small ``lookup`` is broadcast. Otherwise the hot keys of
-    ``rows`` are salted. Finding them reads the key columns once more, so ``rows`` should be cheap to scan.
+    ``rows`` are salted. Finding them reads the key columns once more, so rows that come from a join or an
+    aggregation are stored first.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot keep unmatched lookup rows, as '{how}' would.")
@@ -82,4 +85,5 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how:
         lookup = reusable(lookup)
         if fits_broadcast(lookup):
             return rows.join(F.broadcast(lookup), keys, how)
+    rows = checkpoint(rows) if needs_shuffle(rows) else rows
     return HotKeys(rows, common_key_types(rows, lookup, keys)).join(rows, lookup, keys, how)

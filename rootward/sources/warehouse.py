@@ -2,12 +2,16 @@
 
 Layers are databases of the session's catalog. Readers know a table by the name of a view, behind which
 stands a managed Parquet table. Replacing the content writes a new such table and then points the view at
-it, which is atomic and moves no files. One job at a time may write to a table.
+it, which is atomic and moves no files. The earlier content stays for a grace period, so that whoever is
+reading it can finish. One job at a time may write to a table.
 """
 
 from __future__ import annotations
 
+import atexit
+import json
 import re
+import time
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
@@ -16,15 +20,19 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rootward.errors import WarehouseError
-from rootward.scale.scratch import hadoop_path, shared_folder
+from rootward.errors import ConfigurationError, WarehouseError
+from rootward.scale.scratch import hadoop_path, scratch_folder
 from rootward.scale.sizes import partitions_for, reusable
 
 STAGING, FINAL = "staging", "final"
 BATCH = "batch_no"
 
+# The session setting for how long replaced content is kept, and its default.
+GRACE_SETTING, GRACE_SECONDS = "spark.rootward.graceSeconds", 6 * 3600
+
 _OWNER_COMMENT = "Layer managed by rootward"
 _NOTE_PREFIX = "rootward."
+_RETIRED_AT = "rootward_retired_at"
 _MAX_BUCKETS = 100_000
 
 
@@ -57,11 +65,7 @@ class Table:
     def create(self, schema: str, partition_by: Sequence[str] = ()) -> None:
         """Create the table, empty, from a DDL schema. An existing table must have the same columns."""
         if not self.exists():
-            version = self._new_version()
-            layout = "USING parquet OPTIONS (partitionOverwriteMode 'dynamic')"
-            layout += f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-            self.spark.sql(f"CREATE TABLE {version} ({schema}) {layout}")
-            self._publish(version)
+            self.publish(f"SELECT * FROM {self.create_version(schema, partition_by)}")
         elif self.read().schema.simpleString() != StructType.fromDDL(schema).simpleString():
             raise WarehouseError(f"Table {self} exists with other columns than ({schema}).")
 
@@ -74,7 +78,8 @@ class Table:
 
     def drop(self) -> None:
         self.spark.sql(f"DROP VIEW IF EXISTS {self}")
-        self._drop_versions(keep=None)
+        for version in self._versions():
+            self.spark.sql(f"DROP TABLE IF EXISTS {version}")
 
     def replace(
         self,
@@ -88,6 +93,23 @@ class Table:
         A failure at any point leaves either the old or the new content, each with its own ``notes``.
         With ``bucket_by``, later joins on that column need not shuffle this table.
         """
+        self.publish(f"SELECT * FROM {self.write_version(rows, partition_by, notes, bucket_by)}")
+
+    def create_version(self, schema: str, partition_by: Sequence[str] = ()) -> str:
+        """Create an empty Parquet table for :meth:`publish` to show, and return its name."""
+        version, layout = self._new_version(), "USING parquet OPTIONS (partitionOverwriteMode 'dynamic')"
+        layout += f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        self.spark.sql(f"CREATE TABLE {version} ({schema}) {layout}")
+        return version
+
+    def write_version(
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        notes: Mapping[str, str] | None = None,
+        bucket_by: str | None = None,
+    ) -> str:
+        """Write a Parquet table for :meth:`publish` to show, and return its name."""
         version, layout = self._new_version(), [F.col(column) for column in partition_by]
         if bucket_by:
             rows = reusable(rows)
@@ -100,7 +122,33 @@ class Table:
         for key, value in (notes or {}).items():
             writer = writer.tableProperty(_NOTE_PREFIX + key, value)
         writer.create()
-        self._publish(version)
+        return version
+
+    def publish(self, query: str) -> None:
+        """Let readers see the result of ``query`` under this table's name, in one atomic step."""
+        if self.exists():
+            self.spark.sql(f"ALTER VIEW {self} AS {query}")
+            self._retire_versions()
+        else:
+            self.spark.sql(f"CREATE VIEW {self} AS {query}")
+
+    def stored_in(self) -> list[str]:
+        """This table's Parquet tables that its view reads, in the order in which it names them.
+
+        They are taken from the view's query, since nothing else changes in the same step as that does.
+        """
+        self._require()
+        described = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self} AS JSON").collect()[0][0])
+        return list(dict.fromkeys(re.findall(rf"\b{re.escape(str(self))}__[0-9a-f]+", described["view_text"])))
+
+    def partitions(self, version: str | None = None) -> list[dict[str, str]]:
+        """The values of the partition columns in each partition of the content, or of one of its Parquet tables."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {version or self._version()}").collect()
+        return [dict(part.split("=") for part in partition.split("/")) for (partition,) in listed]
+
+    def batches(self, version: str | None = None) -> set[int]:
+        """The ``batch_no`` values of the :meth:`partitions`."""
+        return {int(partition[BATCH]) for partition in self.partitions(version)}
 
     def notes(self) -> dict[str, str]:
         """The notes given to the :meth:`replace` that wrote the current content."""
@@ -113,13 +161,18 @@ class Table:
         rows = rows.where(F.col(column).isin(list(values)))
         self._insert(rows.observe(written, F.collect_set(column).alias("values")), overwrite=True)
         for value in set(values) - set(written.get.get("values", ())):
-            drop = f"ALTER TABLE {self._version()} DROP IF EXISTS PARTITION ({column} = :value)"
-            self.spark.sql(drop, {"value": value})
+            self._drop_partition({column: value})
 
     def write_batch(self, batch: int, rows: DataFrame) -> None:
         """Store rows as one ``batch_no`` partition, so that writing a batch again adds nothing."""
         self._insert(rows.withColumn(BATCH, F.lit(batch)), overwrite=True)
 
+    def drop_batch(self, batch: int) -> None:
+        """Take back what :meth:`write_batch` stored under this number, if anything."""
+        for partition in self.partitions():
+            if int(partition[BATCH]) == batch:
+                self._drop_partition(partition)
+
     def describe(self) -> DataFrame:
         """One row per column: its name, position and type, the table's rows and the column's nulls."""
         rows = self.read()
@@ -144,22 +197,28 @@ class Table:
         return f"{self}__{uuid4().hex[:12]}"
 
     def _version(self) -> str:
-        """The Parquet table that the view shows now, which is the last word of the view's definition."""
-        self._require()
-        return self.spark.sql(f"SHOW CREATE TABLE {self}").collect()[0][0].split()[-1]
-
-    def _publish(self, version: str) -> None:
-        if self.exists():
-            self.spark.sql(f"ALTER VIEW {self} AS SELECT * FROM {version}")
-            self._drop_versions(keep=version)
-        else:
-            self.spark.sql(f"CREATE VIEW {self} AS SELECT * FROM {version}")
-
-    def _drop_versions(self, keep: str | None) -> None:
-        """Drop the earlier content, and whatever failed attempts have left behind."""
-        for row in self.spark.sql(f"SHOW TABLES IN {self.database} LIKE '{self.name}__*'").collect():
-            if (version := f"{self.database}.{row.tableName}") != keep:
+        versions = self.stored_in()
+        if len(versions) != 1:
+            raise WarehouseError(f"Table {self} is merged from several. Write to it through the job that keeps it.")
+        return versions[0]
+
+    def _versions(self) -> set[str]:
+        listed = self.spark.sql(f"SHOW TABLES IN {self.database} LIKE '{self.name}__*'").collect()
+        return {f"{self.database}.{row.tableName}" for row in listed}
+
+    def _retire_versions(self) -> None:
+        """Note when earlier content, or what a failed attempt left, fell out of use. Drop it after the grace period."""
+        now, grace = time.time(), float(self.spark.conf.get(GRACE_SETTING, str(GRACE_SECONDS)))
+        for version in self._versions().difference(self.stored_in()):
+            retired_at = dict(self.spark.sql(f"SHOW TBLPROPERTIES {version}").collect()).get(_RETIRED_AT)
+            if now - float(retired_at or now) >= grace:
                 self.spark.sql(f"DROP TABLE IF EXISTS {version}")
+            elif not retired_at:
+                self.spark.sql(f"ALTER TABLE {version} SET TBLPROPERTIES ({_RETIRED_AT} = '{now}')")
+
+    def _drop_partition(self, values: dict[str, str]) -> None:
+        partition = ", ".join(f"{column} = :{column}" for column in values)
+        self.spark.sql(f"ALTER TABLE {self._version()} DROP IF EXISTS PARTITION ({partition})", values)
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         """Overwriting affects only the partitions that ``rows`` falls into."""
@@ -174,17 +233,22 @@ class Warehouse:
     """The two layers of a namespace: the databases ``<namespace>_staging`` and ``<namespace>_final``.
 
     Each layer gets a new folder of its own inside ``location``, by default Spark's warehouse folder.
+    On a cluster that default must not be a folder of one machine.
     """
 
     def __init__(self, spark: SparkSession, namespace: str, location: str | None = None):
         self.spark = spark
         self.namespace = _identifier(namespace)
         self._location = (location or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+        if not location and self._location.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+            raise ConfigurationError("Give a location, or set spark.sql.warehouse.dir, that every executor can reach.")
 
     @classmethod
     def for_one_run(cls, spark: SparkSession) -> Warehouse:
-        """New, empty layers under a unique namespace in the shared folder."""
-        return cls(spark, f"rootward_{uuid4().hex[:16]}", shared_folder(spark)).create()
+        """New, empty layers under a unique namespace in the shared folder. They go when the application ends."""
+        warehouse = cls(spark, f"rootward_{uuid4().hex[:16]}", scratch_folder(spark)).create()
+        atexit.register(lambda: spark.sparkContext._jsc and warehouse.drop())
+        return warehouse
 
     def database(self, layer: str) -> str:
         return f"{self.namespace}_{layer}"

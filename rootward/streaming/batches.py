@@ -1,4 +1,4 @@
-"""Running a stream batch by batch, and two ways of storing a batch exactly once."""
+"""Running a stream batch by batch, and appending what no earlier batch has seen."""
 
 from __future__ import annotations
 
@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rootward.scale.merging import Merge, merge_rows
-from rootward.scale.scratch import releasing_scratch
-from rootward.scale.sizes import fits_broadcast, looks_small
+from rootward.scale.scratch import checkpoint_observing, releasing_scratch
+from rootward.scale.sizes import BYTES_PER_PARTITION, estimated_bytes, fits_broadcast, looks_small
 from rootward.sources.warehouse import BATCH, Table, Warehouse
 
 # By default a file stream passes over files that are a week older than the newest one it has seen.
 FILE_STREAM_OPTIONS = {"maxFileAge": "36500d"}
 
-_LAST_BATCH = "last_batch"
+# A table is looked at for compaction after this many batches.
+COMPACTION_INTERVAL = 32
 
 
 def read_feed(spark: SparkSession, folder: str, schema: str, **options: str) -> DataFrame:
@@ -33,23 +33,30 @@ def start(
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 
-def merge_once(table: Table, batch: int, rows: DataFrame, keys: list[str], merge: Merge) -> None:
-    """Merge a batch's ``rows``, one per key, into the table, unless it already holds that batch."""
-    if int(table.notes().get(_LAST_BATCH, -1)) < batch:
-        merged = merge_rows(table.read(), rows, keys, merge) if table.exists() else rows
-        table.replace(merged, notes={_LAST_BATCH: str(batch)})
-
-
-def append_unseen(table: Table, batch: int, rows: DataFrame, near: str) -> None:
+def append_unseen(table: Table, batch: int, rows: DataFrame) -> None:
     """Append the distinct ``rows`` that no earlier batch has stored, however long ago.
 
-    Only stored rows within the batch's range of the non-null column ``near`` are read. If the batch can
-    be broadcast, they are filtered in place and the history is never shuffled.
+    The table is partitioned by the rows' ``month`` and by batch, and only the batch's own months are read.
+    If the batch can be broadcast, they are filtered in place and the history is never shuffled.
     """
-    lowest, highest = rows.agg(F.min(near), F.max(near)).first()
-    earlier = table.read().where((F.col(BATCH) < batch) & F.col(near).between(lowest, highest)).alias("earlier")
-    fresh = rows.distinct().alias("fresh")
+    if batch and batch % COMPACTION_INTERVAL == 0:
+        _merge_small_partitions(table, batch)
+    fresh, seen = checkpoint_observing(rows.distinct(), months=F.collect_set("month"))
+    fresh, earlier = fresh.alias("fresh"), earlier_rows(table, batch, seen.get("months", [])).alias("earlier")
     same = [F.col(f"fresh.{column}").eqNullSafe(F.col(f"earlier.{column}")) for column in rows.columns]
     if not looks_small(earlier) and fits_broadcast(fresh):
         earlier = earlier.join(F.broadcast(fresh), same, "left_semi")
-    table.write_batch(batch, fresh.join(earlier, same, "left_anti").hint("rebalance", near))
+    table.write_batch(batch, fresh.join(earlier, same, "left_anti").hint("rebalance", "month"))
+
+
+def earlier_rows(table: Table, batch: int, months: list[str]) -> DataFrame:
+    """What the batches before this one have stored in these months."""
+    return table.read().where((F.col(BATCH) < batch) & F.col("month").isin(months))
+
+
+def _merge_small_partitions(table: Table, batch: int) -> None:
+    """Give each month one partition, if the partitions are small on average. Their number then bounds the cost."""
+    earlier = table.read().where(F.col(BATCH) < batch)
+    if estimated_bytes(earlier) < BYTES_PER_PARTITION * len(table.partitions()):
+        merged = earlier.withColumn(BATCH, F.lit(batch - 1).cast("long")).hint("rebalance", "month")
+        table.replace(merged, ["month", BATCH])

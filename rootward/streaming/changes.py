@@ -1,4 +1,4 @@
-"""A stream over the feed of hierarchy changes."""
+"""Streams over the feed of hierarchy changes."""
 
 from __future__ import annotations
 
@@ -6,12 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rootward.operators.changes import latest_states
+from rootward.functions.paths import PATH, parent_of
+from rootward.functions.values import cents, month_label, or_zero
+from rootward.jobs.reorganise import pending_paths, store_paths
+from rootward.operators.changes import STATE, latest_states
+from rootward.operators.rollup import lift, own_totals, sums
+from rootward.scale.scratch import checkpoint
+from rootward.sources.deltas import DeltaTable
 from rootward.sources.tables import CHANGES
 from rootward.sources.warehouse import BATCH, Warehouse
-from rootward.streaming.batches import append_unseen, merge_once, start
+from rootward.streaming.batches import append_unseen, start
 
 CHANGE_LOG, LATEST = "costcenter_change_log", "costcenter_latest"
+OWN_TOTALS, RESTATED_TOTALS = "own_totals", "restated_subtree_totals"
+
+_FIGURES = ("postings", "amounts", "cents")
 
 
 def keep_latest_states(warehouse: Warehouse, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -20,14 +29,51 @@ def keep_latest_states(warehouse: Warehouse, changes: DataFrame, interval: str |
     Every distinct change is first appended to a log. Only what the log has not seen reaches the state.
     """
     change_log = warehouse.staging(CHANGE_LOG)
-    change_log.create(f"{CHANGES}, {BATCH} bigint", [BATCH])
-
-    def upsert(rows: DataFrame) -> DataFrame:
-        return latest_states(rows, F.sum("changes").alias("changes"))
+    change_log.create(f"{CHANGES}, month string, {BATCH} bigint", ["month", BATCH])
+    merges = {column: f"max_by({column}, struct(effective_on, change_id))" for column in STATE}
+    latest = DeltaTable(warehouse.final(LATEST), ["id"], merges | {"changes": "sum(changes)"})
 
     def store(batch: DataFrame, number: int) -> None:
-        append_unseen(change_log, number, batch, near="change_id")
+        append_unseen(change_log, number, batch.withColumn("month", month_label("effective_on")))
         unseen = change_log.read().where(F.col(BATCH) == number)
-        merge_once(warehouse.final(LATEST), number, upsert(unseen.withColumn("changes", F.lit(1))), ["id"], upsert)
+        latest.apply(latest_states(unseen, F.count("*").alias("changes")), str(number))
 
     return start(changes, store, warehouse, LATEST, interval)
+
+
+def keep_restated_totals(
+    warehouse: Warehouse, postings: DataFrame, changes: DataFrame, interval: str | None = None
+) -> StreamingQuery:
+    """Keep subtree totals current while postings and changes both arrive. A branch takes its past costs along.
+
+    The warehouse needs an opened hierarchy and its paths. Every cost center's own totals are kept too, whether or
+    not it has a path. When its path changes, they are taken from the ancestors it lost and given to those it gained.
+    """
+    own = DeltaTable.of_sums(warehouse.final(OWN_TOTALS), ["id"], _FIGURES)
+    totals = DeltaTable.of_sums(warehouse.final(RESTATED_TOTALS), ["ancestor_id"], _FIGURES, visible="postings > 0")
+    measures = {"postings": F.lit(1), "amounts": F.col("amount").isNotNull().cast("int"), "cents": or_zero(cents())}
+
+    def store(batch: DataFrame, number: int) -> None:
+        posted = checkpoint(own_totals(batch.dropna(subset="costcenterid"), measures))
+        own.apply(posted, str(number))
+        changed = pending_paths(warehouse, checkpoint(batch.dropna(subset="id").select("id", *STATE)))
+        carried = own.read_keys(changed).join(changed, "id")
+        bookings = lift(warehouse.paths.read(), posted).select("ancestor_id", *_FIGURES)
+        bookings = bookings.union(_booked(carried, "before", -1)).union(_booked(carried, PATH, 1))
+        # The paths change last, so that a replay finds the same moves until the totals hold them.
+        totals.apply(bookings.groupBy("ancestor_id").agg(*sums(_FIGURES)), str(number))
+        store_paths(warehouse, changed)
+
+    both = postings.select("costcenterid", "amount").unionByName(changes.select("id", *STATE), allowMissingColumns=True)
+    return start(both, store, warehouse, RESTATED_TOTALS, interval)
+
+
+def restated_totals(warehouse: Warehouse) -> DataFrame:
+    """Per cost center with postings at or below it: its ``parentid``, ``postings`` and ``total_cents``."""
+    totals = warehouse.final(RESTATED_TOTALS).read().withColumnRenamed("ancestor_id", "id")
+    total_cents = F.when(F.col("amounts") > 0, F.col("cents")).alias("total_cents")
+    return totals.join(warehouse.paths.read(), "id").select("id", parent_of().alias("parentid"), "postings", total_cents)
+
+
+def _booked(carried: DataFrame, path: str, sign: int) -> DataFrame:
+    return carried.select(F.explode(path), *(sign * F.col(figure) for figure in _FIGURES))

@@ -2,41 +2,43 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rootward.functions.values import cents
-from rootward.sources.csv_files import FILE_REPORT, parse_lines, stream_lines
+from rootward.jobs.loading import accepted_postings
+from rootward.sources.cost_ledger import APPENDED, CostLedger
+from rootward.sources.csv_files import COMMAS, EMPTY, LOADED, CsvFormat, folder_uri, parse_lines, stream_lines
 from rootward.sources.tables import COSTS
 from rootward.sources.warehouse import BATCH, Warehouse
 from rootward.streaming.batches import FILE_STREAM_OPTIONS, start
 
-LEDGER = "cost_file_ledger"
-
 
-def load_new_files(warehouse: Warehouse, folder: str, interval: str | None = None, **options: str) -> StreamingQuery:
-    """Append the postings of CSV files not seen before to the cost table, and enter the files in a ledger.
+def load_new_files(
+    warehouse: Warehouse, folder: str, interval: str | None = None, csv: CsvFormat = COMMAS, **options: str
+) -> StreamingQuery:
+    """Append the postings of CSV files not loaded before to the cost table, and enter the files in its ledger.
 
-    Files are known by name. A malformed file is refused whole; deliver its repair under a new name.
-    The stream creates the cost table in its own layout, and must be the only job that writes to it.
+    Unlike a batch load, the stream reads no file twice, so deliver the repair of a refused file under a new name.
+    It never sees a file of zero bytes, and reports one with a hidden name only along with the next delivery.
     """
-    ledger = warehouse.staging(LEDGER)
-    ledger.create(f"{FILE_REPORT}, {BATCH} bigint", [BATCH])
-    warehouse.costs.create(f"{COSTS}, source_file string, {BATCH} bigint", [BATCH])
+    ledger, feed = CostLedger(warehouse), folder_uri(warehouse.spark, folder)
+    ledger.prepare()
 
     def store(batch: DataFrame, number: int) -> None:
-        delivery = parse_lines(batch, COSTS)
-        warehouse.costs.write_batch(number, delivery.accepted_rows(F.col("file_name").alias("source_file")))
-        ledger.write_batch(number, delivery.files)
+        ledger.load(parse_lines(batch, folder, COSTS, csv), feed, APPENDED, accepted_postings)
 
     lines = stream_lines(warehouse.spark, folder, **FILE_STREAM_OPTIONS, **options)
-    return start(lines, store, warehouse, LEDGER, interval)
+    return start(lines, store, warehouse, f"cost_files_{sha256(feed.encode()).hexdigest()[:16]}", interval)
 
 
 def load_status(warehouse: Warehouse) -> DataFrame:
-    """Every file in the ledger, with the rows and cents that the cost table really holds from it."""
-    stored = warehouse.costs.read().groupBy(F.col("source_file").alias("file_name"))
+    """Every file in the ledger, with the rows and cents really stored from it. An empty file counts as loaded."""
+    ledger = CostLedger(warehouse)
+    stored = ledger.entries.read().groupBy(BATCH, F.col("source_file").alias("file_name"))
     stored = stored.agg(F.count("*").alias("rows_stored"), F.sum(cents()).alias("total_cents"))
-    ledger = warehouse.staging(LEDGER).read().select("file_name", "status", "data_lines")
-    return ledger.join(stored, "file_name", "left").fillna(0, ["rows_stored"])
+    files = ledger.report().replace(EMPTY, LOADED, "status").join(stored, [BATCH, "file_name"], "left")
+    return files.fillna(0, ["rows_stored"]).select("file_name", "status", "data_lines", "rows_stored", "total_cents")

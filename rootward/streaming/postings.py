@@ -10,10 +10,13 @@ from rootward.analytics.costs import current_plans, dated, postings_and_cents
 from rootward.functions.paths import PATH, division_of
 from rootward.functions.values import cents, month_label
 from rootward.operators.rollup import lift, own_totals, rollup, sums
+from rootward.scale.scratch import checkpoint
+from rootward.scale.sizes import measured
 from rootward.scale.skew import skew_join
+from rootward.sources.deltas import DeltaTable
 from rootward.sources.tables import COSTS
 from rootward.sources.warehouse import BATCH, Warehouse
-from rootward.streaming.batches import append_unseen, merge_once, start
+from rootward.streaming.batches import append_unseen, start
 
 LIVE_TOTALS = "live_subtree_totals"
 DIVISION_DAYS = "daily_division_totals"
@@ -24,14 +27,13 @@ BUDGET_USE, ALERTS = "budget_use", "budget_alerts"
 
 def keep_subtree_totals(warehouse: Warehouse, postings: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep each cost center's rolled-up ``postings``, ``total_cents`` and ``last_posted`` current."""
-    figures = [*sums(["postings", "total_cents"]), F.max("last_posted").alias("last_posted")]
-
-    def per_ancestor(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("ancestor_id").agg(*figures)
+    merges = {"postings": "sum(postings)", "total_cents": "sum(total_cents)", "last_posted": "max(last_posted)"}
+    totals = DeltaTable(warehouse.final(LIVE_TOTALS), ["ancestor_id"], merges)
+    figures = [F.expr(merge).alias(name) for name, merge in merges.items()]
 
     def store(batch: DataFrame, number: int) -> None:
-        lifted = lift(warehouse.paths.read(), batch.groupBy("id").agg(*figures))
-        merge_once(warehouse.final(LIVE_TOTALS), number, per_ancestor(lifted), ["ancestor_id"], per_ancestor)
+        lifted = lift(warehouse.paths.read(), measured(batch.groupBy("id").agg(*figures)))
+        totals.apply(lifted.groupBy("ancestor_id").agg(*figures), str(number))
 
     rows = postings.select("costcenterid", F.lit(1), cents(), "date")
     return start(rows.toDF("id", "postings", "total_cents", "last_posted"), store, warehouse, LIVE_TOTALS, interval)
@@ -40,14 +42,12 @@ def keep_subtree_totals(warehouse: Warehouse, postings: DataFrame, interval: str
 def keep_division_days(warehouse: Warehouse, postings: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep the totals per division and day current. A late posting corrects its own day."""
     measures = postings_and_cents()
-
-    def per_day(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("division_id", "date").agg(*sums(measures))
+    totals = DeltaTable.of_sums(warehouse.final(DIVISION_DAYS), ["division_id", "date"], list(measures))
 
     def store(batch: DataFrame, number: int) -> None:
         divisions = warehouse.paths.read().select("id", division_of().alias("division_id"))
-        days = skew_join(divisions, own_totals(batch, measures, by=["date"]), "id")
-        merge_once(warehouse.final(DIVISION_DAYS), number, per_day(days), ["division_id", "date"], per_day)
+        days = skew_join(divisions, measured(own_totals(batch, measures, by=["date"])), "id")
+        totals.apply(days.groupBy("division_id", "date").agg(*sums(measures)), str(number))
 
     return start(dated(postings).select("costcenterid", "date", "amount"), store, warehouse, DIVISION_DAYS, interval)
 
@@ -71,12 +71,12 @@ def enrich(warehouse: Warehouse, postings: DataFrame, interval: str | None = Non
 
 
 def drop_repeats(warehouse: Warehouse, postings: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Append each distinct posting once. A repeat has the same date, so older months are not searched."""
+    """Append each distinct posting once. A repeat has the same date, so other months are not searched."""
     table = warehouse.final(DISTINCT)
     table.create(f"{COSTS}, month string, {BATCH} bigint", ["month", BATCH])
 
     def store(batch: DataFrame, number: int) -> None:
-        append_unseen(table, number, batch.withColumn("month", month_label()), near="month")
+        append_unseen(table, number, batch.withColumn("month", month_label()))
 
     return start(postings, store, warehouse, DISTINCT, interval)
 
@@ -88,22 +88,22 @@ def watch_budgets(
 
     Budgets are rolled up from ``plans`` when the stream first starts. Credits do not reduce spending.
     """
-    use, alerts = warehouse.final(BUDGET_USE), warehouse.final(ALERTS)
+    keys, alerts = ["ancestor_id", "year"], warehouse.final(ALERTS)
+    use = DeltaTable.of_sums(warehouse.final(BUDGET_USE), keys, ["budget_cents", "spent_cents"], "budget_cents > 0")
+    zero = F.lit(0).cast("long")
     alerts.create(f"id string, year bigint, budget_cents bigint, spent_cents bigint, {BATCH} bigint", [BATCH])
-    if not use.exists():
+    if not use.table.exists():
         budgets = rollup(warehouse.paths.read(), current_plans(plans), {"budget_cents": "plan_cents"}, by=["year"])
-        use.replace(budgets.where(F.col("budget_cents") > 0).withColumn("passed_in", F.lit(None).cast("long")))
+        use.table.replace(budgets.where(use.visible).withColumn("spent_cents", zero))
 
     def store(batch: DataFrame, number: int) -> None:
-        def add_spending(rows: DataFrame) -> DataFrame:
-            passed_in = F.coalesce(F.max("passed_in"), F.when(F.sum("spent_cents") > F.sum("budget_cents"), number))
-            figures = [*sums(["budget_cents", "spent_cents"]), passed_in.alias("passed_in")]
-            return rows.groupBy("ancestor_id", "year").agg(*figures).dropna(subset="budget_cents")
-
-        spent = rollup(warehouse.paths.read(), batch, {"spent_cents": cents()}, by=["year"])
-        merge_once(use, number, spent, ["ancestor_id", "year"], add_spending)
-        passed = use.read().where(F.col("passed_in") == number)
-        alerts.write_batch(number, passed.drop("passed_in").withColumnRenamed("ancestor_id", "id"))
-
-    spending = dated(postings).where(F.col("amount") > 0).select("costcenterid", "amount", F.year("date").alias("year"))
+        lifted = lift(warehouse.paths.read(), measured(own_totals(batch, {"added": cents()}, by=["year"])))
+        added = checkpoint(lifted.groupBy(*keys).agg(*sums(["added"])))
+        use.apply(added.withColumns({"budget_cents": zero, "spent_cents": F.col("added")}), str(number))
+        over = F.col("spent_cents") - F.col("budget_cents")
+        passed = use.read_keys(added).join(added, keys).where((over > 0) & (over <= F.col("added")))
+        alerts.write_batch(number, passed.drop("added").withColumnRenamed("ancestor_id", "id"))
+
+    year = F.year("date").cast("long").alias("year")
+    spending = dated(postings).where(F.col("amount") > 0).select("costcenterid", "amount", year)
     return start(spending, store, warehouse, ALERTS, interval)

@@ -118,6 +118,8 @@ def _cost_lines(rng):
     bad = ["", "\r", "id,date,amount,costcenterid,description", "1,,,,,", "1,2025-02-29,x,,", "1,2025-1-05,1,,"]
     bad += [f"1,,{amount},," for amount in ("1.234", "1.", ".5", "+1", " 1", "1e3", "1" * 17, "١")]
     files = {f"costs_{n}.csv": ["header"] + [good() for _ in range(25)] for n in range(4)}
+    odd_names = ("_late.csv", ".b.csv", "costs_2025-01-01T10:00.csv", "in/a=1%2F+.csv", "")
+    files |= {name: ["header", good(), good()] for name in odd_names}
     return _numbered(files | {"again.csv": files["costs_1.csv"], "bare.csv": ["h"], "z.csv": ["h", good(), *bad]})
 
 

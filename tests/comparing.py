@@ -1,8 +1,9 @@
-"""Comparing Spark results with plain SQL in DuckDB, as bags of rows."""
+"""Comparing Spark results with plain SQL in DuckDB or with expected rows, as bags of rows."""
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -30,24 +31,29 @@ def bag(frame: DataFrame) -> Counter:
     return Counter(tuple(tuple(cell) if isinstance(cell, list) else cell for cell in row) for row in frame.collect())
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    """The same column names, types and rows. Doubles may differ in their last digits."""
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str, *also: Iterable[tuple]) -> None:
+    """The same column names, types and rows as the SQL gives, and the same rows as each of ``also``."""
     with connect(data_dir) as connection:
         relation = connection.sql(sql)
         assert frame.dtypes == [(name, SPARK_TYPES[str(kind)]) for name, kind in zip(relation.columns, relation.types)]
-        expected = relation.fetchall()
+        assert_rows(frame, relation.fetchall(), *also)
+
+
+def assert_rows(frame: DataFrame, *expectations: Iterable[tuple]) -> None:
+    """The same rows as each expectation, in any order. Doubles may differ in their last digits."""
     actual = list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
     doubles = [index for index, (_, kind) in enumerate(frame.dtypes) if kind == "double"]
 
     def exact_part(row: tuple) -> tuple:
         return tuple(cell is None if index in doubles else cell for index, cell in enumerate(row))
 
-    got, wanted = Counter(map(exact_part, actual)), Counter(map(exact_part, expected))
-    same_rows = got == wanted
-    assert same_rows, f"surplus {list(got - wanted)[:5]}, missing {list(wanted - got)[:5]}"
-    for index in doubles:
-        got, wanted = ({exact_part(row): row[index] or 0.0 for row in rows} for rows in (actual, expected))
-        assert got == pytest.approx(wanted, rel=1e-9, abs=1e-6)
+    for expected in map(list, expectations):
+        got, wanted = Counter(map(exact_part, actual)), Counter(map(exact_part, expected))
+        same_rows = got == wanted
+        assert same_rows, f"surplus {list(got - wanted)[:5]}, missing {list(wanted - got)[:5]}"
+        for index in doubles:
+            got, wanted = ({exact_part(row): row[index] or 0.0 for row in rows} for rows in (actual, expected))
+            assert got == pytest.approx(wanted, rel=1e-9, abs=1e-6)
 
 
 def physical_plan(frame: DataFrame) -> str:

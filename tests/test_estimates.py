@@ -14,7 +14,7 @@ from rootward.operators.sketches import descendant_counts
 from rootward.plans import estimates, estimates_sql, levels, manufacturing, manufacturing_sql
 from rootward.plans.inputs import all_paths, read_costs, read_nodes, single_tree
 from tests.building import frame, links, postings
-from tests.comparing import bag, connect
+from tests.comparing import assert_rows, bag, connect
 
 TREE = "id string, hierarchy array<string>"
 
@@ -86,6 +86,11 @@ def test_divisions_of_held_out_postings_are_mostly_right(spark, small_tables):
     assert all(row.date is None or row.date >= estimates.TRAIN_BEFORE for row in known)
     assert all(row.predicted_division for row in rows)
     assert np.mean([row.actual_division == row.predicted_division for row in known]) > 0.65
+    hits = defaultdict(list)
+    for row in known:
+        hits[row.actual_division].append(row.actual_division == row.predicted_division)
+    expected = [(division, len(right), np.mean(right)) for division, right in hits.items()]
+    assert_rows(estimates.posting_division_accuracy(spark, small_tables), expected)
 
 
 def test_predictions_come_from_training_rows_only_and_ignore_case(spark):

@@ -3,10 +3,11 @@
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rootward.errors import LoopError, WarehouseError
-from rootward.jobs import corrections, extract, hierarchy, lifecycle, loading, reorganise, totals
+from rootward.jobs import extract, hierarchy, lifecycle, loading, reorganise, totals
 from rootward.operators.rollup import rollup
 from rootward.operators.traversal import build_paths
 from rootward.sources.tables import CHANGES, COSTCENTERS
@@ -133,40 +134,6 @@ def test_refreshed_paths_equal_a_rebuild_and_stay_so(spark, warehouse, either_st
     assert bag(warehouse.paths.read()) == bag(build_paths(reorganise.merge_changes(warehouse, feed).drop("change_id")))
 
 
-def test_corrections_rewrite_only_the_months_they_touch(spark, warehouse, tmp_path):
-    stored = [("a", 1, "2025-01-05", "1"), ("a", 2, None, "1"), ("a", 3, "2025-03-05", "3"), ("a", 4, "2025-03-06")]
-    warehouse.costs.replace(postings(spark, *stored))
-    newer = write_files(tmp_path / "newer", {"5.csv": "h\n1,2025-02-01,5,a,\n1,2025-02-02,6,a,\n,,7,a,\n"})
-    corrections.upsert_corrections(warehouse, newer)
-    assert warehouse.staging(corrections.LINES_WITHOUT_ID).read().select("line_no").collect() == [(4,)]
-    files = set(warehouse.costs.read().inputFiles())
-    corrections.upsert_corrections(warehouse, newer)
-    assert set(warehouse.costs.read().inputFiles()) == files
-
-    older = write_files(tmp_path / "older", {"4.csv": "h\n1,,8,a,\n9,2025-03-09,9,a,\n"})
-    corrections.upsert_corrections(warehouse, older)
-    assert files < set(warehouse.costs.read().inputFiles())
-    assert bag(warehouse.costs.read().select("id", "amount", "source_file", "month")) == {
-        ("1", 6, "5.csv", "2025-02"): 1,
-        ("3", 3, None, "2025-03"): 1,
-        (None, 4, None, "2025-03"): 1,
-        ("9", 9, "4.csv", "2025-03"): 1,
-    }
-
-
-@pytest.mark.parametrize("step", ["replace_partitions", "drop", "append"])
-def test_a_correction_that_stopped_halfway_is_completed(spark, warehouse, tmp_path, step):
-    corrections.store_costs_by_month(warehouse, postings(spark, ("a", 1, "2025-01-05", "1"), ("a", 2, "2025-01-06")))
-    folder = write_files(tmp_path, {"5.csv": "h\n1,2025-02-01,5,a,\n"})
-    with stopping_before(Table, step):
-        corrections.upsert_corrections(warehouse, folder)
-    if step == "replace_partitions":
-        # The worst moment for a crash: the old month is gone, and the new one is not there yet.
-        warehouse.costs.truncate()
-    corrections.upsert_corrections(warehouse, folder)
-    assert bag(warehouse.costs.read().select("id", "amount")) == {("1", 5): 1, (None, 2): 1}
-
-
 def test_publishing_a_month_again_replaces_that_month_only(spark, built):
     levels, table = built.levels.read(), built.final(extract.EXTRACT)
     original = postings(spark, ("b", 1, "2025-01-31"), ("c", 2, "2025-02-01"), ("r", 3, None))
@@ -182,13 +149,13 @@ def test_publishing_a_month_again_replaces_that_month_only(spark, built):
         extract.publish_extract(built, levels.withColumn("level4", F.col("level3")), revised, ["2025-01"])
 
 
-@pytest.mark.parametrize("step", ["_publish", "_drop_versions"])
-def test_a_batch_counts_once_wherever_it_stopped(spark, built, step):
+@pytest.mark.parametrize("stopping", [stopping_before, stopping_after])
+def test_a_batch_counts_once_wherever_it_stopped(spark, built, stopping):
     totals.open_totals(built, postings(spark, ("b", 1)))
     january = postings(spark, ("c", 2))
-    with stopping_before(Table, step):
+    with stopping(DataFrameWriter, "insertInto"):
         totals.add_batch(built, "january", january)
     assert totals.add_batch(built, "february", postings(spark, ("r", 4), ("a", None)))
-    assert totals.add_batch(built, "january", january) == (step == "_publish")
+    assert totals.add_batch(built, "january", january) == (stopping is stopping_before)
     stored = built.final(totals.TOTALS).read()
     assert set(bag(stored)) == {("r", 100, 600, 700), ("a", 100, 0, 100), ("b", 100, 0, 100), ("c", 0, 200, 200)}

@@ -1,11 +1,12 @@
-"""Every report whose result plain SQL can state is compared with that SQL."""
+"""Reports are compared with the SQL that states their result, and with brute force in plain Python."""
 
 from importlib import import_module
 
 import pytest
 
 from rootward.plans.catalog import reports
-from tests.comparing import assert_matches_sql, physical_plan
+from tests.brute_force import EXPECTED, Tables
+from tests.comparing import assert_matches_sql, assert_rows, physical_plan
 
 REPORTS = reports()
 STATEMENTS = {
@@ -14,28 +15,38 @@ STATEMENTS = {
     if (statement := getattr(import_module(f"{report.__module__}_sql"), name.upper(), None))
 }
 
+CORE = ["descendants", "closure", "facts_under", "rollup_all", "level_drilldown"]
+
 # One report for each operator that measures its input before it goes on.
 MEASURING = ["materialize_levels", "cost_hotspots", "rollup_count_once", "genealogy_recall", "bi_cost_extract"]
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_sql_on_awkward_tables(spark, awkward_tables, name):
+def assert_right(name, result, data_dir):
+    brute_force = [EXPECTED[name](Tables(data_dir))] if name in EXPECTED else []
+    if name in STATEMENTS:
+        assert_matches_sql(result, STATEMENTS[name], data_dir, *brute_force)
+    else:
+        assert_rows(result, *brute_force)
+
+
+@pytest.mark.parametrize("name", [name for name in REPORTS if name in STATEMENTS | EXPECTED])
+def test_on_awkward_tables(spark, awkward_tables, name):
     result = REPORTS[name](spark, awkward_tables)
-    assert_matches_sql(result, STATEMENTS[name], awkward_tables)
+    assert_right(name, result, awkward_tables)
     plan = physical_plan(result)
     assert not any(operator in plan for operator in ("Cartesian", "NestedLoop", "Python"))
 
 
-@pytest.mark.parametrize("name", ["descendants", "closure", "facts_under", "rollup_all", "level_drilldown"])
-def test_matches_sql_on_supplied_tables(spark, small_tables, name):
-    assert_matches_sql(REPORTS[name](spark, small_tables), STATEMENTS[name], small_tables)
+@pytest.mark.parametrize("name", CORE + ["monthly_cost_outliers", "bom_similar_products", "genealogy_configurations"])
+def test_on_supplied_tables(spark, small_tables, name):
+    assert_right(name, REPORTS[name](spark, small_tables), small_tables)
 
 
 @pytest.mark.parametrize("name", ["share_of_parent", "batch_subtree_totals", "bom_date_comparison"])
-def test_matches_sql_without_broadcasts(spark, no_broadcast, small_tables, name):
-    assert_matches_sql(REPORTS[name](spark, small_tables), STATEMENTS[name], small_tables)
+def test_without_broadcasts(spark, no_broadcast, small_tables, name):
+    assert_right(name, REPORTS[name](spark, small_tables), small_tables)
 
 
-@pytest.mark.parametrize("name", MEASURING)
-def test_matches_sql_on_empty_tables(spark, empty_tables, name):
-    assert_matches_sql(REPORTS[name](spark, empty_tables), STATEMENTS[name], empty_tables)
+@pytest.mark.parametrize("name", [*MEASURING, "repair_hierarchy"])
+def test_on_empty_tables(spark, empty_tables, name):
+    assert_right(name, REPORTS[name](spark, empty_tables), empty_tables)

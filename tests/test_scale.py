@@ -10,15 +10,16 @@ from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rootward.analytics import requests
 from rootward.errors import ConfigurationError
 from rootward.operators.rollup import rollup
 from rootward.plans import quality
 from rootward.plans.inputs import read_costs
-from rootward.scale.merging import merge_rows
 from rootward.scale.ranking import number_rows
-from rootward.scale.scratch import checkpoint, checkpoint_observing, releasing_scratch, shared_folder
+from rootward.scale.scratch import checkpoint, checkpoint_observing, release, releasing_scratch, shared_folder
 from rootward.scale.sizes import MAX_BROADCAST_ROWS, fits_broadcast, looks_small, reusable
-from rootward.scale.skew import skew_join
+from rootward.scale.skew import HotKeys, skew_join
+from rootward.sources.tables import read_table
 from tests.building import frame, settings
 from tests.comparing import bag, physical_plan
 
@@ -76,13 +77,24 @@ def test_equal_rows_get_consecutive_numbers_across_slices(spark, skewed):
     assert sorted(numbered) == [(key, place) for place, key in enumerate(sorted(row.key for row in numbered), 1)]
 
 
-def test_merging_a_few_rows_into_many_shuffles_only_those_with_their_keys(spark):
-    stored = checkpoint(spark.range(5_000).withColumn("total", F.col("id") * 2))
-    new = frame(spark, [(3, 10), (3, 1), (-1, 5)], "id long, total long")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
-        merged = merge_rows(stored, new, ["id"], lambda rows: rows.groupBy("id").agg(F.sum("total").alias("total")))
-    assert "BroadcastHashJoin LeftAnti" in physical_plan(merged)
-    assert bag(merged) == Counter(({n: 2 * n for n in range(5_000)} | {3: 17, -1: 5}).items())
+def test_all_hot_keys_are_salted_however_many_partitions_there_are(spark):
+    rows = spark.range(7_000_000, numPartitions=2).select((F.col("id") % 1100).alias("key"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        assert len(HotKeys(rows, rows.schema)) == 1100
+
+
+def test_a_join_is_stored_before_it_is_sampled_for_hot_keys(spark, no_broadcast, skewed):
+    salted = skew_join(skewed.join(skewed.select("id"), "id"), spark.range(9).toDF("key"), "key")
+    assert set(salted.inputFiles()).isdisjoint(skewed.inputFiles())
+
+
+def test_requests_restrict_the_paths_before_any_posting_is_lifted(spark, no_broadcast, small_tables, monkeypatch):
+    monkeypatch.setattr(requests, "skew_join", lambda rows, *arguments: rows.join(*arguments))
+    paths = frame(spark, [("a", ["a"])], "id string, hierarchy array<string>")
+    asked = read_table(spark, small_tables, "report_requests")
+    plan = physical_plan(requests.answer_requests(paths, read_costs(spark, small_tables), asked))
+    steps = plan[plan.index("costs_raw.parquet") :]
+    assert steps.index("LeftSemi") < steps.index("Keys [3]: [chain") < steps.rindex("posexplode(hierarchy")
 
 
 def test_a_rollup_reads_two_fact_columns_and_sums_them_before_any_shuffle(spark, no_broadcast, small_tables):
@@ -128,6 +140,15 @@ def test_only_the_checkpoints_of_a_finished_job_are_removed(spark, skewed):
     assert all(Path(urlparse(file).path).exists() for file in later_files + skewed.inputFiles())
 
 
+def test_only_a_checkpoint_can_be_released(spark, skewed):
+    stored = checkpoint(skewed.limit(3))
+    files = stored.inputFiles()
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(*files))
+    release(stored)
+    assert not any(Path(urlparse(file).path).exists() for file in files)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):

@@ -7,8 +7,8 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 
-from rootward.errors import WarehouseError
 from rootward.jobs.loading import load_costs
+from rootward.sources.deltas import DeltaTable
 from rootward.sources.tables import CHANGES, COSTS, SCHEMAS
 from rootward.sources.warehouse import Table
 from rootward.streaming import changes, files, postings
@@ -34,14 +34,14 @@ def run_with_crash(spark, warehouse, tmp_path):
             start(warehouse, read_feed(spark, str(tmp_path), schema)).awaitTermination()
 
         deliver(first)
-        with stopping_after(Table, method):
+        with stopping_after(Table if hasattr(Table, method) else DeltaTable, method):
             deliver(second)
         deliver([])
 
     return run
 
 
-@pytest.mark.parametrize("method", ["notes", "replace"])
+@pytest.mark.parametrize("method", ["holds", "apply"])
 def test_subtree_totals(warehouse, run_with_crash, method):
     run_with_crash(postings.keep_subtree_totals, method)
     june = date(2025, 6, 1)
@@ -64,7 +64,7 @@ def test_a_stream_with_an_interval_keeps_running(spark, warehouse, tmp_path):
 
 
 def test_late_postings_correct_their_own_day(warehouse, run_with_crash):
-    run_with_crash(postings.keep_division_days, "replace")
+    run_with_crash(postings.keep_division_days, "apply")
     stored = warehouse.final(postings.DIVISION_DAYS).read()
     assert sorted(stored.collect()) == [("a", date(2021, 1, 1), 1, 400), ("a", date(2025, 6, 1), 2, 200)]
 
@@ -82,7 +82,7 @@ def test_repeats_are_dropped_across_restarts(warehouse, run_with_crash, either_s
     assert bag(stored) == dict.fromkeys(FIRST + LATE, 1)
 
 
-@pytest.mark.parametrize("method", ["replace", "write_batch"])
+@pytest.mark.parametrize("method", ["apply", "write_batch"])
 def test_an_alert_is_raised_once_in_the_batch_that_passes_the_budget(spark, warehouse, run_with_crash, method):
     budgets = [(1, "b", 2025, 99), (2, "b", 2025, 5), (3, "a", 2025, 5), (4, "r", 2025, 5)]
     plans = frame(spark, budgets, SCHEMAS["cost_plans"])
@@ -92,7 +92,7 @@ def test_an_alert_is_raised_once_in_the_batch_that_passes_the_budget(spark, ware
     assert sorted(alerts.collect()) == [("a", 2025, 1000, 1500, 1), ("b", 2025, 500, 600, 0)]
 
 
-@pytest.mark.parametrize("method", ["write_batch", "replace"])
+@pytest.mark.parametrize("method", ["write_batch", "apply"])
 def test_an_older_change_cannot_revive_a_deleted_id(warehouse, run_with_crash, method):
     deletion = change(1, "2025-05-01", "a", deleted=True)
     late = [deletion, change(2, "2025-04-01", "a", "Old", "r"), change(3, "2025-04-01", "b", "B")]
@@ -112,8 +112,7 @@ def test_each_file_is_loaded_once(warehouse, tmp_path):
     deliver({})
     stored = warehouse.costs.read().inputFiles()
     deliver({})
-    with pytest.raises(WarehouseError, match="filled by a stream"):
-        load_costs(warehouse, str(tmp_path))
+    load_costs(warehouse, str(tmp_path))
     assert warehouse.costs.read().inputFiles() == stored
     assert sorted(files.load_status(warehouse).collect()) == [
         ("0.csv", "loaded", 1, 1, 100),

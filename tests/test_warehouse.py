@@ -1,11 +1,13 @@
 """Layers and tables."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
-from rootward.errors import WarehouseError
-from rootward.sources.warehouse import FINAL, Table, Warehouse
-from tests.building import frame
+from rootward.errors import ConfigurationError, WarehouseError
+from rootward.sources.warehouse import FINAL, GRACE_SETTING, Table, Warehouse
+from tests.building import frame, settings
 from tests.comparing import bag
 from tests.failing import stopping_before
 
@@ -52,7 +54,7 @@ def test_a_failed_write_leaves_the_old_table(spark, warehouse):
     assert table.read().count() == 3
 
 
-@pytest.mark.parametrize(("step", "survivor"), [("_publish", "old"), ("_drop_versions", "new")])
+@pytest.mark.parametrize(("step", "survivor"), [("publish", "old"), ("_retire_versions", "new")])
 def test_a_replacement_that_stops_halfway_leaves_one_whole_version(spark, warehouse, step, survivor):
     table = warehouse.final("versions")
 
@@ -63,11 +65,31 @@ def test_a_replacement_that_stops_halfway_leaves_one_whole_version(spark, wareho
     with stopping_before(Table, step):
         store("new")
     assert (bag(table.read()), table.notes()) == ({(survivor, "p"): 1}, {"version": survivor})
-    store("next")
+    with settings(spark, {GRACE_SETTING: "0"}):
+        store("next")
     assert bag(spark.sql(f"SELECT * FROM {table}")) == {("next", "p"): 1}
     assert sorted(listed.tableType for listed in spark.catalog.listTables(table.database)) == ["MANAGED", "VIEW"]
 
 
+def test_a_reader_outlasts_replacements_until_the_grace_period_ends(spark, warehouse):
+    table = warehouse.final("numbers")
+    table.replace(spark.range(3))
+    reader = table.read()
+    for size in (4, 5):
+        table.replace(spark.range(size))
+    assert (reader.count(), table.read().count()) == (3, 5)
+    with settings(spark, {GRACE_SETTING: "0.001"}):
+        table.replace(spark.range(6))
+    assert [listed.tableType for listed in spark.catalog.listTables(table.database)].count("MANAGED") == 2
+
+
+def test_a_cluster_may_not_default_to_a_local_warehouse_folder():
+    cluster = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/w"}, sparkContext=SimpleNamespace(master="yarn"))
+    with pytest.raises(ConfigurationError, match="every executor"):
+        Warehouse(cluster, "finance")
+    assert Warehouse(cluster, "finance", "hdfs:///finance").namespace == "finance"
+
+
 def test_only_the_named_partitions_are_replaced(spark, warehouse):
     table, schema = warehouse.final("parts"), "value int, part string"
     table.replace(frame(spark, [(1, "a"), (2, "b"), (3, "c")], schema), ["part"])
