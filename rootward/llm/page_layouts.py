@@ -45,7 +45,9 @@ _PHRASES = {
 
 
 def dress(paragraphs: Sequence[str], filler: Sequence[str], random: Random) -> tuple[str, str]:
-    """A page around these paragraphs, and its main text. The furniture draws on the lines in ``filler``."""
+    """A page around these paragraphs, or now and then a stub of them, and its main text. ``filler`` has other lines."""
+    if random.random() < 0.12:
+        paragraphs = [" ".join(paragraphs[0].split()[: random.choice([1, 2, 3, 5, 10, 40])])]
     page = _Page(filler, random)
     html = page.around(paragraphs)
     return html, "\n\n".join(page.main_blocks)
@@ -60,7 +62,7 @@ class _Page:
 
     def around(self, paragraphs: Sequence[str]) -> str:
         column = self._some(0.15, self._menu, self._advert, self._notice)
-        column += self._article(paragraphs) if self._chance(0.97) else ""
+        column += self._article(paragraphs) if self._chance(0.98) else ""
         column += self._some(0.25, self._share, self._related, self._advert, self._form)
         column += self._some(0.4, self._comments)
         column = self._maybe_in("main", self._some(0.15, self._sidebar) + self._maybe_in("wrapper", column, 0.2), 0.4)
@@ -75,7 +77,7 @@ class _Page:
 
     def _article(self, paragraphs: Sequence[str]) -> str:
         level = self._random.choice(["h1"] * 7 + ["h2"])
-        headline = f"<{level}>{self._main(self._words(2, 12))}</{level}>" if self._chance(0.9) else ""
+        headline = f"<{level}>{self._main(self._words(1, 12))}</{level}>" if self._chance(0.9) else ""
         headline = self._maybe_in("headline", headline, 0.2) + self._some(0.15, self._share)
         form = self._random.choice(["<p>{}</p>"] * 8 + ["<p>{}", "<div>{}</div>", "{}<br><br>", "<div><p>{}</p></div>"])
         variety, clutter = self._random.choice([0, 0.15, 0.4]), self._random.choice([0, 0, 0.06])
