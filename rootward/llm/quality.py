@@ -7,6 +7,7 @@ arithmetic on the ledger and reads no text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -158,17 +159,30 @@ def _measure(words: Column, lines: Column) -> Column:
 def _words_in_repeated_triples(words: Column) -> Column:
     """The number of words that lie in a three-word window which occurs more than once.
 
-    Sorting brings equal windows together. The last two windows are filled with nulls, and so equal no other.
+    Sorting brings equal windows together. Numbers sort far faster than text, so all windows are first sorted as a
+    hash followed by their place. Only those whose hash recurs are sorted again as words followed by their place.
     """
-    shifted = (F.slice(words, shift + 1, F.size(words)).alias(f"word{shift}") for shift in range(3))
-    places = F.sequence(F.lit(0), F.size(words))
-    windows = F.sort_array(F.arrays_zip(F.arrays_zip(*shifted).alias("triple"), places.alias("place")))
 
-    def covered(ordered: Column) -> Column:
-        def words_at(index: Column) -> Column:
-            return F.sequence(ordered[index]["place"], ordered[index]["place"] + 2)
+    def triple(place: Column) -> list[Column]:
+        return [words[place + shift] for shift in range(3)]
 
-        twins = F.filter(places, lambda index: ordered[index]["triple"] == F.get(ordered, index + 1)["triple"])
-        return F.flatten(F.transform(twins, lambda index: F.concat(words_at(index), words_at(index + 1))))
+    starts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    hashed = F.transform(starts, lambda _, place: F.shiftleft(F.xxhash64(*triple(place)), 32) + place)
+    colliding = _recurring(hashed, lambda entry: F.shiftright(entry, 32))
+    suspects = F.transform(colliding, lambda entry: F.pmod(entry, 2**32))
+    spelled = F.transform(suspects, lambda place: F.concat_ws(" ", *triple(place), place))
+    repeated = _recurring(spelled, lambda entry: F.substring_index(entry, " ", 3))
+    places = F.transform(repeated, lambda entry: F.substring_index(entry, " ", -1).cast("int"))
+    return F.size(F.array_distinct(F.flatten(F.transform(places, lambda place: F.sequence(place, place + 2)))))
 
-    return F.size(F.array_distinct(let(windows, covered)))
+
+def _recurring(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose ``key``, which must be a prefix of them, is also that of another entry."""
+
+    def beside_their_like(ordered: Column) -> Column:
+        def has_twin(entry: Column, index: Column) -> Column:
+            return key(entry).isin(key(F.get(ordered, index - 1)), key(F.get(ordered, index + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), beside_their_like)
