@@ -72,7 +72,8 @@ def restated_totals(warehouse: Warehouse) -> DataFrame:
     """Per cost center with postings at or below it: its ``parentid``, ``postings`` and ``total_cents``."""
     totals = warehouse.final(RESTATED_TOTALS).read().withColumnRenamed("ancestor_id", "id")
     total_cents = F.when(F.col("amounts") > 0, F.col("cents")).alias("total_cents")
-    return totals.join(warehouse.paths.read(), "id").select("id", parent_of().alias("parentid"), "postings", total_cents)
+    placed = totals.join(warehouse.paths.read(), "id")
+    return placed.select("id", parent_of().alias("parentid"), "postings", total_cents)
 
 
 def _booked(carried: DataFrame, path: str, sign: int) -> DataFrame:

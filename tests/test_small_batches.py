@@ -86,7 +86,9 @@ def test_streamed_totals(large, feed, start, name, changed):
     assert len(rows) == changed and {"leaf7", 2, 300} <= set(min(rows))
 
 
-@pytest.mark.parametrize(("start", "name"), [(streams.enrich, streams.ENRICHED), (streams.drop_repeats, streams.DISTINCT)])
+@pytest.mark.parametrize(
+    ("start", "name"), [(streams.enrich, streams.ENRICHED), (streams.drop_repeats, streams.DISTINCT)]
+)
 def test_streamed_postings(large, feed, start, name):
     start(large, feed(POSTINGS)).awaitTermination()
     (row,) = changed_by(large.final(name), lambda: start(large, feed([posting("leaf7", 2)])).awaitTermination())
@@ -131,7 +133,7 @@ def test_a_moved_branch_takes_its_costs_along_wherever_the_stream_stopped(large,
 
 
 @pytest.mark.parametrize(("kind", "size", "value"), [(DeltaTable.of_sums, 50_000, 7), (DeltaTable.of_latest, 2, 3)])
-def test_compaction_keeps_rows_and_batch_names_and_spares_a_large_base(spark, warehouse, monkeypatch, kind, size, value):
+def test_compaction_keeps_rows_and_names_and_spares_a_large_base(spark, warehouse, monkeypatch, kind, size, value):
     monkeypatch.setattr(deltas, "MAX_DELTAS", 2)
     merged = kind(warehouse.final("numbers"), ["id"], ["value"])
     merged.table.replace(spark.range(size).withColumn("value", F.col("id")))
