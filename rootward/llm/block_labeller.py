@@ -86,7 +86,9 @@ class _Pass:
         mean_words = _pool(weights["words"], pages.words) / self._word_counts
         self._inputs = np.hstack([_pool(weights["paths"], pages.paths), mean_words, pages.measures])
         self._blocks = np.tanh(_dense(self._inputs, weights["block"]))
-        self._readers = {way: _Lstm(weights[way], self._blocks, pages.lengths, way == "backward") for way in _DIRECTIONS}
+        self._readers = {
+            way: _Lstm(weights[way], self._blocks, pages.lengths, way == "backward") for way in _DIRECTIONS
+        }
         self._context = np.hstack([self._blocks, *(reader.outputs() for reader in self._readers.values())])
         self.probabilities = _sigmoid(_dense(self._context, weights["verdict"]))[:, 0]
 

@@ -71,7 +71,7 @@ class Block(NamedTuple):
 def split_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with character references decoded and white space made single spaces."""
     reader, parts = _Reader(), _MARKUP.split(html)
-    reader.add_text(parts[0].lstrip("﻿"))
+    reader.add_text(parts[0].lstrip("\ufeff"))
     for slash, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         if slash:
             reader.close(tag.lower())

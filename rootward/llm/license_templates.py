@@ -77,7 +77,7 @@ warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {0} for
 
 
 def standard_templates() -> list[Template]:
-    """Templates for twenty common licences of code and content, and for the reservation of all rights."""
+    """Templates for the most common licences of code and content, and for the reservation of all rights."""
     names = _NAMES | {spdx: [f"{name}, version {version}", f"{spdx} License"] for spdx, (name, version) in _GNU.items()}
     for terms in _COMMONS:
         spelled = "-".join(_COMMONS_TERMS[term] for term in terms.split("-"))

@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rootward.llm.corpus import let
 from rootward.llm.license_templates import Template, standard_templates
 from rootward.scale.scratch import checkpoint
 from rootward.scale.skew import skew_join

@@ -122,7 +122,8 @@ def _summed(entries: DataFrame) -> DataFrame:
 def _resolved(pairs: DataFrame, asked: _Side, offered: _Side, lists: int) -> DataFrame:
     """The full scores of these pairs. Each tile is asked for the partial scores that are missing from its list."""
     missing = pairs.withColumn("list", _each_below(lists)).where(F.bit_get("lists", "list") == 0)
-    tile = [_block_of("query_id", asked.blocks).alias("query_block"), _block_of("vec_id", offered.blocks).alias("block")]
+    query_block = _block_of("query_id", asked.blocks).alias("query_block")
+    tile = [query_block, _block_of("vec_id", offered.blocks).alias("block")]
     requests = missing.groupBy(*tile, "list").agg(F.collect_list(F.struct(*_PAIR)).alias("wanted"))
     answers = map_batches(_tiles(asked, offered).join(requests, ["query_block", "block", "list"]), _look_up, _ENTRIES)
     parts = pairs.select(*_PAIR, "score").union(answers.drop("list"))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from rootward.llm.arrays import offsets_of, ranges, scramble, text_bytes
+from rootward.llm.arrays import ranges, scramble, text_bytes
 
 # Two unrelated odd numbers: the fractional bits of the golden ratio and of the square root of three.
 MULTIPLIER, OTHER_MULTIPLIER = 0x9E3779B97F4A7C15, 0xBB67AE8584CAA73B

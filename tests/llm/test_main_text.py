@@ -51,7 +51,7 @@ LAYOUTS = {
         ("<div title='a>b'>one<br>two<br> <br>three<div>in</div>out</div>", ["one two", "three", "in", "out"]),
         ("<p>a<span style='display: none'>b</span>c</p><div hidden><p>d</div>e", ["ac", "e"]),
         ("</div></p>1 < 2 <svg/>yes<table><tr><td>a<td>b<tr><td>c <a href=", ["1 < 2 yes", "a", "b", "c"]),
-        ("﻿<!DOCTYPE html>&nbsp;<script>never closed", []),
+        ("\ufeff<!DOCTYPE html>&nbsp;<script>never closed", []),
     ],
 )
 def test_blocks(html, blocks):

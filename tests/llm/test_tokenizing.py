@@ -12,7 +12,8 @@ from rootward.llm.words import Words
 from rootward.llm.workers import rebatch
 from tests.llm.texts import ODD_TEXTS, prose, words
 
-PARTS = [*"aZß.,'1 \n\t\r×é \u0085́ İΣя雑\x1c\x00", "'s", "  ", "the", "<|endoftext|>", "longerword"]
+PARTS = [*"aZß.,'1 \n\t\r×é\u00a0\u0085\u0301\u2003İΣя雑\x1c\x00"]
+PARTS += ["'s", "  ", "the", "<|endoftext|>", "longerword"]
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS), max_size=14).map("".join) | st.text(max_size=8), max_size=12)
 
 

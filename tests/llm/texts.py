@@ -22,7 +22,8 @@ ODD_TEXTS = [
     "",
     " \t\r\n\x0b\x0c",
     "one",
-    "  It's 12.50,  e.g.\n\nÉté  naïve ΟΔΟΣ İstanbul é ́x мир.\r\nNext  　雑費 🌳 \x00 \x1c ",
+    "  It's 12.50,  e.g.\n\nÉté\u00a0 naïve ΟΔΟΣ İstanbul e\u0301 \u0301x мир.",
+    "Line.\r\nNext\u2003 \u3000雑費 🌳 \x00 \x1c ",
     "a <|endoftext|> b  <|endoftext|>\n<|startoftext|>c",
 ]
 
