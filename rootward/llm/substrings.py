@@ -5,8 +5,8 @@ that occur twice survive, neighbouring survivors form the candidates of twice th
 candidate survives. A longer window's fingerprint is made from those of its halves, so no level but the first
 reads any text.
 
-A fingerprint is a 64-bit key together with the number of its bucket, taken from a second hash. The buckets
-grow in number with the data, so the chance that a window is taken for another stays below 1e-13 at any size.
+A fingerprint is a key of up to 64 bits together with the number of its bucket, taken from a second hash. The buckets
+grow in number with the data, so the chance that a window is taken for another does not grow with it.
 
 Windows travel in cells: all that one batch has for one bucket, packed into one row. Of equal windows in a
 batch only the first goes to its bucket, so even a passage in every document puts no load on any one task.
@@ -14,9 +14,10 @@ batch only the first goes to its bucket, so even a passage in every document put
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,21 +29,24 @@ from rootward.llm.arrays import binary_runs, from_planes, offsets_of, ranges, ru
 from rootward.llm.corpus import texts_by_id
 from rootward.llm.words import MULTIPLIER, OTHER_MULTIPLIER, Words, window_hashes
 from rootward.llm.workers import Batches, map_batches, map_groups, rebatch
-from rootward.scale.scratch import checkpoint_observing, releasing_shuffles, union_all
-from rootward.scale.sizes import shuffle_partitions
+from rootward.scale.scratch import checkpoint, checkpoint_observing, release, releasing_shuffles
 
 WINDOW = 20
 
 # Most windows that are shorter than this repeat by chance, so counting them would rule out little.
 SHORTEST_WINDOW = 5
 
-BATCH_BYTES = 4 * 1024 * 1024
+# The first level is by far the largest, so its keys are shorter. A chance match there only makes a candidate, which
+# a later level drops unless the words around both windows happen to be the same too.
+FIRST_LEVEL_BITS = 48
+
+BATCH_BYTES = 2 * 1024 * 1024
 WINDOWS_PER_BUCKET = 600_000
 BYTES_PER_WORD = 6
 
 _ONCE, _FIRST, _LATER = range(3)
 _WINDOW = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("start", "<i4"), ("bucket", "<u4"), ("occurrence", "u1")])
-_CELLS = "route long, windows long, cell binary"
+_CELLS = "route int, windows long, cell binary"
 _SPANS = "array<struct<start:long,stop:long>>"
 
 
@@ -60,20 +64,18 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     texts = texts_by_id(docs)
     # Longer repeats cover no further words. If the levels end sooner, their last is empty, as the result must be.
-    for length, survivors in _levels(texts, window):
-        if length == window:
-            break
-    spans = map_groups(survivors, ["route"], partial(_later_spans, length=length), f"doc_id long, removed {_SPANS}")
+    level = next(level for level in _levels(texts, window) if level.length == window or not level.windows)
+    to_spans = partial(_later_spans, length=level.length)
+    with releasing_shuffles(texts.sparkSession):
+        spans = checkpoint(_per_route(level.survivors, level.tasks, to_spans, f"doc_id long, removed {_SPANS}"))
+    release(level.survivors)
     schema = f"doc_id long, text string, n_words long, n_removed long, removed {_SPANS}"
     return map_batches(texts.join(spans, "doc_id", "left"), _cut_spans, schema)
 
 
-def repeats_by_length(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """How long the repeats of a corpus get: ``repeated_windows`` at each ``length``, up to the first with none."""
-    return union_all(
-        survivors.agg(F.lit(length).alias("length"), F.coalesce(F.sum("windows"), F.lit(0)).alias("repeated_windows"))
-        for length, survivors in _levels(texts_by_id(docs), window)
-    )
+def repeats_by_length(docs: DataFrame, window: int = WINDOW) -> dict[int, int]:
+    """How long the repeats of a corpus get: the repeated windows of each length, up to the first with none."""
+    return {level.length: level.windows for level in _levels(texts_by_id(docs), window)}
 
 
 def window_lengths(window: int) -> Iterator[int]:
@@ -87,36 +89,54 @@ def window_lengths(window: int) -> Iterator[int]:
     yield from (window << doublings for doublings in count(1))
 
 
-def _levels(texts: DataFrame, window: int) -> Iterator[tuple[int, DataFrame]]:
-    """Each length with its repeated windows, stored in cells by document, until a level has none."""
-    lengths = window_lengths(window)
+class _Level(NamedTuple):
+    """The repeated windows of one length, stored in cells by document, and enough tasks to work on them."""
+
+    length: int
+    survivors: DataFrame
+    windows: int
+    tasks: int
+
+
+def _levels(texts: DataFrame, window: int) -> Iterator[_Level]:
+    """Level after level, until one has no survivors. Each is removed from storage as soon as the next stands."""
+    lengths, level = window_lengths(window), None
     length = next(lengths)
-    buckets = _buckets(texts, (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_WORD)
-    candidates = map_batches(texts, partial(_all_windows, length=length, buckets=buckets), _CELLS)
+    buckets = _tasks(texts, (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_WORD)
+    key_bits = 64 if length == window else FIRST_LEVEL_BITS
+    candidates = map_batches(texts, partial(_all_windows, length=length, buckets=buckets, key_bits=key_bits), _CELLS)
     for longer in lengths:
-        repeated = map_groups(candidates, ["route"], partial(_keep_repeated, buckets=buckets), _CELLS)
+        repeated = _per_route(candidates, buckets, partial(_keep_repeated, buckets=buckets), _CELLS)
         with releasing_shuffles(texts.sparkSession):
             survivors, seen = checkpoint_observing(repeated, windows=F.sum("windows"))
-        yield length, survivors
-        if not seen.get("windows"):
+        if level:
+            release(level.survivors)
+        windows = seen.get("windows") or 0
+        buckets = _tasks(texts, windows)
+        yield (level := _Level(length, survivors, windows, buckets))
+        if not windows:
             return
-        buckets = _buckets(texts, seen["windows"])
-        candidates = map_groups(survivors, ["route"], partial(_extend, by=longer - length, buckets=buckets), _CELLS)
+        candidates = _per_route(survivors, buckets, partial(_extend, by=longer - length, buckets=buckets), _CELLS)
         length = longer
 
 
-def _buckets(texts: DataFrame, windows: int) -> int:
-    return max(shuffle_partitions(texts), windows // WINDOWS_PER_BUCKET)
+def _tasks(texts: DataFrame, windows: int) -> int:
+    return max(texts.sparkSession.sparkContext.defaultParallelism, windows // WINDOWS_PER_BUCKET)
+
+
+def _per_route(cells: DataFrame, tasks: int, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Routes are numbered without gaps, so dealing them out in turn fills the tasks more evenly than a hash would."""
+    return map_groups(cells.repartitionById(tasks, "route"), ["route"], function, schema)
 
 
-def _all_windows(batches: Batches, length: int, buckets: int) -> Batches:
+def _all_windows(batches: Batches, length: int, buckets: int, key_bits: int) -> Batches:
     for docs in rebatch(batches, "text", BATCH_BYTES):
         words = Words.of(docs["text"])
         hashes, counts = words.hashes(), np.maximum(words.counts - length + 1, 0)
         places = ranges(words.firsts[:-1], counts)
         windows = np.zeros(len(places), _WINDOW)
         windows["doc_id"], windows["start"] = np.repeat(docs["doc_id"].to_numpy(), counts), ranges(0, counts)
-        windows["key"] = window_hashes(hashes, length).take(places)
+        windows["key"] = window_hashes(hashes, length).take(places) >> 64 - key_bits
         windows["bucket"] = window_hashes(hashes, length, OTHER_MULTIPLIER).take(places) % buckets
         yield from _to_buckets(windows, buckets).to_batches()
 
@@ -207,7 +227,7 @@ def _pack(windows: np.ndarray, routes: np.ndarray) -> pa.Table:
     starts = np.flatnonzero(run_starts(routes))
     sizes = np.diff(starts, append=len(routes))
     cells = pa.array((to_planes(windows[start : start + size]) for start, size in zip(starts, sizes)), pa.binary())
-    return pa.table({"route": routes[starts].astype(np.int64), "windows": sizes, "cell": cells})
+    return pa.table({"route": routes[starts].astype(np.int32), "windows": sizes, "cell": cells})
 
 
 def _unpack(cells: pa.Table) -> np.ndarray:

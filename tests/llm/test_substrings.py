@@ -50,5 +50,5 @@ def test_without_survivors_nothing_is_removed(spark, rows):
 def test_doubling_goes_on_until_no_window_survives(spark):
     passage = prose(30, 1)
     levels = repeats_by_length(documents(spark, [(1, passage), (2, f"{prose(9, 2)} {passage}")]))
-    assert dict(levels.collect()) == {5: 52, 10: 42, 20: 22, 40: 0}
+    assert levels == {5: 52, 10: 42, 20: 22, 40: 0}
     assert list(islice(window_lengths(50), 5)) == [7, 13, 25, 50, 100]
