@@ -4,7 +4,7 @@ Candidate pairs never become rows, since a group of near copies has quadraticall
 
 1. Documents with the same words are represented by one of them.
 2. The representatives are shuffled on their band hashes. Those alone in all their buckets are done.
-3. The others gather in blocks of bounded size, each around the smallest id that they share a bucket with.
+3. The others gather in blocks of bounded size, each around the smallest id that is two buckets away or less.
    Two blocks that meet in a bucket form a tile, so every candidate pair lies in exactly one tile.
 4. A task verifies the candidates of a tile on their full n-gram sets. It returns one row per document: its
    number of links, and the smallest document that it is connected with there.
@@ -66,7 +66,8 @@ def similarity_classes(
     blocks = _blocks(members)
     contents = blocks.join(representatives.select("doc_id", "n_copies", "bands"), "doc_id").join(texts, "doc_id")
     verify = partial(_verify_tile, n=n, threshold=threshold)
-    tiles = contents.join(_tiles(members, blocks), "block").drop("block")
+    tiles = contents.join(_tiles(members, blocks), "block")
+    tiles = tiles.where(F.arrays_overlap("bands", "buckets")).drop("block", "buckets")
     links = checkpoint(map_groups(tiles, ["tile"], verify, "node long, root long, links long"))
 
     roots = connected_components(links.where(F.col("root") < F.col("node")))
@@ -110,20 +111,26 @@ def _bucket_members(representatives: DataFrame) -> DataFrame:
 
 
 def _blocks(members: DataFrame) -> DataFrame:
-    """Each document's ``block``: its smallest leader, and one of as many parts as that leader's documents need."""
+    """Each document's ``block``: its home, and one of as many parts as the documents of that home need.
+
+    The home is the smallest leader of the document's smallest leader. A large group of near copies has many leaders,
+    and the second step keeps it from falling into as many blocks, each of which would form a tile with every other.
+    """
     load = F.greatest(F.first("grams") / BLOCK_GRAMS, F.lit(1 / BLOCK_DOCS))
-    homes = checkpoint(members.groupBy("doc_id").agg(F.min("leader").alias("home"), load.alias("load")))
+    led = checkpoint(members.groupBy("doc_id").agg(F.min("leader").alias("leader"), load.alias("load")))
+    homes = checkpoint(skew_join(led, led.select("doc_id", "leader").toDF("leader", "home"), "leader"))
     parts = homes.groupBy("home").agg(F.ceil(F.sum("load")).alias("parts"))
     block = F.array("home", F.pmod(F.xxhash64("doc_id"), "parts"))
     return checkpoint(skew_join(homes, parts, "home").select("doc_id", block.alias("block")))
 
 
 def _tiles(members: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each ``tile`` with its one or two blocks, whose ``side`` is 0 or 1."""
+    """Each ``tile`` with its one or two blocks, whose ``side`` is 0 or 1, and the ``buckets`` they meet in."""
     present = members.join(blocks, "doc_id").select("bucket", "block").distinct()
     meeting = present.join(present.withColumnRenamed("block", "other"), "bucket").where("block <= other")
     sides = F.posexplode(F.array_distinct(F.array("block", "other"))).alias("side", "block")
-    return meeting.select("block", "other").distinct().select(F.concat("block", "other").alias("tile"), sides)
+    tiles = meeting.groupBy("block", "other").agg(F.collect_list("bucket").alias("buckets"))
+    return tiles.select(F.concat("block", "other").alias("tile"), "buckets", sides)
 
 
 def _verify_tile(tile: pa.Table, n: int, threshold: float) -> pa.Table:
