@@ -1,11 +1,15 @@
-"""Corpus reports against the SQL that states their results."""
+"""Corpus reports against the SQL that states their results, or against the tokenizer library."""
 
 from collections import Counter
+from zlib import crc32
 
 import duckdb
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
-from rootward.llm import queries, queries_sql
+from rootward.llm import queries, queries_sql, recipe
+from rootward.llm.corpus import read_corpus
 from tests.comparing import bag
 
 
@@ -18,3 +22,27 @@ def test_matches_sql(spark, medium_tables, name):
         expected = connection.sql(getattr(queries_sql, name.upper()))
         assert result.columns == expected.columns
         assert bag(result) == Counter(expected.fetchall())
+
+
+def library_ids(spark, data_dir, encoder):
+    library = Tokenizer.from_str(encoder.definition)
+    return {
+        doc_id: np.array([*library.encode(text, add_special_tokens=False).ids, encoder.end_id], "<u4")
+        for doc_id, text in sorted(read_corpus(spark, data_dir).select("doc_id", "text").collect())
+    }
+
+
+def test_the_token_store_gives_every_documents_checksum(spark, small_tables):
+    ids = library_ids(spark, small_tables, recipe.archive_encoder())
+    starts = np.cumsum([0, *map(len, ids.values())])
+    expected = [(doc_id, start, len(ids[doc_id]), crc32(ids[doc_id])) for doc_id, start in zip(ids, starts)]
+    assert sorted(queries.token_grammar(spark, small_tables).collect()) == expected
+
+
+def test_packed_pieces_cover_all_ids_without_gaps_and_with_little_padding(spark, small_tables):
+    ids, filled = library_ids(spark, small_tables, recipe.training_encoder()), Counter()
+    for piece in queries.packed_sequences(spark, small_tables).orderBy("offset").collect():
+        assert piece.ids_crc32 == crc32(ids[piece.doc_id][piece.start : piece.start + piece.length])
+        assert piece.offset == filled[piece.sequence_id] <= 1024 - piece.length
+        filled[piece.sequence_id] += piece.length
+    assert sum(map(len, ids.values())) == filled.total() > 0.97 * 1024 * len(filled)
