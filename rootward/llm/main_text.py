@@ -60,7 +60,7 @@ def fit_labeller(
     labelled: DataFrame,
     max_pages: int = MAX_TRAINING_PAGES,
     max_page_bytes: int = MAX_TRAINING_PAGE_BYTES,
-    epochs: int = 3,
+    epochs: int = 5,
 ) -> BlockLabeller:
     """Train on a bounded sample of pages with their ``html`` and true ``text``, whose blocks empty lines part."""
     usable = labelled.select("html", or_empty("text")).where(F.octet_length("html") <= max_page_bytes)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from html import escape
+from itertools import batched
 from random import Random
 
 # Per part of a page: its semantic tags, and class names that are common for it on the web.
@@ -19,7 +20,7 @@ _PARTS = {
     "headline": ("header", "entry-header article-header post-header headline title"),
     "header": ("header", "header site-header masthead banner top topbar branding logo page-head hdr"),
     "menu": ("nav", "nav menu navbar navigation main-menu breadcrumb breadcrumbs pagination pager links topnav toc"),
-    "notice": ("div dialog aside", "cookie cookie-banner cookies consent notice alert gdpr popup modal paywall notify"),
+    "notice": ("div dialog aside", "cookie cookie-banner cookies consent notice alert gdpr popup modal paywall dialog"),
     "advert": ("div aside", "ad ads advert advertisement ad-slot sponsor sponsored promo banner adbox promotion"),
     "sidebar": ("aside", "sidebar side widget rail secondary complementary aside side-column widget-area"),
     "related": ("aside nav", "related related-posts more recommended popular teaser trending read-more see-also"),
@@ -30,6 +31,9 @@ _PARTS = {
     "footer": ("footer", "footer site-footer bottom colophon copyright legal contentinfo foot ftr disclaimer"),
 }
 
+# Further classes that publishing systems put on an article, and that say nothing about its role.
+_TAGGINGS = ("tag-news", "category-social", "type-post", "has-comments", "status-publish", "topic-search")
+
 # Stock phrases of page furniture.
 _PHRASES = {
     "menu": "Home|News|About us|Contact|Sign in|Next page|Skip to content|Privacy policy|Terms of use",
@@ -67,29 +71,34 @@ class _Page:
         column += self._some(0.4, self._comments)
         column = self._maybe_in("main", self._some(0.15, self._sidebar) + self._maybe_in("wrapper", column, 0.2), 0.4)
         middle = self._some(0.2, self._sidebar) + column + self._some(0.35, self._sidebar)
-        if self._chance(0.05):
-            middle = f"<table><tr><td>{self._menu()}<td>{column}<td>{self._some(0.6, self._sidebar)}</table>"
+        middle = self._in_table(column) if self._chance(0.08) else middle
         top = self._some(0.6, self._header, self._menu) + self._some(0.3, self._advert)
         bottom = self._some(0.1, self._comments, self._related, self._form) + self._some(0.85, self._footer)
         body = self._maybe_in("wrapper", top + self._maybe_in("wrapper", middle, 0.35) + bottom, 0.3)
         body = f"<form>{body}</form>" if self._chance(0.02) else body
         return f"<html><body>{self._some(0.2, self._notice)}{body}{self._some(0.2, self._notice)}</body></html>"
 
+    def _in_table(self, column: str) -> str:
+        head, foot = (self._random.choice(["", "<tr><td>{}", "<tr><td>{}", "<tr><td><p>{}"]) for _ in range(2))
+        row = f"<tr><td>{self._links('menu', 2)}<td>{column}<td>{self._some(0.5, self._sidebar)}"
+        return f"<table>{head.format(self._words(1, 8))}{row}{foot.format(self._label('footer', 20))}</table>"
+
     def _article(self, paragraphs: Sequence[str]) -> str:
-        level = self._random.choice(["h1"] * 7 + ["h2"])
+        level = self._random.choice(["h1"] * 9 + ["h2"] * 3 + ["div"])
         headline = f"<{level}>{self._main(self._words(1, 12))}</{level}>" if self._chance(0.9) else ""
-        headline = self._maybe_in("headline", headline, 0.2) + self._some(0.15, self._share)
+        headline = self._maybe_in("headline", headline, 0.3) + self._some(0.15, self._share)
         form = self._random.choice(["<p>{}</p>"] * 8 + ["<p>{}", "<div>{}</div>", "{}<br><br>", "<div><p>{}</p></div>"])
-        variety, clutter = self._random.choice([0, 0.15, 0.4]), self._random.choice([0, 0, 0.06])
-        body, sectioned = "", self._chance(0.15)
-        for paragraph in paragraphs:
-            part = self._insertion() if self._chance(variety) else ""
-            part += form.format(self._main(paragraph))
-            body += f"<section>{part}</section>" if sectioned else part
+        variety, clutter = self._random.choice([0, 0.15, 0.4]), self._random.choice([0, 0, 0.15])
+        group = self._random.choice(["{}"] * 6 + ["<section>{}</section>", "<div>{}</div>"])
+        body = ""
+        for some in batched(paragraphs, self._random.randint(1, 5)):
+            parts = ((self._insertion() if self._chance(variety) else "") + form.format(self._main(p)) for p in some)
+            body += group.format("".join(parts))
             body += self._some(clutter, self._inset_advert, self._inset_advert, self._aside, self._related, self._form)
-        body += self._insertion() if self._chance(variety) else ""
-        ending = self._some(0.12, self._share, self._related) + self._some(0.1, self._comments)
-        return self._part("article", headline + self._maybe_in("body", body, 0.35) + ending)
+        body += self._times(1, 4, self._insertion) if self._chance(variety) else ""
+        content = headline + self._maybe_in("body", body, 0.35)
+        content += self._some(0.12, self._share, self._related) + self._some(0.2, self._comments)
+        return self._maybe_in(self._random.choice(["article"] * 4 + ["main"]), content, 0.95)
 
     def _insertion(self) -> str:
         """A heading, list, quotation, listing, figure or table that belongs to the article."""
@@ -109,6 +118,7 @@ class _Page:
                 ("<table><tbody><tr>{}</table>", "<td>{}</td>", 6, 4),
             ]
         )
+        words = 120 if "<h" not in inner and self._chance(0.3) else words
         return outer.format(self._times(1, count, lambda: inner.format(self._main(self._words(1, words)))))
 
     def _main(self, text: str) -> str:
@@ -166,6 +176,8 @@ class _Page:
 
     def _form(self) -> str:
         fields = f"<label>{self._label('form', 4)}</label><input><button>{self._label('form', 2)}</button>"
+        options = self._times(0, 3, lambda: f"<option>{self._words(1, 3)}")
+        fields = self._random.choice([fields, f"<label>{self._label('form', 6)}</label><select>{options}</select>"])
         pitch = self._heading("form") + (self._prose("form", 30) if self._chance(0.5) else "")
         if self._chance(0.4):
             return f"<form>{pitch}{fields}</form>"
@@ -179,7 +191,7 @@ class _Page:
             said = author.format(self._label("comment", 4)) + self._times(1, most, self._paragraph)
             return self._part("comment", said + reply.format(self._label("comment", 1)))
 
-        thread = self._times(1, 7, self._paragraph if self._named == 1 and self._chance(0.2) else comment)
+        thread = self._times(1, 7, self._paragraph if self._named == 1 and self._chance(0.4) else comment)
         return self._part("comments", self._heading("comments") + thread + self._some(0.3, self._form))
 
     def _footer(self) -> str:
@@ -213,7 +225,8 @@ class _Page:
         return f'<{tag} class="{self._name(part) if self._chance(self._named) else ""}">{content}</{tag}>'
 
     def _name(self, part: str) -> str:
-        return self._random.choice(_PARTS[part][1].split())
+        taggings = self._random.sample(_TAGGINGS, 2) if part == "article" and self._chance(0.3) else []
+        return " ".join([self._random.choice(_PARTS[part][1].split()), *taggings])
 
     def _maybe_in(self, part: str, content: str, chance: float) -> str:
         return self._part(part, content) if self._chance(chance) else content
