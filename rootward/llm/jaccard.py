@@ -9,10 +9,14 @@ Candidate pairs never become rows, since a group of near copies has quadraticall
 4. A task verifies the candidates of a tile on their full n-gram sets. It returns one row per document: its
    number of links, and the smallest document that it is connected with there.
 5. Connected components of those rows are the classes.
+
+Counting links takes every tile. Dropping near duplicates needs only the classes, and so only linearly many of the
+tiles within a large group.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -53,24 +57,14 @@ def similarity_classes(
     share one count once, with their smallest text, and other columns are ignored. No rows give no rows.
     """
     texts = texts_by_id(docs)
-    sign = partial(_sign, n=n, banding=Banding.for_recall(threshold, recall))
-    signed = checkpoint(map_batches(texts, sign, "doc_id long, digest binary, grams long, bands array<long>"))
-    representatives = checkpoint(
-        signed.groupBy("digest").agg(
-            F.min("doc_id").alias("doc_id"),
-            F.count("*").alias("n_copies"),
-            *(F.first(column).alias(column) for column in ("grams", "bands")),
-        )
-    )
+    signed = _signatures(texts, n, Banding.for_recall(threshold, recall))
+    representatives = _representatives(signed)
     members = _bucket_members(representatives)
-    blocks = _blocks(members)
-    contents = blocks.join(representatives.select("doc_id", "n_copies", "bands"), "doc_id").join(texts, "doc_id")
-    verify = partial(_verify_tile, n=n, threshold=threshold)
-    tiles = contents.join(_tiles(members, blocks), "block")
-    tiles = tiles.where(F.arrays_overlap("bands", "buckets")).drop("block", "buckets")
-    links = checkpoint(map_groups(tiles, ["tile"], verify, "node long, root long, links long"))
+    blocks = _blocks(_homes(members))
+    meetings = _all_meetings(_presence(members, blocks))
+    links = _verify(_with_contents(blocks, representatives, texts), meetings, n, threshold)
 
-    roots = connected_components(links.where(F.col("root") < F.col("node")))
+    roots = connected_components(_edges(links))
     linked = links.groupBy("node").agg(F.sum("links").alias("links")).join(roots, "node", "left")
     classes = representatives.join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "digest",
@@ -81,13 +75,36 @@ def similarity_classes(
     return skew_join(signed.select("doc_id", "digest"), classes, "digest").drop("digest")
 
 
-def drop_near_duplicates(docs: DataFrame, n: int = N_GRAM, threshold: float = THRESHOLD) -> DataFrame:
-    """Of each of the :func:`similarity_classes`, the one row with the smallest id, with all its columns."""
-    firsts = similarity_classes(docs, n, threshold).where(F.col("doc_id") == F.col("class_id")).select("doc_id")
+def drop_near_duplicates(
+    docs: DataFrame, n: int = N_GRAM, threshold: float = THRESHOLD, recall: float = RECALL
+) -> DataFrame:
+    """Of each of the :func:`similarity_classes`, the one row with the smallest id, with all its columns.
+
+    A first pass verifies the blocks of each large group along a tree, which connects nearly all of it. A second
+    verifies all candidates but those within such a connected part, where a further link would change no class.
+    """
+    texts = texts_by_id(docs)
+    representatives = _representatives(_signatures(texts, n, Banding.for_recall(threshold, recall)))
+    members = _bucket_members(representatives)
+    homes = _homes(members)
+    contents = checkpoint(_with_contents(homes.select("doc_id"), representatives, texts))
+
+    def edges(blocks: DataFrame, meetings: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return _edges(_verify(contents.join(blocks, "doc_id"), meetings(_presence(members, blocks)), n, threshold))
+
+    connected = connected_components(edges(_blocks(homes).where(F.col("parts") > 1), _spanning_meetings))
+    remaining = edges(_blocks(_settle(homes, connected)), _open_meetings)
+    later = connected_components(connected.unionByName(remaining)).select(F.col("node").alias("doc_id"))
+    firsts = representatives.select("doc_id").join(later, "doc_id", "left_anti")
     rows = one_per_id(docs, "doc_id", "text").select("doc_id", F.struct("*").alias("row"))
     return rows.join(firsts, "doc_id", "left_semi").select("row.*")
 
 
+def _signatures(texts: DataFrame, n: int, banding: Banding) -> DataFrame:
+    sign = partial(_sign, n=n, banding=banding)
+    return checkpoint(map_batches(texts, sign, "doc_id long, digest binary, grams long, bands array<long>"))
+
+
 def _sign(batches: Batches, n: int, banding: Banding) -> Batches:
     for docs in rebatch(batches, "text", BATCH_BYTES):
         shingles = Shingles.of(docs["text"], n)
@@ -102,6 +119,13 @@ def _sign(batches: Batches, n: int, banding: Banding) -> Batches:
         )
 
 
+def _representatives(signed: DataFrame) -> DataFrame:
+    """The smallest id of the documents that have the same words, with their number."""
+    shared = (F.first(column).alias(column) for column in ("grams", "bands"))
+    groups = signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies"), *shared)
+    return checkpoint(groups)
+
+
 def _bucket_members(representatives: DataFrame) -> DataFrame:
     """The documents in each bucket that holds several, with the smallest of them as its ``leader``."""
     hashed = representatives.select("doc_id", "grams", F.explode("bands").alias("bucket"))
@@ -110,27 +134,83 @@ def _bucket_members(representatives: DataFrame) -> DataFrame:
     return checkpoint(skew_join(hashed, shared, "bucket"))
 
 
-def _blocks(members: DataFrame) -> DataFrame:
-    """Each document's ``block``: its home, and one of as many parts as the documents of that home need.
+def _homes(members: DataFrame) -> DataFrame:
+    """Each document's ``home``, and its ``load``: the share of a block that it fills.
 
     The home is the smallest leader of the document's smallest leader. A large group of near copies has many leaders,
     and the second step keeps it from falling into as many blocks, each of which would form a tile with every other.
     """
     load = F.greatest(F.first("grams") / BLOCK_GRAMS, F.lit(1 / BLOCK_DOCS))
     led = checkpoint(members.groupBy("doc_id").agg(F.min("leader").alias("leader"), load.alias("load")))
-    homes = checkpoint(skew_join(led, led.select("doc_id", "leader").toDF("leader", "home"), "leader"))
+    leaders = led.select("doc_id", _home("leader", connected=False)).toDF("leader", "home")
+    return checkpoint(skew_join(led, leaders, "leader").drop("leader"))
+
+
+def _home(document: str, connected: bool) -> Column:
+    return F.struct(F.col(document).alias("id"), F.lit(connected).alias("connected"))
+
+
+def _settle(homes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Give each component that fills more than a block a home of its own, which is marked as ``connected``."""
+    rooted = homes.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    rooted = checkpoint(rooted.withColumn("root", F.coalesce("root", "doc_id")))
+    large = rooted.groupBy("root").agg(F.sum("load").alias("total")).where(F.col("total") > 1)
+    home = F.when(F.col("total").isNull(), F.col("home")).otherwise(_home("root", connected=True))
+    return checkpoint(skew_join(rooted, large, "root", "left").select("doc_id", "load", home.alias("home")))
+
+
+def _blocks(homes: DataFrame) -> DataFrame:
+    """Each document's ``block``: its home, and one of as many ``parts`` as the documents of that home need."""
     parts = homes.groupBy("home").agg(F.ceil(F.sum("load")).alias("parts"))
-    block = F.array("home", F.pmod(F.xxhash64("doc_id"), "parts"))
-    return checkpoint(skew_join(homes, parts, "home").select("doc_id", block.alias("block")))
+    block = F.struct("home", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"))
+    return checkpoint(skew_join(homes, parts, "home").select("doc_id", block.alias("block"), "parts"))
+
+
+def _presence(members: DataFrame, blocks: DataFrame) -> DataFrame:
+    return members.join(blocks, "doc_id").select("bucket", "block").distinct()
+
+
+def _all_meetings(present: DataFrame) -> DataFrame:
+    """In each ``bucket``, every ``block`` with itself and with each later, ``other`` one."""
+    return present.join(present.withColumnRenamed("block", "other"), "bucket").where("block <= other")
+
+
+def _spanning_meetings(present: DataFrame) -> DataFrame:
+    """The parts of a home meet as a binary tree, and different homes only in their first parts."""
+    part = F.col("block.part")
+    parent = F.col("block").withField("part", F.shiftright(part, 1))
+    branches = present.where(part > 0).select("bucket", parent, "block")
+    return _all_meetings(present.where(part == 0)).union(branches)
 
 
-def _tiles(members: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each ``tile`` with its one or two blocks, whose ``side`` is 0 or 1, and the ``buckets`` they meet in."""
-    present = members.join(blocks, "doc_id").select("bucket", "block").distinct()
-    meeting = present.join(present.withColumnRenamed("block", "other"), "bucket").where("block <= other")
+def _open_meetings(present: DataFrame) -> DataFrame:
+    """All meetings but those within a connected home. Blocks are paired with homes first, so those never arise."""
+    others = present.select("bucket", "block.home", "block").toDF("bucket", "home", "other")
+    facing = present.join(others.drop("other").distinct(), "bucket")
+    facing = facing.where("block.home < home OR (block.home = home AND NOT home.connected)")
+    return facing.join(others, ["bucket", "home"]).where("block <= other").drop("home")
+
+
+def _with_contents(docs: DataFrame, representatives: DataFrame, texts: DataFrame) -> DataFrame:
+    return docs.join(representatives.select("doc_id", "n_copies", "bands"), "doc_id").join(texts, "doc_id")
+
+
+def _verify(contents: DataFrame, meetings: DataFrame, n: int, threshold: float) -> DataFrame:
+    """Per tile and linked document, the ``node``: the smallest ``root`` it is connected with there, and its ``links``.
+
+    A tile gets those documents of its one or two blocks, whose ``side`` is 0 or 1, that lie in a bucket they meet in.
+    """
     sides = F.posexplode(F.array_distinct(F.array("block", "other"))).alias("side", "block")
-    tiles = meeting.groupBy("block", "other").agg(F.collect_list("bucket").alias("buckets"))
-    return tiles.select(F.concat("block", "other").alias("tile"), "buckets", sides)
+    tiles = meetings.groupBy("block", "other").agg(F.collect_list("bucket").alias("buckets"))
+    tiles = tiles.select(F.struct("block", "other").cast("string").alias("tile"), "buckets", sides)
+    candidates = contents.join(tiles, "block").where(F.arrays_overlap("bands", "buckets"))
+    candidates = candidates.select("tile", "side", "doc_id", "n_copies", "bands", "text")
+    verify = partial(_verify_tile, n=n, threshold=threshold)
+    return checkpoint(map_groups(candidates, ["tile"], verify, "node long, root long, links long"))
+
+
+def _edges(links: DataFrame) -> DataFrame:
+    return links.where(F.col("root") < F.col("node")).select("node", "root")
 
 
 def _verify_tile(tile: pa.Table, n: int, threshold: float) -> pa.Table:

@@ -29,20 +29,50 @@ def edited(text, changes, random):
     return " ".join(changed)
 
 
-def test_equals_brute_force(spark, monkeypatch, either_strategy):
-    monkeypatch.setattr(jaccard, "BLOCK_DOCS", 12)
+def mixed_texts():
+    """Odd texts, exact copies, a group of near copies with outliers, a chain, and pairs around the threshold."""
     random, base, road, long = Random(1), prose(150, "base"), words(prose(400, "road")), prose(6000, "long")
     texts = [*ODD_TEXTS, "one", "one two", "two one", long, edited(long, 50, random), base.upper(), *[base] * 25]
     texts += [edited(base, random.randint(0, 5), random) for _ in range(45)]
     texts += [" ".join(road[start : start + 100]) for start in range(0, 200, 9)]
     texts += [" ".join(road[330:stop]) for stop in (373, 374, 384)] + [prose(60, n) for n in range(9)]
     random.shuffle(texts)
-    texts = dict(enumerate(texts, -5))
+    return dict(enumerate(texts, -5))
+
+
+def test_equals_brute_force(spark, monkeypatch, either_strategy):
+    monkeypatch.setattr(jaccard, "BLOCK_DOCS", 12)
+    texts = mixed_texts()
     found = jaccard.similarity_classes(documents(spark, with_odd_rows(texts)))
     assert found.columns == ["doc_id", "class_id", "n_links", "n_copies"]
     assert sorted(found.collect()) == list(brute_force(texts))
 
 
+def test_the_first_of_each_class_stays(spark, monkeypatch, either_strategy):
+    monkeypatch.setattr(jaccard, "BLOCK_DOCS", 3)
+    texts = mixed_texts()
+    docs = documents(spark, with_odd_rows(texts))
+    kept = jaccard.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    firsts = [(key, texts[key]) for key, first, *_ in brute_force(texts) if key == first]
+    assert sorted(kept.select("doc_id", "text").collect()) == firsts
+
+
+def test_dropping_a_large_group_takes_linear_work(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_DOCS", 20)
+    verified, verify_tile = spark.sparkContext.accumulator(0), jaccard._verify_tile
+
+    def counting(tile, **parameters):
+        verified.add(len(tile))
+        return verify_tile(tile, **parameters)
+
+    monkeypatch.setattr(jaccard, "_verify_tile", counting)
+    random, base = Random(2), prose(200, "base")
+    rows = [(key, edited(base, 1, random)) for key in range(1000)] + [(1000, edited(base, 7, random))]
+    assert sorted(row.doc_id for row in jaccard.drop_near_duplicates(documents(spark, rows)).collect()) == [0, 1000]
+    assert len(rows) <= verified.value < 5 * len(rows)
+
+
 def test_no_documents(spark):
     assert jaccard.similarity_classes(documents(spark, [])).collect() == []
 
