@@ -90,16 +90,23 @@ class _Page:
         form = self._random.choice(["<p>{}</p>"] * 8 + ["<p>{}", "<div>{}</div>", "{}<br><br>", "<div><p>{}</p></div>"])
         variety, clutter = self._random.choice([0, 0.15, 0.4]), self._random.choice([0, 0, 0.15])
         group = self._random.choice(["{}"] * 6 + ["<section>{}</section>", "<div>{}</div>"])
-        body = ""
+        insets, runs = (self._inset_advert, self._inset_advert, self._aside, self._related, self._form), []
         for some in batched(paragraphs, self._random.randint(1, 5)):
             parts = ((self._insertion() if self._chance(variety) else "") + form.format(self._main(p)) for p in some)
-            body += group.format("".join(parts))
-            body += self._some(clutter, self._inset_advert, self._inset_advert, self._aside, self._related, self._form)
-        body += self._times(1, 4, self._insertion) if self._chance(variety) else ""
-        content = headline + self._maybe_in("body", body, 0.35)
+            runs.append(group.format("".join(parts)) + self._some(clutter, *insets))
+        runs[-1] += self._times(1, 4, self._insertion) if self._chance(variety) else ""
+        is_split = self._named and len(runs) > 1 and self._chance(0.15)
+        content = headline + (self._split_body(runs) if is_split else self._maybe_in("body", "".join(runs), 0.35))
         content += self._some(0.12, self._share, self._related) + self._some(0.2, self._comments)
+        content += self._some(0.15 * self._named, self._bare_comments)
         return self._maybe_in(self._random.choice(["article"] * 4 + ["main"]), content, 0.95)
 
+    def _split_body(self, runs: Sequence[str]) -> str:
+        """Two like containers that share the article, with furniture between them."""
+        cut, name = self._random.randrange(1, len(runs)), self._name("body")
+        between = self._random.choice([self._inset_advert, self._inset_advert, self._aside, self._form])()
+        return between.join(f'<div class="{name}">{"".join(half)}</div>' for half in (runs[:cut], runs[cut:]))
+
     def _insertion(self) -> str:
         """A heading, list, quotation, listing, figure or table that belongs to the article."""
         outer, inner, count, words = self._random.choice(
@@ -116,6 +123,8 @@ class _Page:
                 ("<figure><img src=x>{}</figure>", "<figcaption>{}</figcaption>", 1, 12),
                 ("<table>{}</table>", "<tr><th>{}", 3, 4),
                 ("<table><tbody><tr>{}</table>", "<td>{}</td>", 6, 4),
+                ("<table><tr>{}</tr></table>", "<td>{}</td>", 4, 40),
+                ("<table>{}</table>", "<tr><td>{}</td></tr>", 5, 40),
             ]
         )
         words = 120 if "<h" not in inner and self._chance(0.3) else words
@@ -194,6 +203,15 @@ class _Page:
         thread = self._times(1, 7, self._paragraph if self._named == 1 and self._chance(0.4) else comment)
         return self._part("comments", self._heading("comments") + thread + self._some(0.3, self._form))
 
+    def _bare_comments(self) -> str:
+        """Comments that look like the article's paragraphs. Only a name, on each or around all, gives them away."""
+        if self._chance(0.5):
+            tag, name = self._random.choice(["p", "div"]), self._name("comment")
+            inner = "{}" if tag == "p" else self._random.choice(["{}", "<p>{}</p>"])
+            return self._times(1, 7, lambda: f'<{tag} class="{name}">{inner.format(self._words(5, 110))}</{tag}>')
+        tag = self._random.choice(["div", "section"])
+        return f'<{tag} class="{self._name("comments")}">{self._times(1, 7, self._paragraph)}</{tag}>'
+
     def _footer(self) -> str:
         return self._part("footer", self._some(0.4, self._menu) + self._times(1, 2, lambda: self._prose("footer", 40)))
 

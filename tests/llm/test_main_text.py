@@ -40,6 +40,11 @@ LAYOUTS = {
     "nameless": f"""<div class=x1>{LINKS}</div><div class=x2><div class=x3>{BODY.format("")}</div>
         <div class=x4><h3>More</h3>{LINKS}</div></div><div class=x5>Printed on recycled electrons</div>""",
     "bare": BODY.format(""),
+    "inner comments": f"<nav>{LINKS}</nav><article>{BODY.format('')}<div id=comments>{OPINION * 4}</div></article>",
+    "split": f"""<nav>{LINKS}</nav><div class=story><div class=text>
+        {BODY.format("</div><div class=advert>Boats for sale.</div><div class=text>")}</div></div>""",
+    "table": f"""<nav>{LINKS}</nav><article><h1>{ARTICLE[0]}</h1><p>{ARTICLE[1]}</p>
+        <table><tr><td>{ARTICLE[2]}<td>{ARTICLE[3]}</table><p>{ARTICLE[4]}</p></article><footer>The end</footer>""",
 }
 
 
