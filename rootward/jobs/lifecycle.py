@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rootward.errors import WarehouseError
 from rootward.jobs.hierarchy import rebuild
 from rootward.jobs.loading import load_costcenters, load_costs
+from rootward.scale.parallel import side_by_side
 from rootward.scale.scratch import checkpoint, union_all
 from rootward.sources.csv_files import COMMAS, CsvFormat
 from rootward.sources.tables import COSTS
@@ -29,11 +30,15 @@ def bootstrap(
 ) -> Warehouse:
     """Create the layers, load both folders, and store the path table and the level table.
 
-    Paths start at ``root``, or with None at every cost center that has no parent.
+    Paths start at ``root``, or with None at every cost center that has no parent. The costs load while the
+    hierarchy is built. If one of the two fails, the other still completes, and a second run makes up the rest.
     """
     warehouse = Warehouse(spark, namespace, location).create()
-    reload_hierarchy(warehouse, costcenter_folder, None if root is None else [root], csv)
-    load_costs(warehouse, cost_folder, cost_schema, csv)
+    side_by_side(
+        spark,
+        lambda: reload_hierarchy(warehouse, costcenter_folder, None if root is None else [root], csv),
+        lambda: load_costs(warehouse, cost_folder, cost_schema, csv),
+    )
     return warehouse
 
 
