@@ -1,20 +1,22 @@
 """Exact top-k search by inner product, with the three-phase uniform threshold algorithm (Cao and Wang, 2004).
 
-The components of the vectors are dealt out to several lists, so that a score is the sum of one partial score per
-list. A task holds one tile: a block of queries against a block of candidates, for one list.
-
-1. Every tile reports its best partial scores. Those candidates are scored in full, and the k-th best is a cutoff
-   that the true k-th best cannot fall below. The original takes unseen partial scores as 0 instead, which is not
-   safe where they can be negative.
-2. The cutoffs go to all tiles. A candidate can only reach its cutoff with an equal share of it in some list, so
-   the tiles report just the entries that do.
-3. The cutoffs are raised by what is known by then, candidates whose upper bound misses them are dropped, and the
-   missing partial scores of the rest are looked up.
+The components of the vectors are dealt out to several lists, so that a score is the sum of one partial score per list.
+
+1. The heads of all local lists are gathered with their full scores. The k-th best is a cutoff that the true k-th
+   best cannot fall below. The original takes unseen partial scores as 0 instead, which is not safe where they can
+   be negative.
+2. The cutoffs go to all tasks. A candidate can only reach its cutoff with an equal share of it in some list, so
+   just the entries that have that share are collected.
+3. The scores of those entries are resolved exactly, in integers, and ranked.
+
+Phase 2 collects a share of all pairs, far too many to shuffle. So all lists of a candidate lie in one task, which
+resolves its own entries and reports at most k for each query. Queries that fit one block are broadcast, and the
+candidates stay where they are. More queries meet the candidates block by block, in a grid of tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,15 +25,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rootward.llm.arrays import run_starts
 from rootward.llm.corpus import one_per_id
-from rootward.llm.workers import Batches, map_batches
-from rootward.scale.scratch import checkpoint, checkpoint_observing
-from rootward.scale.skew import skew_join
+from rootward.llm.workers import Batches, map_batches, map_groups
+from rootward.scale.scratch import checkpoint_observing
 
-QUERIES_PER_BLOCK, CANDIDATES_PER_BLOCK = 512, 4096
+# A block has about this many 64-bit numbers. That bounds the broadcast, and each side of a task in the grid.
+BLOCK_NUMBERS = 4_000_000
 
-_PAIR = ["query_id", "vec_id"]
-_ENTRIES = "query_id long, vec_id long, list int, score long"
+# A task scores this many queries against this many candidates at a time.
+QUERIES_PER_STEP, CANDIDATES_PER_STEP = 256, 4096
+
+_ENTRIES = "query_id long, vec_id long, score long"
+_NO_SCORE = np.iinfo(np.int64).min
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
@@ -45,164 +51,164 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, lists: int = 2
 
     Both inputs have a ``vec_id`` and a ``vector`` of integers. The result has ``query_id``, ``rank`` from 1,
     ``vec_id`` and ``score``. Ties go to the smaller ``vec_id``, and a query never finds its own id. More ``lists``
-    make tiles lighter but the threshold weaker.
+    make the threshold weaker, and give the same result.
 
     Rows with a null id, vector or component take no part. Rows that share an id count once, with their smallest
     vector, and other columns are ignored. A shorter vector is filled up with zeros. If either input is empty, so
     is the result. Scores that might not fit 64 bits fail the job.
     """
-    if k < 1 or not 1 <= lists <= 32:
-        raise ValueError("k must be positive, and there must be 1 to 32 lists.")
-    # Of equal vectors only the smallest ids can ever be found: k of them, and one more in place of a query's own.
-    copy_number = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    useful = _usable(candidates).withColumn("copy", copy_number).where(F.col("copy") <= k + 1).drop("copy")
-    asked, offered = _Side.of(_usable(queries), QUERIES_PER_BLOCK, lists), _Side.of(useful, CANDIDATES_PER_BLOCK, lists)
-
-    local_best = map_batches(_tiles(asked, offered), partial(_best_entries, k=k, lists=lists), _ENTRIES)
-    # Scoring more of each list's head than k tightens the cutoff. Any number gives the same result.
-    heads = _ranked(local_best, 16 * k, "list").drop("rank")
-    first_best = checkpoint(_ranked(_resolved(checkpoint(_summed(heads)), asked, offered, lists), k).drop("rank"))
-
-    cutoffs = _cutoffs(first_best)
-    informed = _Side.of(asked.rows.join(cutoffs.withColumnRenamed("query_id", "id"), "id"), QUERIES_PER_BLOCK, lists)
-    sufficient = map_batches(_tiles(informed, offered), partial(_entries_above_threshold, lists=lists), _ENTRIES)
-    seen = checkpoint(_summed(sufficient))
-
-    complete = seen.where(F.bit_count("lists") == lists).select(*first_best.columns).union(first_best).distinct()
-    raised = _cutoffs(_ranked(complete, k)).select("query_id", F.col("cutoff").alias("raised"))
-    unseen_at_most = F.expr(f"(cutoff - pmod(cutoff, {lists})) div {lists}")
-    bounded = skew_join(seen, checkpoint(cutoffs.join(raised, "query_id")), "query_id")
-    remaining = bounded.where(F.col("score") + (lists - F.bit_count("lists")) * unseen_at_most >= F.col("raised"))
-    return _ranked(_resolved(remaining, asked, offered, lists), k).select("query_id", "rank", "vec_id", "score")
+    if k < 1 or lists < 1:
+        raise ValueError("k and the number of lists must be positive.")
+    asked, offered = _Side.of(_usable(queries)), _Side.of(_usable(candidates))
+    heads = _in_blocks(asked, offered, partial(_search, collect=partial(_heads, k=k), k=k, lists=lists))
+    cutoffs = _ranked(heads, k).groupBy(F.col("query_id").alias("id")).agg(F.min("score").alias("cutoff"))
+    informed = _Side.of(asked.rows.join(cutoffs, "id"))
+    resolved = _in_blocks(informed, offered, partial(_search, collect=_above_threshold, k=k, lists=lists))
+    return _ranked(resolved, k).select("query_id", "rank", "vec_id", "score")
+
+
+def _usable(vectors: DataFrame) -> DataFrame:
+    # Filters cannot be pushed below a generator, so a vector that is an expression is computed once.
+    vector = F.explode(F.array(F.col("vector").cast("array<long>")))
+    rows = vectors.select(F.col("vec_id").cast("long").alias("id"), vector.alias("vector"))
+    return one_per_id(rows.where(F.forall("vector", F.isnotnull)), "id", "vector")
 
 
 @dataclass(frozen=True)
 class _Side:
-    """Vectors as ``rows``, and ``packed`` into one row per block and list, in the order of their ids."""
+    """Stored vectors, and the number of blocks that they fill."""
 
     rows: DataFrame
-    packed: DataFrame
     blocks: int
 
     @classmethod
-    def of(cls, rows: DataFrame, per_block: int, lists: int) -> _Side:
-        rows, seen = checkpoint_observing(rows, count=F.count("*"))
-        blocks = seen.get("count", 0) // per_block + 1
-        share = F.filter("vector", lambda _, index: index % lists == F.col("list"))
-        dealt = rows.withColumn("list", _each_below(lists)).withColumn("vector", share)
-        members = F.sort_array(F.collect_list(F.struct(*rows.columns))).alias("members")
-        return cls(rows, dealt.groupBy(_block_of("id", blocks).alias("block"), "list").agg(members), blocks)
+    def of(cls, rows: DataFrame) -> _Side:
+        rows, seen = checkpoint_observing(rows, numbers=F.count("*") * (F.max(F.size("vector")) + len(rows.columns)))
+        return cls(rows, (seen.get("numbers") or 0) // BLOCK_NUMBERS + 1)
 
+    def facing(self, other: _Side, own_block: str, other_block: str) -> DataFrame:
+        """Each row with the number of its block, once for every block of the other side."""
+        own = F.pmod(F.xxhash64("id"), F.lit(self.blocks)).cast("int")
+        every_other = F.explode(F.sequence(F.lit(0), F.lit(other.blocks - 1)))
+        return self.rows.select("*", own.alias(own_block), every_other.alias(other_block))
 
-def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.select(F.col("vec_id").cast("long").alias("id"), F.col("vector").cast("array<long>"))
-    return one_per_id(rows.where(F.forall("vector", F.isnotnull)), "id", "vector")
 
+def _in_blocks(asked: _Side, offered: _Side, search: Callable[..., pa.Table]) -> DataFrame:
+    """``search(queries, candidates)`` in tasks such that each query meets each candidate once."""
+    if asked.blocks == 1:
+        block = asked.rows.sparkSession.sparkContext.broadcast(asked.rows.toArrow())
 
-def _each_below(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+        def search_in_place(candidates: Batches) -> Batches:
+            yield from search(block.value, candidates).to_batches()
 
+        return map_batches(offered.rows, search_in_place, _ENTRIES)
 
-def _block_of(id_column: str, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(id_column), F.lit(blocks)).cast("int")
+    def search_cell(cell: pa.Table) -> pa.Table:
+        is_query = cell["is_query"].to_numpy()
+        return search(cell.filter(is_query), cell.filter(~is_query).to_batches())
 
+    grid = ["query_block", "candidate_block"]
+    queries = asked.facing(offered, *grid).withColumn("is_query", F.lit(True))
+    candidates = offered.facing(asked, *reversed(grid)).withColumn("is_query", F.lit(False))
+    cells = queries.unionByName(candidates, allowMissingColumns=True)
+    return map_groups(cells.repartition(asked.blocks * offered.blocks, *grid), grid, search_cell, _ENTRIES)
 
-def _tiles(asked: _Side, offered: _Side) -> DataFrame:
-    """Both sides are repeated once per block of the other, so the tiles spread evenly and nothing is broadcast."""
-    queries = asked.packed.toDF("query_block", "list", "queries").withColumn("block", _each_below(offered.blocks))
-    candidates = offered.packed.toDF("block", "list", "candidates").withColumn("query_block", _each_below(asked.blocks))
-    return queries.hint("merge").join(candidates, ["query_block", "block", "list"])
 
-
-def _summed(entries: DataFrame) -> DataFrame:
-    """Per pair: the sum of its known partial scores, and one bit for each list that they come from."""
-    return entries.groupBy(*_PAIR).agg(F.sum("score").alias("score"), F.expr("bit_or(shiftleft(1L, list)) AS lists"))
-
-
-def _resolved(pairs: DataFrame, asked: _Side, offered: _Side, lists: int) -> DataFrame:
-    """The full scores of these pairs. Each tile is asked for the partial scores that are missing from its list."""
-    missing = pairs.withColumn("list", _each_below(lists)).where(F.bit_get("lists", "list") == 0)
-    query_block = _block_of("query_id", asked.blocks).alias("query_block")
-    tile = [query_block, _block_of("vec_id", offered.blocks).alias("block")]
-    requests = missing.groupBy(*tile, "list").agg(F.collect_list(F.struct(*_PAIR)).alias("wanted"))
-    answers = map_batches(_tiles(asked, offered).join(requests, ["query_block", "block", "list"]), _look_up, _ENTRIES)
-    parts = pairs.select(*_PAIR, "score").union(answers.drop("list"))
-    return parts.groupBy(*_PAIR).agg(F.sum("score").alias("score"))
-
-
-def _ranked(scores: DataFrame, k: int, *within: str) -> DataFrame:
-    """Spark applies the limit in each task before the shuffle, so no query gathers all its scores in one place."""
-    best_first = Window.partitionBy("query_id", *within).orderBy(F.desc("score"), "vec_id")
+def _ranked(scores: DataFrame, k: int) -> DataFrame:
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return scores.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
 
 
-def _cutoffs(best: DataFrame) -> DataFrame:
-    """Each query's lowest score, and the ``last_id`` with which that score would still do."""
-    last = F.max(F.struct(-F.col("score"), "vec_id"))["vec_id"]
-    return best.groupBy("query_id").agg(F.min("score").alias("cutoff"), last.alias("last_id"))
-
+class _Vectors:
+    """A batch of rows, with the vectors as an ``exact`` and as a ``rounded`` matrix."""
 
-class _Tile:
-    """One row of :func:`_tiles` as matrices."""
-
-    def __init__(self, batch: pa.RecordBatch, row: int):
-        self.list = batch["list"][row].as_py()
-        self.queries, candidates = batch["queries"][row].values, batch["candidates"][row].values
-        self.query_ids, self.vec_ids = self.queries.field("id").to_numpy(), candidates.field("id").to_numpy()
-        left, right = _matrix(self.queries.field("vector")), _matrix(candidates.field("vector"))
-        self.left, self.right = left[:, : right.shape[1]], right[:, : left.shape[1]]
-
-    def scores(self, lists: int) -> np.ndarray:
-        """All partial scores. Floating point is far faster, and exact while every sum stays below 2**53."""
-        left, right = self.left.astype(float), self.right.astype(float)
-        bound = np.abs(left).sum(axis=1).max() * np.abs(right).max(initial=0)
-        if bound * lists >= 2.0**62:
-            raise OverflowError("These vectors' inner products may not fit 64 bits.")
-        return (left @ right.T).astype(np.int64) if bound < 2.0**52 else self.left @ self.right.T
-
-    def others(self) -> np.ndarray:
-        """Which pairs are not a query and itself."""
-        return self.query_ids[:, None] != self.vec_ids
-
-    def entries(self, queries: np.ndarray, candidates: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
-        columns = [self.query_ids[queries], self.vec_ids[candidates], np.full(len(scores), self.list, np.int32), scores]
-        return pa.record_batch(columns, [*_PAIR, "list", "score"])
-
-
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max()), np.int64)
-    matrix[np.arange(lengths.max()) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix
-
-
-def _each_tile(batches: Batches) -> Iterator[_Tile]:
-    return (_Tile(batch, row) for batch in batches for row in range(len(batch)))
-
-
-def _best_entries(batches: Batches, k: int, lists: int) -> Batches:
-    for tile in _each_tile(batches):
-        scores = np.where(tile.others(), tile.scores(lists), np.iinfo(np.int64).min)
-        depth = min(k, scores.shape[1])
-        last = np.partition(scores, -depth, axis=1)[:, [-depth]]
-        better, tied = scores > last, scores == last
-        first_ties = tied & (np.cumsum(tied, axis=1) <= depth - better.sum(axis=1, keepdims=True))
-        chosen = np.nonzero((better | first_ties) & tile.others())
-        yield tile.entries(*chosen, scores[chosen])
+    def __init__(self, rows: pa.RecordBatch):
+        self.rows, self.ids = rows, rows["id"].to_numpy()
+        lengths = rows["vector"].value_lengths().to_numpy()
+        self.exact = np.zeros((len(rows), lengths.max()), np.int64)
+        self.exact[np.arange(lengths.max()) < lengths[:, None]] = rows["vector"].flatten().to_numpy()
+        self.rounded = self.exact.astype(np.float32)
 
+    @classmethod
+    def in_steps(cls, batches: Iterable[pa.RecordBatch], size: int) -> Iterator[_Vectors]:
+        return (cls(batch.slice(start, size)) for batch in batches for start in range(0, len(batch), size))
 
-def _entries_above_threshold(batches: Batches, lists: int) -> Batches:
-    for tile in _each_tile(batches):
-        cutoff, last_id = (tile.queries.field(name).to_numpy()[:, None] for name in ("cutoff", "last_id"))
-        scores = tile.scores(lists)
-        chosen = np.nonzero((lists * scores >= cutoff + (tile.vec_ids > last_id)) & tile.others())
-        yield tile.entries(*chosen, scores[chosen])
 
+class _ScoreLists:
+    """The partial scores of some queries and candidates: one matrix per list, each entry right to within ``error``."""
 
-def _look_up(batches: Batches) -> Batches:
-    for batch in batches:
-        for row, tile in enumerate(_each_tile([batch])):
-            for wanted in pa.Table.from_struct_array(batch["wanted"][row].values).to_batches(CANDIDATES_PER_BLOCK):
-                queries = np.searchsorted(tile.query_ids, wanted["query_id"].to_numpy())
-                candidates = np.searchsorted(tile.vec_ids, wanted["vec_id"].to_numpy())
-                yield tile.entries(queries, candidates, np.vecdot(tile.left[queries], tile.right[candidates]))
+    def __init__(self, queries: _Vectors, candidates: _Vectors, lists: int):
+        self.queries, self.candidates, self.lists = queries, candidates, lists
+        self._width = min(queries.exact.shape[1], candidates.exact.shape[1])
+        bound = np.abs(queries.rounded).sum(axis=1, dtype=float) * np.abs(candidates.rounded).max(initial=0)
+        if bound.max() >= 2.0**62:
+            raise OverflowError("These vectors' inner products may not fit 64 bits.")
+        self.error = bound * (self._width + 2) * np.finfo(np.float32).eps
+
+    def __iter__(self) -> Iterator[np.ndarray]:
+        for first in range(self.lists):
+            share = np.arange(first, self._width, self.lists)
+            yield self.queries.rounded[:, share] @ self.candidates.rounded[:, share].T
+
+    def resolve(self, queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+        """The exact full scores of these pairs, given by their places."""
+        left, right = self.queries.exact[:, : self._width], self.candidates.exact[:, : self._width]
+        cuts = range(CANDIDATES_PER_STEP, len(queries), CANDIDATES_PER_STEP)
+        steps = zip(np.split(queries, cuts), np.split(candidates, cuts))
+        return np.concatenate([np.vecdot(left[some], right[others]) for some, others in steps])
+
+
+class _Best:
+    """For each of some queries, the ``k`` best entries so far, best first."""
+
+    def __init__(self, query_ids: np.ndarray, k: int):
+        self._query_ids, self._k = query_ids, k
+        self._scores = np.full((len(query_ids), k), _NO_SCORE)
+        self._ids = np.zeros_like(self._scores)
+
+    def offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        last_score, last_id = self._scores[queries, -1], self._ids[queries, -1]
+        better = (scores > last_score) | (scores == last_score) & (ids < last_id)
+        queries = np.append(np.arange(self._ids.size) // self._k, queries[better])
+        ids, scores = np.append(self._ids, ids[better]), np.append(self._scores, scores[better])
+        order = np.lexsort((ids, ~scores, queries))
+        kept = order[np.flatnonzero(run_starts(queries[order]))[:, None] + np.arange(self._k)]
+        self._ids, self._scores = ids[kept], scores[kept]
+
+    def entries(self) -> pa.Table:
+        found = self._scores != _NO_SCORE
+        query_ids = np.repeat(self._query_ids, found.sum(axis=1))
+        return pa.table({"query_id": query_ids, "vec_id": self._ids[found], "score": self._scores[found]})
+
+
+def _search(
+    queries: pa.Table, candidates: Batches, collect: Callable[[_ScoreLists], np.ndarray], k: int, lists: int
+) -> pa.Table:
+    """For each query, the ``k`` best by exact score of the entries that ``collect`` marks in the score lists."""
+    steps = _Vectors.in_steps(queries.combine_chunks().to_batches(), QUERIES_PER_STEP)
+    asking = [(asked, _Best(asked.ids, k)) for asked in steps]
+    for offered in _Vectors.in_steps(candidates, CANDIDATES_PER_STEP):
+        for asked, best in asking:
+            scores = _ScoreLists(asked, offered, lists)
+            rows, columns = np.divmod(np.flatnonzero(collect(scores)), len(offered.ids))
+            others = asked.ids[rows] != offered.ids[columns]
+            rows, columns = rows[others], columns[others]
+            best.offer(rows, offered.ids[columns], scores.resolve(rows, columns))
+    results = [best for _, best in asking] or [_Best(np.empty(0, np.int64), k)]
+    return pa.concat_tables(best.entries() for best in results)
+
+
+def _heads(scores: _ScoreLists, k: int) -> np.ndarray:
+    """The first ``k`` entries of every list, and one more in place of a query's own. Ties may fall either way."""
+    marked = np.zeros((len(scores.queries.ids), len(scores.candidates.ids)), bool)
+    depth = min(k + 1, marked.shape[1])
+    for partial_scores in scores:
+        np.put_along_axis(marked, np.argpartition(partial_scores, -depth)[:, -depth:], True, axis=1)
+    return marked
+
+
+def _above_threshold(scores: _ScoreLists) -> np.ndarray:
+    """The entries with an equal share of the cutoff in some list. The threshold is lowered by all rounding errors."""
+    share = scores.queries.rows["cutoff"].to_numpy() / scores.lists
+    threshold = np.nextafter((share - scores.error).astype(np.float32), -np.inf)[:, None]
+    return np.any([partial_scores >= threshold for partial_scores in scores], axis=0)

@@ -2,6 +2,7 @@
 
 from random import Random
 
+import numpy as np
 import pytest
 
 from rootward.llm import top_k as search
@@ -18,10 +19,15 @@ def brute_force(vectors, queries, k):
         yield from ((query, rank, other, scores[other]) for rank, other in enumerate(best, 1))
 
 
+@pytest.fixture(params=["broadcast", "grid"])
+def either_layout(request, monkeypatch):
+    """Run a test once with all queries in one block, and once with several blocks on both sides."""
+    if request.param == "grid":
+        monkeypatch.setattr(search, "BLOCK_NUMBERS", 500)
+
+
 @pytest.mark.parametrize(("lists", "reach"), [(2, 2), (3, 10**8)])
-def test_equals_brute_force_despite_ties_copies_and_odd_rows(spark, monkeypatch, lists, reach):
-    monkeypatch.setattr(search, "QUERIES_PER_BLOCK", 20)
-    monkeypatch.setattr(search, "CANDIDATES_PER_BLOCK", 70)
+def test_equals_brute_force_despite_ties_copies_and_odd_rows(spark, either_layout, lists, reach):
     random = Random(lists)
     vectors = {n: [random.randint(-reach, reach) for _ in range(7)] if n % 3 else [reach] * 7 for n in range(300)}
     vectors |= {-1: [0] * 7, -2: [], -3: [reach], -4: [1] * 11, -5: [-reach] * 7}
@@ -39,6 +45,36 @@ def test_fewer_candidates_than_k_are_all_returned(spark, vectors):
     assert sorted(search.top_k(rows, rows).collect()) == list(brute_force(vectors, vectors, 10))
 
 
+def test_scores_too_close_for_floating_point_are_told_apart(spark):
+    random = Random(0)
+    vectors = {n: [10**8 + random.randint(-9, 9) for _ in range(6)] for n in range(200)}
+    rows = frame(spark, vectors.items(), VECTORS)
+    assert sorted(search.top_k(rows, rows, k=3).collect()) == list(brute_force(vectors, vectors, 3))
+
+
+def test_a_task_merges_its_steps_when_a_third_of_the_vectors_are_equal(spark):
+    count, asked = 5 * search.CANDIDATES_PER_STEP, search.QUERIES_PER_STEP + 9
+    vectors = np.random.default_rng(0).integers(-9, 10, (count, 8))
+    vectors[::3] = 7
+    rows = frame(spark, list(enumerate(vectors.tolist()))[::-1], VECTORS)
+    scores = vectors[:asked] @ vectors.T
+    np.fill_diagonal(scores, scores.min() - 1)
+    best = np.argsort(-scores, kind="stable")[:, :10]
+    expected = [(query, rank + 1, other, scores[query, other]) for (query, rank), other in np.ndenumerate(best)]
+    assert sorted(search.top_k(rows.where(f"vec_id < {asked}"), rows).collect()) == expected
+
+
+def test_one_empty_side_gives_no_rows(spark, either_layout):
+    rows = frame(spark, [(n, [n, 1]) for n in range(200)], VECTORS)
+    assert search.top_k(rows.where("false"), rows).collect() == search.top_k(rows, rows.where("false")).collect() == []
+
+
+def test_scores_beyond_64_bits_fail_the_job(spark):
+    rows = frame(spark, [(1, [2**40]), (2, [2**40])], VECTORS)
+    with pytest.raises(Exception, match="may not fit 64 bits"):
+        search.top_k(rows, rows).collect()
+
+
 def test_quantizing_floors_and_rejects_what_is_not_finite(spark):
     vectors = [[0.5, -0.0001], [float("nan")], [1.0, float("-inf")], [None], None, []]
     rows = frame(spark, zip(vectors), "embedding array<float>").select(search.quantize("embedding", 1024))
