@@ -23,13 +23,20 @@ _NAMES = {
     "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License"],
     "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
     "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License"],
+    "MPL-1.1": ["Mozilla Public License, Version 1.1"],
     "MPL-2.0": ["Mozilla Public License, Version 2.0"],
+    "EPL-1.0": ["Eclipse Public License v1.0"],
+    "EPL-2.0": ["Eclipse Public License v2.0"],
+    "PSF-2.0": ["Python Software Foundation License Version 2"],
+    "Zlib": ["zlib License"],
     "Unlicense": ["Unlicense"],
     "CC0-1.0": ["CC0 1.0 Universal"],
 }
 _GNU = {
+    "GPL-1.0": ("GNU General Public License", "1"),
     "GPL-2.0": ("GNU General Public License", "2"),
     "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
     "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3"),
     "AGPL-3.0": ("GNU Affero General Public License", "3"),
@@ -67,6 +74,15 @@ _BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names
 endorse or promote products derived from this software without specific prior written permission."""
 _MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
 was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+_OLDER_MOZILLA = """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you
+may not use this file except in compliance with the License. You may obtain a copy of the License at
+http://www.mozilla.org/MPL/"""
+_PYTHON = """This LICENSE AGREEMENT is between the Python Software Foundation ("PSF"), and the Individual or
+Organization ("Licensee") accessing and otherwise using this software ("Python") in source or binary form and its
+associated documentation."""
+_ZLIB = """Permission is granted to anyone to use this software for any purpose, including commercial applications, and
+to alter it and redistribute it freely, subject to the following restrictions: 1. The origin of this software must not
+be misrepresented; you must not claim that you wrote the original software."""
 _UNLICENSE = """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
 publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
 purpose, commercial or non-commercial, and by any means."""
@@ -88,7 +104,10 @@ def standard_templates() -> list[Template]:
         "Apache-2.0": _APACHE,
         "BSD-2-Clause": _BSD,
         "BSD-3-Clause": f"{_BSD} {_BSD_THIRD_CLAUSE}",
+        "MPL-1.1": _OLDER_MOZILLA,
         "MPL-2.0": _MOZILLA,
+        "PSF-2.0": _PYTHON,
+        "Zlib": _ZLIB,
         "Unlicense": _UNLICENSE,
         **{spdx: _GNU_HEADER.format(*name_and_version) for spdx, name_and_version in _GNU.items()},
     }

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rootward.llm.license_templates import Template, standard_templates
 from rootward.scale.scratch import checkpoint
+from rootward.scale.sizes import shuffle_partitions
 from rootward.scale.skew import skew_join
 
 MIN_COSINE = 0.7
@@ -24,7 +25,7 @@ MIN_COSINE = 0.7
 UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(\A|/)((un)?licen[sc]e|copying|copyright)([-_][^/.]*)?(\.(txt|md|rst|lesser))?\z"
-_CUE = r"licen[sc]|copyright|rights reserved|permission|redistribut|public domain|creative commons|cc[ -]by|cc0"
+_CUE = r"licen[sc]|copyright|rights reserved|permission|redistribut|public domain|creative commons|cc[ -]by|cc ?0"
 
 # A passage starts at a sentence with a cue, and runs over this many sentences or lines of legal wording.
 _PASSAGE_LENGTHS = (1, 2, 4, 6, 9, 13, 20)
@@ -41,6 +42,7 @@ def scan_licenses(
     the ``license`` that applies; and the directory that it is ``inherited_from``, if the file has none of its own.
     A licence file that matches no template counts as ``NOASSERTION``, and still hides those further up.
 
+    A licence text outranks a mere notice. Of several in one file the first holds, as those of bundled code follow it.
     Equal cosines, and several licence files in one directory, go by the best match and then the smallest SPDX id.
     A null or empty text has no licence of its own, and a null path inherits none. Each row is judged alone, so
     repeated rows and null ids just get results of their own. Other columns are ignored, and no rows give no rows.
@@ -55,9 +57,10 @@ def scan_licenses(
         F.when(F.lower("text").rlike(_CUE), _legal_sentences("text", vocabulary)).alias("sentences"),
     )
     worded = checkpoint(worded.withColumn("wording", F.xxhash64(F.array_join("sentences", "\n"))))
-    # Most files repeat a few wordings, so each distinct one is scored once.
-    wordings = worded.select("wording", "sentences").dropna().distinct()
-    matches = checkpoint(_best_matches(_passages(wordings), known, min_cosine))
+    # Most files repeat a few wordings, and those that differ in a name share most passages. Each is scored once.
+    places = checkpoint(_passages(worded.select("wording", "sentences").dropna().distinct()))
+    nearest = checkpoint(_nearest_templates(places.select("passage", "words").distinct(), known, min_cosine))
+    matches = checkpoint(_own_matches(skew_join(places.drop("words"), nearest, "passage")))
     scanned = checkpoint(skew_join(worded.drop("sentences"), matches, "wording", "left"))
 
     return skew_join(scanned, checkpoint(_inheritance(scanned)), "directory", "left").select(
@@ -93,12 +96,21 @@ def _legal_sentences(text: str, vocabulary: list[str]) -> Column:
 
 
 def _passages(wordings: DataFrame) -> DataFrame:
+    """Each ``passage`` of a wording, as a hash, with its ``words`` and its sentences from ``start`` up to ``stop``."""
+
     def from_cue(sentence: Column, index: Column) -> Column:
         return F.when(sentence.rlike(_CUE), F.slice("sentences", index + 1, max(_PASSAGE_LENGTHS)))
 
-    longest = wordings.select("wording", F.explode(F.array_compact(F.transform("sentences", from_cue))).alias("run"))
-    lengths = F.array(*(F.array_join(F.slice("run", 1, length), " ") for length in _PASSAGE_LENGTHS))
-    return longest.select("wording", F.explode(F.array_distinct(lengths)).alias("passage")).distinct()
+    runs = wordings.select("wording", F.posexplode(F.transform("sentences", from_cue)).alias("start", "run")).dropna()
+    lengths = F.array_distinct(F.array(*(F.least(F.size("run"), F.lit(length)) for length in _PASSAGE_LENGTHS)))
+    text = F.array_join(F.slice("run", 1, F.col("length")), " ")
+    return runs.withColumn("length", F.explode(lengths)).select(
+        "wording",
+        "start",
+        (F.col("start") + F.col("length")).alias("stop"),
+        F.xxhash64(text).alias("passage"),
+        F.split(text, " ").alias("words"),
+    )
 
 
 def _term_frequencies(rows: DataFrame) -> DataFrame:
@@ -108,8 +120,8 @@ def _term_frequencies(rows: DataFrame) -> DataFrame:
     return terms.groupBy(*terms.columns).agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
-def _best_matches(passages: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
-    """Per ``wording`` that has one: its ``match``, a struct that sorts the better one first.
+def _nearest_templates(passages: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
+    """Per passage that is near any template: the nearest, with the negated cosine as its ``distance``.
 
     The templates are a list given by the caller, which bounds the two broadcasts.
     """
@@ -117,21 +129,40 @@ def _best_matches(passages: DataFrame, templates: DataFrame, min_cosine: float)
     idf = rarest - F.log1p(F.size(F.collect_set("license").over(Window.partitionBy("term"))))
     weighted = _term_frequencies(templates).withColumn("idf", idf).withColumn("weight", F.col("tf") * F.col("idf"))
     length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("template")))
-    vectors = checkpoint(weighted.withColumn("unit", F.col("weight") / length).drop("tf", "weight"))
+    vectors = checkpoint(weighted.withColumns({"unit": F.col("weight") / length, "norm": length}).drop("tf", "weight"))
 
-    keyed = passages.select("wording", F.xxhash64("passage").alias("passage"), F.split("passage", " ").alias("words"))
-    terms = _term_frequencies(keyed.repartition("wording", "passage"))
+    # A passage is few bytes and much work, so these partitions are not left to be merged by their size.
+    terms = _term_frequencies(passages.repartition(shuffle_partitions(passages), "passage"))
     terms = terms.join(F.broadcast(vectors.select("term", "idf").distinct()), "term", "left")
     weight = F.col("tf") * F.coalesce("idf", F.lit(rarest))
-    length = F.sqrt(F.sum(weight**2).over(Window.partitionBy("wording", "passage")))
+    length = F.sqrt(F.sum(weight**2).over(Window.partitionBy("passage")))
     cosines = (
-        terms.select("wording", "passage", "term", (weight / length).alias("own_unit"))
+        terms.select("passage", "term", (weight / length).alias("own_unit"))
         .join(F.broadcast(vectors), "term")
-        .groupBy("wording", "passage", "template", "license", "standing")
+        .groupBy("passage", "template", "license", "standing", "norm")
         .agg(F.round(F.sum(F.col("own_unit") * F.col("unit")), 6).alias("cosine"))
     )
-    match = F.struct((-F.col("standing")).alias("order"), (-F.col("cosine")).alias("distance"), "license")
-    return cosines.where(F.col("cosine") >= min_cosine).groupBy("wording").agg(F.min(match).alias("match"))
+    nearest = F.min(F.struct((-F.col("cosine")).alias("distance"), "license", "standing", "norm")).alias("nearest")
+    return cosines.where(F.col("cosine") >= min_cosine).groupBy("passage").agg(nearest).select("passage", "nearest.*")
+
+
+def _own_matches(nearest: DataFrame) -> DataFrame:
+    """Per ``wording`` that has one: its ``match``, a struct that sorts the better one first.
+
+    A passage gives way to any that starts within it and is nearer to the same licence. The first of the rest with the
+    highest standing tells where the licence is. Of those that start in its first half, the one that covers the most
+    template weight tells which, so a licence is not taken for a shorter one that it contains.
+    """
+    following = Window.partitionBy("wording", "license", "standing").orderBy("start")
+    later = F.collect_list(F.struct("start", "distance")).over(following.rangeBetween(0, max(_PASSAGE_LENGTHS)))
+    beaten = F.exists("later", lambda other: (other.start < F.col("stop")) & (other.distance < F.col("distance")))
+    peaks = nearest.repartition("wording").withColumn("later", later).where(~beaten).drop("later")
+
+    order = (-F.col("standing")).alias("order")
+    first = F.min(F.struct(order, "start", "stop")).over(Window.partitionBy("wording"))
+    rivals = peaks.withColumn("first", first).where("standing = -first.order AND 2 * start < first.start + first.stop")
+    uncovered = F.struct(F.round(F.col("distance") * F.col("norm"), 6), "license")
+    return rivals.groupBy("wording").agg(F.min_by(F.struct(order, "distance", "license"), uncovered).alias("match"))
 
 
 def _inheritance(scanned: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ NOTICES = {
     "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
     "Licensed under CC BY 4.0.": "CC-BY-4.0",
     "// SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
+    "CC0 1.0 Universal": "CC0-1.0",
     "All rights reserved.": ALL_RIGHTS_RESERVED,
     "The baker lost a driving license and asked the public for permission to walk.": None,
 }
@@ -28,6 +29,16 @@ HEADERS = {
     for spdx, standing, text in standard_templates()
     if standing == FULL_TEXT
 }
+TEXTS = {spdx: text for spdx, standing, text in standard_templates() if standing == FULL_TEXT}
+NAMED_BSD = TEXTS["BSD-3-Clause"].replace("the copyright holder", "Quill and Lantern Ltd")
+LICENCE_FILES = {
+    NAMED_BSD: "BSD-3-Clause",
+    f"{NAMED_BSD}\n\nBundled code:\n{TEXTS['GPL-3.0']}\n\n{TEXTS['Apache-2.0']}": "BSD-3-Clause",
+    f"{TEXTS['ISC']}\n\n{TEXTS['MIT']}": "ISC",
+    f"{TEXTS['MIT']}\n\n{TEXTS['ISC']}": "MIT",
+    f"Our logo is licensed under CC BY 4.0.\n{TEXTS['MIT']}": "MIT",
+    "Released under the ISC License.\n" * 500: "ISC",
+}
 TREE = {
     "repo/LICENSE": ("MIT License", "MIT", None),
     "repo/src/deep/a.py": ("print(1)", "MIT", "repo"),
@@ -46,7 +57,7 @@ TREE = {
 
 @pytest.fixture(scope="module")
 def scanned(spark):
-    texts = [*(f"{prose(40, notice)}\n{notice}\n{prose(9, 1)}" for notice in NOTICES), *HEADERS]
+    texts = [*(f"{prose(40, notice)}\n{notice}\n{prose(9, 1)}" for notice in NOTICES), *HEADERS, *LICENCE_FILES]
     texts += [*ODD_TEXTS, f"{prose(50_000, 0)}. Released under the MIT License."]
     rows = [(number, f"loose/{number}", text) for number, text in enumerate(texts)]
     rows += [(None, path, text) for path, (text, *_) in TREE.items()] * 2
@@ -55,7 +66,7 @@ def scanned(spark):
 
 def test_notices_and_headers_are_found_anywhere_in_a_text(scanned):
     found = [row.detected for row in sorted(row for row in scanned if row.doc_id is not None)]
-    assert found == [*NOTICES.values(), *HEADERS.values(), *[None] * len(ODD_TEXTS), "MIT"]
+    assert found == [*NOTICES.values(), *HEADERS.values(), *LICENCE_FILES.values(), *[None] * len(ODD_TEXTS), "MIT"]
     assert all(0.7 <= row.cosine <= 1 if row.detected else row.cosine is None for row in scanned)
 
 
