@@ -31,15 +31,18 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def one_per_id(rows: DataFrame, id_column: str, order: Column | str) -> DataFrame:
-    """One row for each non-null id: of rows that share an id, the first by ``order``, nulls first.
+def one_per_id(rows: DataFrame, id_column: str, order: str) -> DataFrame:
+    """One row for each non-null id: of rows that share an id, the first by the column ``order``, nulls first.
 
+    Ties go by the other columns as text, from left to right, so every run and every retried task picks the same row.
     The ids are checked on their own first, so that a table without repeats is not shuffled.
     """
     rows = rows.where(F.col(id_column).isNotNull())
     if rows.groupBy(F.col(id_column).alias("id")).count().where(F.col("count") > 1).isEmpty():
         return rows
-    packed = rows.select(F.col(id_column).alias("id"), F.struct(order).alias("order"), F.struct("*").alias("row"))
+    others = (name.replace("`", "``") for name in rows.columns if name not in (id_column, order))
+    rank = F.struct(order, *(F.col(f"`{name}`").cast("string") for name in others))
+    packed = rows.select(F.col(id_column).alias("id"), rank.alias("order"), F.struct("*").alias("row"))
     return packed.groupBy("id").agg(F.min_by("row", "order").alias("row")).select("row.*")
 
 
