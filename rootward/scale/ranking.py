@@ -1,14 +1,55 @@
-"""Numbering the rows of groups that are too large for one task."""
+"""Numbering and adding up rows in an order that is too long for one task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rootward.scale.scratch import checkpoint
 
+# This many consecutive positions form a block, which is the most that one window sorts.
+BLOCK_ROWS = 2**18
+
+
+def with_positions(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``name``: each row's place among all rows, from 1 without gaps. No two rows may tie in ``order``.
+
+    One shuffle sorts the rows into slices, which are stored. Only the size of each slice leaves the executors.
+    The rows are sampled for the slices' bounds, so they should be cheap to read.
+    """
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    row, place = F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place")
+    sliced = checkpoint(ordered.select(row, F.spark_partition_id().alias("slice"), place))
+    sizes = sorted(sliced.groupBy("slice").agg(F.min("place"), F.count("*")).collect())
+    shifts, position = [0] * (sizes[-1].slice + 1 if sizes else 1), 1
+    for number, first_place, size in sizes:
+        shifts[number], position = position - first_place, position + size
+    shift = F.from_json(F.lit(str(shifts)), "array<long>")[F.col("slice")]
+    return sliced.select("row.*", (F.col("place") + shift).alias(name))
+
+
+def block_of(position: Column) -> Column:
+    """The number of the block that holds a position."""
+    return F.call_function("div", position, F.lit(BLOCK_ROWS))
+
+
+def running_totals(rows: DataFrame, position: str, totals: Mapping[str, str]) -> DataFrame:
+    """Add, for each ``{new column: column}``, that column's sum over all rows up to and including each one.
+
+    Positions must be unique, the columns not null, and the rows cheap to read twice. Each block adds up its own
+    rows and starts from the blocks before it, so only one row per block passes through a single task.
+    """
+    blocked = rows.withColumn("_block", block_of(F.col(position)))
+    earlier_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (F.sum(F.sum(column)).over(earlier_blocks).alias(name) for name, column in totals.items())
+    so_far = Window.partitionBy("_block").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+    return blocked.join(blocked.groupBy("_block").agg(*carried), "_block").select(
+        *rows.columns,
+        *((F.coalesce(name, F.lit(0)) + F.sum(column).over(so_far)).alias(name) for name, column in totals.items()),
+    )
+
 
 def number_rows(
     rows: DataFrame, name: str, order: Sequence[Column | str], within: Sequence[str] = (), ties: Sequence[str] = ()
