@@ -12,7 +12,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` for ``documents``, ``embeddings`` or ``pages``."""
+    """Read ``<data_dir>/<name>.parquet`` for ``documents``, ``embeddings``, ``pages`` or ``conversations``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rootward.llm import boilerplate, jaccard, packing, quality, recipe, substrings, token_store
+from rootward.llm import best_two_fit, boilerplate, jaccard, packing, quality, recipe, substrings, token_store
+from rootward.llm.clustering import cluster_vectors
 from rootward.llm.corpus import read_corpus
 from rootward.llm.main_text import extract_main_text
 from rootward.llm.top_k import quantize, top_k
@@ -75,3 +76,23 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class and number of links, at a similarity of 0.8 or more on five-word sequences."""
     return jaccard.similarity_classes(read_corpus(spark, data_dir))
+
+
+def best_two_fit_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens, cutting only longer ones, and give each piece's checksum."""
+    pieces = best_two_fit.split_documents(read_corpus(spark, data_dir), recipe.training_encoder())
+    return best_two_fit.fit_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def ptolemaic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster among 16, after three rounds of k-means at six bits of precision, with the inertias."""
+    vectors = read_corpus(spark, data_dir, "embeddings").select("vec_id", quantize("embedding", 64).alias("vector"))
+    found = cluster_vectors(vectors, dimensions=64, k=16, rounds=3, seed=1)
+    per_cluster = found.clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        found.clusters.select(F.sum("inertia")).scalar().alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    described = found.assignments.join(F.broadcast(per_cluster), "cluster")
+    return described.select("vec_id", "cluster", "distance", *per_cluster.columns[1:], "measured")

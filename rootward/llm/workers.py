@@ -8,6 +8,7 @@ from pathlib import Path
 from zipfile import ZipFile
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rootward.scale.scratch import hadoop_path, shared_folder
 
 Batches = Iterator[pa.RecordBatch]
+Frames = Iterator[pd.DataFrame]
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 
@@ -25,6 +27,12 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(function, schema)
 
 
+def map_frames(rows: DataFrame, function: Callable[[Frames], Frames], schema: str) -> DataFrame:
+    """``mapInPandas`` likewise."""
+    _ship_library(rows.sparkSession)
+    return rows.mapInPandas(function, schema)
+
+
 def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """``applyInArrow`` likewise. A group is held in memory, so the caller must bound its size."""
     _ship_library(rows.sparkSession)

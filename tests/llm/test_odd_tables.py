@@ -20,7 +20,10 @@ TABLES = {
         [(n, text, "en", f"site{n % 2}", 1) for n, text in enumerate(TEXTS)],
     ),
     "pages": ("page_id long, url string, html string", [(n, "//a.example", f"<p>{prose(40, n)}") for n in range(5)]),
-    "embeddings": ("vec_id long, embedding array<float>", [(50 * n, [n % 3, 0.5]) for n in range(15)]),
+    "embeddings": (
+        "vec_id long, embedding array<float>",
+        [(50 * n, [x, 0.5] * 32) for n, x in enumerate([0, 1, None, float("nan"), float("inf"), *[0, 1, 2] * 5])],
+    ),
 }
 REPORTS = [
     queries.token_grammar,
@@ -32,6 +35,8 @@ REPORTS = [
     queries.quality_ledger,
     queries.packed_sequences,
     queries.jaccard_classes,
+    queries.best_two_fit_sequences,
+    queries.ptolemaic_clusters,
     corpus_pipeline.run,
 ]
 

@@ -46,3 +46,14 @@ def test_packed_pieces_cover_all_ids_without_gaps_and_with_little_padding(spark,
         assert piece.offset == filled[piece.sequence_id] <= 1024 - piece.length
         filled[piece.sequence_id] += piece.length
     assert sum(map(len, ids.values())) == filled.total() > 0.97 * 1024 * len(filled)
+
+
+def test_best_two_fit_cuts_only_long_documents_and_wastes_hardly_a_sequence(spark, small_tables):
+    ids, filled = library_ids(spark, small_tables, recipe.training_encoder()), Counter()
+    for piece in queries.best_two_fit_sequences(spark, small_tables).orderBy("offset").collect():
+        whole = ids[piece.doc_id]
+        assert piece.length == (2048 if piece.piece else (len(whole) - 1) % 2048 + 1)
+        assert piece.ids_crc32 == crc32(whole[piece.start : piece.start + piece.length])
+        assert piece.offset == filled[piece.sequence_id] <= 2048 - piece.length
+        filled[piece.sequence_id] += piece.length
+    assert sum(map(len, ids.values())) == filled.total() > 2048 * (len(filled) - 2)
