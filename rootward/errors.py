@@ -19,3 +19,7 @@ class WarehouseError(RootwardError):
 
 class DataError(RootwardError):
     """The data breaks a rule that a job depends on, or a job's result fails its own check."""
+
+
+class ReleaseWithheld(RootwardError):
+    """An audit has stopped a release before any reader saw it."""

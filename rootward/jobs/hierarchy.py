@@ -1,23 +1,26 @@
-"""Building the stored forms of a hierarchy: the path table, the level table and the label table."""
+"""Building the stored forms of a hierarchy: the tables of its paths, levels, labels and totals."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rootward.analytics.costs import postings_and_cents
 from rootward.functions.paths import PATH, depth
 from rootward.jobs.findings import store_findings
 from rootward.operators.changes import latest_states, live_nodes
 from rootward.operators.levels import from_levels, level_columns, level_links, to_levels
+from rootward.operators.rollup import rollup
 from rootward.operators.traversal import build_paths
 from rootward.operators.tree import label_paths
 from rootward.scale.scratch import checkpoint, releasing_scratch
 from rootward.scale.sizes import looks_small, measured, reusable
 from rootward.scale.skew import skew_join
-from rootward.sources.warehouse import Warehouse
+from rootward.sources.releases import Release
+from rootward.sources.warehouse import Table, Warehouse
 
 LABELS, UNPLACED, IMPORTED = "costcenter_labels", "unplaced_costcenters", "costcenter_imported"
 
@@ -53,9 +56,40 @@ def import_levels(warehouse: Warehouse, level_table: str) -> DataFrame:
 
 
 def rebuild(warehouse: Warehouse, roots: Sequence[Any] | None = None) -> None:
-    """Derive the path table and the level table anew from the staged hierarchy."""
-    materialize_paths(warehouse, roots=roots, bucketed=True)
-    materialize_levels(warehouse)
+    """Publish a release of the staged hierarchy. It has totals, of the stored costs, if an earlier one had."""
+    costs = warehouse.costs.read() if warehouse.totals.exists() else None
+    publish_release(warehouse, warehouse.nodes.read(), costs, roots)
+
+
+@releasing_scratch()
+def publish_release(
+    warehouse: Warehouse,
+    nodes: DataFrame,
+    costs: DataFrame | None = None,
+    roots: Sequence[Any] | None = None,
+    audit: Callable[[Table, DataFrame], None] | None = None,
+) -> None:
+    """Replace the path table, the level table and, given ``costs``, the table of totals, all in one atomic step.
+
+    Wherever the job stops, readers get one whole release, and running it again finishes the new one.
+
+    :param audit: is called with each table and its new content as soon as that is written. If it raises, such as
+        :class:`~rootward.errors.ReleaseWithheld`, the earlier release stays.
+    """
+    release = Release()
+
+    def stage(table: Table, rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
+        content = release.stage(table, rows, bucket_by=bucket_by)
+        if audit:
+            audit(table, content)
+        return content
+
+    walked = build_paths(nodes, roots)
+    paths = stage(warehouse.create().paths, walked, bucket_by=None if looks_small(walked) else "id")
+    stage(warehouse.levels, to_levels(paths))
+    if costs is not None:
+        stage(warehouse.totals, rollup(paths, costs, postings_and_cents()))
+    release.publish()
 
 
 @releasing_scratch()

@@ -13,7 +13,7 @@ import json
 import re
 import time
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -34,6 +34,15 @@ _OWNER_COMMENT = "Layer managed by rootward"
 _NOTE_PREFIX = "rootward."
 _RETIRED_AT = "rootward_retired_at"
 _MAX_BUCKETS = 100_000
+_SWITCH = "_switch__"
+
+# Parquet sizes the Bloom filter of each row group by its distinct values, from 2 KB up to 4 MB.
+_BLOOM_FILTER = {
+    "parquet.bloom.filter.enabled#{}": "true",
+    "parquet.bloom.filter.candidates.number#{}": "12",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.max.bytes": str(4 * 1024 * 1024),
+}
 
 
 def _identifier(name: str) -> str:
@@ -42,13 +51,48 @@ def _identifier(name: str) -> str:
     return name.lower()
 
 
+def _named(spark: SparkSession, database: str, pattern: str) -> set[str]:
+    listed = spark.sql(f"SHOW TABLES IN {database} LIKE '{pattern}'").collect()
+    return {f"{database}.{row.tableName}" for row in listed if not row.isTemporary}
+
+
+def view_query(spark: SparkSession, view: str) -> str:
+    """The query of a view, as it was given."""
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {view} AS JSON").collect()[0][0])["view_text"]
+
+
+def new_switch(database: str) -> str:
+    """A name for a switch: the view through which tables are read while a release replaces them together."""
+    return f"{database}.{_SWITCH}{uuid4().hex[:12]}"
+
+
+def drop_unused_switches(spark: SparkSession, database: str) -> None:
+    """Drop the switches that no table of the database is read through."""
+    if switches := _named(spark, database, f"{_SWITCH}*"):
+        for switch in switches - _switches_in(" ".join(table.definition() for table in _tables_in(spark, database))):
+            spark.sql(f"DROP VIEW IF EXISTS {switch}")
+
+
+def _switches_in(query: str) -> set[str]:
+    return set(re.findall(rf"\w+\.{_SWITCH}[0-9a-f]+", query))
+
+
+def _tables_in(spark: SparkSession, database: str) -> list[Table]:
+    listed = _named(spark, database, "*") if spark.catalog.databaseExists(database) else ()
+    return [Table(spark, *name.split(".")) for name in sorted(listed) if "__" not in name]
+
+
 @dataclass(frozen=True)
 class Table:
-    """One table of a layer, which may or may not exist yet."""
+    """One table of a layer, which may or may not exist yet.
+
+    Its ``searched`` columns get Bloom filters, so that a search for one value skips the row groups without it.
+    """
 
     spark: SparkSession
     database: str
     name: str
+    searched: Sequence[str] = field(default=(), compare=False)
 
     def __str__(self) -> str:
         return f"{self.database}.{self.name}"
@@ -78,7 +122,7 @@ class Table:
 
     def drop(self) -> None:
         self.spark.sql(f"DROP VIEW IF EXISTS {self}")
-        for version in self._versions():
+        for version in _named(self.spark, self.database, f"{self.name}__*"):
             self.spark.sql(f"DROP TABLE IF EXISTS {version}")
 
     def replace(
@@ -108,9 +152,13 @@ class Table:
         partition_by: Sequence[str] = (),
         notes: Mapping[str, str] | None = None,
         bucket_by: str | None = None,
+        kind: str = "",
     ) -> str:
-        """Write a Parquet table for :meth:`publish` to show, and return its name."""
-        version, layout = self._new_version(), [F.col(column) for column in partition_by]
+        """Write a Parquet table for :meth:`publish` to show, and return its name.
+
+        One with a ``kind`` only helps the view. It is retired like any other, but :meth:`stored_in` leaves it out.
+        """
+        version, layout = self._new_version(kind), [F.col(column) for column in partition_by]
         if bucket_by:
             rows = reusable(rows)
             buckets = min(partitions_for(rows), _MAX_BUCKETS)
@@ -119,6 +167,8 @@ class Table:
         writer = rows.writeTo(version).using("parquet").option("partitionOverwriteMode", "dynamic")
         if layout:
             writer = writer.partitionedBy(*layout)
+        for column in set(self.searched).intersection(rows.columns):
+            writer = writer.options(**{key.format(column): value for key, value in _BLOOM_FILTER.items()})
         for key, value in (notes or {}).items():
             writer = writer.tableProperty(_NOTE_PREFIX + key, value)
         writer.create()
@@ -126,20 +176,49 @@ class Table:
 
     def publish(self, query: str) -> None:
         """Let readers see the result of ``query`` under this table's name, in one atomic step."""
-        if self.exists():
-            self.spark.sql(f"ALTER VIEW {self} AS {query}")
-            self._retire_versions()
-        else:
-            self.spark.sql(f"CREATE VIEW {self} AS {query}")
+        replaces = self.exists()
+        self.point_at(query)
+        if replaces:
+            self.retire_versions()
+
+    def point_at(self, query: str, any_columns: bool = False) -> None:
+        """:meth:`publish` without retiring anything. With ``any_columns``, the view follows changes of its columns."""
+        binding = "WITH SCHEMA EVOLUTION" if any_columns else ""
+        if not self.exists():
+            self.spark.sql(f"CREATE VIEW {self} {binding} AS {query}")
+            return
+        if binding:
+            self.spark.sql(f"ALTER VIEW {self} {binding}")
+        self.spark.sql(f"ALTER VIEW {self} AS {query}")
+
+    def retire_versions(self) -> None:
+        """Note when earlier content, or what a failed attempt left, fell out of use. Drop it after the grace period."""
+        now, grace = time.time(), float(self.spark.conf.get(GRACE_SETTING, str(GRACE_SECONDS)))
+        listed = _named(self.spark, self.database, f"{self.name}__*|{_SWITCH}*")
+        # The switch of a release that stopped holds other tables too, and breaks if any of its contents is dropped.
+        switches = _switches_in(" ".join(listed))
+        in_use = " ".join(view_query(self.spark, view) for view in (str(self), *switches))
+        for version in (name for name in listed - switches if name not in in_use):
+            retired_at = dict(self.spark.sql(f"SHOW TBLPROPERTIES {version}").collect()).get(_RETIRED_AT)
+            if now - float(retired_at or now) >= grace:
+                self.spark.sql(f"DROP TABLE IF EXISTS {version}")
+            elif not retired_at:
+                self.spark.sql(f"ALTER TABLE {version} SET TBLPROPERTIES ({_RETIRED_AT} = '{now}')")
+
+    def definition(self) -> str:
+        """The query of the view, followed by those of the switches that it reads through, if any."""
+        self._require()
+        queries = [view_query(self.spark, str(self))]
+        for query in queries:
+            queries.extend(view_query(self.spark, switch) for switch in _switches_in(query))
+        return " ".join(queries)
 
     def stored_in(self) -> list[str]:
         """This table's Parquet tables that its view reads, in the order in which it names them.
 
         They are taken from the view's query, since nothing else changes in the same step as that does.
         """
-        self._require()
-        described = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self} AS JSON").collect()[0][0])
-        return list(dict.fromkeys(re.findall(rf"\b{re.escape(str(self))}__[0-9a-f]+", described["view_text"])))
+        return list(dict.fromkeys(re.findall(rf"\b{re.escape(str(self))}__[0-9a-f]+\b", self.definition())))
 
     def partitions(self, version: str | None = None) -> list[dict[str, str]]:
         """The values of the partition columns in each partition of the content, or of one of its Parquet tables."""
@@ -167,6 +246,10 @@ class Table:
         """Store rows as one ``batch_no`` partition, so that writing a batch again adds nothing."""
         self._insert(rows.withColumn(BATCH, F.lit(batch)), overwrite=True)
 
+    def add_empty_batch(self, batch: int) -> None:
+        """Enter a ``batch_no`` that has no rows, in a table that is partitioned by nothing else."""
+        self.spark.sql(f"ALTER TABLE {self._version()} ADD IF NOT EXISTS PARTITION ({BATCH} = {batch:d})")
+
     def drop_batch(self, batch: int) -> None:
         """Take back what :meth:`write_batch` stored under this number, if anything."""
         for partition in self.partitions():
@@ -193,8 +276,8 @@ class Table:
         if not self.exists():
             raise WarehouseError(f"Table {self} does not exist.")
 
-    def _new_version(self) -> str:
-        return f"{self}__{uuid4().hex[:12]}"
+    def _new_version(self, kind: str = "") -> str:
+        return f"{self}__{kind}{uuid4().hex[:12]}"
 
     def _version(self) -> str:
         versions = self.stored_in()
@@ -202,20 +285,6 @@ class Table:
             raise WarehouseError(f"Table {self} is merged from several. Write to it through the job that keeps it.")
         return versions[0]
 
-    def _versions(self) -> set[str]:
-        listed = self.spark.sql(f"SHOW TABLES IN {self.database} LIKE '{self.name}__*'").collect()
-        return {f"{self.database}.{row.tableName}" for row in listed}
-
-    def _retire_versions(self) -> None:
-        """Note when earlier content, or what a failed attempt left, fell out of use. Drop it after the grace period."""
-        now, grace = time.time(), float(self.spark.conf.get(GRACE_SETTING, str(GRACE_SECONDS)))
-        for version in self._versions().difference(self.stored_in()):
-            retired_at = dict(self.spark.sql(f"SHOW TBLPROPERTIES {version}").collect()).get(_RETIRED_AT)
-            if now - float(retired_at or now) >= grace:
-                self.spark.sql(f"DROP TABLE IF EXISTS {version}")
-            elif not retired_at:
-                self.spark.sql(f"ALTER TABLE {version} SET TBLPROPERTIES ({_RETIRED_AT} = '{now}')")
-
     def _drop_partition(self, values: dict[str, str]) -> None:
         partition = ", ".join(f"{column} = :{column}" for column in values)
         self.spark.sql(f"ALTER TABLE {self._version()} DROP IF EXISTS PARTITION ({partition})", values)
@@ -253,8 +322,8 @@ class Warehouse:
     def database(self, layer: str) -> str:
         return f"{self.namespace}_{layer}"
 
-    def table(self, layer: str, name: str) -> Table:
-        return Table(self.spark, self.database(layer), _identifier(name))
+    def table(self, layer: str, name: str, searched: Sequence[str] = ()) -> Table:
+        return Table(self.spark, self.database(layer), _identifier(name), searched)
 
     def staging(self, name: str) -> Table:
         return self.table(STAGING, name)
@@ -270,13 +339,18 @@ class Warehouse:
     @property
     def paths(self) -> Table:
         """``id``, ``name`` and ``hierarchy``, one row per path."""
-        return self.final("costcenter")
+        return self.table(FINAL, "costcenter", searched=["name"])
 
     @property
     def levels(self) -> Table:
         """``id`` and ``level1 .. levelN``, one row per path."""
         return self.final("bi_hi")
 
+    @property
+    def totals(self) -> Table:
+        """``ancestor_id``, ``postings`` and ``total_cents``: the roll-up that was published with the paths."""
+        return self.final("costcenter_totals")
+
     @property
     def costs(self) -> Table:
         """The cost postings."""
@@ -299,12 +373,7 @@ class Warehouse:
 
     def tables(self, layer: str) -> list[Table]:
         """The tables that a layer holds now."""
-        database = self.database(layer)
-        if not self.spark.catalog.databaseExists(database):
-            return []
-        listed = self.spark.sql(f"SHOW TABLES IN {database}").collect()
-        names = (row.tableName for row in listed if not row.isTemporary and "__" not in row.tableName)
-        return [Table(self.spark, database, name) for name in names]
+        return _tables_in(self.spark, self.database(layer))
 
     def stream_checkpoint(self, name: str) -> str:
         """Where a stream keeps its progress: inside the final layer, so that it lasts as long as the tables."""

@@ -52,7 +52,7 @@ def test_bootstrap_twice_then_teardown_twice(spark, tmp_path, warehouse, caplog)
     assert warehouse.costs.read().count() == 2
 
 
-@pytest.mark.parametrize(("method", "calls"), [("truncate", 1), ("replace", 2)])
+@pytest.mark.parametrize(("method", "calls"), [("truncate", 1), ("write_version", 2), ("point_at", 4)])
 def test_a_reload_that_stopped_ends_with_the_new_tables(built, tmp_path, method, calls):
     export = write_files(tmp_path, {"new.csv": "h\nn,New,\nm,M,n\n"})
     with stopping_after(Table, method, calls):

@@ -54,7 +54,7 @@ def test_a_failed_write_leaves_the_old_table(spark, warehouse):
     assert table.read().count() == 3
 
 
-@pytest.mark.parametrize(("step", "survivor"), [("publish", "old"), ("_retire_versions", "new")])
+@pytest.mark.parametrize(("step", "survivor"), [("publish", "old"), ("retire_versions", "new")])
 def test_a_replacement_that_stops_halfway_leaves_one_whole_version(spark, warehouse, step, survivor):
     table = warehouse.final("versions")
 
