@@ -147,8 +147,10 @@ def _with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
 def _stale_paths(tree: DataFrame, differences: DataFrame) -> DataFrame:
     """The paths of all ids that differ, and all paths through an id that has gone or moved."""
     displaced = differences.where(~F.col("change").isin("added", "renamed")).select(F.col("id").alias("ancestor_id"))
-    below = skew_join(closure(tree.select("id", PATH)), displaced, "ancestor_id", "left_semi")
-    return checkpoint(_with_ids(tree.select("id", "name", PATH), below.select("id").union(differences.select("id"))))
+    ids = differences.select("id")
+    if not displaced.isEmpty():
+        ids = ids.union(skew_join(closure(tree.select("id", PATH)), displaced, "ancestor_id", "left_semi").select("id"))
+    return checkpoint(_with_ids(tree.select("id", "name", PATH), ids))
 
 
 def _detached_below(nodes: DataFrame, differences: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rootward.scale.sizes import estimated_bytes, measured
 from rootward.scale.skew import skew_join
+from rootward.sources.superseding import Superseding
 from rootward.sources.warehouse import BATCH, Table
 
 # With this many batches, the deltas are merged into one. Once they rival the base in size, they are merged into it.
@@ -28,7 +29,7 @@ class DeltaTable:
     """A table with one row per key. ``merges`` has the SQL aggregate that combines each other column.
 
     :param visible: a condition that a merged row must meet to be shown.
-    :param replacing: a key's deltas take the place of its base row, which then need not be shuffled on reading.
+    :param replacing: a key's deltas take the place of its base row. Reading then never shuffles the base.
     """
 
     table: Table
@@ -77,14 +78,17 @@ class DeltaTable:
         batch = rows.unionByName(marker, allowMissingColumns=True).withColumn(BATCH, F.lit(number))
         batch.write.insertInto(deltas, overwrite=True)
         spark.catalog.refreshTable(deltas)
+        if self.replacing:
+            self._keep_reads_cheap()
         return True
 
-    def compact(self) -> str:
+    def compact(self, into_base: bool = False) -> str:
         """Merge the deltas in one atomic step, and return the name of the Parquet table that takes the next ones."""
         spark, (base, deltas) = self.table.spark, self.table.stored_in()
         kept = spark.table(deltas).where(F.col(_MARKER).isNotNull())
         # A partitioned table reports its true size only under a filter on its partitions.
-        if 2 * estimated_bytes(spark.table(deltas).where(F.col(BATCH) >= 0)) > estimated_bytes(spark.table(base)):
+        delta_bytes = estimated_bytes(spark.table(deltas).where(F.col(BATCH) >= 0))
+        if into_base or 2 * delta_bytes > estimated_bytes(spark.table(base)):
             base = self.table.write_version(self.read())
         else:
             kept = kept.unionByName(spark.sql(self._merged(_changes(deltas))), allowMissingColumns=True)
@@ -103,9 +107,20 @@ class DeltaTable:
             self.table.publish(self._view(base, *deltas))
         return deltas[0]
 
-    def _view(self, base: str, deltas: str) -> str:
+    def _keep_reads_cheap(self) -> None:
+        base, deltas = self.table.stored_in()
+        if filtered := self._superseding(base, deltas).by_new_filter():
+            self.table.publish(self._view(base, deltas, filtered.query))
+            if filtered.crowded:
+                self.compact(into_base=True)
+
+    def _superseding(self, base: str, deltas: str) -> Superseding:
+        oldest = f"SELECT {self._columns()}, -1L AS {BATCH} FROM {base}"
+        return Superseding(self.table, oldest, _changes(deltas), self.keys)
+
+    def _view(self, base: str, deltas: str, untouched: str | None = None) -> str:
         if self.replacing:
-            untouched = f"SELECT {self._columns()} FROM {base} ANTI JOIN {deltas} USING ({', '.join(self.keys)})"
+            untouched = untouched or self._superseding(base, deltas).by_join()
             merged = f"{untouched} UNION ALL {self._merged(_changes(deltas))}"
         else:
             merged = self._merged(f"({self._unmerged(base, deltas)})")
