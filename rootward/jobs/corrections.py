@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rootward.jobs.findings import store_findings
-from rootward.scale.scratch import releasing_scratch
-from rootward.sources.cost_ledger import CORRECTION, CostLedger
+from rootward.scale.scratch import checkpoint, releasing_scratch
+from rootward.scale.skew import skew_join
+from rootward.sources.cost_ledger import CORRECTION, LINES_OF_CLOSED_YEARS, LINES_WITHOUT_ID, Booking, CostLedger
 from rootward.sources.csv_files import COMMAS, CsvFormat, Delivery, folder_uri, read_csv_files
 from rootward.sources.tables import COSTS
 from rootward.sources.warehouse import Warehouse
 
-LINES_WITHOUT_ID = "corrections_without_id"
-
 
 @releasing_scratch()
 def upsert_corrections(
@@ -22,18 +22,26 @@ def upsert_corrections(
     """Let the last accepted line for each posting id replace all stored rows of that id, or be added.
 
     Files count in the order of their names. A correction from a later file is left alone, so files may be merged
-    out of order, and a file that this feed has merged before is passed over. Malformed files are refused whole,
-    and lines without an id are set aside. Returns the feed's files.
+    out of order, and a file that this feed has merged before is passed over. Malformed files are refused whole.
+    Lines without an id are set aside, and so are those whose id is archived, since its amount has been carried
+    forward. Returns the feed's files.
     """
     ledger, feed = CostLedger(warehouse), feed or folder_uri(warehouse.spark, folder)
+    ledger.load(read_csv_files(warehouse.spark, folder, COSTS, csv), feed, partial(_winning_lines, ledger))
+    ledger.keep_reads_cheap()
+    return ledger.report(feed)
 
-    def winning_lines(delivery: Delivery) -> DataFrame:
-        lines = delivery.numbered().accepted_rows(F.col("file_name").alias("source_file"), "line_no")
-        store_findings(warehouse.staging(LINES_WITHOUT_ID), lines.where(F.col("id").isNull()), "lines have no id")
-        last = F.max_by(F.struct(*lines.drop("id", "line_no").columns), F.struct("source_file", "line_no"))
-        offers = lines.dropna(subset="id").groupBy("id").agg(last.alias("last")).select("id", "last.*").alias("offer")
-        held = ledger.entries.read().where(F.col("origin") == CORRECTION).alias("held")
-        return offers.join(held, F.expr("held.id = offer.id AND held.source_file > offer.source_file"), "left_anti")
 
-    ledger.load(read_csv_files(warehouse.spark, folder, COSTS, csv), feed, CORRECTION, winning_lines)
-    return ledger.report(feed)
+def _winning_lines(ledger: CostLedger, delivery: Delivery) -> Booking:
+    lines = delivery.numbered().accepted_rows(F.col("file_name").alias("source_file"), "line_no")
+    set_aside, lines = {LINES_WITHOUT_ID: lines.where(F.col("id").isNull())}, lines.dropna(subset="id")
+    if ledger.closed_year() is not None:
+        named = checkpoint(lines.select("id").distinct())
+        closed = checkpoint(skew_join(ledger.archived().select("id").dropna(), named, "id", "left_semi").distinct())
+        set_aside[LINES_OF_CLOSED_YEARS] = skew_join(lines, closed, "id", "left_semi")
+        lines = skew_join(lines, closed, "id", "left_anti")
+    last = F.max_by(F.struct(*lines.drop("id", "line_no").columns), F.struct("source_file", "line_no"))
+    offers = lines.groupBy("id").agg(last.alias("last")).select("id", "last.*").alias("offer")
+    held = ledger.entries.read().where(F.col("origin") == CORRECTION).alias("held")
+    outdated = F.expr("held.id = offer.id AND held.source_file > offer.source_file")
+    return Booking(offers.join(held, outdated, "left_anti"), CORRECTION, set_aside)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rootward.functions.values import cents
 from rootward.jobs.loading import accepted_postings
-from rootward.sources.cost_ledger import APPENDED, CostLedger
+from rootward.sources.cost_ledger import CostLedger
 from rootward.sources.csv_files import COMMAS, EMPTY, LOADED, CsvFormat, folder_uri, parse_lines, stream_lines
 from rootward.sources.tables import COSTS
 from rootward.sources.warehouse import BATCH, Warehouse
@@ -29,7 +29,7 @@ def load_new_files(
     ledger.prepare()
 
     def store(batch: DataFrame, number: int) -> None:
-        ledger.load(parse_lines(batch, folder, COSTS, csv), feed, APPENDED, accepted_postings)
+        ledger.load(parse_lines(batch, folder, COSTS, csv), feed, accepted_postings)
 
     lines = stream_lines(warehouse.spark, folder, **FILE_STREAM_OPTIONS, **options)
     return start(lines, store, warehouse, f"cost_files_{sha256(feed.encode()).hexdigest()[:16]}", interval)
