@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from rootward.errors import LoopError
 from rootward.functions.paths import depth
 from rootward.functions.values import cents, or_zero, sum_or_zero, valid_on
+from rootward.operators.dominators import dominator_tree
 from rootward.operators.loops import loop_members, shrink_loops, sum_once, to_loop_ids
 from rootward.operators.similarity import similar_sets
 from rootward.operators.sketches import descendant_counts
 from rootward.operators.traversal import as_nodes
+from rootward.operators.tree import subtree_figures
 from rootward.operators.walk import edge, spread, sweep, walk
 from rootward.scale.ranking import number_rows
 from rootward.scale.sizes import reusable
@@ -183,6 +185,21 @@ def net_requirements(links: DataFrame, materials: DataFrame) -> DataFrame:
     return swept.where(F.col("gross_quantity") > 0).select("material_id", "gross_quantity", net.alias("net_quantity"))
 
 
+def phase_out_impact(links: DataFrame, materials: DataFrame) -> DataFrame:
+    """Per material that a product needs: how many others no product would need without it, and their stock's value.
+
+    ``depends_on`` is the nearest material whose withdrawal would strand this one. Loops are allowed.
+    """
+    value = F.greatest("stock", F.lit(0)).cast("decimal(19,0)") * F.greatest(cents("unit_cost"), F.lit(0))
+    stocks = materials.select(F.col("material_id").alias("id"), "material_id", value.alias("value"))
+    others = F.when(F.col("material_id") != F.col("id"), F.col("value"))
+    tree = dominator_tree(as_nodes(links, "component_id", "parent_id"), _products(materials).toDF("id"))
+    stranded = (F.count("*") - 1).alias("stranded_materials"), sum_or_zero(others).cast("long").alias("stranded_cents")
+    return subtree_figures(tree, stocks, *stranded).select(
+        F.col("id").alias("material_id"), "stranded_materials", "stranded_cents", F.col("parentid").alias("depends_on")
+    )
+
+
 def _products(materials: DataFrame) -> DataFrame:
     return materials.where(F.col("kind") == "product").select(F.col("material_id").alias("product_id"))
 

@@ -35,6 +35,11 @@ def bom_cost_rollup(spark: SparkSession, data_dir: str, day: date = DESIGN_DAY)
     return bom.cost_rollup(*_design(spark, data_dir, day))
 
 
+def bom_phase_out_impact(spark: SparkSession, data_dir: str, day: date = DESIGN_DAY) -> DataFrame:
+    """For every product and component, the materials that its phasing out would leave unneeded, and their value."""
+    return bom.phase_out_impact(*_design(spark, data_dir, day))
+
+
 def bom_loops(spark: SparkSession, data_dir: str, day: date = DESIGN_DAY) -> DataFrame:
     """The materials that contain themselves, grouped by loop, so that each loop can be repaired as one."""
     return bom.circular_structures(bom.links_on(read_table(spark, data_dir, "bom_links"), day))

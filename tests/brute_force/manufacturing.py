@@ -23,6 +23,24 @@ def bom_where_used(tables):
         yield part, sum(part in links[user] for user in users), len(users), len(_products(tables).intersection(users))
 
 
+def bom_phase_out_impact(tables):
+    links = _links(tables, DAY)
+    value = {row.material_id: max(row.stock or 0, 0) * max(row.unit_cost or 0, 0) for row in tables.materials}
+
+    def needed_without(withdrawn):
+        found, new = set(), set(_products(tables))
+        while new := new - found - {withdrawn}:
+            found |= new
+            new = {part for parent in new for part in links.get(parent, ())}
+        return found
+
+    needed = needed_without(None)
+    stranded = {part: needed - needed_without(part) - {part} for part in needed}
+    causes = grouped((other, (len(others), part)) for part, others in stranded.items() for other in others)
+    for part, others in stranded.items():
+        yield part, len(others), sum(value.get(other, 0) for other in others), min(causes[part], default=[None])[-1]
+
+
 def bom_low_level_codes(tables):
     links, users = _links(tables, DAY), _users_off_loops(tables)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rootward.analytics.quality import unreachable_nodes
 from rootward.operators.climb import climb
+from rootward.operators.dominators import dominator_tree
 from rootward.operators.loops import loop_members, sum_once
 from rootward.operators.walk import edge, spread, sweep
 from tests.building import frame, links
@@ -125,3 +126,18 @@ def test_a_loop_that_a_root_reaches_is_not_unreachable(spark):
         ("z", "loop", "p"),
         ("w", "missing_parent", "p"),
     }
+
+
+def test_dominators_are_the_nodes_whose_removal_cuts_a_node_off(spark, no_broadcast):
+    rows = random_links(seed=8, graphs=60, loops=True, size=9)
+    roots = {node for node, parent in rows if parent is None} | {rows[n][0] for n in range(0, len(rows), 9)}
+
+    def reached_without(removed):
+        above = ancestor_sets([row for row in rows if removed not in row])
+        return ({node for node in above if above[node] & roots} | roots) - {removed}
+
+    reached = reached_without("nothing")
+    cut_off = {node: reached - reached_without(node) for node in reached}
+    outermost_first = sorted(reached, key=lambda node: -len(cut_off[node]))
+    tree = dominator_tree(links(spark, rows, "int"), frame(spark, [(root,) for root in roots], "id int"))
+    assert dict(tree.collect()) == {node: [top for top in outermost_first if node in cut_off[top]] for node in reached}
