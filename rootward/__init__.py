@@ -2,8 +2,10 @@
 
 from rootward.errors import LoopError, RootwardError
 from rootward.operators.climb import climb
+from rootward.operators.dominators import dominator_tree
 from rootward.operators.levels import drilldown, from_levels, to_levels
 from rootward.operators.loops import loop_members
+from rootward.operators.outline import outline, rollup_by_ranges
 from rootward.operators.paths import ancestors, closure, find_nodes, max_depth, subtree
 from rootward.operators.rollup import facts_under, rollup, total_under
 from rootward.operators.traversal import as_nodes, build_paths, descendants
@@ -23,13 +25,16 @@ __all__ = [
     "climb",
     "closure",
     "descendants",
+    "dominator_tree",
     "drilldown",
     "facts_under",
     "find_nodes",
     "from_levels",
     "loop_members",
     "max_depth",
+    "outline",
     "rollup",
+    "rollup_by_ranges",
     "subtree",
     "to_levels",
     "total_under",

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rootward.analytics.costs import postings_and_cents
 from rootward.errors import ConfigurationError, RootwardError
-from rootward.jobs import corrections, extract, lifecycle, loading
+from rootward.jobs import closing, corrections, extract, hierarchy, lifecycle, loading, outline, quarantine
 from rootward.operators.rollup import rollup
 from rootward.plans.catalog import reports
 from rootward.session import build_session
@@ -86,7 +86,22 @@ def _reload(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, options: Namespace) -> DataFrame:
     """Append a folder of cost files to the cost table, passing over those that it holds already."""
-    return loading.load_costs(_warehouse(spark, options).create(), options.folder, csv=_csv(options))
+    load = loading.load_costs_with_quarantine if options.quarantine else loading.load_costs
+    return load(_warehouse(spark, options).create(), options.folder, csv=_csv(options))
+
+
+def _quarantine(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the cost lines that wait for a repair."""
+    return quarantine.waiting_lines(_warehouse(spark, options))
+
+
+def _replay(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Load repaired cost lines. By default, foreign dates and trailing minus signs are mended."""
+    warehouse, csv = _warehouse(spark, options), CsvFormat(options.delimiter)
+    if options.repairs:
+        return quarantine.replay_repairs(warehouse, spark.read.parquet(options.repairs), csv=csv)
+    mended = quarantine.mend_notation(quarantine.waiting_lines(warehouse), csv)
+    return quarantine.replay_repairs(warehouse, mended, csv=csv)
 
 
 def _deliveries(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -108,6 +123,31 @@ def _compact(spark: SparkSession, options: Namespace) -> DataFrame:
     return warehouse.costs.read().groupBy("origin").count()
 
 
+def _close(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Archive a year's postings and carry their balances forward."""
+    warehouse = _warehouse(spark, options)
+    closing.close_year(warehouse, options.year)
+    return warehouse.costs.read().groupBy("origin").count()
+
+
+def _release(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Publish the paths, levels and totals of the staged hierarchy in one step."""
+    warehouse, roots = _warehouse(spark, options), None if options.root is None else [options.root]
+    hierarchy.publish_release(warehouse, warehouse.nodes.read(), warehouse.costs.read(), roots)
+    return warehouse.totals.read()
+
+
+def _outline(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Store the paths and costs in outline order, for quick questions about single subtrees."""
+    ranges = outline.store_outline(_warehouse(spark, options)).ranges
+    return ranges.select("id", "position", "last_position", "total_entries", "total_cents")
+
+
+def _postings(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the postings at or below a cost center, from the stored outline."""
+    return outline.StoredOutline(_warehouse(spark, options)).facts_under(options.node, include_self=True)
+
+
 def _totals(spark: SparkSession, options: Namespace) -> DataFrame:
     """Roll the stored costs up the stored paths."""
     warehouse = _warehouse(spark, options)
@@ -164,10 +204,20 @@ def _parser() -> ArgumentParser:
     )
     command(_bootstrap, "namespace", "costcenter_folder", "cost_folder").add_argument("--root", help=root_help)
     command(_reload, "namespace", "folder").add_argument("--root", help=root_help)
-    command(_load, "namespace", "folder")
+    command(_load, "namespace", "folder").add_argument(
+        "--quarantine", action="store_true", help="set bad lines aside instead of refusing their files"
+    )
+    command(_quarantine, "namespace")
+    replay = command(_replay, "namespace")
+    replay.add_argument("--repairs", help="Parquet folder of lines from 'quarantine', with their text mended")
+    replay.add_argument("--delimiter", default=",", help="what separates the fields of a line")
     command(_deliveries, "namespace", "folder")
     command(_correct, "namespace", "folder")
     command(_compact, "namespace")
+    command(_close, "namespace").add_argument("year", metavar="YEAR", type=int)
+    command(_release, "namespace").add_argument("--root", help=root_help)
+    command(_outline, "namespace")
+    command(_postings, "namespace", "node")
     command(_totals, "namespace").add_argument("--node", help="only this cost center")
     command(_publish, "namespace").add_argument("--month", action="append", help="only this yyyy-MM, or 'undated'")
     command(_describe, "namespace")

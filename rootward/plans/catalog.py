@@ -7,9 +7,24 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rootward.plans import changes, costs, estimates, hierarchy, layers, levels, manufacturing, org, quality, spending
+from rootward.plans import (
+    changes,
+    costs,
+    estimates,
+    hierarchy,
+    layers,
+    levels,
+    manufacturing,
+    org,
+    outline,
+    quality,
+    rebuilds,
+    spending,
+)
 
-_MODULES = (hierarchy, levels, costs, spending, changes, quality, layers, manufacturing, org, estimates)
+_MODULES = (
+    hierarchy, levels, costs, outline, spending, changes, quality, layers, rebuilds, manufacturing, org, estimates
+)
 
 
 def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

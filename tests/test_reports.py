@@ -16,6 +16,7 @@ STATEMENTS = {
 }
 
 CORE = ["descendants", "closure", "facts_under", "rollup_all", "level_drilldown"]
+OUTLINE = "store_costs_in_outline_order"
 
 # One report for each operator that measures its input before it goes on.
 MEASURING = ["materialize_levels", "cost_hotspots", "rollup_count_once", "genealogy_recall", "bi_cost_extract"]
@@ -42,11 +43,11 @@ def test_on_supplied_tables(spark, small_tables, name):
     assert_right(name, REPORTS[name](spark, small_tables), small_tables)
 
 
-@pytest.mark.parametrize("name", ["share_of_parent", "batch_subtree_totals", "bom_date_comparison"])
+@pytest.mark.parametrize("name", ["share_of_parent", "batch_subtree_totals", "bom_date_comparison", OUTLINE])
 def test_without_broadcasts(spark, no_broadcast, small_tables, name):
     assert_right(name, REPORTS[name](spark, small_tables), small_tables)
 
 
-@pytest.mark.parametrize("name", [*MEASURING, "repair_hierarchy"])
+@pytest.mark.parametrize("name", [*MEASURING, "repair_hierarchy", "bom_phase_out_impact", OUTLINE])
 def test_on_empty_tables(spark, empty_tables, name):
     assert_right(name, REPORTS[name](spark, empty_tables), empty_tables)
