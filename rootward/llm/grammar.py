@@ -17,9 +17,6 @@ from rootward.llm.words import MULTIPLIER
 # A rule is stored as three numbers and saves one for each use.
 MIN_USES = 4
 
-# The passes end with one that shortens the sequence by less than this share.
-MIN_GAIN = 0.02
-
 _TIE_BITS = 12
 
 
@@ -58,7 +55,7 @@ class Grammar:
 
 
 def compress(ids: np.ndarray) -> Grammar:
-    """A grammar that expands to exactly these ids.
+    """A grammar that expands to exactly these ids. The passes end with the first that finds nothing to replace.
 
     A pair with a new symbol is never more frequent than the pair that stood there before. So a place whose
     pair is rare stays closed for good, and each pass counts only at the places that are still open.
@@ -72,6 +69,8 @@ def compress(ids: np.ndarray) -> Grammar:
         pairs, places = _sorted_pairs(sequence, open_places, len(widths))
         ranks = _ranks(pairs, places, len(sequence))
         places, uses = _winning_places(pairs, places, ranks)
+        if not len(places):
+            break
         examples = places[offsets_of(uses)[:-1]]
         firsts, seconds = sequence[examples], sequence[examples + 1]
         left, right = np.append(left, firsts), np.append(right, seconds)
@@ -81,8 +80,6 @@ def compress(ids: np.ndarray) -> Grammar:
         stays[places] = False
         stays = np.flatnonzero(stays)
         sequence, open_places = sequence.take(stays), np.flatnonzero((ranks >> _TIE_BITS >= MIN_USES).take(stays))
-        if len(places) < MIN_GAIN * len(sequence):
-            break
     return Grammar(first_rule, left, right, widths[first_rule:], sequence)
 
 

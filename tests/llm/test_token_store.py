@@ -29,6 +29,11 @@ def test_repeats_shrink_to_a_few_rules(motif):
     assert np.array_equal(grammar.decode(), ids)
 
 
+def test_a_rare_long_passage_is_folded_to_the_end():
+    ids = np.concatenate([np.tile(np.arange(400), 4), np.arange(1000, 200_000)])
+    assert compress(ids).lengths.max() > 200
+
+
 def test_ids_too_wide_for_the_fast_sort_round_trip():
     ids = np.random.default_rng(0).choice([1, 2**22, 2**23], 2**18)
     assert np.array_equal(compress(ids).decode(), ids)
