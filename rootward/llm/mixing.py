@@ -7,23 +7,21 @@ A cell's weight is then the probability with which its documents are sampled.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rootward.errors import DataError
 from rootward.llm.corpus import WORD, or_empty
 from rootward.scale.scratch import checkpoint, checkpoint_observing, union_all
 from rootward.scale.sizes import tasks_for
 from rootward.scale.skew import skew_join
 
-log = logging.getLogger(__name__)
-
 # Raking ends with a sweep that moves less than this share of the tokens.
 TOLERANCE = 1e-4
-MAX_SWEEPS = 50
+MAX_SWEEPS = 1000
 
 # The weight of a value that lacks the tokens for its target would otherwise grow without end.
 _MAX_WEIGHT = 1e12
@@ -61,6 +59,7 @@ def mix(
     token_share: float,
     labels: Mapping[str, Column] | None = None,
     seed: int = 0,
+    max_sweeps: int = MAX_SWEEPS,
 ) -> DataFrame:
     """Draw documents so that, in expectation, they hold ``token_share`` of the tokens and meet all targets.
 
@@ -71,7 +70,8 @@ def mix(
     No document is drawn twice, so a value with too few tokens gives all it has and stays below its target.
     A null label is a value like any other. A row with null or no tokens is never drawn. The draw is a hash of the
     seed and the ``doc_id``, or of the ``text`` where that is null: it is the same in every run, and repeated rows,
-    whose tokens all count, share it. No rows give no rows.
+    whose tokens all count, share it. A text counts with all its tokens, however long it is, and is drawn whole or
+    not at all. No rows give no rows. See :func:`rake` for ``max_sweeps``.
     """
     cell = F.struct(*((labels or {}).get(name, F.col(name)).cast("string").alias(name) for name in targets))
     identity = F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
@@ -81,7 +81,7 @@ def mix(
         F.greatest(tokens, F.lit(0)).cast("long").alias("n_tokens"),
         (F.shiftrightunsigned(identity, 11) / 2.0**53).alias("draw"),
     )
-    cells = rake(labelled.groupBy("cell").agg(F.sum("n_tokens").alias("tokens")), targets, token_share)
+    cells = rake(labelled.groupBy("cell").agg(F.sum("n_tokens").alias("tokens")), targets, token_share, max_sweeps)
     probability = F.when(F.col("n_tokens") > 0, F.col("probability")).otherwise(0.0)
     return (
         skew_join(labelled, cells.select("cell", "probability"), "cell", "left")
@@ -90,10 +90,13 @@ def mix(
     )
 
 
-def rake(cells: DataFrame, targets: Mapping[str, Target], token_share: float) -> DataFrame:
+def rake(
+    cells: DataFrame, targets: Mapping[str, Target], token_share: float, max_sweeps: int = MAX_SWEEPS
+) -> DataFrame:
     """Add the fitted ``probability`` to each ``cell`` that has ``tokens``.
 
     A weight may exceed 1, but counts as 1, so the cells that still have room make up for those that are used up.
+    Weights that have not settled after ``max_sweeps`` are never used; they raise a ``DataError``.
     """
     if not targets or not 0 < token_share <= 1:
         raise ValueError("Mixing needs at least one target, and a token share above 0 and at most 1.")
@@ -104,7 +107,7 @@ def rake(cells: DataFrame, targets: Mapping[str, Target], token_share: float) ->
     wanted = {name: _wanted_tokens(cells, name, target, budget) for name, target in targets.items()}
     probability = F.least("weight", F.lit(1.0))
     cells = cells.withColumn("weight", F.lit(float(token_share)))
-    for _ in range(MAX_SWEEPS):
+    for _ in range(max_sweeps):
         cells = cells.withColumn("before", probability)
         for name in targets:
             cells = cells.withColumn("value", F.array(F.col("cell")[name]))
@@ -118,10 +121,8 @@ def rake(cells: DataFrame, targets: Mapping[str, Target], token_share: float) ->
         cells, sweep = checkpoint_observing(cells, moved=moved)
         cells = cells.coalesce(tasks)
         if (sweep.get("moved") or 0) <= TOLERANCE * budget:
-            break
-    else:
-        log.warning("Raking has not settled after %d sweeps. The targets may contradict each other.", MAX_SWEEPS)
-    return cells.select("cell", "tokens", probability.alias("probability"))
+            return cells.select("cell", "tokens", probability.alias("probability"))
+    raise DataError(f"Raking has not settled after {max_sweeps} sweeps. The targets may contradict each other.")
 
 
 def mixture_report(mixed: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from rootward.errors import DataError
 from rootward.llm.mixing import Tempered, lexical_topic, mix, mixture_report
 from tests.building import frame
 from tests.comparing import physical_plan
@@ -60,3 +61,9 @@ def test_a_topic_depends_on_the_vocabulary_alone(spark):
     texts = [text, " ".join(reversed(text.split())), "all too short", None]
     topics = [topic for (topic,) in frame(spark, zip(texts), "text string").select(lexical_topic("text", 8)).collect()]
     assert topics[0] == topics[1] in range(8) and topics[2:] == [None, None]
+
+
+def test_weights_that_have_not_settled_are_not_used(spark):
+    docs = documents(spark, [(1, "", "web", "en", 90), (2, "", "web", "de", 10), (3, "", "books", "de", 50)], DOCS)
+    with pytest.raises(DataError, match="not settled after 2 sweeps"):
+        mix(docs, {"source": Tempered(0), "lang": Tempered(0)}, "tokens", 0.2, max_sweeps=2)

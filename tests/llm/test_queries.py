@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 from rootward.llm import queries, queries_sql, recipe
 from rootward.llm.corpus import read_corpus
 from tests.comparing import bag
+from tests.llm.texts import words
 
 
 @pytest.mark.parametrize("name", ["threshold_top_k", "repeated_passages", "site_boilerplate"])
@@ -57,3 +58,30 @@ def test_best_two_fit_cuts_only_long_documents_and_wastes_hardly_a_sequence(spar
         assert piece.offset == filled[piece.sequence_id] <= 2048 - piece.length
         filled[piece.sequence_id] += piece.length
     assert sum(map(len, ids.values())) == filled.total() > 2048 * (len(filled) - 2)
+
+
+def test_site_boilerplate_equals_plain_python(spark, medium_tables):
+    docs = read_corpus(spark, medium_tables).collect()
+    lines = {doc.doc_id: [(line, line.strip(" \t\v\f\r")) for line in doc.text.split("\n")] for doc in docs}
+    pages = Counter(doc.source for doc in docs)
+    uses = Counter((doc.source, bare) for doc in docs for bare in {bare for _, bare in lines[doc.doc_id] if bare})
+    common = {key for key, count in uses.items() if count >= 5 and count > 0.02 * pages[key[0]]}
+    kept = {doc.doc_id: [line for line, bare in lines[doc.doc_id] if (doc.source, bare) not in common] for doc in docs}
+    cleaned = dict(queries.site_boilerplate(spark, medium_tables).select("doc_id", "text").collect())
+    assert common and cleaned == {doc_id: "\n".join(rest) for doc_id, rest in kept.items()}
+
+
+def test_the_mixture_equals_raking_in_plain_python(spark, medium_tables):
+    texts = dict(read_corpus(spark, medium_tables).select("doc_id", "text").collect())
+    rows = [row for row in queries.raked_mixture(spark, medium_tables).collect() if words(texts[row.doc_id])]
+    tokens = np.array([len(words(texts[row.doc_id])) for row in rows])
+    weights, budget, moved = np.full(len(rows), 0.5), tokens.sum() / 2, np.inf
+    while moved > 1e-4 * budget:
+        before = np.minimum(weights, 1)
+        for label, exponent in {"source": 0.5, "lang": 0.7, "topic": 0.5}.items():
+            _, values = np.unique([str(row[label]) for row in rows], return_inverse=True)
+            shares = np.bincount(values, tokens) ** exponent
+            factors = budget * shares / shares.sum() / np.bincount(values, tokens * np.minimum(weights, 1))
+            weights = np.minimum(weights * factors[values], 1e12)
+        moved = tokens @ np.abs(np.minimum(weights, 1) - before)
+    assert (weights > 1).any() and [row.probability for row in rows] == pytest.approx(np.minimum(weights, 1))
