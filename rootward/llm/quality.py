@@ -52,13 +52,14 @@ class Policy:
 
 
 BASE = Policy(1, ("too_few_words", "repeated_phrases"))
-STANDARD = Policy(
-    2,
-    BASE.rules
-    + ("odd_word_length", "many_symbols", "repeated_lines", "few_letters")
-    + ("shouting", "bullet_list", "teaser_lines", "insults"),
+_OF_FORM = (
+    "odd_word_length", "many_symbols", "repeated_lines", "few_letters", "shouting", "bullet_list", "teaser_lines"
 )
-STRICT = Policy(3, STANDARD.rules + ("unfinished_lines", "too_many_words"))
+POLITE = Policy(2, (*BASE.rules, *_OF_FORM, "insults"))
+STRICT = Policy(3, (*POLITE.rules, "unfinished_lines", "too_many_words"))
+
+# A word list cannot tell an insult from a harmless use, so by default its bit is recorded but decides nothing.
+STANDARD = Policy(4, BASE.rules + _OF_FORM)
 
 
 def rule_mask(*rules: str) -> int:

@@ -52,13 +52,13 @@ def planted(spark):
 
 
 def test_each_rule_catches_its_own_flaw(planted):
-    verdicts = quality.apply_policy(quality.build_ledger(planted)).collect()
+    verdicts = quality.apply_policy(quality.build_ledger(planted), quality.POLITE).collect()
     assert [row.failed_rules for row in verdicts] == [*PLANTED, "", "", "", "", "shouting,insults", "too_few_words"]
     assert all(row.kept == (not row.failed_rules) for row in verdicts)
 
 
 def test_filtering_keeps_all_columns_and_needs_neither_python_nor_a_shuffle(spark, planted):
-    kept = quality.filter_documents(planted)
+    kept = quality.filter_documents(planted, quality.POLITE)
     assert kept.collect() == planted.collect()[len(PLANTED) : -2]
     assert not re.search("Python|Exchange", physical_plan(kept))
     assert quality.filter_documents(documents(spark, [])).collect() == []
@@ -83,3 +83,9 @@ def test_the_sample_corpus_loses_its_junk_and_keeps_clean_documents(spark, small
     assert all(row.base_failed == (row.n_words < 50 or 2 * row.n_repeat_words > row.n_words) for row in rows.values())
     for doc_id, good, toxic in read_corpus(spark, small_tables, "labels").collect():
         assert toxic or rows[doc_id].kept == bool(good and not rows[doc_id].base_failed)
+
+
+def test_by_default_a_harmless_use_of_a_listed_word_is_recorded_but_kept(spark):
+    circus = quality.build_ledger(documents(spark, [(1, f"{prose(60, 2)} The clown juggled.")]))
+    (verdict,) = quality.apply_policy(circus).collect()
+    assert (verdict.kept, verdict.failure_bits) == (True, quality.rule_mask("insults"))
