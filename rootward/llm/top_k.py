@@ -10,14 +10,13 @@ The components of the vectors are dealt out to several lists, so that a score is
 3. The scores of those entries are resolved exactly, in integers, and ranked.
 
 Phase 2 collects a share of all pairs, far too many to shuffle. So all lists of a candidate lie in one task, which
-resolves its own entries and reports at most k for each query. Queries that fit one block are broadcast, and the
-candidates stay where they are. More queries meet the candidates block by block, in a grid of tasks.
+resolves its own entries and reports at most k for each query. The queries are broadcast in blocks of bounded
+size, one after the other, and the candidates stay where they are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -27,10 +26,10 @@ from pyspark.sql import functions as F
 
 from rootward.llm.arrays import run_starts
 from rootward.llm.corpus import one_per_id
-from rootward.llm.workers import Batches, map_batches, map_groups
-from rootward.scale.scratch import checkpoint_observing
+from rootward.llm.workers import Batches, map_batches
+from rootward.scale.scratch import checkpoint, checkpoint_observing, release, union_all
 
-# A block has about this many 64-bit numbers. That bounds the broadcast, and each side of a task in the grid.
+# A block has about this many 64-bit numbers. That bounds each broadcast.
 BLOCK_NUMBERS = 4_000_000
 
 # A task scores this many queries against this many candidates at a time.
@@ -59,12 +58,17 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, lists: int = 2
     """
     if k < 1 or lists < 1:
         raise ValueError("k and the number of lists must be positive.")
-    asked, offered = _Side.of(_usable(queries)), _Side.of(_usable(candidates))
-    heads = _in_blocks(asked, offered, partial(_search, collect=partial(_heads, k=k), k=k, lists=lists))
-    cutoffs = _ranked(heads, k).groupBy(F.col("query_id").alias("id")).agg(F.min("score").alias("cutoff"))
-    informed = _Side.of(asked.rows.join(cutoffs, "id"))
-    resolved = _in_blocks(informed, offered, partial(_search, collect=_above_threshold, k=k, lists=lists))
-    return _ranked(resolved, k).select("query_id", "rank", "vec_id", "score")
+    numbers = F.count("*") * (F.max(F.size("vector")) + 2)
+    (asked, seen), offered = checkpoint_observing(_usable(queries), numbers=numbers), checkpoint(_usable(candidates))
+    blocks, found = (seen.get("numbers") or 0) // BLOCK_NUMBERS + 1, []
+    for number in range(blocks):
+        block = asked.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == number)
+        heads = _best_in_place(block, offered, partial(_heads, k=k), k, lists)
+        cutoffs = heads.groupBy(F.col("query_id").alias("id")).agg(F.min("score").alias("cutoff"))
+        found.append(_best_in_place(block.join(cutoffs, "id"), offered, _above_threshold, k, lists))
+        release(heads)
+    release(offered)
+    return union_all(found).select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -74,44 +78,18 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return one_per_id(rows.where(F.forall("vector", F.isnotnull)), "id", "vector")
 
 
-@dataclass(frozen=True)
-class _Side:
-    """Stored vectors, and the number of blocks that they fill."""
+def _best_in_place(
+    block: DataFrame, offered: DataFrame, collect: Callable[[_ScoreLists], np.ndarray], k: int, lists: int
+) -> DataFrame:
+    """Broadcast a block of queries, :func:`_search` all candidates where they lie, and store each query's best."""
+    asked = block.sparkSession.sparkContext.broadcast(block.toArrow())
 
-    rows: DataFrame
-    blocks: int
+    def search(candidates: Batches) -> Batches:
+        yield from _search(asked.value, candidates, collect, k, lists).to_batches()
 
-    @classmethod
-    def of(cls, rows: DataFrame) -> _Side:
-        rows, seen = checkpoint_observing(rows, numbers=F.count("*") * (F.max(F.size("vector")) + len(rows.columns)))
-        return cls(rows, (seen.get("numbers") or 0) // BLOCK_NUMBERS + 1)
-
-    def facing(self, other: _Side, own_block: str, other_block: str) -> DataFrame:
-        """Each row with the number of its block, once for every block of the other side."""
-        own = F.pmod(F.xxhash64("id"), F.lit(self.blocks)).cast("int")
-        every_other = F.explode(F.sequence(F.lit(0), F.lit(other.blocks - 1)))
-        return self.rows.select("*", own.alias(own_block), every_other.alias(other_block))
-
-
-def _in_blocks(asked: _Side, offered: _Side, search: Callable[..., pa.Table]) -> DataFrame:
-    """``search(queries, candidates)`` in tasks such that each query meets each candidate once."""
-    if asked.blocks == 1:
-        block = asked.rows.sparkSession.sparkContext.broadcast(asked.rows.toArrow())
-
-        def search_in_place(candidates: Batches) -> Batches:
-            yield from search(block.value, candidates).to_batches()
-
-        return map_batches(offered.rows, search_in_place, _ENTRIES)
-
-    def search_cell(cell: pa.Table) -> pa.Table:
-        is_query = cell["is_query"].to_numpy()
-        return search(cell.filter(is_query), cell.filter(~is_query).to_batches())
-
-    grid = ["query_block", "candidate_block"]
-    queries = asked.facing(offered, *grid).withColumn("is_query", F.lit(True))
-    candidates = offered.facing(asked, *reversed(grid)).withColumn("is_query", F.lit(False))
-    cells = queries.unionByName(candidates, allowMissingColumns=True)
-    return map_groups(cells.repartition(asked.blocks * offered.blocks, *grid), grid, search_cell, _ENTRIES)
+    best = checkpoint(_ranked(map_batches(offered, search, _ENTRIES), k))
+    asked.destroy()
+    return best
 
 
 def _ranked(scores: DataFrame, k: int) -> DataFrame:

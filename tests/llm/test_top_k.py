@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 
 from rootward.llm import top_k as search
+from rootward.scale.scratch import checkpoint
 from tests.building import frame
 from tests.llm.texts import documents
+from tests.measuring import Run
 
 VECTORS = "vec_id long, vector array<long>"
 
@@ -19,11 +21,11 @@ def brute_force(vectors, queries, k):
         yield from ((query, rank, other, scores[other]) for rank, other in enumerate(best, 1))
 
 
-@pytest.fixture(params=["broadcast", "grid"])
+@pytest.fixture(params=["broadcast", "several blocks"])
 def either_layout(request, monkeypatch):
-    """Run a test once with all queries in one block, and once with several blocks on both sides."""
-    if request.param == "grid":
-        monkeypatch.setattr(search, "BLOCK_NUMBERS", 500)
+    """Run a test once with all queries in one block, and once with several blocks."""
+    if request.param == "several blocks":
+        monkeypatch.setattr(search, "BLOCK_NUMBERS", 250)
 
 
 @pytest.mark.parametrize(("lists", "reach"), [(2, 2), (3, 10**8)])
@@ -79,3 +81,16 @@ def test_quantizing_floors_and_rejects_what_is_not_finite(spark):
     vectors = [[0.5, -0.0001], [float("nan")], [1.0, float("-inf")], [None], None, []]
     rows = frame(spark, zip(vectors), "embedding array<float>").select(search.quantize("embedding", 1024))
     assert [vector for (vector,) in rows.collect()] == [[512, -1], None, None, None, None, []]
+
+
+def test_several_blocks_of_queries_shuffle_no_candidate(spark, monkeypatch):
+    def measure_then_store(rows):
+        shuffled.append(Run(rows).shuffled_rows())
+        return checkpoint(rows)
+
+    monkeypatch.setattr(search, "BLOCK_NUMBERS", 20)
+    monkeypatch.setattr(search, "checkpoint", measure_then_store)
+    vectors, shuffled = dict(enumerate(np.random.default_rng(0).integers(-99, 99, (5000, 2)).tolist())), []
+    rows = frame(spark, vectors.items(), VECTORS)
+    assert sorted(search.top_k(rows.where("vec_id < 10"), rows, 3).collect()) == list(brute_force(vectors, range(10), 3))
+    assert len(shuffled) == 7 and sum(shuffled) < 500
