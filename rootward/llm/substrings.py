@@ -10,13 +10,15 @@ grow in number with the data, so the chance that a window is taken for another d
 
 Windows travel in cells: all that one batch has for one bucket, packed into one row. Of equal windows in a
 batch only the first goes to its bucket, so even a passage in every document puts no load on any one task.
+A batch is never cut into more than about a thousand cells. Beyond that many buckets, windows get there in hops.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
-from itertools import count
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -44,6 +46,9 @@ BATCH_BYTES = 2 * 1024 * 1024
 WINDOWS_PER_BUCKET = 600_000
 BYTES_PER_WORD = 6
 
+# The most cells that a batch is cut into, and the most tasks of a stage. A task with several buckets sorts by them.
+FAN_OUT, MAX_TASKS = 1024, 2**18
+
 _ONCE, _FIRST, _LATER = range(3)
 _WINDOW = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("start", "<i4"), ("bucket", "<u4"), ("occurrence", "u1")])
 _CELLS = "route int, windows long, cell binary"
@@ -67,7 +72,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     level = next(level for level in _levels(texts, window) if level.length == window or not level.windows)
     to_spans = partial(_later_spans, length=level.length)
     with releasing_shuffles(texts.sparkSession):
-        spans = checkpoint(_per_route(level.survivors, level.tasks, to_spans, f"doc_id long, removed {_SPANS}"))
+        spans = checkpoint(level.per_route(to_spans, f"doc_id long, removed {_SPANS}"))
     release(level.survivors)
     schema = f"doc_id long, text string, n_words long, n_removed long, removed {_SPANS}"
     return map_batches(texts.join(spans, "doc_id", "left"), _cut_spans, schema)
@@ -89,34 +94,76 @@ def window_lengths(window: int) -> Iterator[int]:
     yield from (window << doublings for doublings in count(1))
 
 
+@dataclass(frozen=True)
+class _Routing:
+    """A division of windows into ``routes``, numbered without gaps, of which each is worked on in one piece."""
+
+    route_of: Callable[[np.ndarray, int], np.ndarray]
+    routes: int
+    widths: tuple[int, ...]
+
+    @classmethod
+    def by(cls, route_of: Callable[[np.ndarray, int], np.ndarray], routes: int) -> _Routing:
+        """``widths`` tells how many neighbouring routes share a cell on each hop. On the last, each has its own."""
+        widths = (1,)
+        while widths[0] * FAN_OUT < routes:
+            widths = widths[0] * FAN_OUT, *widths
+        return cls(route_of, routes, widths)
+
+    def pack(self, windows: np.ndarray) -> pa.Table:
+        return self._cells(windows, self.widths[0])
+
+    def apply(self, cells: DataFrame, tasks: int, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        """``function`` of each route's cells. Dealing routes out in turn fills the tasks more evenly than a hash would."""
+        tasks = min(tasks, MAX_TASKS)
+        for width, finer in pairwise(self.widths):
+            spread = F.col("route").cast("long") * width + F.pmod(F.xxhash64("cell"), F.lit(width))
+            nearer = cells.repartitionById(tasks, (spread * tasks / self.routes).cast("int"))
+            cells = map_batches(nearer.sortWithinPartitions("route"), partial(self._split, width=finer), _CELLS)
+        return map_groups(cells.repartitionById(tasks, "route"), ["route"], function, schema)
+
+    def _split(self, batches: Batches, width: int) -> Batches:
+        for cells in rebatch(batches, "cell", WINDOWS_PER_BUCKET * _WINDOW.itemsize):
+            yield from self._cells(_unpack(cells), width).to_batches()
+
+    def _cells(self, windows: np.ndarray, width: int) -> pa.Table:
+        return _pack(windows, self.route_of(windows, self.routes) // width)
+
+
 class _Level(NamedTuple):
     """The repeated windows of one length, stored in cells by document, and enough tasks to work on them."""
 
     length: int
     survivors: DataFrame
+    routing: _Routing
     windows: int
     tasks: int
 
+    def per_route(self, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        return self.routing.apply(self.survivors, self.tasks, function, schema)
+
 
 def _levels(texts: DataFrame, window: int) -> Iterator[_Level]:
     """Level after level, until one has no survivors. Each is removed from storage as soon as the next stands."""
     lengths, level = window_lengths(window), None
     length = next(lengths)
-    buckets = _tasks(texts, (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_WORD)
+    words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_WORD
+    buckets = _Routing.by(_bucket, _tasks(texts, words))
     key_bits = 64 if length == window else FIRST_LEVEL_BITS
     candidates = map_batches(texts, partial(_all_windows, length=length, buckets=buckets, key_bits=key_bits), _CELLS)
     for longer in lengths:
-        repeated = _per_route(candidates, buckets, partial(_keep_repeated, buckets=buckets), _CELLS)
+        documents = _Routing.by(_document, buckets.routes)
+        repeated = buckets.apply(candidates, buckets.routes, partial(_keep_repeated, documents=documents), _CELLS)
         with releasing_shuffles(texts.sparkSession):
             survivors, seen = checkpoint_observing(repeated, windows=F.sum("windows"))
         if level:
             release(level.survivors)
         windows = seen.get("windows") or 0
-        buckets = _tasks(texts, windows)
-        yield (level := _Level(length, survivors, windows, buckets))
+        yield (level := _Level(length, survivors, documents, windows, _tasks(texts, windows)))
         if not windows:
             return
-        candidates = _per_route(survivors, buckets, partial(_extend, by=longer - length, buckets=buckets), _CELLS)
+        buckets = _Routing.by(_bucket, level.tasks)
+        candidates = level.per_route(partial(_extend, by=longer - length, buckets=buckets), _CELLS)
         length = longer
 
 
@@ -124,12 +171,18 @@ def _tasks(texts: DataFrame, windows: int) -> int:
     return max(texts.sparkSession.sparkContext.defaultParallelism, windows // WINDOWS_PER_BUCKET)
 
 
-def _per_route(cells: DataFrame, tasks: int, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Routes are numbered without gaps, so dealing them out in turn fills the tasks more evenly than a hash would."""
-    return map_groups(cells.repartitionById(tasks, "route"), ["route"], function, schema)
+def _document(windows: np.ndarray, routes: int) -> np.ndarray:
+    return scramble(windows["doc_id"]) % routes
+
+
+def _bucket(windows: np.ndarray, routes: int) -> np.ndarray:
+    """Windows that are already known to be later occurrences are spread by document instead."""
+    found, later = windows["bucket"].copy(), np.flatnonzero(windows["occurrence"] == _LATER)
+    found[later] = _document(windows.take(later), routes)
+    return found
 
 
-def _all_windows(batches: Batches, length: int, buckets: int, key_bits: int) -> Batches:
+def _all_windows(batches: Batches, length: int, buckets: _Routing, key_bits: int) -> Batches:
     for docs in rebatch(batches, "text", BATCH_BYTES):
         words = Words.of(docs["text"])
         hashes, counts = words.hashes(), np.maximum(words.counts - length + 1, 0)
@@ -137,11 +190,11 @@ def _all_windows(batches: Batches, length: int, buckets: int, key_bits: int) ->
         windows = np.zeros(len(places), _WINDOW)
         windows["doc_id"], windows["start"] = np.repeat(docs["doc_id"].to_numpy(), counts), ranges(0, counts)
         windows["key"] = window_hashes(hashes, length).take(places) >> 64 - key_bits
-        windows["bucket"] = window_hashes(hashes, length, OTHER_MULTIPLIER).take(places) % buckets
+        windows["bucket"] = window_hashes(hashes, length, OTHER_MULTIPLIER).take(places) % buckets.routes
         yield from _to_buckets(windows, buckets).to_batches()
 
 
-def _extend(cells: pa.Table, by: int, buckets: int) -> pa.Table:
+def _extend(cells: pa.Table, by: int, buckets: _Routing) -> pa.Table:
     """The candidates of the next level: each survivor that has another one ``by`` words further on."""
     halves = _in_text_order(_unpack(cells))
     places = np.cumsum(run_starts(halves["doc_id"])) << 32 | halves["start"]
@@ -149,25 +202,21 @@ def _extend(cells: pa.Table, by: int, buckets: int) -> pa.Table:
     whole = np.flatnonzero(np.append(places, -1)[partners] == places + by)
     windows, seconds = halves.take(whole), halves.take(partners[whole])
     both_buckets = scramble(windows["bucket"].astype(np.uint64) << 32 | seconds["bucket"])
-    windows["bucket"] = scramble(seconds["key"] * OTHER_MULTIPLIER + windows["key"] ^ both_buckets) % buckets
+    windows["bucket"] = scramble(seconds["key"] * OTHER_MULTIPLIER + windows["key"] ^ both_buckets) % buckets.routes
     windows["key"] = scramble(windows["key"] * MULTIPLIER + seconds["key"] + both_buckets)
     windows["occurrence"] = _ONCE
     return _to_buckets(windows, buckets)
 
 
-def _to_buckets(windows: np.ndarray, buckets: int) -> pa.Table:
-    """Send windows to their buckets. Those already known to be later occurrences are spread by document instead."""
+def _to_buckets(windows: np.ndarray, buckets: _Routing) -> pa.Table:
     _mark_occurrences(windows)
-    routes, later = windows["bucket"].copy(), np.flatnonzero(windows["occurrence"] == _LATER)
-    routes[later] = scramble(windows["doc_id"][later]) % buckets
-    return _pack(windows, routes)
+    return buckets.pack(windows)
 
 
-def _keep_repeated(cells: pa.Table, buckets: int) -> pa.Table:
+def _keep_repeated(cells: pa.Table, documents: _Routing) -> pa.Table:
     windows = _unpack(cells)
     _mark_occurrences(windows)
-    repeated = windows.compress(windows["occurrence"] != _ONCE)
-    return _pack(repeated, scramble(repeated["doc_id"]) % buckets)
+    return documents.pack(windows.compress(windows["occurrence"] != _ONCE))
 
 
 def _mark_occurrences(windows: np.ndarray) -> None:
@@ -230,6 +279,6 @@ def _pack(windows: np.ndarray, routes: np.ndarray) -> pa.Table:
     return pa.table({"route": routes[starts].astype(np.int32), "windows": sizes, "cell": cells})
 
 
-def _unpack(cells: pa.Table) -> np.ndarray:
+def _unpack(cells: pa.Table | pa.RecordBatch) -> np.ndarray:
     opaque = np.dtype((np.void, _WINDOW.itemsize))
     return np.concatenate([from_planes(cell, opaque) for cell in cells["cell"].to_pylist()]).view(_WINDOW)

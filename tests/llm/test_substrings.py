@@ -3,8 +3,10 @@
 from itertools import islice
 from random import Random
 
+import pyarrow as pa
 import pytest
 
+from rootward.llm import substrings
 from rootward.llm.substrings import remove_repeats, repeats_by_length, window_lengths
 from tests.llm.texts import ODD_TEXTS, documents, prose, with_odd_rows, words
 
@@ -21,8 +23,10 @@ def brute_force(texts, window):
         yield doc_id, kept, len(all_words), len(removed), sorted(removed)
 
 
-@pytest.mark.parametrize("window", [20, 11])
-def test_equals_brute_force(spark, uncoalesced, window):
+@pytest.mark.parametrize(("window", "in_hops"), [(20, False), (11, False), (10, True)])
+def test_equals_brute_force(spark, uncoalesced, monkeypatch, window, in_hops):
+    for name, value in {"WINDOWS_PER_BUCKET": 2000, "FAN_OUT": 3, "MAX_TASKS": 2}.items() if in_hops else ():
+        monkeypatch.setattr(substrings, name, value)
     random, shared, long = Random(window), words(prose(70, "shared")), prose(30_000, "long")
     texts = [*ODD_TEXTS, long, "echo " * 60, " ".join(shared * 2), "\t\n".join(shared), long[-2000:]]
     texts += [f"{prose(n, n)} {' '.join(shared[n : 2 * n + 5])} {prose(n % 3, -n)}" for n in range(30)]
@@ -52,3 +56,14 @@ def test_doubling_goes_on_until_no_window_survives(spark):
     levels = repeats_by_length(documents(spark, [(1, passage), (2, f"{prose(9, 2)} {passage}")]))
     assert levels == {5: 52, 10: 42, 20: 22, 40: 0}
     assert list(islice(window_lengths(50), 5)) == [7, 13, 25, 50, 100]
+
+
+def test_a_batch_makes_few_cells_even_with_the_buckets_of_a_hundred_terabytes():
+    count = 10**14 // substrings.BYTES_PER_WORD // substrings.WINDOWS_PER_BUCKET
+    buckets = substrings._Routing.by(substrings._bucket, count)
+    docs = pa.record_batch({"doc_id": [1], "text": [prose(100_000, 0)]})
+    (cells,) = substrings._all_windows(iter([docs]), 5, buckets, 64)
+    assert len(buckets.widths) == 3 and len(cells) <= substrings.FAN_OUT
+    for width in buckets.widths[1:]:
+        (cells,) = buckets._split(iter([cells[:1]]), width)
+        assert len(cells) <= substrings.FAN_OUT
