@@ -5,7 +5,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 # How much a match says. A licence text outranks a mention, and any grant outranks a bare reservation of rights.
-RESERVATION, NOTICE, FULL_TEXT = range(3)
+RESERVATION, NOTICE, FULL_TEXT, TAG = range(4)
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
@@ -20,6 +20,8 @@ class Template(NamedTuple):
 _NAMES = {
     "MIT": ["MIT License"],
     "ISC": ["ISC License"],
+    "Apache-1.0": ["Apache License, Version 1.0"],
+    "Apache-1.1": ["Apache License, Version 1.1", "Apache Software License, Version 1.1"],
     "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License"],
     "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
     "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License"],
@@ -43,6 +45,7 @@ _GNU = {
 }
 _COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
 _COMMONS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+_COMMONS_EDITIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
 
 _PHRASINGS = (
     "{}",
@@ -97,7 +100,9 @@ def standard_templates() -> list[Template]:
     names = _NAMES | {spdx: [f"{name}, version {version}", f"{spdx} License"] for spdx, (name, version) in _GNU.items()}
     for terms in _COMMONS:
         spelled = "-".join(_COMMONS_TERMS[term] for term in terms.split("-"))
-        names[f"CC-{terms}-4.0"] = [f"CC {terms} 4.0", f"Creative Commons {spelled} 4.0 International License"]
+        for version, edition in _COMMONS_EDITIONS.items():
+            full_name = f"Creative Commons {spelled} {version} {edition} License"
+            names[f"CC-{terms}-{version}"] = [f"CC {terms} {version}", full_name]
     texts = {
         "MIT": _MIT,
         "ISC": _ISC,

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rootward.llm.license_templates import Template, standard_templates
+from rootward.llm.license_templates import TAG, Template, standard_templates
 from rootward.scale.scratch import checkpoint
 from rootward.scale.sizes import shuffle_partitions
 from rootward.scale.skew import skew_join
@@ -24,11 +24,19 @@ MIN_COSINE = 0.7
 # The SPDX term for a licence file whose terms are not known.
 UNRECOGNISED = "NOASSERTION"
 
-_LICENSE_FILE = r"(?i)(\A|/)((un)?licen[sc]e|copying|copyright)([-_][^/.]*)?(\.(txt|md|rst|lesser))?\z"
+# The names of licence files, such as COPYING, LICENSE-2.0.txt, LICENSE.MIT and MIT-LICENSE, but not license.py.
+_FAMILIES = "mit|bsd|isc|apache|[al]?gpl|mpl"
+_LICENSE_FILE = (
+    rf"((?i:(\A|/)(({_FAMILIES})[^/]*[-_.])?((un)?licen[sc]e|copying|copyright))|[-_.]LICEN[SC]E)([-_.][^/]*)?\z"
+)
+_CODE_FILE = rf"\.(?!(txt|md|markdown|rst|lesser|lib|licen[sc]e|({_FAMILIES})v?[0-9]*)\z)[a-z][a-z0-9]*\z"
+
+_SPDX_TAG = r"SPDX-License-Identifier:[ \t]*(\(*[\w.-]*\w\+?\)*(?:[ \t]+(?:OR|AND|WITH)[ \t]+\(*[\w.-]*\w\+?\)*)*+)"
 _CUE = r"licen[sc]|copyright|rights reserved|permission|redistribut|public domain|creative commons|cc[ -]by|cc ?0"
 
-# A passage starts at a sentence with a cue, and runs over this many sentences or lines of legal wording.
-_PASSAGE_LENGTHS = (1, 2, 4, 6, 9, 13, 20)
+# Short passages start at each sentence with a cue, and run over this many sentences or lines of legal wording.
+# Longer ones grow by half until they hold the longest template, and start at steps of an eighth of their length.
+_SHORT_LENGTHS = (1, 2, 4, 6, 9, 13, 20)
 
 _BASE_WEIGHT = 0.1
 
@@ -42,26 +50,32 @@ def scan_licenses(
     the ``license`` that applies; and the directory that it is ``inherited_from``, if the file has none of its own.
     A licence file that matches no template counts as ``NOASSERTION``, and still hides those further up.
 
+    An ``SPDX-License-Identifier`` tag is exact, so it is taken as written, at cosine 1, and overrules any wording.
     A licence text outranks a mere notice. Of several in one file the first holds, as those of bundled code follow it.
     Equal cosines, and several licence files in one directory, go by the best match and then the smallest SPDX id.
     A null or empty text has no licence of its own, and a null path inherits none. Each row is judged alone, so
     repeated rows and null ids just get results of their own. Other columns are ignored, and no rows give no rows.
     """
     known = _template_words(files, templates or standard_templates())
-    vocabulary = [word for (word,) in known.select(F.explode("words")).distinct().collect()]
+    spelled = [words for (words,) in known.select("words").collect()]
+    vocabulary = sorted(set().union(*spelled))
     folders = F.filter(F.split(F.regexp_replace("path", r"[^/]*\z", ""), "/"), lambda name: ~name.isin("", "."))
     worded = files.select(
         "doc_id",
         "path",
         F.array_join(folders, "/").alias("directory"),
         F.when(F.lower("text").rlike(_CUE), _legal_sentences("text", vocabulary)).alias("sentences"),
+        F.regexp_substr("text", F.lit(_SPDX_TAG)).alias("tag"),
     )
     worded = checkpoint(worded.withColumn("wording", F.xxhash64(F.array_join("sentences", "\n"))))
     # Most files repeat a few wordings, and those that differ in a name share most passages. Each is scored once.
-    places = checkpoint(_passages(worded.select("wording", "sentences").dropna().distinct()))
+    places = checkpoint(_passages(worded.select("wording", "sentences").dropna().distinct(), spelled))
     nearest = checkpoint(_nearest_templates(places.select("passage", "words").distinct(), known, min_cosine))
     matches = checkpoint(_own_matches(skew_join(places.drop("words"), nearest, "passage")))
-    scanned = checkpoint(skew_join(worded.drop("sentences"), matches, "wording", "left"))
+    declared = F.regexp_extract("tag", _SPDX_TAG, 1).alias("license")
+    tagged = F.when(F.isnotnull("tag"), F.struct(F.lit(-TAG).alias("order"), F.lit(-1.0).alias("distance"), declared))
+    scanned = skew_join(worded.drop("sentences"), matches, "wording", "left")
+    scanned = checkpoint(scanned.withColumn("match", F.coalesce(tagged, "match")))
 
     return skew_join(scanned, checkpoint(_inheritance(scanned)), "directory", "left").select(
         "doc_id",
@@ -95,24 +109,48 @@ def _legal_sentences(text: str, vocabulary: list[str]) -> Column:
     return F.transform(F.filter(sentences, is_legal), lambda words: F.array_join(words, " "))
 
 
-def _passages(wordings: DataFrame) -> DataFrame:
+def _passages(wordings: DataFrame, templates: list[list[str]]) -> DataFrame:
     """Each ``passage`` of a wording, as a hash, with its ``words`` and its sentences from ``start`` up to ``stop``."""
-
-    def from_cue(sentence: Column, index: Column) -> Column:
-        return F.when(sentence.rlike(_CUE), F.slice("sentences", index + 1, max(_PASSAGE_LENGTHS)))
-
-    runs = wordings.select("wording", F.posexplode(F.transform("sentences", from_cue)).alias("start", "run")).dropna()
-    lengths = F.array_distinct(F.array(*(F.least(F.size("run"), F.lit(length)) for length in _PASSAGE_LENGTHS)))
-    text = F.array_join(F.slice("run", 1, F.col("length")), " ")
-    return runs.withColumn("length", F.explode(lengths)).select(
+    both = _short_passages(wordings).union(_long_passages(wordings, templates)).toDF("wording", "start", "run")
+    text = F.array_join("run", " ")
+    return both.select(
         "wording",
         "start",
-        (F.col("start") + F.col("length")).alias("stop"),
+        (F.col("start") + F.size("run")).alias("stop"),
         F.xxhash64(text).alias("passage"),
         F.split(text, " ").alias("words"),
     )
 
 
+def _short_passages(wordings: DataFrame) -> DataFrame:
+    def from_cue(sentence: Column, index: Column) -> Column:
+        return F.when(sentence.rlike(_CUE), F.slice("sentences", index + 1, max(_SHORT_LENGTHS)))
+
+    runs = wordings.select("wording", F.posexplode(F.transform("sentences", from_cue)).alias("start", "run")).dropna()
+    lengths = F.array_distinct(F.array(*(F.least(F.size("run"), F.lit(length)) for length in _SHORT_LENGTHS)))
+    return runs.withColumn("length", F.explode(lengths)).select("wording", "start", F.slice("run", 1, F.col("length")))
+
+
+def _long_passages(wordings: DataFrame, templates: list[list[str]]) -> DataFrame:
+    """Enough to hold the words of any template, even at one word a line. A shorter wording is also taken whole.
+
+    Beside the regular steps, they start where the opening words of a long template first occur.
+    """
+    lengths = [max(_SHORT_LENGTHS) * 3 // 2]
+    while lengths[-1] < max(map(len, templates)):
+        lengths.append(lengths[-1] * 3 // 2)
+    length, size = F.col("length"), F.size("sentences")
+    step = F.shiftright(length, 3)
+    starts = F.sequence(F.lit(0), F.when(size > length, size - length + step - 1).otherwise(0), step)
+    openings = F.lit(sorted({" ".join(words[:3]) for words in templates if len(words) > max(_SHORT_LENGTHS)}))
+    opened = F.transform(F.array_intersect("heads", openings), lambda head: F.array_position("heads", head) - 1)
+    starts = F.array_union(starts, opened.cast("array<int>"))
+    runs = F.transform(starts, lambda start: F.struct(start, F.slice("sentences", start + 1, length)))
+    headed = wordings.withColumn("heads", F.transform("sentences", lambda line: F.substring_index(line, " ", 3)))
+    sized = headed.withColumn("length", F.explode(F.lit(lengths))).where(2 * length < 3 * size)
+    return sized.select("wording", F.inline(runs))
+
+
 def _term_frequencies(rows: DataFrame) -> DataFrame:
     """In place of ``words``: one row per word or word pair, with its dampened frequency ``tf``."""
     pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda one, two: F.concat(one, F.lit(" "), two))
@@ -149,14 +187,19 @@ def _nearest_templates(passages: DataFrame, templates: DataFrame, min_cosine: fl
 def _own_matches(nearest: DataFrame) -> DataFrame:
     """Per ``wording`` that has one: its ``match``, a struct that sorts the better one first.
 
-    A passage gives way to any that starts within it and is nearer to the same licence. The first of the rest with the
-    highest standing tells where the licence is. Of those that start in its first half, the one that covers the most
-    template weight tells which, so a licence is not taken for a shorter one that it contains.
+    A passage gives way to one that is nearer to the same licence and starts within it, if that starts soon or is the
+    nearest of all. The first of the rest with the highest standing tells where the licence is. Of those that start in
+    its first half, the one that covers the most template weight tells which, so a licence is not taken for a shorter
+    one that it contains.
     """
-    following = Window.partitionBy("wording", "license", "standing").orderBy("start")
-    later = F.collect_list(F.struct("start", "distance")).over(following.rangeBetween(0, max(_PASSAGE_LENGTHS)))
-    beaten = F.exists("later", lambda other: (other.start < F.col("stop")) & (other.distance < F.col("distance")))
-    peaks = nearest.repartition("wording").withColumn("later", later).where(~beaten).drop("later")
+    alike, rival = Window.partitionBy("wording", "license", "standing"), F.struct("distance", "start")
+    nearby = F.collect_list(rival).over(alike.orderBy("start").rangeBetween(0, max(_SHORT_LENGTHS)))
+
+    def beats(other: Column) -> Column:
+        return other.start.between(F.col("start"), F.col("stop") - 1) & (other.distance < F.col("distance"))
+
+    peaks = nearest.repartition("wording").withColumn("others", F.array_append(nearby, F.min(rival).over(alike)))
+    peaks = peaks.where(~F.exists("others", beats)).drop("others")
 
     order = (-F.col("standing")).alias("order")
     first = F.min(F.struct(order, "start", "stop")).over(Window.partitionBy("wording"))
@@ -168,7 +211,7 @@ def _own_matches(nearest: DataFrame) -> DataFrame:
 def _inheritance(scanned: DataFrame) -> DataFrame:
     """Per ``directory``: the nearest ``ancestor``, or itself, with a licence file, and what is ``inherited``."""
     declared = (
-        scanned.where(F.col("path").rlike(_LICENSE_FILE))
+        scanned.where(F.col("path").rlike(_LICENSE_FILE) & ~F.col("path").rlike(_CODE_FILE))
         .groupBy(F.col("directory").alias("ancestor"))
         .agg(F.coalesce(F.min("match")["license"], F.lit(UNRECOGNISED)).alias("inherited"))
     )

@@ -1,10 +1,14 @@
 """Recognising and inheriting licences. The files and their authors are made up for the tests."""
 
+import math
+from collections import Counter
+from itertools import pairwise
+from random import Random
 from textwrap import fill
 
 import pytest
 
-from rootward.llm.license_templates import ALL_RIGHTS_RESERVED, FULL_TEXT, standard_templates
+from rootward.llm.license_templates import ALL_RIGHTS_RESERVED, FULL_TEXT, NOTICE, Template, standard_templates
 from rootward.llm.licenses import UNRECOGNISED, scan_licenses
 from tests.llm.texts import ODD_TEXTS, documents, prose
 
@@ -18,6 +22,11 @@ NOTICES = {
     "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
     "Licensed under CC BY 4.0.": "CC-BY-4.0",
     "// SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
+    "# SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0-only",
+    "/* SPDX-License-Identifier: GPL-3.0-or-later */": "GPL-3.0-or-later",
+    "<!-- SPDX-License-Identifier: MIT OR Apache-2.0 -->": "MIT OR Apache-2.0",
+    "Apache License, Version 1.1": "Apache-1.1",
+    "CC BY-NC 2.0": "CC-BY-NC-2.0",
     "CC0 1.0 Universal": "CC0-1.0",
     "All rights reserved.": ALL_RIGHTS_RESERVED,
     "The baker lost a driving license and asked the public for permission to walk.": None,
@@ -79,3 +88,50 @@ def test_files_inherit_from_the_nearest_licence_file(scanned):
 @pytest.mark.parametrize("rows", [[], [(1, "LICENSE", "MIT License"), (2, "a/b/c", "")]])
 def test_a_licence_at_the_top_covers_all_there_is(spark, rows):
     assert [row.license for row in scan_licenses(documents(spark, rows, FILES)).collect()] == ["MIT"] * len(rows)
+
+
+def test_a_long_licence_is_compared_whole(spark):
+    terms = {name: f"The {name} license.\n{fill(prose(2000, name), 60)}" for name in ("Long", "Other")}
+    templates = [*(Template(name, FULL_TEXT, text) for name, text in terms.items()), *standard_templates()]
+    texts = [terms["Long"], f"{terms['Other']}\n{terms['Long']}", f"{fill(TEXTS['MIT'], 16)}\n{terms['Long']}"]
+    rows = sorted(scan_licenses(documents(spark, zip(range(3), "abc", texts), FILES), templates).collect())
+    assert [row.detected for row in rows] == ["Long", "Other", "MIT"] and rows[0].cosine == 1
+
+
+def test_cosines_and_inheritance_on_random_trees_equal_plain_python(spark):
+    random, vocabulary = Random(0), "free copy share sell keep name change pay".split()
+    declaring = ["LICENSE", "LICENSE-2.0.txt", "LICENSE.MIT", "MIT-LICENSE", "COPYING.LESSER", "mit-licence.md"]
+    ordinary = ["license.py", "LICENSE_check.js", "driving-license.txt", "notes.txt", "a.c", "b.c"] * 4
+
+    def sentence():
+        return " ".join(["license", *random.choices(vocabulary, k=random.randint(2, 9))])
+
+    def directory():
+        return [f"top{random.randrange(25)}", *random.choices("ab", k=random.randrange(4))]
+
+    def terms_of(text):
+        return Counter([*text.split(), *pairwise(text.split())])
+
+    def unit_vector(text):
+        uses = Counter(term for template in templates for term in terms_of(template.text))
+        idf = {term: math.log((1 + len(templates)) / (1 + uses[term])) + 0.1 for term in terms_of(text)}
+        weights = {term: (1 + math.log(count)) * idf[term] for term, count in terms_of(text).items()}
+        return Counter({term: weight / math.hypot(*weights.values()) for term, weight in weights.items()})
+
+    def match(text):
+        vectors = {template.license: unit_vector(template.text) for template in templates}
+        cosines = {name: sum(w * other[term] for term, w in unit_vector(text).items()) for name, other in vectors.items()}
+        return min(((-round(cosine, 6), name) for name, cosine in cosines.items() if cosine >= 0.45), default=None)
+
+    templates = [Template(f"L{number}", NOTICE, sentence()) for number in range(8)]
+    files = [(directory(), random.choice(declaring + ordinary), sentence()) for _ in range(400)]
+    rows = [(number, "/".join([*folders, name]), text) for number, (folders, name, text) in enumerate(files)]
+    found = sorted(scan_licenses(documents(spark, rows, FILES), templates, min_cosine=0.45).collect())
+    for row, (folders, _, text) in zip(found, files, strict=True):
+        own, expected = match(text), (None, None)
+        for above in (folders[:depth] for depth in range(len(folders) + 1)):
+            if declared := [match(terms) for place, name, terms in files if place == above and name in declaring]:
+                expected = min(filter(None, declared), default=(0, UNRECOGNISED))[1], "/".join(above)
+        assert (row.license, row.inherited_from) == ((own[1], None) if own else expected)
+        assert row.cosine == (own and pytest.approx(-own[0], abs=2e-6))
+    assert len({(row.cosine is None, row.license is None, row.license == UNRECOGNISED) for row in found}) == 4
