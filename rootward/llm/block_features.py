@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -25,13 +25,22 @@ class Bags:
     slots: np.ndarray
     sizes: np.ndarray
 
+    @classmethod
+    def of(cls, bags: Sequence[Sequence[int]]) -> Bags:
+        return cls(np.fromiter(chain.from_iterable(bags), np.int32), np.fromiter(map(len, bags), np.int64))
+
 
 @dataclass(frozen=True)
 class Features:
-    """The blocks of some pages, end to end. ``lengths`` has each page's number of blocks."""
+    """The blocks of some pages, end to end. ``lengths`` has each page's number of blocks.
+
+    A block's tag path is given by the slots that it has ``gained`` and ``lost`` against the block before it. So it
+    holds every ancestor, and deep nesting still costs each element only once.
+    """
 
     lengths: np.ndarray
-    paths: Bags
+    gained: Bags
+    lost: Bags
     words: Bags
     measures: np.ndarray
 
@@ -39,25 +48,52 @@ class Features:
     def of(cls, pages: Sequence[list[Block]]) -> Features:
         """Every page must have a block."""
         blocks = list(chain.from_iterable(pages))
-        paths = [_path_slots(*_path_of(block)) for block in blocks]
+        gained, lost = zip(*chain.from_iterable(map(_path_changes, pages)))
         words = Words.of(pc.ascii_lower(pa.array([block.text for block in blocks], pa.large_string())))
         return cls(
             np.array([len(page) for page in pages]),
-            Bags(np.fromiter(chain.from_iterable(paths), np.int32), np.array([len(slots) for slots in paths])),
+            Bags.of(gained),
+            Bags.of(lost),
             Bags((words.hashes() % WORD_SLOTS).astype(np.int32), words.counts),
             np.concatenate([_measure(page) for page in pages]),
         )
 
 
-def _path_of(block: Block) -> tuple:
-    element = block.element
-    return element.tag, element.parent.tag if element.parent else "", element.path, element.nearest, block.opening
-
-
-@lru_cache(maxsize=4096)
-def _path_slots(tag: str, parent: str, path: tuple, nearest: tuple, opening: tuple) -> tuple[int, ...]:
-    names = {f"at {tag}", f"under {parent}", *path, *opening, *(f"near {name}" for name in nearest)}
-    return tuple(sorted(crc32(name.encode()) % PATH_SLOTS for name in names))
+def _path_changes(page: list[Block]) -> Iterator[tuple[list[int], list[int]]]:
+    """For each block, the slots that it gains and loses. A name counts once, however many ancestors bear it.
+
+    Names mean something else on an element around the headline or the whole page: a form there is only a wrapper, and
+    ``comments`` only says that there are some. They get slots of their own.
+    """
+    shared = min((block.fork for block in page[1:]), default=0)
+    around = page[0].element.path_below(0)[:shared]
+    around += next((block.element.path_below(0) for block in reversed(page) if block.element.tag == "h1"), [])
+    wrappers = {element.number for element in around}
+    active, own, nearest = set(), frozenset(), frozenset()
+    # For the root and each open element: the slots that it brought, and those of the nearest names at or above it.
+    levels = [(frozenset(), nearest)]
+    for block in page:
+        gained, lost = [], [slot for brought, _ in levels[block.fork + 1 :] for slot in brought]
+        del levels[block.fork + 1 :]
+        active.difference_update(lost)
+        for element in block.element.path_below(block.fork):
+            kind = "around" if element.number in wrappers else "in"
+            brought = _slots(kind, (element.tag, *element.names)) - active
+            levels.append((brought, _slots(f"near {kind}", element.names) or levels[-1][1]))
+            active |= brought
+            gained += brought
+        if levels[-1][1] is not nearest:
+            lost += nearest
+            gained += (nearest := levels[-1][1])
+        lost += own
+        parent = block.element.parent or block.element
+        gained += (own := _slots("own", (f"at {block.element.tag}", f"under {parent.tag}", *block.opening)))
+        yield gained, lost
+
+
+@lru_cache(maxsize=8192)
+def _slots(kind: str, names: tuple[str, ...]) -> frozenset[int]:
+    return frozenset(crc32(f"{kind} {name}".encode()) % PATH_SLOTS for name in names)
 
 
 def _measure(page: list[Block]) -> np.ndarray:

@@ -17,6 +17,7 @@ from rootward.llm.arrays import offsets_of, ranges
 from rootward.llm.block_features import MEASURES, PATH_SLOTS, WORD_SLOTS, Bags, Features
 
 PATH_WIDTH, WORD_WIDTH, BLOCK_WIDTH, STATE_WIDTH = 16, 4, 48, 32
+LEARNING_RATE = 0.005
 
 Weights = dict[str, np.ndarray]
 
@@ -63,11 +64,11 @@ def train(batches: Sequence[tuple[Features, np.ndarray]], epochs: int, seed: int
     """Fit a labeller by Adam with weight decay, at a learning rate that falls to zero."""
     labeller, random = BlockLabeller.untrained(seed), np.random.default_rng(seed)
     used = dict.fromkeys(labeller.weights, slice(None))
-    used["paths"] = np.unique(np.concatenate([pages.paths.slots for pages, _ in batches]))
+    used["paths"] = np.unique(np.concatenate([pages.gained.slots for pages, _ in batches]))
     means, squares = dict.fromkeys(used, 0.0), dict.fromkeys(used, 0.0)
     order = np.concatenate([random.permutation(len(batches)) for _ in range(epochs)])
     for step, index in enumerate(order, 1):
-        rate = 0.01 * (1 - (step - 1) / len(order))
+        rate = LEARNING_RATE * (1 - (step - 1) / len(order))
         for name, gradient in labeller.gradients(*batches[index]).items():
             rows, weights = used[name], labeller.weights[name]
             means[name] = 0.9 * means[name] + 0.1 * gradient[rows]
@@ -84,7 +85,8 @@ class _Pass:
         self._weights, self._pages = weights, pages
         self._word_counts = pages.words.sizes[:, None].astype(np.float32)
         mean_words = _pool(weights["words"], pages.words) / self._word_counts
-        self._inputs = np.hstack([_pool(weights["paths"], pages.paths), mean_words, pages.measures])
+        changes = _pool(weights["paths"], pages.gained) - _pool(weights["paths"], pages.lost)
+        self._inputs = np.hstack([_running_sums(changes, pages.lengths), mean_words, pages.measures])
         self._blocks = np.tanh(_dense(self._inputs, weights["block"]))
         self._readers = {
             way: _Lstm(weights[way], self._blocks, pages.lengths, way == "backward") for way in _DIRECTIONS
@@ -102,8 +104,11 @@ class _Pass:
         to_blocks *= 1 - self._blocks**2
         found["block"], to_inputs = _dense_gradients(self._inputs, self._weights["block"], to_blocks)
         to_paths, to_words, _ = np.split(to_inputs, [PATH_WIDTH, PATH_WIDTH + WORD_WIDTH], axis=1)
-        found["paths"] = _pool_gradients(self._weights["paths"], self._pages.paths, to_paths)
-        found["words"] = _pool_gradients(self._weights["words"], self._pages.words, to_words / self._word_counts)
+        to_changes = _running_sums(to_paths[::-1], self._pages.lengths[::-1])[::-1]
+        found |= {name: np.zeros(self._weights[name].shape, self._weights[name].dtype) for name in ("paths", "words")}
+        _add_pool_gradients(found["paths"], self._pages.gained, to_changes)
+        _add_pool_gradients(found["paths"], self._pages.lost, -to_changes)
+        _add_pool_gradients(found["words"], self._pages.words, to_words / self._word_counts)
         return found
 
 
@@ -185,10 +190,18 @@ def _dense_gradients(inputs: np.ndarray, weights: np.ndarray, errors: np.ndarray
 
 
 def _pool(embeddings: np.ndarray, bags: Bags) -> np.ndarray:
-    return np.add.reduceat(embeddings.take(bags.slots, axis=0), offsets_of(bags.sizes)[:-1])
+    sums, filled = np.zeros((len(bags.sizes), embeddings.shape[1]), embeddings.dtype), np.flatnonzero(bags.sizes)
+    sums[filled] = np.add.reduceat(embeddings.take(bags.slots, axis=0), offsets_of(bags.sizes)[filled])
+    return sums
 
 
-def _pool_gradients(embeddings: np.ndarray, bags: Bags, errors: np.ndarray) -> np.ndarray:
-    gradients = np.zeros(embeddings.shape, embeddings.dtype)
-    np.add.at(gradients, bags.slots, np.repeat(errors, bags.sizes, axis=0))
-    return gradients
+def _running_sums(rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Each row with those before it on its page. Double precision keeps long pages from drifting."""
+    sums, firsts = np.cumsum(rows, axis=0, dtype=np.float64), offsets_of(lengths)[:-1]
+    return (sums - np.repeat(sums[firsts] - rows[firsts], lengths, axis=0)).astype(rows.dtype)
+
+
+def _add_pool_gradients(gradients: np.ndarray, bags: Bags, errors: np.ndarray) -> None:
+    """Column by column, since NumPy scatters quickly only in one dimension."""
+    for column, values in zip(gradients.T, errors.T.astype(gradients.dtype)):
+        np.add.at(column, bags.slots, np.repeat(values, bags.sizes))

@@ -24,7 +24,13 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+)))?"
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# HTML's phrasing elements, which do not end a block, and its elements that have no content.
+# HTML's elements that end a block, its common phrasing elements, and its elements that have no content.
+# Any other element ends no block, as in a browser, but is part of the path of the blocks within it.
+_BLOCKS = frozenset(
+    "address article aside audio blockquote body button canvas caption center dd details dialog dir div dl dt fieldset "
+    "figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html label legend li main menu nav object "
+    "ol optgroup option p pre search section select summary table tbody td tfoot th thead tr ul video".split()
+)
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s samp "
     "small source span strike strong sub sup time tt u var wbr".split()
@@ -42,21 +48,25 @@ _ENDED_BY = {
     "option": {"option"},
 }
 
-# A tag path is described by its nearest names, so that deep nesting costs no more than this per element.
-_PATH_NAMES = 48
-
 
 class Element(NamedTuple):
-    """``path`` has the tags and class, id and role words from the root down. ``nearest`` has the last such words."""
+    """``names`` has the words of its class, id and role."""
 
     number: int
     tag: str
     parent: Element | None
     depth: int
-    path: tuple[str, ...]
-    nearest: tuple[str, ...]
+    names: tuple[str, ...]
     hidden: bool
 
+    def path_below(self, depth: int) -> list[Element]:
+        """The elements from below that depth down to this one."""
+        path, element = [], self
+        while element.depth > depth:
+            path.append(element)
+            element = element.parent
+        return path[::-1]
+
 
 class Block(NamedTuple):
     """``fork`` is the depth of the deepest element that also holds the block before it."""
@@ -86,10 +96,10 @@ def split_blocks(html: str) -> list[Block]:
 class _Reader:
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self._at = Element(0, "", None, 0, (), (), False)
+        self._at = Element(0, "", None, 0, (), False)
         self._open: Counter[str] = Counter()
         self._texts: list[str] = []
-        self._opening: tuple[str, ...] = ()
+        self._opening: list[str] = []
         self._elements = self._fork = self._link_chars = 0
         self._in_link = self._after_break = False
 
@@ -108,9 +118,12 @@ class _Reader:
         elif tag in _INLINE:
             self._in_link |= tag == "a"
             if not self._texts:
-                self._opening = (*self._opening, tag, *names)[-_PATH_NAMES:]
+                self._opening += tag, *names
             if hidden and tag not in _VOID:
                 self._push(tag, names, hidden)
+        elif tag not in _BLOCKS:
+            if tag not in _VOID and not attributes.endswith("/"):
+                self._push(tag, names + _names_in(tag), hidden)
         else:
             self.end_block()
             while self._at.tag in ("p", "head") or self._at.tag in _ENDED_BY.get(tag, ()):
@@ -119,18 +132,18 @@ class _Reader:
                 self._push(tag, () if tag in ("html", "body") else names, hidden and tag not in ("html", "body"))
 
     def close(self, tag: str) -> None:
-        if tag not in _INLINE:
+        if tag in _BLOCKS:
             self.end_block()
-        self._in_link &= tag in _INLINE and tag != "a"
+        self._in_link &= tag not in _BLOCKS and tag != "a"
         if self._open[tag]:
             while self._pop() != tag:
                 pass
 
     def end_block(self) -> None:
         if self._texts and (text := " ".join("".join(self._texts).split())):
-            self.blocks.append(Block(text, self._at, self._fork, self._link_chars, self._opening))
+            self.blocks.append(Block(text, self._at, self._fork, self._link_chars, tuple(self._opening)))
             self._fork = self._at.depth
-        self._texts, self._opening, self._link_chars = [], (), 0
+        self._texts, self._opening, self._link_chars = [], [], 0
 
     def _break_line(self) -> None:
         """One line break is white space. Two in a row part paragraphs."""
@@ -143,9 +156,7 @@ class _Reader:
         above = self._at
         self._elements += 1
         self._open[tag] += 1
-        path = (*above.path, tag, *names)[-_PATH_NAMES:]
-        nearest, hidden = names or above.nearest, hidden or above.hidden
-        self._at = Element(self._elements, tag, above, above.depth + 1, path, nearest, hidden)
+        self._at = Element(self._elements, tag, above, above.depth + 1, names, hidden or above.hidden)
 
     def _pop(self) -> str:
         tag, self._at = self._at.tag, self._at.parent
@@ -160,4 +171,8 @@ def _read_attributes(attributes: str) -> tuple[tuple[str, ...], bool]:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     naming = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
     hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    return tuple(f".{part.lower()}" for part in _NAME_PART.findall(naming)), hidden
+    return _names_in(naming), hidden
+
+
+def _names_in(text: str) -> tuple[str, ...]:
+    return tuple(f".{part.lower()}" for part in _NAME_PART.findall(text))

@@ -51,7 +51,7 @@ def main_texts(htmls: list[str], labeller: BlockLabeller) -> list[str]:
 
 
 def bundled_labeller() -> BlockLabeller:
-    """The labeller that comes with the library: ``fit_labeller(dress_documents(docs))`` on the sample corpus."""
+    """The labeller that comes with the library: one of several that were fitted to the dressed sample corpus."""
     with files(__package__).joinpath("block_labeller.npz").open("rb") as stored:
         return BlockLabeller.load(stored)
 
@@ -60,19 +60,21 @@ def fit_labeller(
     labelled: DataFrame,
     max_pages: int = MAX_TRAINING_PAGES,
     max_page_bytes: int = MAX_TRAINING_PAGE_BYTES,
-    epochs: int = 5,
+    epochs: int = 7,
+    seed: int = 0,
 ) -> BlockLabeller:
     """Train on a bounded sample of pages with their ``html`` and true ``text``, whose blocks empty lines part."""
     usable = labelled.select("html", or_empty("text")).where(F.octet_length("html") <= max_page_bytes)
-    batches = []
-    for rows in batched(usable.orderBy(F.xxhash64("html")).take(max_pages), PAGES_PER_STEP):
+    sample, batches = usable.orderBy(F.xxhash64("html")).take(max_pages), []
+    # Pages of like length share a step, which shortens it and keeps the long ones from outweighing the others.
+    for rows in batched(sorted(sample, key=lambda row: row.html.count("<p").bit_length()), PAGES_PER_STEP):
         pages = [(blocks, set(text.split(_BLOCK_BREAK))) for html, text in rows if (blocks := split_blocks(html))]
         if pages:
             labels = np.array([block.text in main for blocks, main in pages for block in blocks], np.float32)
             batches.append((Features.of([blocks for blocks, _ in pages]), labels))
     if not batches:
         raise ValueError("There is no page with any text to train on.")
-    return train(batches, epochs)
+    return train(batches, epochs, seed)
 
 
 def dress_documents(docs: DataFrame, layouts: int = 2, seed: int = 0) -> DataFrame:

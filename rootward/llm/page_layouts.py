@@ -32,7 +32,18 @@ _PARTS = {
 }
 
 # Further classes that publishing systems put on an article, and that say nothing about its role.
-_TAGGINGS = ("tag-news", "category-social", "type-post", "has-comments", "status-publish", "topic-search")
+_TAGGINGS = (
+    "tag-news category-social type-post has-comments comments-open no-sidebar with-ads status-publish topic-search"
+).split()
+
+# Classes that style sheets offer for any element, and that say nothing about its role either.
+_UTILITIES = (
+    "flex flex-col flex-row items-start justify-between gap-x-4 grid col-md-8 row container mx-auto w-full max-w-lg "
+    "p-4 mt-2 top-0 bottom-0 text-sm text-left content-center bg-white border rounded shadow relative clearfix card"
+).split()
+
+# Headings that tell a thread of comments from a further section of the article.
+_THREAD_HEADINGS = "Comments|Comments|Comments (4)|12 comments|Reader comments|Responses|Join the discussion".split("|")
 
 # Stock phrases of page furniture.
 _PHRASES = {
@@ -49,9 +60,15 @@ _PHRASES = {
 
 
 def dress(paragraphs: Sequence[str], filler: Sequence[str], random: Random) -> tuple[str, str]:
-    """A page around these paragraphs, or now and then a stub of them, and its main text. ``filler`` has other lines."""
+    """A page around these paragraphs, and its main text. ``filler`` has other lines.
+
+    Now and then the article is a stub, or as long as the longest threads, so that length alone tells nothing.
+    """
     if random.random() < 0.12:
         paragraphs = [" ".join(paragraphs[0].split()[: random.choice([1, 2, 3, 5, 10, 40])])]
+    elif random.random() < 0.06:
+        lines = random.choices(filler, k=random.randint(20, 150))
+        paragraphs = [" ".join(line.split()[-random.randint(5, 20) :]) for line in lines]
     page = _Page(filler, random)
     html = page.around(paragraphs)
     return html, "\n\n".join(page.main_blocks)
@@ -62,22 +79,26 @@ class _Page:
         self._filler, self._random = filler, random
         self._semantic, self._named = random.choice([(1, 0.3), (1, 1), (0.6, 0.7), (0.5, 1), (0, 1), (0, 0.6), (0, 0)])
         self._stock, self._furnished = random.choice([0, 0, 0.6]), random.choice([1] * 8 + [0.3, 0])
+        self._styled = random.choice([0, 0, 0, 0.5])
         self.main_blocks: list[str] = []
 
     def around(self, paragraphs: Sequence[str]) -> str:
         column = self._some(0.15, self._menu, self._advert, self._notice)
         column += self._article(paragraphs) if self._chance(0.98) else ""
         column += self._some(0.25, self._share, self._related, self._advert, self._form)
-        column += self._some(0.4, self._comments)
+        column += self._some(0.35, self._comments) + self._some(0.08 * self._named, self._bare_comments)
         column = self._maybe_in("main", self._some(0.15, self._sidebar) + self._maybe_in("wrapper", column, 0.2), 0.4)
         middle = self._some(0.2, self._sidebar) + column + self._some(0.35, self._sidebar)
         middle = self._in_table(column) if self._chance(0.08) else middle
         top = self._some(0.6, self._header, self._menu) + self._some(0.3, self._advert)
         bottom = self._some(0.1, self._comments, self._related, self._form) + self._some(0.85, self._footer)
         body = self._maybe_in("wrapper", top + self._maybe_in("wrapper", middle, 0.35) + bottom, 0.3)
-        body = f"<form>{body}</form>" if self._chance(0.02) else body
+        body = self._in_form(body) if self._chance(0.07) else body
         return f"<html><body>{self._some(0.2, self._notice)}{body}{self._some(0.2, self._notice)}</body></html>"
 
+    def _in_form(self, body: str) -> str:
+        return f'<form id="{self._random.choice(["", "form1", "mainForm", "page-form"])}">{body}</form>'
+
     def _in_table(self, column: str) -> str:
         head, foot = (self._random.choice(["", "<tr><td>{}", "<tr><td>{}", "<tr><td><p>{}"]) for _ in range(2))
         row = f"<tr><td>{self._links('menu', 2)}<td>{column}<td>{self._some(0.5, self._sidebar)}"
@@ -89,16 +110,18 @@ class _Page:
         headline = self._maybe_in("headline", headline, 0.3) + self._some(0.15, self._share)
         form = self._random.choice(["<p>{}</p>"] * 8 + ["<p>{}", "<div>{}</div>", "{}<br><br>", "<div><p>{}</p></div>"])
         variety, clutter = self._random.choice([0, 0.15, 0.4]), self._random.choice([0, 0, 0.15])
-        group = self._random.choice(["{}"] * 6 + ["<section>{}</section>", "<div>{}</div>"])
+        group = self._random.choice(["{}"] * 6 + ["<section>{}</section>"] * 2 + ["<div>{}</div>"])
+        heading = self._random.choice(["", "<h2>{}</h2>", "<h3>{}</h3>"]) if group != "{}" else ""
         insets, runs = (self._inset_advert, self._inset_advert, self._aside, self._related, self._form), []
         for some in batched(paragraphs, self._random.randint(1, 5)):
+            title = heading and heading.format(self._main(self._words(1, 6)))
             parts = ((self._insertion() if self._chance(variety) else "") + form.format(self._main(p)) for p in some)
-            runs.append(group.format("".join(parts)) + self._some(clutter, *insets))
+            runs.append(group.format(title + "".join(parts)) + self._some(clutter, *insets))
         runs[-1] += self._times(1, 4, self._insertion) if self._chance(variety) else ""
         is_split = self._named and len(runs) > 1 and self._chance(0.15)
         content = headline + (self._split_body(runs) if is_split else self._maybe_in("body", "".join(runs), 0.35))
         content += self._some(0.12, self._share, self._related) + self._some(0.2, self._comments)
-        content += self._some(0.15 * self._named, self._bare_comments)
+        content += self._some(0.15 * self._named, self._bare_comments) + self._some(0.08, self._headed_comments)
         return self._maybe_in(self._random.choice(["article"] * 4 + ["main"]), content, 0.95)
 
     def _split_body(self, runs: Sequence[str]) -> str:
@@ -167,8 +190,10 @@ class _Page:
         return f"<aside>{self._prose('related', 60)}</aside>" if self._semantic else ""
 
     def _sidebar(self) -> str:
+        most = 6 if 1 in (self._semantic, self._named) else 3
+
         def widget() -> str:
-            content = self._links("related", 7) if self._chance(0.5) else self._times(1, 3, self._paragraph)
+            content = self._links("related", 7) if self._chance(0.5) else self._times(1, most, self._paragraph)
             return self._maybe_in("sidebar", self._heading("related") + content, 0.5)
 
         return self._part("sidebar", self._times(1, 3, widget) + self._some(0.2, self._advert, self._form))
@@ -200,7 +225,7 @@ class _Page:
             said = author.format(self._label("comment", 4)) + self._times(1, most, self._paragraph)
             return self._part("comment", said + reply.format(self._label("comment", 1)))
 
-        thread = self._times(1, 7, self._paragraph if self._named == 1 and self._chance(0.4) else comment)
+        thread = self._thread() if self._named == 1 and self._chance(0.4) else self._times(1, 7, comment)
         return self._part("comments", self._heading("comments") + thread + self._some(0.3, self._form))
 
     def _bare_comments(self) -> str:
@@ -210,7 +235,18 @@ class _Page:
             inner = "{}" if tag == "p" else self._random.choice(["{}", "<p>{}</p>"])
             return self._times(1, 7, lambda: f'<{tag} class="{name}">{inner.format(self._words(5, 110))}</{tag}>')
         tag = self._random.choice(["div", "section"])
-        return f'<{tag} class="{self._name("comments")}">{self._times(1, 7, self._paragraph)}</{tag}>'
+        return f'<{tag} class="{self._name("comments")}">{self._wrapped(self._thread())}</{tag}>'
+
+    def _headed_comments(self) -> str:
+        """Comments that only their heading gives away."""
+        tag, level = self._random.choice(["section", "section", "div"]), self._random.choice(["h2", "h3", "h4"])
+        return f"<{tag}><{level}>{self._random.choice(_THREAD_HEADINGS)}</{level}>{self._thread()}</{tag}>"
+
+    def _thread(self) -> str:
+        """A few paragraphs, or now and then far more than the article has."""
+        if self._chance(0.1):
+            return self._times(10, 120, lambda: f"<p>{self._words(5, 30)}</p>")
+        return self._times(1, 7, self._paragraph)
 
     def _footer(self) -> str:
         return self._part("footer", self._some(0.4, self._menu) + self._times(1, 2, lambda: self._prose("footer", 40)))
@@ -240,7 +276,16 @@ class _Page:
 
     def _part(self, part: str, content: str) -> str:
         tag = self._random.choice(_PARTS[part][0].split()) if self._chance(self._semantic) else "div"
-        return f'<{tag} class="{self._name(part) if self._chance(self._named) else ""}">{content}</{tag}>'
+        names = f"{self._name(part) if self._chance(self._named) else ''} {self._utilities()}"
+        return f'<{tag} class="{names}">{self._wrapped(content)}</{tag}>'
+
+    def _wrapped(self, content: str) -> str:
+        while utilities := self._utilities():
+            content = f'<div class="{utilities}">{content}</div>'
+        return content
+
+    def _utilities(self) -> str:
+        return " ".join(self._random.sample(_UTILITIES, self._random.randint(1, 9) * self._chance(self._styled)))
 
     def _name(self, part: str) -> str:
         taggings = self._random.sample(_TAGGINGS, 2) if part == "article" and self._chance(0.3) else []

@@ -27,6 +27,7 @@ ARTICLE = [
 BODY = "<h1>{}</h1><p>{}</p>{{}}<h2>{}</h2><p>{}</p><p>{}</p>".format(*ARTICLE)
 LINKS = "<ul><li><a href='/'>Start</a></li><li><a href='/w'>World</a></li><li><a href='/s'>Sport</a></li></ul>"
 OPINION = "<p>I have lived by this river for thirty years, and I think the council should have acted much sooner.</p>"
+STYLED = "<div class='flex flex-col items-start gap-x-4 gap-y-2 md:w-full lg:max-w-prose sm:px-6 dark:bg-slate-900'>"
 LAYOUTS = {
     "semantic": f"""<header><h1>The Courier</h1><nav>{LINKS}</nav></header><main><article>
         {BODY.format("<aside>Boats for sale at the best prices in town.</aside>")}</article>
@@ -45,6 +46,13 @@ LAYOUTS = {
         {BODY.format("</div><div class=advert>Boats for sale.</div><div class=text>")}</div></div>""",
     "table": f"""<nav>{LINKS}</nav><article><h1>{ARTICLE[0]}</h1><p>{ARTICLE[1]}</p>
         <table><tr><td>{ARTICLE[2]}<td>{ARTICLE[3]}</table><p>{ARTICLE[4]}</p></article><footer>The end</footer>""",
+    "page-wide form": f"""<form id=aspnetForm><nav>{LINKS}</nav><article>{BODY.format("")}</article>
+        <footer>The end</footer></form>""",
+    "comments open": f"<nav>{LINKS}</nav><article class='post comments-open'>{BODY.format('')}</article>",
+    "long thread": f"<nav>{LINKS}</nav><article>{BODY.format('')}</article><div id=comments>{OPINION * 80}</div>",
+    "styled sidebar": f"<article>{BODY.format('')}</article><aside>{STYLED * 3}{OPINION * 5}</aside>",
+    "styled comments": f"<article>{BODY.format('')}</article><section id=comments>{STYLED * 40}{OPINION * 5}</section>",
+    "headed comments": f"<article>{BODY.format('')}<section><h3>Comments</h3>{OPINION * 3}</section></article>",
 }
 
 
@@ -56,6 +64,7 @@ LAYOUTS = {
         ("<div title='a>b'>one<br>two<br> <br>three<div>in</div>out</div>", ["one two", "three", "in", "out"]),
         ("<p>a<span style='display: none'>b</span>c</p><div hidden><p>d</div>e", ["ac", "e"]),
         ("</div></p>1 < 2 <svg/>yes<table><tr><td>a<td>b<tr><td>c <a href=", ["1 < 2 yes", "a", "b", "c"]),
+        ("<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> is <x-tip>true</x-tip><x-icon/>.", ["So x=2 is true."]),
         ("\ufeff<!DOCTYPE html>&nbsp;<script>never closed", []),
     ],
 )
@@ -68,6 +77,19 @@ def test_hand_written_layouts_give_just_the_article(layout):
     assert main_texts([LAYOUTS[layout]], bundled_labeller())[0].split("\n\n") == ARTICLE
 
 
+@pytest.mark.parametrize("layout", ["page-wide form", "comments open", "long thread", "styled sidebar"])
+def test_an_article_needs_no_headline(layout):
+    html = re.sub("<h1>.*?</h1>", "", LAYOUTS[layout])
+    assert main_texts([html], bundled_labeller())[0].split("\n\n") == ARTICLE[1:]
+
+
+def test_a_path_holds_every_ancestor_however_deep():
+    def slots(outermost):
+        return set(Features.of([split_blocks(f"<{outermost}>{STYLED * 500}<p>word")]).gained.slots)
+
+    assert slots("aside") != slots("article")
+
+
 def test_most_held_out_pages_are_extracted_exactly():
     filler = prose(5000, "filler").split("\n")
     pages = [dress(prose(250, seed).split("\n"), filler, Random(seed)) for seed in range(200)]
