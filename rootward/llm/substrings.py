@@ -114,7 +114,7 @@ class _Routing:
         return self._cells(windows, self.widths[0])
 
     def apply(self, cells: DataFrame, tasks: int, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-        """``function`` of each route's cells. Dealing routes out in turn fills the tasks more evenly than a hash would."""
+        """``function`` of each route's cells. Dealing routes out in turn fills tasks more evenly than a hash would."""
         tasks = min(tasks, MAX_TASKS)
         for width, finer in pairwise(self.widths):
             spread = F.col("route").cast("long") * width + F.pmod(F.xxhash64("cell"), F.lit(width))

@@ -119,8 +119,8 @@ def test_cosines_and_inheritance_on_random_trees_equal_plain_python(spark):
         return Counter({term: weight / math.hypot(*weights.values()) for term, weight in weights.items()})
 
     def match(text):
-        vectors = {template.license: unit_vector(template.text) for template in templates}
-        cosines = {name: sum(w * other[term] for term, w in unit_vector(text).items()) for name, other in vectors.items()}
+        own, vectors = unit_vector(text), {template.license: unit_vector(template.text) for template in templates}
+        cosines = {name: sum(w * other[term] for term, w in own.items()) for name, other in vectors.items()}
         return min(((-round(cosine, 6), name) for name, cosine in cosines.items() if cosine >= 0.45), default=None)
 
     templates = [Template(f"L{number}", NOTICE, sentence()) for number in range(8)]

@@ -92,5 +92,6 @@ def test_several_blocks_of_queries_shuffle_no_candidate(spark, monkeypatch):
     monkeypatch.setattr(search, "checkpoint", measure_then_store)
     vectors, shuffled = dict(enumerate(np.random.default_rng(0).integers(-99, 99, (5000, 2)).tolist())), []
     rows = frame(spark, vectors.items(), VECTORS)
-    assert sorted(search.top_k(rows.where("vec_id < 10"), rows, 3).collect()) == list(brute_force(vectors, range(10), 3))
+    found = search.top_k(rows.where("vec_id < 10"), rows, 3)
+    assert sorted(found.collect()) == list(brute_force(vectors, range(10), 3))
     assert len(shuffled) == 7 and sum(shuffled) < 500
