@@ -56,9 +56,8 @@ def import_levels(warehouse: Warehouse, level_table: str) -> DataFrame:
 
 
 def rebuild(warehouse: Warehouse, roots: Sequence[Any] | None = None) -> None:
-    """Publish a release of the staged hierarchy. It has totals, of the stored costs, if an earlier one had."""
-    costs = warehouse.costs.read() if warehouse.totals.exists() else None
-    publish_release(warehouse, warehouse.nodes.read(), costs, roots)
+    """Publish a release of the staged hierarchy."""
+    publish_release(warehouse, warehouse.nodes.read(), roots=roots)
 
 
 @releasing_scratch()
@@ -71,12 +70,15 @@ def publish_release(
 ) -> None:
     """Replace the path table, the level table and, given ``costs``, the table of totals, all in one atomic step.
 
-    Wherever the job stops, readers get one whole release, and running it again finishes the new one.
+    Once there are totals, every release has them, by default of the stored costs. Wherever the job stops, readers get
+    one whole release, and running it again finishes the new one.
 
     :param audit: is called with each table and its new content as soon as that is written. If it raises, such as
         :class:`~rootward.errors.ReleaseWithheld`, the earlier release stays.
     """
     release = Release()
+    if costs is None and warehouse.totals.exists():
+        costs = warehouse.costs.read()
 
     def stage(table: Table, rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
         content = release.stage(table, rows, bucket_by=bucket_by)

@@ -30,7 +30,9 @@ ROWS_PER_SECTION, MIN_SECTIONS, MAX_SECTIONS = 4_000_000, 16, 100_000
 
 
 @releasing_scratch()
-def store_outline(warehouse: Warehouse, paths: DataFrame | None = None, costs: DataFrame | None = None) -> StoredOutline:
+def store_outline(
+    warehouse: Warehouse, paths: DataFrame | None = None, costs: DataFrame | None = None
+) -> StoredOutline:
     """Replace the three outline tables in one release, by default from the stored paths and costs.
 
     Each posting gives one entry per path that ends at its cost center. The tables are a snapshot: they follow later
@@ -50,7 +52,7 @@ def store_outline(warehouse: Warehouse, paths: DataFrame | None = None, costs: D
     entries = skew_join(costs, placed.select(F.col("id").alias(KEY), "_slots"), KEY).select(*costs.columns, "_slots")
     stored = release.stage(cost_table, _in_sections(entries, "entries", counts["entries"]), ["section"]).count()
     if stored != counts["entries"]:
-        raise DataError(f"{stored} entries were stored, but {counts['entries']} counted. Did the costs change meanwhile?")
+        raise DataError(f"{stored} entries were stored, but {counts['entries']} counted. Have the costs changed?")
     release.publish()
     return StoredOutline(warehouse)
 
@@ -135,7 +137,7 @@ def _section(rank: Column, size: Column) -> Column:
 
 
 def _in_sections(rows: DataFrame, figure: str, count: int) -> DataFrame:
-    """Give each row one of the ranks that its position holds, by a hash, and write each section in a task of its own."""
+    """Give each row one of the ranks that its position holds, by a hash, and each section a task of its own."""
     size, slots = _section_size(count), F.col("_slots")
     plain = [rows[field.name] for field in rows.schema if isinstance(field.dataType, AtomicType)]
     among_its_like = F.pmod(F.xxhash64(F.spark_partition_id(), *plain), F.greatest(slots[f"own_{figure}"], F.lit(1)))

@@ -1,7 +1,7 @@
 """The quarantine of malformed cost lines: what waits in it, loading repaired lines, and accounting for every line.
 
 A line is known by its ``feed``, ``file_name`` and ``line_no``. ``cost_quarantine`` keeps every bad line as it was
-delivered, and ``cost_repairs`` the text with which it was later loaded. Both only grow, in the same step as the postings.
+delivered, and ``cost_repairs`` the text with which it was later loaded. Both only grow, along with the postings.
 """
 
 from __future__ import annotations
@@ -85,7 +85,7 @@ def line_balance(warehouse: Warehouse, batch: int | None = None) -> DataFrame:
     rows = rows.unionByName(ledger.files.read().where(counted & (F.col("status") == LOADED)), allowMissingColumns=True)
     for name, sign in ((QUARANTINE, 1), (REPAIRS, -1)):
         if name == QUARANTINE or ledger.logs[name].exists():
-            lines = ledger.logs[name].read().where(counted).select("feed", "file_name", F.lit(sign).alias("quarantined"))
+            lines = ledger.logs[name].read().where(counted).withColumn("quarantined", F.lit(sign))
             rows = rows.unionByName(lines, allowMissingColumns=True)
     figures = (sum_or_zero(name).alias(name) for name in ("data_lines", "stored", "quarantined"))
     is_numbered = (F.count("stored") + F.count("quarantined") > 0).alias("is_numbered")

@@ -14,13 +14,14 @@ def dominator_tree(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     """One row per id that a root reaches. Its ``hierarchy`` holds the ids it cannot be reached without, and itself.
 
     These are the paths of a tree, in which a node's subtree is all that would be cut off with it. ``nodes`` has a row
-    of ``id`` and ``parentid`` per link, and ``roots`` has an ``id``. A root needs no other node, even if it has parents.
+    of ``id`` and ``parentid`` per link, and ``roots`` has an ``id``. A root needs no other node, whatever its parents.
 
     A node keeps what all routes that have reached it so far have in common, and tells its children whenever that
     shrinks. Routes are never enumerated, and the passes number about as many as the longest detour has links.
     """
     links = checkpoint(nodes.select("id", "parentid").dropna().distinct())
-    known = checkpoint(roots.select("id").dropna().distinct().withColumns({PATH: F.array("id"), "changed": F.lit(True)}))
+    starts = roots.select("id").dropna().distinct()
+    known = checkpoint(starts.withColumns({PATH: F.array("id"), "changed": F.lit(True)}))
     while True:
         news = known.where("changed").select(F.col("id").alias("parentid"), PATH)
         arriving = skew_join(links, news, "parentid").select("id", F.array_union(PATH, F.array("id")), F.lit(None))

@@ -34,7 +34,7 @@ def outline(paths: DataFrame) -> DataFrame:
 
 
 def range_sums(ranges: DataFrame, figures: Sequence[str]) -> DataFrame:
-    """For each figure, add ``<figure>_before``, its sum at smaller positions, and ``total_<figure>``, that in the range.
+    """Add each figure's sums: ``<figure>_before`` at smaller positions, and ``total_<figure>`` within the range.
 
     ``ranges`` is an :func:`outline` with a non-null column ``own_<figure>``.
     """

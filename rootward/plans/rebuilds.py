@@ -41,7 +41,7 @@ def publish_hierarchy_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebuild_from_sql(spark: SparkSession, data_dir: str, table: str = "bi_hi", node: str = DIVISION) -> DataFrame:
-    """Stage both inputs. Then, in SQL alone, store paths and levels and give each level row's roll-up and membership."""
+    """Stage both inputs. Then, in SQL alone, store paths and levels and give each row's roll-up and membership."""
     warehouse = Warehouse.for_one_run(spark)
     warehouse.nodes.replace(read_nodes(spark, data_dir))
     warehouse.costs.replace(read_costs(spark, data_dir))

@@ -21,7 +21,8 @@ BEGIN
     format_string('ALTER VIEW %s AS SELECT %s FROM %s', target, shown, content),
     format_string('INSERT INTO sql_jobs__published VALUES (%s, %s)', quote(lower(target)), quote(content)),
     'DROP TABLE IF EXISTS ' || (
-      SELECT get(sort_array(collect_list(stored_in), false), 1) FROM sql_jobs__published WHERE table_name = lower(target)
+      SELECT get(sort_array(collect_list(stored_in), false), 1)
+      FROM sql_jobs__published WHERE table_name = lower(target)
     )
   ));
 

@@ -62,7 +62,8 @@ def test_ranges_and_rollups_of_random_graphs_across_blocks(spark, no_broadcast,
         (place, place + sizes[path] - 1, list(path), paths.count(path)) for place, path in enumerate(ordered, 1)
     ]
 
-    facts = [(random.choice(paths)[-1], random.choice([None, None, -5, 0, 5])) for _ in range(60)] + [(None, 1), (-7, 1)]
+    facts = [(random.choice(paths)[-1], random.choice([None, None, -5, 0, 5])) for _ in range(60)]
+    facts += [(None, 1), (-7, 1)]
     below = grouped((above, value) for node, value in facts for path in paths if path[-1] == node for above in path)
     sums = {node: None if set(values) == {None} else sum(filter(None, values)) for node, values in below.items()}
     measures = {"rows": F.lit(1), "position": "value"}
@@ -81,7 +82,7 @@ def test_a_tree_of_a_thousand_levels_shuffles_a_few_rows_per_node(spark, monkeyp
     for module in (outline_module, ranking):
         monkeypatch.setattr(module, "checkpoint", measure_then_store)
     run = Run(rollup_by_ranges(outline(checkpoint(path_table(spark, paths, "int"))), facts, {"total": "amount"}))
-    assert dict(run.rows) == {node: 3 * count for node, count in Counter(node for path in paths for node in path).items()}
+    assert dict(run.rows) == Counter(node for path in paths * 3 for node in path)
     assert sum(shuffled) + run.shuffled_rows() < 15 * len(paths) < sum(map(len, paths)) / 30
 
 

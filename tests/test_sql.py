@@ -10,7 +10,7 @@ from tests.building import frame, postings
 from tests.comparing import assert_rows
 
 ODD = "it's \\ \"odd\" :node %s"
-NODES = [("r", "Root", None), (ODD, "Odd", "r"), ("b", "B", ODD), ("b", "B", "r"), (None, "No id", "r"), ("x", "X", "x")]
+NODES = [("r", "Root", None), (ODD, "Odd", "r"), ("b", "B", ODD), ("b", "B", "r"), (None, "N", "r"), ("x", "X", "x")]
 
 
 @pytest.fixture

@@ -47,10 +47,11 @@ def test_a_filter_holds_all_its_keys_and_few_others(spark, warehouse):
     bits = warehouse.final("bits").write_version(shape.build(spark.range(shape.capacity)))
     tried = spark.range(10 * shape.capacity).union(spark.sql("SELECT NULL")).where(shape.may_hold(bits))
     passed = dict(tried.groupBy(F.col("id") < shape.capacity).count().collect())
-    assert passed.keys() == {True, False} and passed[True] == shape.capacity and passed[False] < 9 * shape.capacity / 150
+    assert passed.keys() == {True, False} and passed[True] == shape.capacity
+    assert passed[False] < 9 * shape.capacity / 150
 
 
-def test_no_posting_is_shuffled_before_or_after_corrections_outgrow_a_broadcast(warehouse, ledger, tmp_path, monkeypatch):
+def test_no_posting_is_shuffled_even_when_corrections_outgrow_a_broadcast(warehouse, ledger, tmp_path, monkeypatch):
     # So small a filter lets dozens of untouched postings pass, and those must stay.
     monkeypatch.setattr(bloom, "MAX_WORDS", 2**12)
     steps = [
