@@ -58,29 +58,31 @@ def compress(ids: np.ndarray) -> Grammar:
     """A grammar that expands to exactly these ids. The passes end with the first that finds nothing to replace.
 
     A pair with a new symbol is never more frequent than the pair that stood there before. So a place whose
-    pair is rare stays closed for good, and each pass counts only at the places that are still open.
+    pair is rare stays closed for good, and each pass works only on the symbols at and after the open places.
     """
-    sequence = ids.astype(ID_TYPE)
+    sequence, stays = ids.astype(ID_TYPE), np.ones(len(ids), bool)
     first_rule = int(sequence.max(initial=0)) + 1
     left = right = np.empty(0, ID_TYPE)
     widths = np.ones(first_rule, ID_TYPE)
-    open_places = np.arange(len(sequence) - 1)
+    active, origins, open_places = sequence, np.arange(len(ids)), np.arange(len(ids) - 1)
     while len(open_places):
-        pairs, places = _sorted_pairs(sequence, open_places, len(widths))
-        ranks = _ranks(pairs, places, len(sequence))
+        pairs, places = _sorted_pairs(active, open_places, len(widths))
+        ranks = _ranks(pairs, places, len(active))
         places, uses = _winning_places(pairs, places, ranks)
         if not len(places):
             break
         examples = places[offsets_of(uses)[:-1]]
-        firsts, seconds = sequence[examples], sequence[examples + 1]
+        firsts, seconds = active[examples], active[examples + 1]
         left, right = np.append(left, firsts), np.append(right, seconds)
         widths = np.append(widths, widths[firsts] + widths[seconds])
-        sequence[places + 1] = np.repeat(np.arange(len(widths) - len(uses), len(widths), dtype=ID_TYPE), uses)
-        stays = np.ones(len(sequence), bool)
-        stays[places] = False
-        stays = np.flatnonzero(stays)
-        sequence, open_places = sequence.take(stays), np.flatnonzero((ranks >> _TIE_BITS >= MIN_USES).take(stays))
-    return Grammar(first_rule, left, right, widths[first_rule:], sequence)
+        symbols = np.arange(len(widths) - len(uses), len(widths), dtype=ID_TYPE)
+        sequence[origins.take(places + 1)], stays[origins.take(places)] = np.repeat(symbols, uses), False
+        remains = stays.take(origins)
+        is_open = (ranks >> _TIE_BITS >= MIN_USES).compress(remains)
+        needed = is_open | np.append(False, is_open[:-1])
+        origins, open_places = origins.compress(remains).compress(needed), np.flatnonzero(is_open.compress(needed))
+        active = sequence.take(origins)
+    return Grammar(first_rule, left, right, widths[first_rule:], sequence.compress(stays))
 
 
 def _sorted_pairs(sequence: np.ndarray, places: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
