@@ -138,8 +138,8 @@ def _release(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _outline(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Store the paths and costs in outline order, for quick questions about single subtrees."""
-    ranges = outline.store_outline(_warehouse(spark, options)).ranges
+    """Store the paths and costs in outline order, or add later loads, for quick questions about subtrees."""
+    ranges = outline.refresh_outline(_warehouse(spark, options), options.rebuild).ranges
     return ranges.select("id", "position", "last_position", "total_entries", "total_cents")
 
 
@@ -216,7 +216,9 @@ def _parser() -> ArgumentParser:
     command(_compact, "namespace")
     command(_close, "namespace").add_argument("year", metavar="YEAR", type=int)
     command(_release, "namespace").add_argument("--root", help=root_help)
-    command(_outline, "namespace")
+    command(_outline, "namespace").add_argument(
+        "--rebuild", action="store_true", help="store everything anew, even if postings were only added"
+    )
     command(_postings, "namespace", "node")
     command(_totals, "namespace").add_argument("--node", help="only this cost center")
     command(_publish, "namespace").add_argument("--month", action="append", help="only this yyyy-MM, or 'undated'")

@@ -4,10 +4,14 @@
 ``outline_paths`` and ``outline_costs`` are cut into sections of about equal size, one partition each, and sorted by
 position within them. The running totals tell each row's section, so nothing is sampled, and a cost center with
 a large share of all postings simply fills several sections.
+
+Postings of later loads are written beside these sections, sorted by position too, so Parquet skips their row groups.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from hashlib import sha256
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -15,37 +19,63 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from rootward.errors import DataError
-from rootward.functions.paths import PATH, lies_under
+from rootward.functions.paths import PATH, lies_under, path_text
 from rootward.functions.values import cents, or_zero, sum_or_zero
 from rootward.operators.outline import outline, range_sums
-from rootward.operators.rollup import KEY, own_totals
+from rootward.operators.rollup import KEY, Measures, own_totals
 from rootward.scale.scratch import checkpoint, checkpoint_observing, releasing_scratch
 from rootward.scale.sizes import looks_small, measured, reusable
 from rootward.scale.skew import skew_join
+from rootward.sources.cost_ledger import CostLedger
 from rootward.sources.releases import Release, read_together
-from rootward.sources.warehouse import FINAL, Table, Warehouse
+from rootward.sources.warehouse import BATCH, FINAL, Table, Warehouse
 
 # Sections have about this many rows. Even a small table gets a few, and none gets more than a catalog lists quickly.
 ROWS_PER_SECTION, MIN_SECTIONS, MAX_SECTIONS = 4_000_000, 16, 100_000
 
+# Notes on the ranges: the last load that the outline holds, and a digest of the files that it was made from.
+_THROUGH, _SOURCES = "through_load", "sources"
+
+
+@releasing_scratch()
+def refresh_outline(warehouse: Warehouse, rebuild: bool = False) -> StoredOutline:
+    """Bring the outline up to date with the stored paths and costs, with as little work as their changes allow.
+
+    Loads that only added postings are taken in without reading an earlier posting, each exactly once, wherever the job
+    stops. After any other change, such as a correction, a closing or new paths, the outline is stored anew.
+
+    :param rebuild: store it anew in any case, which moves the postings of later loads into the sections.
+    """
+    ledger, paths, notes = CostLedger(warehouse), warehouse.paths.read(), _tables(warehouse)[0].notes()
+    through, last = int(notes.get(_THROUGH, 0)), ledger.last_load()
+    if not rebuild and notes == _made_from(paths, ledger.stored(through), through):
+        if last == through:
+            return StoredOutline(warehouse)
+        if last > through and (added := ledger.added_by(through + 1, last)) is not None:
+            return _add_postings(warehouse, added, through + 1, _made_from(paths, ledger.stored(last), last))
+    return store_outline(warehouse, paths, notes=_made_from(paths, ledger.stored(), last))
+
 
 @releasing_scratch()
 def store_outline(
-    warehouse: Warehouse, paths: DataFrame | None = None, costs: DataFrame | None = None
+    warehouse: Warehouse,
+    paths: DataFrame | None = None,
+    costs: DataFrame | None = None,
+    notes: Mapping[str, str] | None = None,
 ) -> StoredOutline:
     """Replace the three outline tables in one release, by default from the stored paths and costs.
 
     Each posting gives one entry per path that ends at its cost center. The tables are a snapshot: they follow later
-    postings and changes only when this job runs again.
+    postings and changes only when this job or :func:`refresh_outline` runs.
     """
     paths = reusable(warehouse.paths.read() if paths is None else paths)
     costs = warehouse.costs.read() if costs is None else costs
     ranges, counts = checkpoint_observing(_ranges(paths, costs), paths=F.sum("own_paths"), entries=F.sum("own_entries"))
     counts = {figure: counts.get(figure) or 0 for figure in ("paths", "entries")}
-    sizes = {f"{figure}_per_section": F.lit(_section_size(rows)).cast("long") for figure, rows in counts.items()}
+    sections = {f"{figure}_sections": _sections(figure, rows) for figure, rows in counts.items()}
 
     release, (range_table, path_table, cost_table) = Release(), _tables(warehouse)
-    release.stage(range_table, ranges.withColumns(sizes), bucket_by=None if looks_small(ranges) else "id")
+    _stage_ranges(release, range_table, ranges.withColumns(sections), notes)
     slots = F.struct("position", "paths_before", "own_paths", "entries_before", "own_entries").alias("_slots")
     placed = checkpoint(skew_join(paths, ranges.select(PATH, slots), PATH).select(*paths.columns, "_slots"))
     release.stage(path_table, _in_sections(placed, "paths", counts["paths"]), ["section"])
@@ -63,6 +93,11 @@ class StoredOutline:
     def __init__(self, warehouse: Warehouse):
         self.ranges, self.paths, self.entries = read_together(*_tables(warehouse))
 
+    def positions(self) -> DataFrame:
+        """Each position with its path and range, and the entries and cents before it and within the range."""
+        totals = "entries_before", "cents_before", F.col("total_entries").alias("entries"), "total_cents"
+        return self.ranges.select("position", path_text().alias("path"), "last_position", *totals)
+
     def subtree(self, node: Any, include_self: bool = True) -> DataFrame:
         """The paths that run through ``node``, as :func:`~rootward.operators.paths.subtree` gives them."""
         return self._paths_under(node, include_self).drop("position", "section")
@@ -94,12 +129,11 @@ class StoredOutline:
         The bounds of all ranges are pushed into the scan. The sections between several ranges are left out by dynamic
         partition pruning, since a node may have any number of ranges, while the number of sections is bounded.
         """
-        before, size = F.col(f"{figure}_before"), F.col(f"{figure}_per_section")
         spans = self.ranges.where(F.col("id") == node).select(
             (F.col("position") + int(not include_self)).alias("first"),
             F.col("last_position").alias("last"),
-            _section(before if include_self else before + F.col(f"own_{figure}"), size).alias("low"),
-            _section(before + F.col(f"total_{figure}") - 1, size).alias("high"),
+            F.col(f"{figure}_sections")["own" if include_self else "below"].alias("low"),
+            F.col(f"{figure}_sections")["last"].alias("high"),
         )
         bounds = F.min("first"), F.max("last"), F.min("low"), F.max("high")
         ranges, first, last, low, high = spans.agg(F.count("*"), *bounds).first()
@@ -115,17 +149,57 @@ def _tables(warehouse: Warehouse) -> tuple[Table, Table, Table]:
     return ranges, warehouse.final("outline_paths"), warehouse.final("outline_costs")
 
 
+def _made_from(paths: DataFrame, costs: DataFrame, through: int) -> dict[str, str]:
+    """Stored files never change, and no name is used twice, so equal names mean equal rows."""
+    files = sorted([*paths.inputFiles(), *costs.inputFiles()])
+    return {_THROUGH: str(through), _SOURCES: sha256("\n".join(files).encode()).hexdigest()}
+
+
+def _add_postings(warehouse: Warehouse, costs: DataFrame, first_load: int, notes: Mapping[str, str]) -> StoredOutline:
+    """Release new entries together with the running totals that count them.
+
+    Their partition is numbered by the first load in it, so the next attempt overwrites what a stopped one has left.
+    """
+    held, release, (range_table, _, cost_table) = StoredOutline(warehouse), Release(), _tables(warehouse)
+    _stage_ranges(release, range_table, checkpoint(_with_postings(held.ranges, costs)), notes)
+
+    sections = held.ranges.select("position", F.col("entries_sections.own").alias("section"))
+    places = checkpoint(skew_join(held.paths.select(F.col("id").alias(KEY), "position"), sections, "position"))
+    entries = checkpoint(skew_join(costs, places, KEY).select(*held.entries.columns))
+    dealt = entries.withColumn("_scatter", _scatter(entries)).repartitionByRange("position", "_scatter")
+
+    (base, *later), columns = cost_table.stored_in(), entries.schema.toNullable().toDDL()
+    added = later[0] if later else cost_table.create_version(f"{columns}, {BATCH} bigint", [BATCH])
+    warehouse.spark.sql(
+        f"INSERT OVERWRITE {added} PARTITION ({BATCH} = {first_load}) SELECT * FROM {{rows}} SORT BY position",
+        rows=dealt.drop("_scatter"),
+    )
+    released = f"SELECT * EXCEPT ({BATCH}) FROM {added} WHERE {BATCH} <= {first_load}"
+    release.stage_query(cost_table, f"SELECT * FROM {base} UNION ALL {released}")
+    release.publish()
+    return StoredOutline(warehouse)
+
+
+def _stage_ranges(release: Release, table: Table, ranges: DataFrame, notes: Mapping[str, str] | None) -> None:
+    release.stage(table, ranges, bucket_by=None if looks_small(ranges) else "id", notes=notes)
+
+
+def _measures() -> Measures:
+    return {"entries": F.lit(1), "amounts": F.isnotnull("amount").cast("int"), "cents": cents()}
+
+
 def _ranges(paths: DataFrame, costs: DataFrame) -> DataFrame:
     """The outline with the own, earlier and total ``paths``, ``entries``, non-null ``amounts`` and ``cents``."""
-    measures = {"entries": F.lit(1), "amounts": F.isnotnull("amount").cast("int"), "cents": cents()}
-    outlined = outline(paths)
-    own = skew_join(outlined.drop(PATH), own_totals(costs, measures), "id", "left").select(
-        "position",
-        "last_position",
-        F.col("paths").alias("own_paths"),
-        *((or_zero(name) * F.col("paths")).alias(f"own_{name}") for name in measures),
-    )
-    return outlined.select("position", "id", PATH).join(range_sums(own, ["paths", *measures]), "position")
+    nothing_posted = {f"own_{name}": F.lit(0) for name in _measures()}
+    return _with_postings(outline(paths).withColumnRenamed("paths", "own_paths").withColumns(nothing_posted), costs)
+
+
+def _with_postings(ranges: DataFrame, costs: DataFrame) -> DataFrame:
+    """Add postings to the own figures of the ranges, and work the running totals out from those."""
+    own = {f"own_{name}": F.col(f"own_{name}") + or_zero(name) * F.col("own_paths") for name in _measures()}
+    posted = skew_join(ranges.drop(PATH), own_totals(costs, _measures()), "id", "left").withColumns(own)
+    summed = range_sums(posted.select("position", "last_position", "own_paths", *own), ["paths", *_measures()])
+    return ranges.drop(*summed.drop("position").columns).join(summed, "position")
 
 
 def _section_size(rows: int) -> int:
@@ -136,11 +210,26 @@ def _section(rank: Column, size: Column) -> Column:
     return F.call_function("div", rank, size).cast("int")
 
 
+def _sections(figure: str, count: int) -> Column:
+    """The sections in which a position's ``own`` rows begin, in which those ``below`` it begin, and its ``last`` one.
+
+    The last is that of the next row, which is where a position without rows puts those that it gets later.
+    """
+    before, size = F.col(f"{figure}_before"), F.lit(_section_size(count))
+    ranks = {"own": before, "below": before + F.col(f"own_{figure}"), "last": before + F.col(f"total_{figure}")}
+    return F.struct(*(_section(rank, size).alias(name) for name, rank in ranks.items()))
+
+
+def _scatter(rows: DataFrame) -> Column:
+    """A hash that parts the rows of one position, and is the same when a lost task runs again."""
+    plain = [rows[field.name] for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    return F.xxhash64(F.spark_partition_id(), *plain)
+
+
 def _in_sections(rows: DataFrame, figure: str, count: int) -> DataFrame:
     """Give each row one of the ranks that its position holds, by a hash, and each section a task of its own."""
     size, slots = _section_size(count), F.col("_slots")
-    plain = [rows[field.name] for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    among_its_like = F.pmod(F.xxhash64(F.spark_partition_id(), *plain), F.greatest(slots[f"own_{figure}"], F.lit(1)))
+    among_its_like = F.pmod(_scatter(rows), F.greatest(slots[f"own_{figure}"], F.lit(1)))
     section = _section(slots[f"{figure}_before"] + among_its_like, F.lit(size))
     dealt = rows.select("*", slots["position"].alias("position"), section.alias("section")).drop("_slots")
     return dealt.repartitionById(1 + count // size, "section").sortWithinPartitions("section", "position")

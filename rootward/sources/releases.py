@@ -24,13 +24,22 @@ class Release:
         self._staged: dict[Table, str] = {}
 
     def stage(
-        self, table: Table, rows: DataFrame, partition_by: Sequence[str] = (), bucket_by: str | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        bucket_by: str | None = None,
+        notes: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """Write the next content of a table. Returns it as stored, for deriving further tables from."""
-        version = table.write_version(rows, partition_by, bucket_by=bucket_by)
-        self._staged[table] = f"SELECT * FROM {version}"
+        version = table.write_version(rows, partition_by, notes, bucket_by)
+        self.stage_query(table, f"SELECT * FROM {version}")
         return table.spark.table(version)
 
+    def stage_query(self, table: Table, query: str) -> None:
+        """Take a query over Parquet tables that are written already as the next content of a table."""
+        self._staged[table] = query
+
     def publish(self) -> None:
         """Show all staged contents at once. A table that did not exist is empty until then."""
         ((spark, database),) = {(table.spark, table.database) for table in self._staged}
