@@ -6,26 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rootward.analytics.costs import in_cents, total_cents
-from rootward.functions.paths import PATH, path_text
+from rootward.functions.paths import PATH
 from rootward.jobs.outline import StoredOutline, store_outline
 from rootward.operators.outline import outline, rollup_by_ranges
 from rootward.operators.traversal import build_paths
 from rootward.plans.inputs import DIVISION, all_paths, read_costs, read_nodes
 from rootward.scale.scratch import union_all
 from rootward.sources.warehouse import Warehouse
+from rootward.sql import script, using
+
+_POSTINGS_BELOW = """
+    SELECT id, date, bigint(amount * 100) AS amount_cents, costcenterid, description FROM outline_facts_under(:node)
+"""
 
 
 def store_costs_in_outline_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store paths and postings in outline order, and list each position with its range and running totals."""
-    return _stored(spark, data_dir).ranges.select(
-        "position",
-        path_text().alias("path"),
-        "last_position",
-        "entries_before",
-        "cents_before",
-        F.col("total_entries").alias("entries"),
-        "total_cents",
-    )
+    return _stored(spark, data_dir).positions()
 
 
 def outline_subtree(spark: SparkSession, data_dir: str, node: str = DIVISION) -> DataFrame:
@@ -49,6 +46,15 @@ def outline_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup_by_ranges(outline(all_paths(spark, data_dir)), read_costs(spark, data_dir), total_cents())
 
 
-def _stored(spark: SparkSession, data_dir: str) -> StoredOutline:
+def outline_from_sql(spark: SparkSession, data_dir: str, node: str = DIVISION) -> DataFrame:
+    """Store the outline. Then, in SQL alone, list the postings strictly below a cost center from its sections."""
+    warehouse = Warehouse.for_one_run(spark)
+    _stored(spark, data_dir, warehouse)
+    with using(warehouse):
+        spark.sql(script("define_outline"))
+        return spark.sql(_POSTINGS_BELOW, {"node": node})
+
+
+def _stored(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> StoredOutline:
     paths = build_paths(read_nodes(spark, data_dir))
-    return store_outline(Warehouse.for_one_run(spark), paths, read_costs(spark, data_dir))
+    return store_outline(warehouse or Warehouse.for_one_run(spark), paths, read_costs(spark, data_dir))

@@ -1,13 +1,10 @@
-"""DuckDB SQL for the outline reports. Outline order is only a layout, so three of them must equal their plain twins."""
+"""DuckDB SQL for the outline reports. Outline order is only a layout, so four of them must equal their plain twins."""
 
 from rootward.plans.costs_sql import FACTS_UNDER, ROLLUP_ALL
 from rootward.plans.hierarchy_sql import SUBTREE_INCLUSIVE
 from rootward.plans.inputs_sql import CHARGES, PATHS, POSTINGS, query
 
-STORE_COSTS_IN_OUTLINE_ORDER = query(
-    PATHS,
-    POSTINGS,
-    """
+POSITIONS = """
     positions AS (
         SELECT hierarchy, row_number() OVER (ORDER BY hierarchy) AS position,
                count(costcenterid) AS own_entries, coalesce(sum(cents), 0) AS own_cents
@@ -17,14 +14,16 @@ STORE_COSTS_IN_OUTLINE_ORDER = query(
         SELECT hierarchy[1:level] AS top, max(position) AS last_position,
                sum(own_entries)::BIGINT AS entries, sum(own_cents)::BIGINT AS total_cents
         FROM (SELECT *, generate_subscripts(hierarchy, 1) AS level FROM positions) GROUP BY top
-    )""",
-    """
+    )"""
+
+RUNNING_TOTALS = """
     SELECT position, array_to_string(hierarchy, '/') AS path, last_position,
            (sum(own_entries) OVER (ORDER BY position) - own_entries)::BIGINT AS entries_before,
            (sum(own_cents) OVER (ORDER BY position) - own_cents)::BIGINT AS cents_before, entries, total_cents
     FROM positions JOIN below ON top = hierarchy
-    """,
-)
+    """
+
+STORE_COSTS_IN_OUTLINE_ORDER = query(PATHS, POSTINGS, POSITIONS, RUNNING_TOTALS)
 
 OUTLINE_TOTALS = query(
     PATHS,
@@ -37,3 +36,4 @@ OUTLINE_TOTALS = query(
 )
 
 OUTLINE_SUBTREE, OUTLINE_FACTS_UNDER, OUTLINE_ROLLUP = SUBTREE_INCLUSIVE, FACTS_UNDER, ROLLUP_ALL
+OUTLINE_FROM_SQL = FACTS_UNDER

@@ -2,7 +2,7 @@
 
 Each ``.sql`` file here is one statement, to be run with the final layer as the current database. ``define`` puts the
 level job and the questions into the catalog as SQL functions, once. ``store_paths`` and ``store_levels`` rebuild the
-tables. None of them calls Python.
+tables. ``define_outline`` adds questions that read only one subtree of a stored outline. None of them calls Python.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from importlib.resources import files
 
 from rootward.sources.warehouse import FINAL, Warehouse
 
-SCRIPTS = ("define", "store_paths", "store_levels")
+SCRIPTS = ("define", "store_paths", "store_levels", "define_outline")
 
 
 def script(name: str) -> str:

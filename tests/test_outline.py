@@ -15,9 +15,10 @@ from rootward.scale import ranking
 from rootward.scale.scratch import checkpoint
 from rootward.sources.tables import COSTS
 from rootward.sources.warehouse import Warehouse
+from rootward.sql import script, using
 from tests.brute_force.tables import grouped
 from tests.building import frame, posting, settings
-from tests.comparing import assert_rows, physical_plan
+from tests.comparing import assert_rows, bag, physical_plan
 from tests.graphs import all_paths, random_links
 from tests.measuring import Run
 
@@ -41,15 +42,31 @@ def path_table(spark, paths, id_type):
 
 
 @pytest.fixture(scope="module")
-def stored(spark):
+def outlined(spark):
     warehouse = Warehouse.for_one_run(spark)
     warehouse.paths.replace(path_table(spark, PATHS, "string"))
     warehouse.costs.replace(frame(spark, POSTINGS, COSTS))
     assert main(["outline", warehouse.namespace]) == main(["postings", warehouse.namespace, "twin"]) == 0
-    yield StoredOutline(warehouse)
+    yield warehouse
     warehouse.drop()
 
 
+@pytest.fixture(scope="module")
+def stored(outlined):
+    return StoredOutline(outlined)
+
+
+@pytest.fixture(scope="module")
+def ask_in_sql(spark, outlined):
+    def ask(question, node, include_self):
+        with using(outlined):
+            return spark.sql(f"SELECT * FROM outline_{question}(:node, :own)", {"node": node, "own": include_self})
+
+    with using(outlined):
+        spark.sql(script("define_outline"))
+    return ask
+
+
 @pytest.mark.parametrize("block_rows", [1, 7])
 def test_ranges_and_rollups_of_random_graphs_across_blocks(spark, no_broadcast, monkeypatch, block_rows):
     monkeypatch.setattr(ranking, "BLOCK_ROWS", block_rows)
@@ -95,7 +112,7 @@ def test_inexact_measures_are_refused(spark):
     ("node", "include_self"),
     [("r", False), ("g07", True), ("g30", False), ("shared", True), ("shared", False), ("idle", True), ("it's", True)],
 )
-def test_stored_answers_equal_brute_force(stored, node, include_self):
+def test_stored_answers_equal_brute_force(stored, ask_in_sql, node, include_self):
     paths = [path for path in PATHS if node in (path if include_self else path[:-1])]
     ends = Counter(path[-1] for path in paths)
     entries = [row for row in POSTINGS for _ in range(ends[row[3]])]
@@ -103,6 +120,8 @@ def test_stored_answers_equal_brute_force(stored, node, include_self):
     assert sorted(stored.subtree(node, include_self).collect()) == sorted((path[-1], list(path)) for path in paths)
     assert_rows(stored.facts_under(node, include_self), entries)
     assert stored.total_under(node, include_self).collect() == [(len(entries), sum(amounts) if amounts else None)]
+    for question in ("subtree", "facts_under", "total_under"):
+        assert bag(ask_in_sql(question, node, include_self)) == bag(getattr(stored, question)(node, include_self))
 
 
 @pytest.mark.parametrize("node", ["g07", "shared"])
@@ -115,6 +134,13 @@ def test_a_small_subtree_reads_a_small_share_of_the_files(stored, node):
         assert 1 <= Run(question).files_read(table) <= 2
 
 
+@pytest.mark.parametrize(("node", "include_self"), [("g07", True), ("shared", True), ("g30", False)])
+def test_questions_in_sql_read_as_few_files(ask_in_sql, node, include_self):
+    paths, entries = (Run(ask_in_sql(question, node, include_self)) for question in ("subtree", "facts_under"))
+    assert 1 <= paths.files_read("outline_paths") <= 2
+    assert 1 <= entries.files_read("outline_paths") <= 2 and 1 <= entries.files_read("outline_costs") <= 2
+
+
 def test_a_hot_cost_center_fills_several_even_sections(stored):
     sizes = [size for _, size in stored.entries.groupBy("section").count().collect()]
     assert max(sizes) < 1.2 * sum(sizes) / 16
