@@ -4,7 +4,7 @@ Turns are partitioned by conversation and sorted by turn. A ``mapInPandas`` read
 search of :mod:`~rootward.llm.role_edits` from one Arrow batch into the next. An ordinary conversation is traced back
 as soon as it ends, so its texts are shuffled once and never stored.
 
-A giant one is never held, and is dealt out to several tasks by ranges of turns:
+A giant one is never held, and is dealt out to several tasks in sorted stretches of even length:
 
 1. Whenever a chunk of it is full, the stream spills the chunk to the shared folder, with its packed backpointers
    and its costs for each state in which it may start.
@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from functools import partial
 from hashlib import sha256
 from itertools import groupby
+from math import ceil
 from operator import itemgetter
 
 import pandas as pd
@@ -58,6 +59,9 @@ CHUNK_BYTES, TURN_BYTES = 1024 * 1024, 128
 # A giant conversation is dealt out in parts of about this many chunks.
 CHUNKS_PER_PART = 64
 
+# The bounds between parts hold no more of a text than this. They decide which task gets a row, and never its place.
+_BOUND_CHARACTERS = 256
+
 _FRAME_BYTES = 8 * 1024 * 1024
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _FIGURES = ("gaps", *FAULTS, "illegal", "cost")
@@ -140,16 +144,15 @@ def repair_conversations(turns: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> Re
     numbers = (F.col(name).cast("long") for name in ("conv_id", "turn"))
     rows = turns.select(*numbers, or_empty("role").alias("role"), or_empty("text").alias("text"))
     rows = rows.dropna(subset="conv_id")
-    sizes = rows.groupBy("conv_id").agg(
-        F.sum(F.octet_length("text").cast("long") + TURN_BYTES).alias("bytes"),
-        F.min("turn").cast("double").alias("first_turn"),
-        F.max("turn").cast("double").alias("last_turn"),
-    )
-    giants, seen = checkpoint_observing(sizes.where(F.col("bytes") > chunk_bytes), giants=F.count("*"))
-    if not seen.get("giants"):
+    size = F.octet_length("text").cast("long") + TURN_BYTES
+    chunks = F.sum(F.least(size, F.lit(chunk_bytes))) / chunk_bytes
+    sizes = rows.groupBy("conv_id").agg(F.sum(size).alias("bytes"), chunks.alias("chunks"))
+    giants, seen = checkpoint_observing(sizes.where(F.col("bytes") > chunk_bytes), chunks=F.sum("chunks"))
+    if not seen.get("chunks"):
         return Repair(_repair_ordinary(rows), None)
-    ordinary = skew_join(rows, giants.select("conv_id"), "conv_id", "left_anti")
-    return Repair(_repair_ordinary(ordinary), _repair_giant(skew_join(rows, giants, "conv_id"), chunk_bytes))
+    ordinary, giant = (skew_join(rows, giants.select("conv_id"), "conv_id", how) for how in ("left_anti", "left_semi"))
+    dealt = _in_parts(giant, ceil(seen["chunks"] / CHUNKS_PER_PART))
+    return Repair(_repair_ordinary(ordinary), _repair_giant(dealt, chunk_bytes))
 
 
 def _repair_ordinary(rows: DataFrame) -> DataFrame:
@@ -157,10 +160,21 @@ def _repair_ordinary(rows: DataFrame) -> DataFrame:
     return _stream(_judged_in_order(whole, ["conv_id"]), _search_and_trace, _EDITS)
 
 
+def _in_parts(rows: DataFrame, parts: int) -> DataFrame:
+    """Add ``part``, which rises along a conversation. Parts are even, also where turns are null, equal or far apart.
+
+    Only long texts that share their turn, role and beginning stay together. The bounds come from a sample, so the
+    result is stored.
+    """
+    beginning = F.left("text", F.lit(_BOUND_CHARACTERS))
+    among_copies = F.when(beginning == F.col("text"), F.col("origin")).asc_nulls_last()
+    marked = rows.withColumn("origin", F.spark_partition_id())
+    dealt = marked.repartitionByRange(parts, "conv_id", "turn", "role", beginning, among_copies)
+    return checkpoint(dealt.select(*rows.columns, F.spark_partition_id().alias("part")))
+
+
 def _repair_giant(rows: DataFrame, chunk_bytes: int) -> DataFrame:
-    parts = F.ceil(F.col("bytes") / (CHUNKS_PER_PART * chunk_bytes))
-    progress = (F.col("turn") - F.col("first_turn")) / (F.col("last_turn") - F.col("first_turn") + 1)
-    dealt = rows.withColumns({"part": F.coalesce(F.floor(progress * parts), F.lit(0)), "digest": F.sha2("text", 256)})
+    dealt = rows.withColumn("digest", F.sha2("text", 256))
     saying = ["conv_id", "role", "digest"]
     spans = dealt.groupBy(*saying).agg(F.min("part").alias("first_part"), F.max("part").alias("last_part"))
     dealt = skew_join(dealt, checkpoint(spans.where("first_part < last_part")), saying, "left")

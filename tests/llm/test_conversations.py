@@ -1,5 +1,6 @@
 """Conversation repair against plain Python. All chat turns, the damaged ones too, are made up for the tests."""
 
+from collections import Counter
 from hashlib import sha256
 from itertools import product
 from random import Random
@@ -80,6 +81,22 @@ def test_a_giant_conversation_is_dealt_out_and_spilled_in_bounded_chunks(spark,
     assert held.giant is None and sorted(spilled.summary().collect()) == sorted(held.summary().collect())
 
 
+LOPSIDED = {
+    "no turn numbers": lambda place: (None, ROLES[place % 8], f"Say {place}."),
+    "one turn far ahead": lambda place: (place or 2**60, ROLES[place % 8], f"Say {place % 1600}."),
+    "copies of one row": lambda place: (5, "user", "Again!" if place % 9 else "x" * (250 + place // 9) + "."),
+}
+
+
+@pytest.mark.parametrize("shape", LOPSIDED)
+def test_a_lopsided_giant_conversation_is_dealt_out_evenly(spark, shape):
+    turns = frame(spark, [(1, *LOPSIDED[shape](place)) for place in range(2000)], TURNS).repartition(16)
+    spilled, held = repair_conversations(turns, chunk_bytes=500), repair_conversations(turns, chunk_bytes=10**9)
+    parts = Counter(row.chunk >> 32 for row in spilled.edits().where("edit <> 'I'").select("chunk").collect())
+    assert parts.total() == 2000 and max(parts.values()) < 500
+    assert held.giant is None and spilled.summary().collect() == held.summary().collect()
+
+
 def test_ordinary_conversations_are_shuffled_once(spark):
     plan = physical_plan(repair_conversations(frame(spark, random_turns(0, 9), TURNS)).summary())
     assert plan.count(") Exchange") == 1 and "MapInPandas" in plan
