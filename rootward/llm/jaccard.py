@@ -10,8 +10,9 @@ Candidate pairs never become rows, since a group of near copies has quadraticall
    number of links, and the smallest document that it is connected with there.
 5. Connected components of those rows are the classes.
 
-Counting links takes every tile. Dropping near duplicates needs only the classes, and so only linearly many of the
-tiles within a large group.
+Before links are counted, each document of a large group is compared with the group's core, the n-grams that most of
+it holds. Those close enough to the core are provably all linked with each other, so they need no tiles among
+themselves. Dropping near duplicates needs only the classes, and so only linearly many tiles even in a loose group.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rootward.llm.components import connected_components
@@ -60,9 +61,12 @@ def similarity_classes(
     signed = _signatures(texts, n, Banding.for_recall(threshold, recall))
     representatives = _representatives(signed)
     members = _bucket_members(representatives)
-    blocks = _blocks(_homes(members))
-    meetings = _all_meetings(_presence(members, blocks))
-    links = _verify(_with_contents(blocks, representatives, texts), meetings, n, threshold)
+    homes = _homes(members)
+    contents = checkpoint(_with_contents(homes.select("doc_id"), representatives, texts))
+    cliques = _cliques(contents, _blocks(homes).where(F.col("parts") > 1), n, threshold)
+    blocks = _blocks(_move_together(homes, cliques))
+    meetings = _open_meetings(_presence(members, blocks))
+    links = _verify(contents.join(blocks, "doc_id"), meetings, n, threshold).unionByName(cliques)
 
     roots = connected_components(_edges(links))
     linked = links.groupBy("node").agg(F.sum("links").alias("links")).join(roots, "node", "left")
@@ -159,6 +163,42 @@ def _settle(homes: DataFrame, roots: DataFrame) -> DataFrame:
     return checkpoint(skew_join(rooted, large, "root", "left").select("doc_id", "load", home.alias("home")))
 
 
+def _cliques(contents: DataFrame, blocks: DataFrame, n: int, threshold: float) -> DataFrame:
+    """Each ``node`` that is close to the core of its home: the smallest such one as ``root``, and its ``links`` to all.
+
+    The core is taken from the home's first block. Any core gives true links, and a good one spares the most tiles.
+    """
+    placed = blocks.select("doc_id", F.col("block.home.id").alias("home"), "block.part")
+    docs = contents.select("doc_id", "n_copies", "text").join(placed, "doc_id")
+    cores = checkpoint(map_groups(docs.where("part = 0"), ["home"], partial(_core, n=n), "home long, core binary"))
+    handed_out = skew_join(placed.select("home", "part").distinct(), cores, "home")
+    with_cores = docs.unionByName(handed_out, allowMissingColumns=True)
+    compare = partial(_close_to_core, n=n, threshold=threshold)
+    close = checkpoint(map_groups(with_cores, ["home", "part"], compare, "home long, doc_id long, n_copies long"))
+    sizes = close.groupBy("home").agg(F.min("doc_id").alias("root"), F.sum("n_copies").alias("size"))
+    links = (F.col("size") - F.col("n_copies")).alias("links")
+    return skew_join(close, sizes, "home").select(F.col("doc_id").alias("node"), "root", links)
+
+
+def _core(block: pa.Table, n: int) -> pa.Table:
+    core = Shingles.of(block["text"].combine_chunks(), n).core()
+    return pa.table({"home": block["home"][:1], "core": [core.tobytes()]})
+
+
+def _close_to_core(block: pa.Table, n: int, threshold: float) -> pa.Table:
+    docs, cores = block.filter(block["core"].is_null()), block["core"].drop_null().to_pylist()
+    core = np.frombuffer(b"".join(cores), np.uint64)
+    is_close = Shingles.of(docs["text"].combine_chunks(), n).close_to(core, threshold)
+    return docs.select(["home", "doc_id", "n_copies"]).filter(is_close)
+
+
+def _move_together(homes: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Give each clique a home of its own, which is marked as ``connected``."""
+    rooted = homes.join(cliques.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    home = F.when(F.col("root").isNull(), F.col("home")).otherwise(_home("root", connected=True))
+    return checkpoint(rooted.select("doc_id", "load", home.alias("home")))
+
+
 def _blocks(homes: DataFrame) -> DataFrame:
     """Each document's ``block``: its home, and one of as many ``parts`` as the documents of that home need."""
     parts = homes.groupBy("home").agg(F.ceil(F.sum("load")).alias("parts"))

@@ -75,6 +75,26 @@ class Shingles:
             bands[:, band] = combined
         return bands.view(np.int64)
 
+    def sets(self) -> list[np.ndarray]:
+        """Each text's distinct n-grams."""
+        return [np.unique(self.hashes[start:stop]) for start, stop in pairwise(self.offsets)]
+
+    def core(self) -> np.ndarray:
+        """The n-grams that more than half of the texts hold."""
+        grams, holders = np.unique(np.concatenate(self.sets()), return_counts=True)
+        return grams[2 * holders > len(self.offsets) - 1]
+
+    def close_to(self, core: np.ndarray, threshold: float) -> np.ndarray:
+        """Which texts differ so little from a set of n-grams that any two of them reach the threshold.
+
+        Two texts share at least the core without what either is missing, and together hold at most the core and
+        their extra n-grams. That ratio lies between those that each would have with a text as far off as itself.
+        """
+        sets = self.sets()
+        shared = np.array([len(np.intersect1d(grams, core, assume_unique=True)) for grams in sets])
+        missing, extra = len(core) - shared, np.array(list(map(len, sets))) - shared
+        return (len(core) - 2 * missing) / (len(core) + 2 * extra) >= threshold
+
     def overlaps(self, left: slice, right: slice) -> tuple[np.ndarray, np.ndarray]:
         """The sizes of the intersections and of the unions of the full sets, for two ranges of texts."""
         texts = len(self.offsets) - 1

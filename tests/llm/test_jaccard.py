@@ -2,11 +2,12 @@
 
 from random import Random
 
+import pyarrow as pa
 import pytest
 
 from rootward.llm import jaccard
 from rootward.llm.components import connected_components
-from rootward.llm.minhash import Banding
+from rootward.llm.minhash import Banding, Shingles
 from tests.building import frame
 from tests.llm.texts import ODD_TEXTS, documents, prose, with_odd_rows, words
 
@@ -73,6 +74,41 @@ def test_dropping_a_large_group_takes_linear_work(spark, monkeypatch):
     assert len(rows) <= verified.value < 5 * len(rows)
 
 
+@pytest.mark.parametrize("size", [250, 1000])
+def test_counting_the_links_of_a_tight_group_takes_linear_work(spark, monkeypatch, size):
+    monkeypatch.setattr(jaccard, "BLOCK_DOCS", 20)
+    compared = spark.sparkContext.accumulator(0)
+
+    def counting(function):
+        def counted(rows, **parameters):
+            compared.add(len(rows))
+            return function(rows, **parameters)
+
+        return counted
+
+    for name in ("_core", "_close_to_core", "_verify_tile"):
+        monkeypatch.setattr(jaccard, name, counting(getattr(jaccard, name)))
+    random, base = Random(3), prose(200, "base")
+    group = [edited(base, 1 + key % 2, random) for key in range(size)]
+    rows = list(enumerate([*group, *group[:7], edited(base, 7, random)]))
+    found = jaccard.similarity_classes(documents(spark, rows)).select("doc_id", "class_id", "n_links")
+    assert sorted(found.collect()) == [*((key, 0, size + 6) for key in range(size + 7)), (size + 7, size + 7, 0)]
+    assert size <= compared.value < 3 * size
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.8, 1])
+def test_texts_close_to_any_core_reach_the_threshold_with_each_other(threshold):
+    texts = [text or "" for text in mixed_texts().values()]
+    shingles = Shingles.of(pa.array(texts), 5)
+    common, either = shingles.overlaps(slice(None), slice(None))
+    sizes = []
+    for core in (*shingles.sets(), shingles.core()):
+        (close,) = shingles.close_to(core, threshold).nonzero()
+        assert all(common[a, b] / either[a, b] >= threshold for a in close for b in close if a != b)
+        sizes.append(len(close))
+    assert max(sizes) > 25
+
+
 def test_no_documents(spark):
     assert jaccard.similarity_classes(documents(spark, [])).collect() == []
 
