@@ -138,7 +138,7 @@ def _release(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _outline(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Store the paths and costs in outline order, or add later loads, for quick questions about subtrees."""
+    """Store the paths and costs in outline order, or take in later loads, for quick questions about subtrees."""
     ranges = outline.refresh_outline(_warehouse(spark, options), options.rebuild).ranges
     return ranges.select("id", "position", "last_position", "total_entries", "total_cents")
 
@@ -217,7 +217,7 @@ def _parser() -> ArgumentParser:
     command(_close, "namespace").add_argument("year", metavar="YEAR", type=int)
     command(_release, "namespace").add_argument("--root", help=root_help)
     command(_outline, "namespace").add_argument(
-        "--rebuild", action="store_true", help="store everything anew, even if postings were only added"
+        "--rebuild", action="store_true", help="store everything anew, even if postings were only added or corrected"
     )
     command(_postings, "namespace", "node")
     command(_totals, "namespace").add_argument("--node", help="only this cost center")

@@ -6,6 +6,7 @@ position within them. The running totals tell each row's section, so nothing is
 a large share of all postings simply fills several sections.
 
 Postings of later loads are written beside these sections, sorted by position too, so Parquet skips their row groups.
+Entries that a correction replaces stay in their sections, and the view hides them by their ids, without a shuffle.
 """
 
 from __future__ import annotations
@@ -23,11 +24,13 @@ from rootward.functions.paths import PATH, lies_under, path_text
 from rootward.functions.values import cents, or_zero, sum_or_zero
 from rootward.operators.outline import outline, range_sums
 from rootward.operators.rollup import KEY, Measures, own_totals
+from rootward.scale.bloom import rows_with_keys
 from rootward.scale.scratch import checkpoint, checkpoint_observing, releasing_scratch
 from rootward.scale.sizes import looks_small, measured, reusable
 from rootward.scale.skew import skew_join
-from rootward.sources.cost_ledger import CostLedger
+from rootward.sources.cost_ledger import CostChanges, CostLedger
 from rootward.sources.releases import Release, read_together
+from rootward.sources.superseding import Superseding
 from rootward.sources.warehouse import BATCH, FINAL, Table, Warehouse
 
 # Sections have about this many rows. Even a small table gets a few, and none gets more than a catalog lists quickly.
@@ -41,8 +44,9 @@ _THROUGH, _SOURCES = "through_load", "sources"
 def refresh_outline(warehouse: Warehouse, rebuild: bool = False) -> StoredOutline:
     """Bring the outline up to date with the stored paths and costs, with as little work as their changes allow.
 
-    Loads that only added postings are taken in without reading an earlier posting, each exactly once, wherever the job
-    stops. After any other change, such as a correction, a closing or new paths, the outline is stored anew.
+    Each later load is taken in exactly once, wherever the job stops. Added postings need no earlier one to be read.
+    Corrections take a scan of three columns to find what they replace, and neither shuffle nor rewrite a section.
+    After any other change, such as a closing, a compaction or new paths, the outline is stored anew.
 
     :param rebuild: store it anew in any case, which moves the postings of later loads into the sections.
     """
@@ -51,8 +55,9 @@ def refresh_outline(warehouse: Warehouse, rebuild: bool = False) -> StoredOutlin
     if not rebuild and notes == _made_from(paths, ledger.stored(through), through):
         if last == through:
             return StoredOutline(warehouse)
-        if last > through and (added := ledger.added_by(through + 1, last)) is not None:
-            return _add_postings(warehouse, added, through + 1, _made_from(paths, ledger.stored(last), last))
+        if last > through:
+            changes = ledger.changed_by(through + 1, last)
+            return _take_in(warehouse, changes, through + 1, _made_from(paths, ledger.stored(last), last))
     return store_outline(warehouse, paths, notes=_made_from(paths, ledger.stored(), last))
 
 
@@ -103,7 +108,7 @@ class StoredOutline:
         return self._paths_under(node, include_self).drop("position", "section")
 
     def facts_under(self, node: Any, include_self: bool = False) -> DataFrame:
-        """The postings below ``node``, once per path. For a node with one range this is a scan, without any join."""
+        """The postings below ``node``, once per path. For a node with one range this is a scan, without a shuffle."""
         entries, is_exact = self._near(self.entries, "entries", node, include_self)
         if not is_exact:
             positions = measured(self._paths_under(node, include_self).select("position").distinct())
@@ -155,31 +160,53 @@ def _made_from(paths: DataFrame, costs: DataFrame, through: int) -> dict[str, st
     return {_THROUGH: str(through), _SOURCES: sha256("\n".join(files).encode()).hexdigest()}
 
 
-def _add_postings(warehouse: Warehouse, costs: DataFrame, first_load: int, notes: Mapping[str, str]) -> StoredOutline:
-    """Release new entries together with the running totals that count them.
+def _take_in(warehouse: Warehouse, changes: CostChanges, batch: int, notes: Mapping[str, str]) -> StoredOutline:
+    """Release new entries, and the ids whose earlier entries they replace, together with the new running totals.
 
-    Their partition is numbered by the first load in it, so the next attempt overwrites what a stopped one has left.
+    ``batch`` is the first of the loads, so the next attempt overwrites the partitions that a stopped one has left.
     """
     held, release, (range_table, _, cost_table) = StoredOutline(warehouse), Release(), _tables(warehouse)
-    _stage_ranges(release, range_table, checkpoint(_with_postings(held.ranges, costs)), notes)
-
     sections = held.ranges.select("position", F.col("entries_sections.own").alias("section"))
     places = checkpoint(skew_join(held.paths.select(F.col("id").alias(KEY), "position"), sections, "position"))
-    entries = checkpoint(skew_join(costs, places, KEY).select(*held.entries.columns))
-    dealt = entries.withColumn("_scatter", _scatter(entries)).repartitionByRange("position", "_scatter")
-
-    (base, *later), columns = cost_table.stored_in(), entries.schema.toNullable().toDDL()
-    added = later[0] if later else cost_table.create_version(f"{columns}, {BATCH} bigint", [BATCH])
-    warehouse.spark.sql(
-        f"INSERT OVERWRITE {added} PARTITION ({BATCH} = {first_load}) SELECT * FROM {{rows}} SORT BY position",
-        rows=dealt.drop("_scatter"),
-    )
-    released = f"SELECT * EXCEPT ({BATCH}) FROM {added} WHERE {BATCH} <= {first_load}"
-    release.stage_query(cost_table, f"SELECT * FROM {base} UNION ALL {released}")
+    entries = checkpoint(skew_join(changes.added, places, KEY).select(*held.entries.columns))
+
+    moves = entries.select("position", "amount", F.lit(1).alias("sign"))
+    if changes.corrected_ids is not None:
+        replaced = rows_with_keys(held.entries.select("id", "position", "amount"), changes.corrected_ids)
+        moves = moves.union(replaced.select("position", "amount", F.lit(-1)))
+    _stage_ranges(release, range_table, checkpoint(_moved(held.ranges, moves)), notes)
+    release.stage_query(cost_table, _store_changes(cost_table, entries, changes.corrected_ids, batch))
     release.publish()
     return StoredOutline(warehouse)
 
 
+def _store_changes(table: Table, entries: DataFrame, corrected_ids: DataFrame | None, batch: int) -> str:
+    """Write one batch beside the sections, unseen by readers, and return the query for all entries that then stand."""
+    base, added, corrected = [*table.stored_in(), None, None][:3]
+    added = _write_batch(table, added, batch, _by_position(entries))
+    rows = f"SELECT *, 0L AS {BATCH} FROM {base} UNION ALL SELECT * FROM {added} WHERE {BATCH} <= {batch}"
+    if corrected_ids is not None:
+        corrected = _write_batch(table, corrected, batch, corrected_ids.hint("rebalance"))
+    if not corrected:
+        return f"SELECT * EXCEPT ({BATCH}) FROM ({rows})"
+    hiding = Superseding(table, rows, f"SELECT * FROM {corrected} WHERE {BATCH} <= {batch}", ["id"])
+    renewed = hiding.by_new_filter(arrange=_by_position)
+    return renewed.query if renewed else hiding.by_present_filter()
+
+
+def _write_batch(table: Table, version: str | None, batch: int, rows: DataFrame) -> str:
+    """Make ``rows`` one partition of a Parquet table behind ``table``, or of a new one. Returns that table's name."""
+    version = version or table.create_version(f"{rows.schema.toNullable().toDDL()}, {BATCH} bigint", [BATCH])
+    table.spark.sql(f"INSERT OVERWRITE {version} PARTITION ({BATCH} = {batch}) SELECT * FROM {{rows}}", rows=rows)
+    return version
+
+
+def _by_position(entries: DataFrame) -> DataFrame:
+    """The entries in sorted runs of even size, also where one position has most of them."""
+    dealt = entries.withColumn("_scatter", _scatter(entries)).repartitionByRange("position", "_scatter")
+    return dealt.drop("_scatter").sortWithinPartitions("position")
+
+
 def _stage_ranges(release: Release, table: Table, ranges: DataFrame, notes: Mapping[str, str] | None) -> None:
     release.stage(table, ranges, bucket_by=None if looks_small(ranges) else "id", notes=notes)
 
@@ -190,14 +217,21 @@ def _measures() -> Measures:
 
 def _ranges(paths: DataFrame, costs: DataFrame) -> DataFrame:
     """The outline with the own, earlier and total ``paths``, ``entries``, non-null ``amounts`` and ``cents``."""
-    nothing_posted = {f"own_{name}": F.lit(0) for name in _measures()}
-    return _with_postings(outline(paths).withColumnRenamed("paths", "own_paths").withColumns(nothing_posted), costs)
+    ranges = outline(paths).withColumnRenamed("paths", "own_paths")
+    own = {f"own_{name}": or_zero(name) * F.col("own_paths") for name in _measures()}
+    return _summed(ranges, skew_join(ranges.drop(PATH), own_totals(costs, _measures()), "id", "left").withColumns(own))
+
+
+def _moved(ranges: DataFrame, moves: DataFrame) -> DataFrame:
+    """The ranges after entries have come or gone, each with its ``position``, ``amount`` and a ``sign``."""
+    signed = (F.sum(measure * F.col("sign")).alias(name) for name, measure in _measures().items())
+    own = {f"own_{name}": F.col(f"own_{name}") + or_zero(name) for name in _measures()}
+    return _summed(ranges, ranges.join(moves.groupBy("position").agg(*signed), "position", "left").withColumns(own))
 
 
-def _with_postings(ranges: DataFrame, costs: DataFrame) -> DataFrame:
-    """Add postings to the own figures of the ranges, and work the running totals out from those."""
-    own = {f"own_{name}": F.col(f"own_{name}") + or_zero(name) * F.col("own_paths") for name in _measures()}
-    posted = skew_join(ranges.drop(PATH), own_totals(costs, _measures()), "id", "left").withColumns(own)
+def _summed(ranges: DataFrame, posted: DataFrame) -> DataFrame:
+    """The ranges with the own figures of ``posted``, and with the running totals that follow from those."""
+    own = [f"own_{name}" for name in _measures()]
     summed = range_sums(posted.select("position", "last_position", "own_paths", *own), ["paths", *_measures()])
     return ranges.drop(*summed.drop("position").columns).join(summed, "position")
 

@@ -11,6 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rootward.scale.scratch import checkpoint
+from rootward.scale.sizes import fits_broadcast, reusable
+from rootward.scale.skew import skew_join
+
 # The filter travels to every task that tests it. The upper bound is 32 MB.
 MIN_WORDS, MAX_WORDS = 2**14, 2**22
 
@@ -61,3 +65,17 @@ class BloomFilter:
     def _mask(self) -> str:
         places = (f"int(shiftright(xxhash64({', '.join(self.keys)}), {6 * bit}) & 63)" for bit in range(_BITS_PER_KEY))
         return f"({' | '.join(f'shiftleft(1L, {place})' for place in places)})"
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that equal a row of ``keys`` in all its columns, found in one scan that leaves the others in place.
+
+    Few keys are broadcast. Many are put into a filter, and only the rows that pass it are joined. Nulls match nothing.
+    """
+    keys = reusable(keys)
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(*rows.columns)
+    shape = BloomFilter.sized_for(keys.columns, keys.count())
+    passing = f"SELECT * FROM {{rows}} WHERE {shape.may_hold('{bits}')}"
+    suspects = checkpoint(rows.sparkSession.sql(passing, rows=rows, bits=checkpoint(shape.build(keys))))
+    return skew_join(suspects, keys, keys.columns, "left_semi").select(*rows.columns)

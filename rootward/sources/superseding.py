@@ -11,10 +11,11 @@ Both forms of the view show the same rows, so a job may stop before or after it
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rootward.scale.bloom import BloomFilter
@@ -31,6 +32,10 @@ class Filtered(NamedTuple):
     crowded: bool
 
 
+def _evenly(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance")
+
+
 @dataclass(frozen=True)
 class Superseding:
     """How the view of ``table`` hides each of the ``rows`` whose ``keys`` occur in a later batch of ``newer``.
@@ -52,9 +57,21 @@ class Superseding:
         found = re.search(rf"\b{re.escape(str(self.table))}__keys([0-9]+)_", self.table.definition())
         return int(found[1]) if found else -1
 
+    def by_present_filter(self) -> str:
+        """The query for the rows that stand, with the filter that the view has now, if it has one."""
+        if (through := self.filtered_through()) < 0:
+            return self.by_join()
+        helper, definition = rf"\b{re.escape(str(self.table))}__{{}}_[0-9a-f]+", self.table.definition()
+        bits, cleared = (re.search(helper.format(kind), definition)[0] for kind in (f"keys{through}", "standing"))
+        (words,) = self.table.spark.table(bits).select(F.size("bits")).first()
+        return self._filtered(through, BloomFilter(self.keys, words).may_hold(bits), cleared)
+
     @releasing_scratch()
-    def by_new_filter(self) -> Filtered | None:
-        """Store a filter of all newer keys, unless those that the view still joins with fit a broadcast."""
+    def by_new_filter(self, arrange: Callable[[DataFrame], DataFrame] = _evenly) -> Filtered | None:
+        """Store a filter of all newer keys, unless those that the view still joins with fit a broadcast.
+
+        :param arrange: lays out the rows that pass the filter and still stand, before they are stored.
+        """
         spark, keys = self.table.spark, list(self.keys)
         joined = spark.sql(self._keys_after(self.filtered_through()))
         if fits_broadcast(joined) or joined.isEmpty():
@@ -63,13 +80,16 @@ class Superseding:
         latest, seen = checkpoint_observing(latest, keys=F.count("*"), through=F.max("_latest"))
         bloom, through = BloomFilter.sized_for(keys, seen["keys"]), seen["through"]
         bits = self.table.write_version(bloom.build(latest), kind=f"keys{through}_")
-        suspected = f"{BATCH} <= {through} AND {bloom.may_hold(bits)}"
+        passes = bloom.may_hold(bits)
 
-        suspects = checkpoint(spark.sql(f"SELECT * FROM ({self.rows}) WHERE {suspected}"))
+        suspects = checkpoint(spark.sql(f"SELECT * FROM ({self.rows}) WHERE {BATCH} <= {through} AND {passes}"))
         standing = skew_join(suspects, latest, keys, "left").where(f"_latest IS NULL OR _latest <= {BATCH}")
-        cleared = self.table.write_version(standing.select(*suspects.columns).hint("rebalance"), kind="standing_")
-        settled = f"SELECT * FROM ({self.rows}) WHERE NOT ({suspected}) UNION ALL SELECT * FROM {cleared}"
-        return Filtered(self._without_keys_after(through, settled), seen["keys"] > bloom.capacity)
+        cleared = self.table.write_version(arrange(standing.select(*suspects.columns)), kind="standing_")
+        return Filtered(self._filtered(through, passes, cleared), seen["keys"] > bloom.capacity)
+
+    def _filtered(self, through: int, passes: str, cleared: str) -> str:
+        unsuspected = f"SELECT * FROM ({self.rows}) WHERE NOT ({BATCH} <= {through} AND {passes})"
+        return self._without_keys_after(through, f"{unsuspected} UNION ALL SELECT * FROM {cleared}")
 
     def _keys_after(self, batch: int) -> str:
         # The planner knows the size of a partitioned table only under a condition on its partitions.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rootward.jobs import corrections, loading
 from rootward.operators.rollup import rollup
 from rootward.scale import bloom
-from rootward.scale.bloom import BloomFilter
+from rootward.scale.bloom import BloomFilter, rows_with_keys
 from rootward.sources.cost_ledger import CostLedger
 from rootward.sources.deltas import DeltaTable
 from rootward.sources.tables import COSTS
@@ -51,6 +51,15 @@ def test_a_filter_holds_all_its_keys_and_few_others(spark, warehouse):
     assert passed[False] < 9 * shape.capacity / 150
 
 
+@pytest.mark.parametrize("count", [0, 3, 5000])
+def test_rows_are_found_by_their_keys_without_shuffling_the_others(spark, monkeypatch, count):
+    monkeypatch.setattr(bloom, "MAX_WORDS", 2**10)
+    rows = spark.range(200_000).select(F.col("id").alias("number"), F.nullif("id", F.lit(0)).alias("key"))
+    run = Run(rows_with_keys(rows, spark.range(count).select(F.nullif("id", F.lit(0)).alias("key"))))
+    assert sorted(run.rows) == [(number, number) for number in range(1, count)]
+    assert run.shuffled_rows() <= 3 * count
+
+
 def test_no_posting_is_shuffled_even_when_corrections_outgrow_a_broadcast(warehouse, ledger, tmp_path, monkeypatch):
     # So small a filter lets dozens of untouched postings pass, and those must stay.
     monkeypatch.setattr(bloom, "MAX_WORDS", 2**12)
