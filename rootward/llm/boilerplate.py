@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rootward.llm.corpus import let
 from rootward.scale.scratch import checkpoint
+from rootward.scale.sizes import fits_broadcast
 from rootward.scale.skew import skew_join
 
 BOILERPLATE_RATIO = 0.02
@@ -14,6 +15,9 @@ BOILERPLATE_RATIO = 0.02
 # On a small site any line exceeds the ratio, so a line must also be on this many pages.
 MIN_PAGES = 5
 
+# Up to this many boilerplate lines go to every task as hashes, and no text is shuffled. More are joined instead.
+MAX_SHIPPED_LINES = 50_000
+
 _WHITE_SPACE = " \t\x0b\x0c\r"
 
 
@@ -43,14 +47,16 @@ def drop_boilerplate(
         F.struct("*").alias("row"),
     )
     lines = F.split("row.text", "\n")
-    hashed = checkpoint(keyed.select("page", "host", F.transform(lines, _line_hash).alias("lines")))
+    keyed = keyed.withColumn("lines", F.transform(lines, _line_hash))
+    hashed = checkpoint(keyed.drop("row"))
     boilerplate = checkpoint(_frequent_lines(hashed, ratio, min_pages))
 
-    places = hashed.select("page", "host", F.posexplode("lines").alias("place", "line"))
-    hits = skew_join(places.where(F.col("line").isNotNull()), boilerplate, ["host", "line"], "left_semi")
-    marked = keyed.join(hits.groupBy("page").agg(F.collect_set("place").alias("dropped")), "page", "left")
-    text = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(let(lines, _without_dropped))
+    if fits_broadcast(boilerplate) and boilerplate.count() <= MAX_SHIPPED_LINES:
+        marked = keyed.withColumn("dropped", _places_by_lookup(boilerplate))
+    else:
+        marked = keyed.join(_places_by_join(hashed, boilerplate), "page", "left")
     n_dropped = F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long")
+    text = F.when(n_dropped == 0, F.col("row.text")).otherwise(let(lines, _without_dropped))
     cleaned = F.col("row").withField("text", text).withField("n_lines_dropped", n_dropped)
     return marked.select(cleaned.alias("row")).select("row.*")
 
@@ -69,6 +75,20 @@ def _frequent_lines(hashed: DataFrame, ratio: float, min_pages: int) -> DataFram
     return shares.where(F.col("pages") / F.col("host_pages") > ratio).select("host", "line")
 
 
+def _places_by_lookup(boilerplate: DataFrame) -> Column:
+    """The places of a page's boilerplate among its ``lines``. As SQL text, all hashes reach Spark in one call."""
+    known = ", ".join(f"{key}L" for (key,) in boilerplate.select(F.xxhash64("host", "line")).collect()) or "NULL"
+    places = f"transform(lines, (line, place) -> if(xxhash64(host, line) IN ({known}), place, NULL))"
+    return F.array_compact(F.expr(places))
+
+
+def _places_by_join(hashed: DataFrame, boilerplate: DataFrame) -> DataFrame:
+    """Each ``page`` that has boilerplate, with the places to be ``dropped``."""
+    places = hashed.select("page", "host", F.posexplode("lines").alias("place", "line"))
+    hits = skew_join(places.where(F.col("line").isNotNull()), boilerplate, ["host", "line"], "left_semi")
+    return hits.groupBy("page").agg(F.collect_set("place").alias("dropped"))
+
+
 def _without_dropped(lines: Column) -> Column:
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
     return F.array_join(F.transform(kept, lambda place: lines[place]), "\n")

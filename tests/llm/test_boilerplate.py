@@ -2,10 +2,14 @@
 
 from collections import Counter
 
+import pytest
+
+from rootward.llm import boilerplate
 from rootward.llm.boilerplate import drop_boilerplate, host_of
 from tests.building import frame
 from tests.comparing import bag
 from tests.llm.texts import CLASHING, documents
+from tests.measuring import Run
 
 PAGES = "doc_id long, text string, site string"
 LONG = "\n".join(f"line {n}" for n in range(30_000))
@@ -34,6 +38,20 @@ def test_lines_go_only_where_their_site_repeats_them(spark, either_strategy):
     assert bag(cleaned) == Counter((page[0], text, page[2], *extras, dropped) for page, text, dropped in CASES)
 
 
+@pytest.mark.parametrize("bound", [30, 29])
+def test_texts_are_shuffled_only_beyond_the_bound_on_shipped_lines(spark, monkeypatch, bound):
+    monkeypatch.setattr(boilerplate, "MAX_SHIPPED_LINES", bound)
+    rows = [(n, f"menu {n % 30}\nown {n}\n\nmenu {n + 1}", f"site {n % 30}") for n in range(300)]
+    run = Run(drop_boilerplate(frame(spark, rows, PAGES), "site"))
+    assert sorted(run.rows) == [(n, text.split("\n", 1)[1], site, 1) for n, text, site in rows]
+    assert (run.shuffled_rows() == 0) == (bound == 30)
+
+
+def test_pages_without_any_boilerplate_stay_as_they_are(spark):
+    rows = [(1, "one\n\ntwo", "a"), (2, None, None)]
+    assert sorted(drop_boilerplate(frame(spark, rows, PAGES), "site").collect()) == [(*row, 0) for row in rows]
+
+
 def test_no_pages(spark):
     assert drop_boilerplate(documents(spark, [], PAGES), host_of("site")).collect() == []
 
