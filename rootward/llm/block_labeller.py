@@ -7,6 +7,7 @@ measures. One LSTM reads these vectors forwards and one backwards, so every verd
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import deepcopy
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import BinaryIO
@@ -17,7 +18,7 @@ from rootward.llm.arrays import offsets_of, ranges
 from rootward.llm.block_features import MEASURES, PATH_SLOTS, WORD_SLOTS, Bags, Features
 
 PATH_WIDTH, WORD_WIDTH, BLOCK_WIDTH, STATE_WIDTH = 16, 4, 48, 32
-LEARNING_RATE = 0.005
+LEARNING_RATE, TUNING_RATE = 0.005, 0.002
 
 Weights = dict[str, np.ndarray]
 
@@ -60,15 +61,21 @@ class BlockLabeller:
         return _Pass(self.weights, pages).gradients(labels)
 
 
-def train(batches: Sequence[tuple[Features, np.ndarray]], epochs: int, seed: int = 0) -> BlockLabeller:
-    """Fit a labeller by Adam with weight decay, at a learning rate that falls to zero."""
-    labeller, random = BlockLabeller.untrained(seed), np.random.default_rng(seed)
+def train(
+    batches: Sequence[tuple[Features, np.ndarray]], epochs: int, seed: int = 0, start: BlockLabeller | None = None
+) -> BlockLabeller:
+    """Fit a labeller by Adam with weight decay, at a learning rate that falls to zero.
+
+    With ``start``, training goes on from a copy of that labeller, in smaller steps.
+    """
+    labeller, random = deepcopy(start) or BlockLabeller.untrained(seed), np.random.default_rng(seed)
+    first_rate = TUNING_RATE if start else LEARNING_RATE
     used = dict.fromkeys(labeller.weights, slice(None))
     used["paths"] = np.unique(np.concatenate([pages.gained.slots for pages, _ in batches]))
     means, squares = dict.fromkeys(used, 0.0), dict.fromkeys(used, 0.0)
     order = np.concatenate([random.permutation(len(batches)) for _ in range(epochs)])
     for step, index in enumerate(order, 1):
-        rate = LEARNING_RATE * (1 - (step - 1) / len(order))
+        rate = first_rate * (1 - (step - 1) / len(order))
         for name, gradient in labeller.gradients(*batches[index]).items():
             rows, weights = used[name], labeller.weights[name]
             means[name] = 0.9 * means[name] + 0.1 * gradient[rows]

@@ -62,8 +62,12 @@ def fit_labeller(
     max_page_bytes: int = MAX_TRAINING_PAGE_BYTES,
     epochs: int = 7,
     seed: int = 0,
+    start: BlockLabeller | None = None,
 ) -> BlockLabeller:
-    """Train on a bounded sample of pages with their ``html`` and true ``text``, whose blocks empty lines part."""
+    """Train on a bounded sample of pages with their ``html`` and true ``text``, whose blocks empty lines part.
+
+    :param start: a labeller to adapt to these pages, such as the bundled one. It is left unchanged.
+    """
     usable = labelled.select("html", or_empty("text")).where(F.octet_length("html") <= max_page_bytes)
     sample, batches = usable.orderBy(F.xxhash64("html")).take(max_pages), []
     # Pages of like length share a step, which shortens it and keeps the long ones from outweighing the others.
@@ -74,7 +78,7 @@ def fit_labeller(
             batches.append((Features.of([blocks for blocks, _ in pages]), labels))
     if not batches:
         raise ValueError("There is no page with any text to train on.")
-    return train(batches, epochs, seed)
+    return train(batches, epochs, seed, start)
 
 
 def dress_documents(docs: DataFrame, layouts: int = 2, seed: int = 0) -> DataFrame:

@@ -31,6 +31,15 @@ _PARTS = {
     "footer": ("footer", "footer site-footer bottom colophon copyright legal contentinfo foot ftr disclaimer"),
 }
 
+# The tags that set parts off on pages from before style sheets.
+_DATED_TAGS = {
+    "header": "center div",
+    "menu": "center center div menu dir",
+    "advert": "center",
+    "share": "center address",
+    "footer": "address address center div",
+}
+
 # Further classes that publishing systems put on an article, and that say nothing about its role.
 _TAGGINGS = (
     "tag-news category-social type-post has-comments comments-open no-sidebar with-ads status-publish topic-search"
@@ -80,6 +89,7 @@ class _Page:
         self._semantic, self._named = random.choice([(1, 0.3), (1, 1), (0.6, 0.7), (0.5, 1), (0, 1), (0, 0.6), (0, 0)])
         self._stock, self._furnished = random.choice([0, 0, 0.6]), random.choice([1] * 8 + [0.3, 0])
         self._styled = random.choice([0, 0, 0, 0.5])
+        self._dated = not self._semantic and self._chance(0.1 if self._named else 0.5)
         self.main_blocks: list[str] = []
 
     def around(self, paragraphs: Sequence[str]) -> str:
@@ -107,6 +117,7 @@ class _Page:
     def _article(self, paragraphs: Sequence[str]) -> str:
         level = self._random.choice(["h1"] * 9 + ["h2"] * 3 + ["div"])
         headline = f"<{level}>{self._main(self._words(1, 12))}</{level}>" if self._chance(0.9) else ""
+        headline = f"<center>{headline}</center>" if self._dated and self._chance(0.3) else headline
         headline = self._maybe_in("headline", headline, 0.3) + self._some(0.15, self._share)
         form = self._random.choice(["<p>{}</p>"] * 8 + ["<p>{}", "<div>{}</div>", "{}<br><br>", "<div><p>{}</p></div>"])
         variety, clutter = self._random.choice([0, 0.15, 0.4]), self._random.choice([0, 0, 0.15])
@@ -122,7 +133,7 @@ class _Page:
         content = headline + (self._split_body(runs) if is_split else self._maybe_in("body", "".join(runs), 0.35))
         content += self._some(0.12, self._share, self._related) + self._some(0.2, self._comments)
         content += self._some(0.15 * self._named, self._bare_comments) + self._some(0.08, self._headed_comments)
-        return self._maybe_in(self._random.choice(["article"] * 4 + ["main"]), content, 0.95)
+        return self._maybe_in(self._random.choice(["article"] * 4 + ["main"]), content, 0.4 if self._dated else 0.95)
 
     def _split_body(self, runs: Sequence[str]) -> str:
         """Two like containers that share the article, with furniture between them."""
@@ -160,7 +171,8 @@ class _Page:
         if len(words) > 5 and self._chance(0.3):
             start, tag = self._random.randrange(len(words) - 2), self._random.choice(["a", "a", "b", "em", "span"])
             words[start], words[start + 2] = f"<{tag}>{words[start]}", f"{words[start + 2]}</{tag}>"
-        return self._random.choice(["{}"] * 12 + ["<b>{}</b>", "<span>{}</span>"]).format(" ".join(words))
+        forms = ["{}"] * 12 + ["<b>{}</b>", "<span>{}</span>"] + ["<font>{}</font>"] * 4 * self._dated
+        return self._random.choice(forms).format(" ".join(words))
 
     def _header(self) -> str:
         title = self._random.choice(["<h1>{}</h1>", "<div>{}</div>", "<a>{}</a>", "<h1><a>{}</a></h1>", "{}"])
@@ -276,6 +288,7 @@ class _Page:
 
     def _part(self, part: str, content: str) -> str:
         tag = self._random.choice(_PARTS[part][0].split()) if self._chance(self._semantic) else "div"
+        tag = self._random.choice(_DATED_TAGS.get(part, tag).split()) if self._dated else tag
         names = f"{self._name(part) if self._chance(self._named) else ''} {self._utilities()}"
         return f'<{tag} class="{names}">{self._wrapped(content)}</{tag}>'
 

@@ -53,6 +53,7 @@ LAYOUTS = {
     "styled sidebar": f"<article>{BODY.format('')}</article><aside>{STYLED * 3}{OPINION * 5}</aside>",
     "styled comments": f"<article>{BODY.format('')}</article><section id=comments>{STYLED * 40}{OPINION * 5}</section>",
     "headed comments": f"<article>{BODY.format('')}<section><h3>Comments</h3>{OPINION * 3}</section></article>",
+    "dated": f"<center>{LINKS}</center><hr>{BODY.format('')}<hr><address>Kept by the lock keeper</address>",
 }
 
 
@@ -143,6 +144,17 @@ def test_gradients_agree_with_finite_differences():
         assert rise / 2 == pytest.approx(np.sum(gradient * step), rel=1e-4)
 
 
+def test_the_bundled_labeller_can_be_adapted_to_a_site_and_stays_unchanged(spark):
+    def page(seed):
+        return f"<article>{BODY.format(f'<p class=zq>{prose(30, seed)}</p>')}</article>"
+
+    start, article = bundled_labeller(), "\n\n".join(ARTICLE)
+    labelled = documents(spark, [(page(seed), article) for seed in range(320)], "html string, text string")
+    adapted = fit_labeller(labelled, epochs=5, start=start)
+    assert main_texts([page("new"), LAYOUTS["semantic"]], adapted) == [article] * 2
+    assert main_texts([page("new")], start) != [article]
+
+
 def test_a_labeller_can_be_fitted_saved_and_used(spark):
     docs = documents(spark, [(None, None), *((n, prose(120, n)) for n in range(300))])
     fit_labeller(dress_documents(docs), max_pages=512, epochs=4).save(stored := BytesIO())
