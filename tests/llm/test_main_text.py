@@ -1,6 +1,7 @@
 """Blocks, the labeller and extraction. The pages, their adverts and comments are made up for the tests."""
 
 import re
+from collections import Counter
 from html import unescape
 from io import BytesIO
 from random import Random
@@ -130,6 +131,39 @@ def test_a_verdict_depends_on_both_sides_of_its_page_and_on_no_other_page():
     assert abs(middle_verdict("ones", "two.") - alone) > 1e-5 < abs(middle_verdict("one.", "twos") - alone)
 
 
+def plain_probabilities(weights, html):
+    """The textbook bidirectional LSTM, on one page and block by block."""
+
+    def sigmoid(values):
+        return 1 / (1 + np.exp(-values))
+
+    def layer(name, *inputs):
+        return np.concatenate([*inputs, [1.0]]) @ weights[name]
+
+    def read(way, vectors):
+        state = cell = np.zeros(weights[way].shape[1] // 4)
+        for vector in vectors:
+            admit, keep, show, news = np.split(layer(way, state, vector), 4)
+            cell = sigmoid(keep) * cell + sigmoid(admit) * np.tanh(news)
+            yield (state := sigmoid(show) * np.tanh(cell))
+
+    page, path, blocks = Features.of([split_blocks(html)]), Counter(), []
+    bags = (np.split(bag.slots, np.cumsum(bag.sizes)) for bag in (page.gained, page.lost, page.words))
+    for gained, lost, words, measures in zip(*bags, page.measures):
+        path = path + Counter(gained) - Counter(lost)
+        embedded = weights["paths"][list(path.elements())].sum(axis=0), weights["words"][words].mean(axis=0)
+        blocks.append(np.tanh(layer("block", *embedded, measures)))
+    contexts = zip(blocks, read("forward", blocks), reversed(list(read("backward", blocks[::-1]))))
+    return [sigmoid(layer("verdict", *context))[0] for context in contexts]
+
+
+def test_a_batch_of_pages_gets_the_verdicts_of_a_plain_lstm():
+    labeller = bundled_labeller()
+    found = labeller.probabilities(Features.of([split_blocks(html) for html in LAYOUTS.values()]))
+    expected = [value for html in LAYOUTS.values() for value in plain_probabilities(labeller.weights, html)]
+    assert found.tolist() == pytest.approx(expected, abs=1e-5)
+
+
 def test_gradients_agree_with_finite_differences():
     random, pages = np.random.default_rng(0), Features.of([split_blocks(html) for html in LAYOUTS.values()])
     weights = {name: values.astype(float) for name, values in BlockLabeller.untrained().weights.items()}
