@@ -28,7 +28,6 @@ def upsert_corrections(
     """
     ledger, feed = CostLedger(warehouse), feed or folder_uri(warehouse.spark, folder)
     ledger.load(read_csv_files(warehouse.spark, folder, COSTS, csv), feed, partial(_winning_lines, ledger))
-    ledger.keep_reads_cheap()
     return ledger.report(feed)
 
 

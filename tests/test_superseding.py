@@ -12,7 +12,7 @@ from rootward.sources.deltas import DeltaTable
 from rootward.sources.tables import COSTS
 from rootward.sources.warehouse import GRACE_SETTING, Table
 from tests.building import frame, posting, settings, write_files
-from tests.failing import stopping_after
+from tests.failing import stopping_after, stopping_before
 from tests.measuring import Run
 
 ROWS = 60_000
@@ -81,6 +81,20 @@ def test_no_posting_is_shuffled_even_when_corrections_outgrow_a_broadcast(wareho
     assert rolled_up(warehouse).rows == [("a", total)]
 
 
+def test_a_correction_shows_only_once_it_is_complete_and_has_its_filter(warehouse, ledger, tmp_path):
+    def assert_total(total, last_load):
+        run = rolled_up(warehouse)
+        assert run.rows == [("a", total)] and run.shuffled_rows() < 50 and ledger.last_load() == last_load
+
+    folder = delivery(tmp_path, range(15_000), 2)
+    for stop in (stopping_after(Table, "write_batch"), stopping_before(BloomFilter, "build")):
+        with stop:
+            corrections.upsert_corrections(warehouse, folder)
+        assert_total(ROWS, 0)
+    corrections.upsert_corrections(warehouse, folder)
+    assert_total(55_001, 1)
+
+
 def test_more_corrections_than_a_filter_holds_are_compacted(warehouse, ledger, tmp_path, monkeypatch):
     monkeypatch.setattr(bloom, "MAX_WORDS", 2**10)
     corrections.upsert_corrections(warehouse, delivery(tmp_path, range(15_000), 2))
