@@ -7,7 +7,7 @@ from rootward.jobs import corrections, loading
 from rootward.operators.rollup import rollup
 from rootward.scale import bloom
 from rootward.scale.bloom import BloomFilter, rows_with_keys
-from rootward.sources.cost_ledger import CostLedger
+from rootward.sources.cost_ledger import CORRECTION, Booking, CostLedger
 from rootward.sources.deltas import DeltaTable
 from rootward.sources.tables import COSTS
 from rootward.sources.warehouse import GRACE_SETTING, Table
@@ -115,3 +115,13 @@ def test_reading_a_table_of_deltas_shuffles_only_the_deltas(spark, warehouse, mo
         assert run.rows == [(max(500_000, ids.stop), sum(changed.values()))]
         assert run.shuffled_rows() < len(changed) + 50
     assert (merged.table.stored_in()[0] == base) == (words * bloom.MAX_KEYS_PER_WORD > 10_000)
+
+
+def test_the_newest_corrections_are_neither_copied_nor_joined_with_themselves(spark, warehouse, ledger):
+    newest = frame(spark, (posting("a", 2, number=str(number)) for number in range(15_000)), COSTS)
+    ledger.book(ledger.prepare(), Booking(newest, CORRECTION))
+    run = rolled_up(warehouse)
+    assert run.rows == [("a", 55_001)] and "__standing_" in warehouse.costs.definition()
+    assert run.rows_read("__standing_") < 100
+    added = Run(ledger.changed_by(1, 1).added)
+    assert (len(added.rows), added.shuffled_rows()) == (15_000, 0)
