@@ -27,11 +27,11 @@ from rootward.operators.rollup import KEY, Measures, own_totals
 from rootward.scale.bloom import rows_with_keys
 from rootward.scale.scratch import checkpoint, checkpoint_observing, releasing_scratch
 from rootward.scale.sizes import looks_small, measured, reusable
-from rootward.scale.skew import skew_join
+from rootward.scale.skew import join_by_frequency, skew_join
 from rootward.sources.cost_ledger import CostChanges, CostLedger
 from rootward.sources.releases import Release, read_together
 from rootward.sources.superseding import Superseding
-from rootward.sources.warehouse import BATCH, FINAL, Table, Warehouse
+from rootward.sources.warehouse import BATCH, FINAL, Table, Warehouse, buckets_for
 
 # Sections have about this many rows. Even a small table gets a few, and none gets more than a catalog lists quickly.
 ROWS_PER_SECTION, MIN_SECTIONS, MAX_SECTIONS = 4_000_000, 16, 100_000
@@ -75,16 +75,18 @@ def store_outline(
     """
     paths = reusable(warehouse.paths.read() if paths is None else paths)
     costs = warehouse.costs.read() if costs is None else costs
-    ranges, counts = checkpoint_observing(_ranges(paths, costs), paths=F.sum("own_paths"), entries=F.sum("own_entries"))
+    outlined = outline(paths).withColumnRenamed("paths", "own_paths")
+    totals = _totals(outlined, costs)
+    totals, counts = checkpoint_observing(totals, paths=F.sum("own_paths"), entries=F.sum("own_entries"))
     counts = {figure: counts.get(figure) or 0 for figure in ("paths", "entries")}
     sections = {f"{figure}_sections": _sections(figure, rows) for figure, rows in counts.items()}
 
     release, (range_table, path_table, cost_table) = Release(), _tables(warehouse)
-    _stage_ranges(release, range_table, ranges.withColumns(sections), notes)
-    slots = F.struct("position", "paths_before", "own_paths", "entries_before", "own_entries").alias("_slots")
-    placed = checkpoint(skew_join(paths, ranges.select(PATH, slots), PATH).select(*paths.columns, "_slots"))
+    ranges = _stage_ranges(release, range_table, outlined, totals, notes, sections)
+    path_slots = ranges.select(PATH, F.struct("position", "paths_before", "own_paths").alias("_slots"))
+    placed = skew_join(paths, path_slots, PATH).select(*paths.columns, "_slots")
     release.stage(path_table, _in_sections(placed, "paths", counts["paths"]), ["section"])
-    entries = skew_join(costs, placed.select(F.col("id").alias(KEY), "_slots"), KEY).select(*costs.columns, "_slots")
+    entries = join_by_frequency(costs, _entry_slots(totals), KEY, "_postings").select(*costs.columns, "_slots")
     stored = release.stage(cost_table, _in_sections(entries, "entries", counts["entries"]), ["section"]).count()
     if stored != counts["entries"]:
         raise DataError(f"{stored} entries were stored, but {counts['entries']} counted. Have the costs changed?")
@@ -166,15 +168,15 @@ def _take_in(warehouse: Warehouse, changes: CostChanges, batch: int, notes: Mapp
     ``batch`` is the first of the loads, so the next attempt overwrites the partitions that a stopped one has left.
     """
     held, release, (range_table, _, cost_table) = StoredOutline(warehouse), Release(), _tables(warehouse)
-    sections = held.ranges.select("position", F.col("entries_sections.own").alias("section"))
-    places = checkpoint(skew_join(held.paths.select(F.col("id").alias(KEY), "position"), sections, "position"))
+    section = F.col("entries_sections.own").alias("section")
+    places = checkpoint(_once_per_path(held.ranges).select(F.col("id").alias(KEY), "position", section))
     entries = checkpoint(skew_join(changes.added, places, KEY).select(*held.entries.columns))
 
     moves = entries.select("position", "amount", F.lit(1).alias("sign"))
     if changes.corrected_ids is not None:
         replaced = rows_with_keys(held.entries.select("id", "position", "amount"), changes.corrected_ids)
         moves = moves.union(replaced.select("position", "amount", F.lit(-1)))
-    _stage_ranges(release, range_table, checkpoint(_moved(held.ranges, moves)), notes)
+    _stage_ranges(release, range_table, held.ranges, _moved(held.ranges, moves), notes)
     release.stage_query(cost_table, _store_changes(cost_table, entries, changes.corrected_ids, batch))
     release.publish()
     return StoredOutline(warehouse)
@@ -207,33 +209,60 @@ def _by_position(entries: DataFrame) -> DataFrame:
     return dealt.drop("_scatter").sortWithinPartitions("position")
 
 
-def _stage_ranges(release: Release, table: Table, ranges: DataFrame, notes: Mapping[str, str] | None) -> None:
-    release.stage(table, ranges, bucket_by=None if looks_small(ranges) else "id", notes=notes)
+def _stage_ranges(
+    release: Release,
+    table: Table,
+    ranges: DataFrame,
+    totals: DataFrame,
+    notes: Mapping[str, str] | None,
+    derived: dict[str, Column] | None = None,
+) -> DataFrame:
+    """Write the ranges with these ``totals`` in place of any earlier ones, and return them as stored.
+
+    The two halves of a row meet in their bucket. A join by position would shuffle the paths once more.
+    """
+    keys, buckets = ["position", "id"], None if looks_small(ranges) else buckets_for(ranges)
+    halves = ranges.drop(*totals.drop(*keys).columns).unionByName(totals, allowMissingColumns=True)
+    halves = halves.repartition(buckets, "id") if buckets else halves
+    whole = halves.groupBy(*keys).agg(*(F.first(name, True).alias(name) for name in halves.drop(*keys).columns))
+    rows = whole.withColumns(derived or {})
+    return release.stage(table, rows, bucket_by="id" if buckets else None, notes=notes, buckets=buckets)
+
+
+def _once_per_path(ranges: DataFrame) -> DataFrame:
+    return ranges.withColumn("_copy", F.explode(F.sequence(F.lit(1), "own_paths")))
+
+
+def _entry_slots(totals: DataFrame) -> DataFrame:
+    """Each path whose cost center has ``_postings``, with the ranks that its position holds among the entries."""
+    return _once_per_path(totals.where("own_entries > 0")).select(
+        F.col("id").alias(KEY),
+        F.struct("position", "entries_before", "own_entries").alias("_slots"),
+        F.expr("own_entries div own_paths").alias("_postings"),
+    )
 
 
 def _measures() -> Measures:
     return {"entries": F.lit(1), "amounts": F.isnotnull("amount").cast("int"), "cents": cents()}
 
 
-def _ranges(paths: DataFrame, costs: DataFrame) -> DataFrame:
-    """The outline with the own, earlier and total ``paths``, ``entries``, non-null ``amounts`` and ``cents``."""
-    ranges = outline(paths).withColumnRenamed("paths", "own_paths")
+def _totals(outlined: DataFrame, costs: DataFrame) -> DataFrame:
+    """Each position with its own, earlier and total ``paths``, ``entries``, non-null ``amounts`` and ``cents``."""
     own = {f"own_{name}": or_zero(name) * F.col("own_paths") for name in _measures()}
-    return _summed(ranges, skew_join(ranges.drop(PATH), own_totals(costs, _measures()), "id", "left").withColumns(own))
+    return _summed(skew_join(outlined.drop(PATH), own_totals(costs, _measures()), "id", "left").withColumns(own))
 
 
 def _moved(ranges: DataFrame, moves: DataFrame) -> DataFrame:
-    """The ranges after entries have come or gone, each with its ``position``, ``amount`` and a ``sign``."""
+    """The totals after entries have come or gone, each with its ``position``, ``amount`` and a ``sign``."""
     signed = (F.sum(measure * F.col("sign")).alias(name) for name, measure in _measures().items())
     own = {f"own_{name}": F.col(f"own_{name}") + or_zero(name) for name in _measures()}
-    return _summed(ranges, ranges.join(moves.groupBy("position").agg(*signed), "position", "left").withColumns(own))
+    return _summed(ranges.join(moves.groupBy("position").agg(*signed), "position", "left").withColumns(own))
 
 
-def _summed(ranges: DataFrame, posted: DataFrame) -> DataFrame:
-    """The ranges with the own figures of ``posted``, and with the running totals that follow from those."""
+def _summed(posted: DataFrame) -> DataFrame:
+    """The own figures of each position in ``posted``, and the running totals that follow from those."""
     own = [f"own_{name}" for name in _measures()]
-    summed = range_sums(posted.select("position", "last_position", "own_paths", *own), ["paths", *_measures()])
-    return ranges.drop(*summed.drop("position").columns).join(summed, "position")
+    return range_sums(posted.select("position", "id", "last_position", "own_paths", *own), ["paths", *_measures()])
 
 
 def _section_size(rows: int) -> int:

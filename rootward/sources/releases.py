@@ -30,9 +30,10 @@ class Release:
         partition_by: Sequence[str] = (),
         bucket_by: str | None = None,
         notes: Mapping[str, str] | None = None,
+        buckets: int | None = None,
     ) -> DataFrame:
         """Write the next content of a table. Returns it as stored, for deriving further tables from."""
-        version = table.write_version(rows, partition_by, notes, bucket_by)
+        version = table.write_version(rows, partition_by, notes, bucket_by, buckets=buckets)
         self.stage_query(table, f"SELECT * FROM {version}")
         return table.spark.table(version)
 
