@@ -14,6 +14,7 @@ from rootward.operators.paths import closure
 from rootward.operators.rollup import lift, own_totals, sums
 from rootward.operators.traversal import as_nodes
 from rootward.operators.tree import common_ancestors
+from rootward.scale.sizes import partitions_for
 from rootward.scale.skew import skew_join
 
 
@@ -54,6 +55,9 @@ def monthly_turnover(employees: DataFrame, first_month: date, last_month: date)
 
     A person is two events, joining and leaving, and headcounts are running sums of those. So the chart is climbed
     twice per person instead of once per month. People who left before they were hired count nowhere.
+
+    A team becomes a row per manager above it, and a manager a row per month. Both are dealt out beforehand to a number
+    of tasks that follows the size of the chart, so a larger chart takes more tasks instead of larger ones.
     """
     first, last = F.lit(first_month.replace(day=1)), F.lit(last_month.replace(day=1))
     hired, left, zero = F.col("hired_on"), F.col("left_on"), F.lit(0)
@@ -75,10 +79,11 @@ def monthly_turnover(employees: DataFrame, first_month: date, last_month: date)
     placed = climb(_chart(employees, "hired_on", "left_on"), trail=F.array("id")).where(F.col("steps") > 0)
     both = F.inline(F.array(event(hired, 1, counts), event(left, -1, counts & left.isNotNull())))
     per_team = placed.select(parent_path("trail").alias("above"), both).groupBy("above", "month").agg(*sums(figures))
-    lifted = per_team.select(F.explode("above").alias("employee_id"), "month", *figures)
-    months = F.explode(F.sequence(first, F.greatest(first, last), F.expr("INTERVAL 1 MONTH")))
-    blank = placed.select("parentid").distinct().select("*", months, *[zero] * len(figures))
-    monthly = lifted.union(blank).where(F.col("month") <= last).groupBy("employee_id", "month").agg(*sums(figures))
+    month_count = 12 * (last_month.year - first_month.year) + last_month.month - first_month.month + 1
+    tasks = partitions_for(placed.select("trail"), growth=month_count)
+    lifted = per_team.repartition(tasks, "above").select(F.explode("above").alias("employee_id"), "month", *figures)
+    eventful = lifted.groupBy("employee_id", "month").agg(*sums(figures))
+    monthly = _in_every_month(eventful.repartition(tasks, "employee_id"), figures, first, last)
     days = F.dayofmonth(F.last_day("month"))
     return (
         monthly.withColumn("heads", F.sum("change").over(Window.partitionBy("employee_id").orderBy("month")))
@@ -126,5 +131,14 @@ def cost_per_head(tree: DataFrame, costs: DataFrame, employees: DataFrame, year:
     )
 
 
+def _in_every_month(eventful: DataFrame, figures: list[str], first: Column, last: Column) -> DataFrame:
+    """Each manager's figures for all months from ``first`` through ``last``, with zeros where nothing happened."""
+    by_month = F.map_from_entries(F.collect_list(F.struct("month", F.struct(*figures)))).alias("by_month")
+    months = F.explode(F.sequence(first, F.greatest(first, last), F.expr("INTERVAL 1 MONTH")))
+    listed = eventful.groupBy("employee_id").agg(by_month).withColumn("month", months).where(F.col("month") <= last)
+    found = F.try_element_at("by_month", "month")
+    return listed.select("employee_id", "month", *(F.coalesce(found[name], F.lit(0)).alias(name) for name in figures))
+
+
 def _chart(employees: DataFrame, *columns: str) -> DataFrame:
     return as_nodes(employees.select("employee_id", "manager_id", *columns), "employee_id", "manager_id")
