@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rootward.analytics.quality import match_loosely, rows_with_unknown_parent
+from rootward.functions.paths import PATH, parent_path
 from rootward.functions.text import words
 from rootward.operators.climb import LOOP, MISSING_PARENT, climb
 from rootward.operators.loops import loop_members
-from rootward.operators.rollup import lift
+from rootward.operators.paths import closure
 from rootward.operators.traversal import build_paths
 from rootward.operators.tree import one_row_per_id
 from rootward.scale.scratch import checkpoint
-from rootward.scale.sizes import measured, reusable
-from rootward.scale.skew import skew_join
+from rootward.scale.sizes import measured, partitions_for, reusable
+from rootward.scale.skew import SALT, HotKeys, skew_join
 
 # Imagined uses and votes for nowhere. They keep evidence that was seen once or twice from looking certain.
 DOUBTFUL_USES, DOUBTFUL_VOTES = 4, 1
@@ -29,6 +30,12 @@ DOUBTFUL_USES, DOUBTFUL_VOTES = 4, 1
 # A word that is at home at a root is in general use, so it only counts where nothing else does.
 GENERAL_WORD_WEIGHT = 0.01
 
+# One voter's weights are added up in this many parts. A subtree that starts at this level lies whole in one of them.
+_PARTS, _PART_LEVEL = 16, 3
+
+# Rough figures, which only decide among how many tasks the work is divided.
+_WORDS_PER_TEXT, _LEVELS_PER_PATH = 4, 6
+
 
 def suggest_parents(nodes: DataFrame, costs: DataFrame) -> DataFrame:
     """One row per detached branch, named by its top: the id whose parent is missing, or a loop's smallest.
@@ -75,14 +82,20 @@ def _branches(detached: DataFrame) -> DataFrame:
 def _texts(nodes: DataFrame, costs: DataFrame) -> DataFrame:
     """All names and descriptions: ``id``, ``text``, and whether it ``is_name``."""
     names = nodes.select("id", F.col("name").alias("text"), F.lit(True).alias("is_name"))
-    return names.union(costs.select("costcenterid", "description", F.lit(False)))
+    return names.union(reusable(costs.select("costcenterid", "description")).withColumn("is_name", F.lit(False)))
 
 
 def _term_counts(texts: DataFrame) -> DataFrame:
-    """The uses of each ``term`` per ``id``. The empty word in every name gives each branch at least one vote."""
+    """The uses of each ``term`` per ``id``. The empty word in every name gives each branch at least one vote.
+
+    An id with a large share of the texts is counted in several tasks, and has a row from each.
+    """
+    busy = HotKeys(texts, texts.select("id").schema)
+    dealt = busy.scatter(texts).repartition(partitions_for(texts, _WORDS_PER_TEXT), "id", SALT)
     found = F.concat(words("text"), F.when(F.col("is_name"), F.array(F.lit(""))).otherwise(F.array()))
     term = F.concat(F.when(F.col("is_name"), "name:").otherwise(""), "word").alias("term")
-    return texts.withColumn("word", F.explode(found)).groupBy("id", term).agg(F.count("*").alias("weight"))
+    uses = dealt.withColumn("word", F.explode(found))
+    return uses.groupBy("id", SALT, term).agg(F.count("*").alias("weight")).drop(SALT)
 
 
 def _similar_groups(tree: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -90,20 +103,24 @@ def _similar_groups(tree: DataFrame, members: DataFrame, texts: DataFrame) -> Da
     counts = checkpoint(_term_counts(texts))
     used = checkpoint(skew_join(counts, members, "id").groupBy("top_id", "term").agg(F.sum("weight").alias("count")))
     own_uses = skew_join(counts, measured(used.select("term").distinct()), "term", "left_semi")
-    homes = _deepest_majority(lift(tree, own_uses).where(F.col("distance") > 0), "term", DOUBTFUL_USES)
+    in_groups = skew_join(tree.select("id", parent_path().alias(PATH)), own_uses, "id")
+    homes = _deepest_majority(in_groups, "term", DOUBTFUL_USES, partitions_for(counts, _LEVELS_PER_PATH))
     weight = F.col("count") * F.when(F.col("level") > 1, 1.0).otherwise(GENERAL_WORD_WEIGHT)
     votes = skew_join(used, homes, "term").groupBy("top_id", "id").agg(F.sum(weight).alias("weight"))
-    chosen = _deepest_majority(lift(tree, votes), "top_id", DOUBTFUL_VOTES)
+    for_homes = skew_join(tree.select("id", PATH), votes, "id")
+    chosen = _deepest_majority(for_homes, "top_id", DOUBTFUL_VOTES, partitions_for(used, _LEVELS_PER_PATH))
     return chosen.select("top_id", F.col("id").alias("similar_group_id"), "support")
 
 
-def _deepest_majority(lifted: DataFrame, voter: str, doubt: float) -> DataFrame:
-    """Per ``voter``, the deepest ancestor ``id`` with over half of its ``weight``, or else the heaviest root."""
+def _deepest_majority(votes: DataFrame, voter: str, doubt: float, tasks: int) -> DataFrame:
+    """Per ``voter``, the deepest ``id`` on its paths with over half of its ``weight``, or else the heaviest root."""
     per_level = (
-        lifted.groupBy(voter, "level", "ancestor_id")
-        .agg(F.sum("weight").alias("weight"))
+        _contenders(votes, voter, tasks)
+        .repartition(tasks, voter)
+        .groupBy(voter, "level", "id")
+        .agg(F.sum("weight").alias("weight"), F.sum("all").alias("all"))
         .groupBy(voter, "level")
-        .agg(F.max(F.struct("weight", F.col("ancestor_id").alias("id"))).alias("best"), F.sum("weight").alias("all"))
+        .agg(F.max(F.struct("weight", "id")).alias("best"), F.sum("all").alias("all"))
     )
     support = F.col("best.weight") / (F.max("all").over(Window.partitionBy(voter)) + doubt)
     return (
@@ -113,3 +130,22 @@ def _deepest_majority(lifted: DataFrame, voter: str, doubt: float) -> DataFrame:
         .agg(F.max(F.struct("level", "id", "support")).alias("deepest"))
         .select(voter, "deepest.*")
     )
+
+
+def _contenders(votes: DataFrame, voter: str, tasks: int) -> DataFrame:
+    """The ids that may be a voter's heaviest on their ``level``: each part's ``weight`` for them, and ``all`` it saw.
+
+    An id on the top levels gets weight from several parts, so all those are passed on. Any other is complete within
+    its part, so only the heaviest of a level has to leave the task.
+    """
+    part = F.pmod(F.xxhash64(F.slice(PATH, 1, _PART_LEVEL)), F.lit(_PARTS)).alias("part")
+    dealt = votes.select(voter, part, PATH, "weight").repartition(tasks, voter, "part")
+    incomplete = F.when(F.col("level") < _PART_LEVEL, F.col("id")).alias("incomplete")
+    return (
+        closure(dealt)
+        .groupBy(voter, "part", "level", F.col("ancestor_id").alias("id"))
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy(voter, "part", "level", incomplete)
+        .agg(F.max(F.struct("weight", "id")).alias("best"), F.sum("weight").alias("all"))
+        .select(voter, "level", "best.*", "all")
+    )
