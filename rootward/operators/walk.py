@@ -7,6 +7,8 @@ depth has no limit. The size of the edge table decides how a pass runs:
 * Within the broadcast limit, one broadcast serves many steps in a single Spark job.
 * Beyond it, the edges are salted, partitioned and sorted once. A pass is then one step, which shuffles
   nothing but the moving rows.
+
+Every pass gathers its broadcast anew, so a long traversal goes over to the second way once these have added up.
 """
 
 from __future__ import annotations
@@ -31,6 +33,9 @@ Merge = Callable[[DataFrame], DataFrame]
 LEVELS_PER_PASS = 12
 LONG_MERGED_PASS, SHORT_MERGED_PASS = 9, 3
 
+# The broadcasts of all passes together stay within this many times the limit for one.
+FULL_BROADCASTS = 2
+
 # Within a pass, the rows are dealt out to tasks anew after this many steps.
 STEPS_PER_REPARTITION = 3
 
@@ -150,7 +155,7 @@ def _passes(
     moving = F.col(_MOVING) if looped is None else F.col(_MOVING) & looped.isNull()
     metrics = {"moving": F.count_if(_MOVING)} | ({} if looped is None else {"loop": F.min(looped)})
     rows, levels = seed.withColumn(_MOVING, F.lit(True)), 0
-    for planned in cycle(stepper.pass_lengths(merging=merge is not None)):
+    for planned in stepper.pass_lengths(merging=merge is not None):
         rows = stepper.extend(merge(rows) if merge else rows, moving, planned - 1, merge)
         rows, seen = checkpoint_observing(rows, **metrics)
         if seen.get("loop"):
@@ -182,31 +187,26 @@ class _Stepper:
         self._edges = reusable(edges).where(F.col(source).isNotNull()).toDF(
             *(_FROM if column == source else f"_edge_{column}" for column in edges.columns)
         )
-        self._broadcasts, self._tasks = fits_broadcast(self._edges), tasks_for(self._edges)
-        if not self._broadcasts:
-            self._key_type = common_key_types(seed.select(self._at.alias(_FROM)), self._edges, [_FROM])
-            self._wide_nodes = HotKeys(self._edges, self._key_type)
-            self._keys = [_FROM, SALT] if self._wide_nodes else [_FROM]
-            salted = self._wide_nodes.scatter(self._edges) if self._wide_nodes else self._edges
-            partitioned = salted.repartition(partitions_for(self._edges), *self._keys)
-            self._sorted = partitioned.sortWithinPartitions(*self._keys).persist()
-            # The planner relies on the partitioning of a cached table only once it is filled.
-            self._sorted.count()
+        self._key_type = common_key_types(seed.select(self._at.alias(_FROM)), self._edges, [_FROM])
+        self._broadcasts, self._tasks, self._passes = True, tasks_for(self._edges), 1
+        if not fits_broadcast(self._edges):
+            self._partition_edges()
 
     def close(self) -> None:
         if not self._broadcasts:
             self._sorted.unpersist()
 
-    def pass_lengths(self, merging: bool) -> list[int]:
-        """The number of levels in successive passes, to be repeated as needed."""
-        if not self._broadcasts:
-            return [1]
-        if not merging:
-            return [LEVELS_PER_PASS]
-        return [LONG_MERGED_PASS, SHORT_MERGED_PASS] if self._tasks == 1 else [SHORT_MERGED_PASS]
+    def pass_lengths(self, merging: bool) -> Iterator[int]:
+        """The number of levels in each pass, to be asked for once it has begun."""
+        merged = [LONG_MERGED_PASS, SHORT_MERGED_PASS] if self._tasks == 1 else [SHORT_MERGED_PASS]
+        for length in cycle(merged if merging else [LEVELS_PER_PASS]):
+            yield length if self._broadcasts else 1
 
     def step(self, rows: DataFrame) -> DataFrame:
-        """The rows that arise when all of ``rows`` move on by one edge."""
+        """The rows that arise when all of ``rows`` move on by one edge, which begins the next pass."""
+        self._passes += 1
+        if self._broadcasts and not looks_small(self._edges, self._passes / FULL_BROADCASTS):
+            self._partition_edges()
         moved = (value.alias(column) for column, value in self._advance.items())
         joined = self._join(rows.withColumn(_FROM, self._at))
         return joined.where(self._where).select(*moved, F.lit(True).alias(_MOVING))
@@ -234,10 +234,20 @@ class _Stepper:
                 rows = rows.repartition(max(self._tasks, rows.sparkSession.sparkContext.defaultParallelism))
         return rows
 
+    def _partition_edges(self) -> None:
+        self._wide_nodes = HotKeys(self._edges, self._key_type)
+        self._keys = [_FROM, SALT] if self._wide_nodes else [_FROM]
+        salted = self._wide_nodes.scatter(self._edges) if self._wide_nodes else self._edges
+        partitioned = salted.repartition(partitions_for(self._edges), *self._keys)
+        self._sorted, self._broadcasts = partitioned.sortWithinPartitions(*self._keys).persist(), False
+        # The planner relies on the partitioning of a cached table only once it is filled.
+        self._sorted.count()
+
     def _join(self, rows: DataFrame) -> DataFrame:
         if self._broadcasts:
             return rows.join(F.broadcast(self._edges), _FROM)
         if not looks_small(rows) and (crowded := HotKeys(rows, self._key_type)):
             return crowded.join(rows, self._edges, [_FROM])
         rows = self._wide_nodes.replicate(rows) if self._wide_nodes else rows
-        return rows.join(self._sorted, self._keys)
+        # Without the hint, the moving rows would be broadcast in every pass in which they are few enough.
+        return rows.join(self._sorted.hint("merge"), self._keys)
