batch_subtree_totals: merge the days that no request tells apart

Symptom: Answering a batch of requests shuffled more than eight times the size of its input.
Evidence: On 0.05 GB, 313 of 455 MB went into three shuffles that carried a row per day to every requested ancestor, though most nodes are asked about only a few dates.
Fix: A node with few cut-off days hands them to its subtree, where days are summed up to each cut-off before they move; nodes with many keep their daily sums, and no broadcast is relied on.
Effect: at 1 GB of input CPU 886 -> 732 s, shuffle 5.26 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.85 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 705 -> 403 MB; at 6 GB of input CPU 4033 -> 2630 s, shuffle 36.40 -> 14.43 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 5.35 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 780 -> 436 MB; with hot keys, at 1 GB of input CPU 662 -> 602 s, shuffle 2.40 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.65 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 405 -> 319 MB.

@@ -18,19 +18,23 @@ from rootward.scale.skew import skew_join
 # Undated postings are filed after every real day, so only a request without any bound reaches them.
 _LAST_DAY, _UNDATED = 2**31 - 2, 2**31 - 1
 
+# A node hands its cut-off days to its whole subtree only if it has no more than this. Others are summed per day.
+_FEW_CUTOFFS = 32
+
 
 def answer_requests(paths: DataFrame, costs: DataFrame, requests: DataFrame) -> DataFrame:
     """``postings`` and ``total_cents`` for each request's node, date range and choice of ``include_self``.
 
-    Each requested node gets running sums over the days, and a request is the difference of two of them.
-    The calendar bounds a node's window, however many postings or requests the node has.
+    Each requested node gets running sums over time, and a request is their difference between two cut-off days.
+    A node with few ``cutoffs`` needs only one sum up to each, so its days are merged before they are shuffled to it.
+    For the others, the calendar bounds the window, however many postings or requests the node has.
     """
     measures = {"postings": F.lit(1), "amounts": F.col("amount").isNotNull().cast("int"), "cents": cents()}
     days = costs.withColumn("day", F.coalesce(F.unix_date("date"), F.lit(_UNDATED)))
-    asked = measured(requests.select(F.col("costcenterid").alias("ancestor_id")).distinct())
+    bounds = requests.select("request_id", F.col("costcenterid").alias("ancestor_id"), "include_self", _bounds())
+    asked = measured(bounds.groupBy("ancestor_id").agg(F.collect_set("day").alias("cutoffs")))
     daily = _daily_totals(_asked_chains(paths, asked), own_totals(days, measures, by=["day"]), list(measures))
 
-    bounds = requests.select("request_id", F.col("costcenterid").alias("ancestor_id"), "include_self", _bounds())
     probes = bounds.select("ancestor_id", "day", F.lit(True).alias("probe")).distinct()
     up_to_day = Window.partitionBy("ancestor_id").orderBy("day")
     running = (
@@ -75,18 +79,32 @@ def reader_totals(tree: DataFrame, costs: DataFrame, requests: DataFrame) -> Dat
 
 
 def _asked_chains(paths: DataFrame, asked: DataFrame) -> DataFrame:
-    """Each distinct path reduced to the ``chain`` of its requested ids, with the number of its ``copies``."""
-    steps = closure(paths.select("id", PATH, F.xxhash64(PATH).alias("path_key")))
-    asked_steps = skew_join(steps, asked, "ancestor_id", "left_semi")
+    """Each distinct path reduced to its requested ids, with the number of its ``copies``.
+
+    The ids that are summed per day form one ``chain``. Each of the others is a chain by itself, with its ``cutoffs``.
+    """
+    distinct = reusable(paths.groupBy("id", PATH).agg(F.count("*").alias("copies")))
+    steps = closure(distinct.withColumn("path_key", F.xxhash64(PATH)))
+    few = F.size("cutoffs") <= _FEW_CUTOFFS
+
+    by_day = skew_join(steps, measured(asked.where(~few).select("ancestor_id")), "ancestor_id", "left_semi")
     chain = F.sort_array(F.collect_set(F.struct("level", "ancestor_id")))["ancestor_id"]
-    chains = asked_steps.groupBy("id", "path_key").agg(chain.alias("chain"), F.count("*").alias("steps"))
-    return chains.select("id", "chain", F.expr("steps div size(chain)").alias("copies"))
+    by_day = by_day.groupBy("id", "path_key", "copies").agg(chain.alias("chain")).drop("path_key")
+
+    by_cutoff = skew_join(steps, asked.where(few), "ancestor_id")
+    by_cutoff = by_cutoff.select("id", "copies", F.array("ancestor_id").alias("chain"), "cutoffs")
+    return by_day.unionByName(by_cutoff, allowMissingColumns=True)
 
 
 def _daily_totals(chains: DataFrame, own: DataFrame, names: list[str]) -> DataFrame:
-    """Sum each node's days into its nearest requested ancestor, and lift only those sums to the others."""
+    """Sum each node's days into the nearest ancestor of each chain, and lift only those sums to the others.
+
+    Where a chain has ``cutoffs``, a day counts as the next of them. Days after the last go where no request reaches.
+    """
     is_own = F.col("id") == F.element_at("chain", -1)
-    nearest = own.join(chains, "id").groupBy("chain", is_own.alias("is_own"), "day")
+    next_cutoff = F.array_min(F.filter("cutoffs", lambda cutoff: cutoff >= F.col("day")))
+    day = F.when(F.isnull("cutoffs"), F.col("day")).otherwise(F.coalesce(next_cutoff, F.lit(_UNDATED)))
+    nearest = own.join(chains, "id").groupBy("chain", is_own.alias("is_own"), day.alias("day"))
     nearest = nearest.agg(*(F.sum(F.col(name) * F.col("copies")).alias(name) for name in names))
     lifted = closure(nearest.withColumnRenamed("chain", PATH))
     lifted = lifted.withColumn("distance", F.col("distance") + (~F.col("is_own")).cast("int"))
