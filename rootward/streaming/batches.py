@@ -36,17 +36,15 @@ def start(
 def append_unseen(table: Table, batch: int, rows: DataFrame) -> None:
     """Append the distinct ``rows`` that no earlier batch has stored, however long ago.
 
-    The table is partitioned by the rows' ``month`` and by batch, and only the batch's own months are read.
-    If the batch can be broadcast, they are filtered in place and the history is never shuffled.
+    The table is partitioned by the rows' ``month`` and by batch. The first batch, which takes the whole backlog
+    of a feed, has nothing to be compared with and goes straight into the table.
     """
-    if batch and batch % COMPACTION_INTERVAL == 0:
-        _merge_small_partitions(table, batch)
-    fresh, seen = checkpoint_observing(rows.distinct(), months=F.collect_set("month"))
-    fresh, earlier = fresh.alias("fresh"), earlier_rows(table, batch, seen.get("months", [])).alias("earlier")
-    same = [F.col(f"fresh.{column}").eqNullSafe(F.col(f"earlier.{column}")) for column in rows.columns]
-    if not looks_small(earlier) and fits_broadcast(fresh):
-        earlier = earlier.join(F.broadcast(fresh), same, "left_semi")
-    table.write_batch(batch, fresh.join(earlier, same, "left_anti").hint("rebalance", "month"))
+    fresh = rows.distinct()
+    if batch:
+        if batch % COMPACTION_INTERVAL == 0:
+            _merge_small_partitions(table, batch)
+        fresh = _without_earlier(table, batch, fresh)
+    table.write_batch(batch, fresh.hint("rebalance", "month"))
 
 
 def earlier_rows(table: Table, batch: int, months: list[str]) -> DataFrame:
@@ -54,6 +52,19 @@ def earlier_rows(table: Table, batch: int, months: list[str]) -> DataFrame:
     return table.read().where((F.col(BATCH) < batch) & F.col("month").isin(months))
 
 
+def _without_earlier(table: Table, batch: int, rows: DataFrame) -> DataFrame:
+    """The ``rows`` that no earlier batch has stored. A checkpoint tells their months, and only those are read.
+
+    If the batch can be broadcast, they are filtered in place and the history is never shuffled.
+    """
+    fresh, seen = checkpoint_observing(rows, months=F.collect_set("month"))
+    fresh, earlier = fresh.alias("fresh"), earlier_rows(table, batch, seen.get("months", [])).alias("earlier")
+    same = [F.col(f"fresh.{column}").eqNullSafe(F.col(f"earlier.{column}")) for column in rows.columns]
+    if not looks_small(earlier) and fits_broadcast(fresh):
+        earlier = earlier.join(F.broadcast(fresh), same, "left_semi")
+    return fresh.join(earlier, same, "left_anti")
+
+
 def _merge_small_partitions(table: Table, batch: int) -> None:
     """Give each month one partition, if the partitions are small on average. Their number then bounds the cost."""
     earlier = table.read().where(F.col(BATCH) < batch)

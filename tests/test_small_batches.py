@@ -12,11 +12,12 @@ from rootward.scale.sizes import looks_small
 from rootward.sources import deltas
 from rootward.sources.deltas import DeltaTable
 from rootward.sources.tables import CHANGES, COSTCENTERS, COSTS, SCHEMAS
+from rootward.sources.warehouse import Table
 from rootward.streaming import batches, changes
 from rootward.streaming import postings as streams
 from rootward.streaming.batches import append_unseen, earlier_rows, read_feed
 from tests.building import arrow_table, change, frame, posting, postings, settings
-from tests.comparing import bag
+from tests.comparing import bag, physical_plan
 from tests.failing import stopping_after
 
 LEAVES = [f"leaf{n}" for n in range(5000)]
@@ -153,3 +154,23 @@ def test_an_old_row_reads_only_its_own_month_and_small_partitions_are_merged(spa
         append_unseen(table, number, frame(spark, rows, "id long, month string"))
     assert sorted(table.read().collect()) == [(1, "a", 1), (1, "b", 1), (2, "b", 1), (2, "c", 1), (3, "c", 2)]
     assert set(bag(earlier_rows(table, 3, ["a", "c"]).select("month"))) == {("a",), ("c",)}
+
+
+def test_the_first_batch_is_written_without_a_copy_or_a_search(spark, warehouse, monkeypatch):
+    table = warehouse.final("seen")
+    table.create("id bigint, month string, batch_no bigint", ["month", "batch_no"])
+    plans = []
+    monkeypatch.setattr(Table, "write_batch", lambda self, number, rows: plans.append(physical_plan(rows)))
+    append_unseen(table, 0, frame(spark, [(1, "a")], "id long, month string"))
+    (plan,) = plans
+    assert "Scan parquet" not in plan and "Join" not in plan
+
+
+@pytest.mark.parametrize("first", [[], [(1, "x", "a"), (1, "X", "a"), (None, None, "b")] * 2])
+def test_odd_rows_are_stored_once_when_the_first_batch_is_replayed(spark, warehouse, either_strategy, first):
+    table, schema = warehouse.final("seen"), "id bigint, text string, month string"
+    table.create(f"{schema}, batch_no bigint", ["month", "batch_no"])
+    second = [(1, "x", "a"), (1, "x ", "a"), (None, None, "b"), (None, "", "b")]
+    for number, rows in [(0, first), (0, first), (1, second)]:
+        append_unseen(table, number, frame(spark, rows, schema))
+    assert bag(table.read()) == {(*row, 0 if row in first else 1): 1 for row in first + second}
